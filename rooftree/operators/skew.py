@@ -1,0 +1,52 @@
+"""Joins in which one key may hold a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot from this many rows on, as estimated from a sample.
+HOT_KEY_ROWS = 50_000
+SAMPLE_FRACTION = 0.01
+
+# The heaviest keys are salted. Any others hold under 0.2% of the rows each and are joined as usual.
+MAX_HOT_KEYS = 500
+
+
+def _key_text(keys: Sequence[str]) -> Column:
+    return F.concat_ws("\x1f", *(F.col(key).cast("string") for key in keys))
+
+
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The frame's heaviest keys, for ``lookup``. The sample decides where rows are joined, never which rows."""
+    counts = frame.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(_key_text(keys).alias("key")).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+
+
+def lookup(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, hot: Sequence[str] = ()) -> DataFrame:
+    """Join a side with any number of rows per key to a side with few. ``how`` is "inner", "left" or "right".
+
+    Rows of the ``hot`` keys, as found by ``hot_keys`` on ``many``, are dealt out over all shuffle partitions and
+    their partners are repeated in each. The deal depends only on a row and the partition it comes from, so a retried
+    task deals the same way.
+
+    The join is led by a hash of key and salt even without hot keys. That gives both sides a shuffle of their own,
+    which adaptive execution needs in order to split a heavy partition, and makes the sort compare one number instead
+    of long, alike texts. A side is broadcast only where Spark itself finds it small enough.
+    """
+    salt = F.lit(0)
+    if hot:
+        salts = 4 * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = _key_text(keys).isin(*hot)
+        dealt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), salts)
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+        many = many.withColumns({"_salt": F.when(is_hot, dealt).otherwise(0), "_matched": F.lit(True)})
+        few = few.withColumn("_salt", F.explode(every_salt))
+        salt = F.col("_salt")
+    many, few = (side.withColumn("_route", F.xxhash64(*keys, salt)) for side in (many, few))
+    joined = many.join(few, ["_route", *keys, *(["_salt"] if hot else [])], how)
+    if hot and how == "right":
+        # A hot key has partners, so a repeat that found none must not count as an unmatched row.
+        joined = joined.where(F.col("_matched").isNotNull() | ~is_hot)
+    return joined.drop("_route", "_salt", "_matched")
