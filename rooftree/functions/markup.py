@@ -1,7 +1,7 @@
 """Pick elements out of HTML that need not be well formed. This is the only Python that runs per row.
 
 Comments, scripts and styles hold no elements or text. Tag and attribute names ignore case. An unclosed element ends
-with its parent or the page, and a stray end tag is ignored.
+with its parent or the page, and a stray end tag is ignored. Entities are decoded in text and attributes alike.
 """
 
 import re
@@ -12,7 +12,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
-from html.entities import html5
 from operator import itemgetter
 
 import pyarrow as pa
@@ -35,7 +34,6 @@ _MARKUP = re.compile(
 )
 _TAG_NAME = re.compile(r"/?([^\s/>]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
 _WORD = re.compile(r"\S+", re.ASCII)
 
 Element = tuple[int, int, str | None]
@@ -70,11 +68,6 @@ class CardLayout:
     fields: Mapping[str, Selector]
 
 
-def _decode_in_attribute(entity: re.Match) -> str:
-    """Decode an entity, but not a query parameter that only looks like one, as in "?a=1&copy=2"."""
-    return unescape(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
-
-
 def _scanner(selectors: Sequence[Selector]) -> Callable[[str], tuple[list[str], list[list[Element]]]]:
     """A function from a page to its pieces of text and, per selector, the range of pieces that each match spans."""
 
@@ -86,7 +79,7 @@ def _scanner(selectors: Sequence[Selector]) -> Callable[[str], tuple[list[str],
             return name, False, whole, ()
         attributes, bare = {}, ""
         for key, double, single, bare in _ATTRIBUTE.findall(tag, head.end()):
-            attributes[key.lower()] = _ENTITY.sub(_decode_in_attribute, double or single or bare)
+            attributes[key.lower()] = unescape(double or single or bare)
         matches = [
             (index, selector.read and attributes.get(selector.read.lower()))
             for index, selector in enumerate(selectors)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.fields import without_commas
 
-# The accepted formats. The flag d makes a line feed the only line break.
-ADDRESS_PATTERN = r"(?id)^(.*),\s*([^,]+?)\s*,\s*([a-z]{2})\s+(\d{5})(?:-\d{4})?\s*$"
-BEDROOMS_PATTERN = r"(?i)^\s*(\d+) bd"
+# The accepted formats. An address is "street, city, ST 12345", with an optional longer zip code.
+CITY_PATTERN = r"(?s)\A\s*(.+?)\s*\z"
+STATE_AND_ZIP_PATTERN = r"(?i)\A\s*([a-z]{2}\s+\d{5})(?:-\d{4})?\s*\z"
+BEDROOMS_PATTERN = r"(?i)\A\s*(\d+) bd"
 BATHROOMS_PATTERN = r"(?i)(\d+(?:\.\d+)?) ba"
 AREA_PATTERN = r"(?i) ba\s*([\d,]+)\s*sqft"
 STUDIO_PATTERN = r"(?is)studio.* ba"
-PRICE_PATTERN = r"(?id)^\s*\$?([\d,]+(?:\.\d+)?[km]?)\+?\s*$"
+PRICE_PATTERN = r"(?i)\A\s*\$?([\d,]+(?:\.\d+)?[km]?)\+?\s*\z"
 
 
 def price(text: Column) -> Column:
@@ -29,9 +30,18 @@ def price(text: Column) -> Column:
 
 def address_fields(address: Column) -> dict[str, Column]:
     """Street, city, state and zip code, read from the right so that a street may hold commas."""
-    street, city, state, zip_code = (F.regexp_extract(address, ADDRESS_PATTERN, group) for group in (1, 2, 3, 4))
-    pieces = {"street": street, "city": city, "state": F.upper(state), "zip_code": zip_code}
-    return {name: F.when(zip_code != "", piece) for name, piece in pieces.items()}
+    pieces = F.split(address, ",")
+    street = F.call_function("substring_index", address, F.lit(","), F.size(pieces) - 2)
+    city = F.regexp_extract(F.try_element_at(pieces, F.lit(-2)), CITY_PATTERN, 1)
+    state_and_zip = F.regexp_extract(F.try_element_at(pieces, F.lit(-1)), STATE_AND_ZIP_PATTERN, 1)
+    readable = (F.size(pieces) > 2) & (city != "") & (state_and_zip != "") & ~street.contains("\n")
+    fields = {
+        "street": street,
+        "city": city,
+        "state": F.upper(F.substring(state_and_zip, 1, 2)),
+        "zip_code": F.substring(state_and_zip, -5, 5),
+    }
+    return {name: F.when(readable, value) for name, value in fields.items()}
 
 
 def detail_fields(details: Column) -> dict[str, Column]:

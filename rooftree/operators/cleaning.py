@@ -15,7 +15,8 @@ FieldRules = Callable[[], dict[str, Column]]
 LISTING_ORDER = ("ingest_seq",)
 CARD_ORDER = ("fetch_id", "card_no")
 
-RAW_TEXTS = ("price", "address", "details", "links")
+PARSED_TEXTS = ("price", "address", "details")
+RAW_TEXTS = (*PARSED_TEXTS, "links")
 
 
 def with_house_id(raw: DataFrame) -> DataFrame:
@@ -43,8 +44,19 @@ def clean(raw: DataFrame, rules: FieldRules = standard_rules, arrival: Sequence[
 
 
 def with_verdict(rows: DataFrame, is_duplicate: Column, rules: FieldRules = standard_rules) -> DataFrame:
-    """Add to rows with a house id the struct ``typed`` and the first ``reason`` to reject them; null if sound."""
-    typed = with_computed(rows, {"typed": F.struct(*named(rules()))})
+    """Add to rows with a house id the struct ``typed`` and the first ``reason`` to reject them; null if sound.
+
+    The rules see nulls in place of a duplicate's texts, so no time is spent on parsing those.
+    """
+    hidden = rows.withColumns(
+        {f"_{name}": F.col(name) for name in PARSED_TEXTS}
+        | {name: F.when(~is_duplicate, F.col(name)) for name in PARSED_TEXTS}
+    )
+    typed = (
+        with_computed(hidden, {"typed": F.struct(*named(rules()))})
+        .drop(*PARSED_TEXTS)
+        .withColumnsRenamed({f"_{name}": name for name in PARSED_TEXTS})
+    )
     reason = (
         F.when(F.isnull("house_id"), "no_house_id")
         .when(is_duplicate, "duplicate")

@@ -91,7 +91,8 @@ def parsed_pages(fetches: DataFrame, log: DataFrame, layout: CardLayout) -> Data
 
 def card_rows(pages: DataFrame) -> DataFrame:
     """One raw listing row per card of each page, numbered from 1."""
-    cards = pages.select("fetch_id", "fetched_at", F.posexplode("cards").alias("index", "card"))
+    # A plain explode would have Spark test each page for cards first, and so read its HTML twice.
+    cards = pages.select("*", F.posexplode_outer("cards").alias("index", "card")).dropna(subset="index")
     card_no = (F.col("index") + 1).alias("card_no")
     return cards.select("fetch_id", card_no, "card.*", F.col("fetched_at").alias("scraped_at"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.times import hour_number
+from rooftree.sources.scratch import cut_lineage
 
 NUMBERING_SLICES = 256
 
@@ -99,11 +100,10 @@ def assign_ids(new: DataFrame, keys: Sequence[str], stored: DataFrame, id_column
 
     The slices are hashes of the key, so the ids depend on the keys alone and a retried task assigns the same ones.
     """
-    sliced = new.withColumn("_slice", F.pmod(F.xxhash64(*keys), NUMBERING_SLICES).cast("int"))
+    sliced = cut_lineage(new).withColumn("_slice", F.pmod(F.hash(*keys), NUMBERING_SLICES))
     taken = stored.agg(F.lit(-1).alias("_slice"), F.coalesce(F.max(id_column), F.lit(0)).alias("count"))
     sizes = dict(taken.unionByName(sliced.groupBy("_slice").count()).collect())
     starts = accumulate(sizes.get(index, 0) for index in range(-1, NUMBERING_SLICES - 1))
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})[_slice]")
-    return sliced.withColumn(id_column, start + F.row_number().over(Window.partitionBy("_slice").orderBy(*keys))).drop(
-        "_slice"
-    )
+    place_in_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*keys))
+    return sliced.withColumn(id_column, start + place_in_slice).drop("_slice")

@@ -33,12 +33,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def conform(frame: DataFrame, schema: str) -> DataFrame:
     """The schema's columns in its order and types. Those that the frame lacks are null."""
-    present = set(frame.columns)
-    columns = {
-        field.name: (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType)
-        for field in StructType.fromDDL(schema)
-    }
-    return frame.select(named(columns))
+    values = {name: f"`{name}`" for name in frame.columns}
+    return frame.selectExpr(
+        *(
+            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for field in StructType.fromDDL(schema)
+        )
+    )
 
 
 def with_computed(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -95,17 +96,12 @@ def _keep_one(frame: DataFrame, keys: Sequence[str], order: Sequence[str], choos
 def first_distinct(frame: DataFrame, key: str, count: int) -> DataFrame:
     """The rows with the ``count`` lowest keys, where rows with the same key are copies of each other and count once.
 
-    A top-k scan finds where those keys end without shuffling the table. If copies crowd the scan's result, another one
-    goes on from there, so at most ``count`` scans are ever needed.
+    A top-k scan of the key column usually shows where those keys end, and the table then need not be shuffled. Only if
+    copies crowd that scan's result is the whole table deduplicated.
     """
-    lowest: list = []
-    while len(lowest) < count:
-        rest = frame.where(F.col(key) > lowest[-1]) if lowest else frame
-        found = sorted({row[0] for row in rest.select(key).orderBy(key).limit(4 * count).collect()})
-        if not found:
-            break
-        lowest = (lowest + found)[:count]
-    return frame.where(F.col(key) <= F.lit(lowest[-1] if lowest else None)).distinct()
+    lowest = sorted({row[0] for row in frame.select(key).orderBy(key).limit(4 * count).collect()})
+    candidates = frame.where(F.col(key) < lowest[count]) if len(lowest) > count else frame
+    return candidates.distinct().orderBy(key).limit(count)
 
 
 def profile(frame: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.session import shuffle_partitions
+
 # A key is hot from this many rows on, as estimated from a sample.
 HOT_KEY_ROWS = 50_000
 SAMPLE_FRACTION = 0.01
@@ -37,7 +39,7 @@ def lookup(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, hot:
     """
     salt = F.lit(0)
     if hot:
-        salts = 4 * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = 4 * shuffle_partitions(many.sparkSession)
         is_hot = _key_text(keys).isin(*hot)
         dealt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), salts)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

@@ -1,5 +1,7 @@
 """Jobs that copy and restore the listing tables, and reports on the database server's own backups."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,17 @@ BACKUP_JOB = "Weekly Differential Backup"
 SNAPSHOT_TABLES = (RAW_LISTINGS, *MODEL_TABLES)
 
 
+def _snapshot_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    source = Warehouse(spark, data_dir)
+    return {table: source.read(table) for table in SNAPSHOT_TABLES}
+
+
+def _column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    counts = union_all(profile(rows).withColumn("table_name", F.lit(table)) for table, rows in tables.items())
+    null_count = (F.col("total_rows") - F.col("non_null_rows")).alias("null_count")
+    return counts.select("table_name", "column_name", F.col("total_rows").alias("row_count"), null_count)
+
+
 def full_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "weekly_full"
 ) -> DataFrame:
@@ -23,11 +36,28 @@ def full_snapshot(
 
     Return the rows and nulls of every column of the copy as read back, as proof that it can be read.
     """
-    source, store = Warehouse(spark, data_dir), SnapshotStore(spark, output_folder(spark, out_dir))
-    copies = store.read(store.take_full(name, {table: source.read(table) for table in SNAPSHOT_TABLES}))
-    counts = union_all(profile(rows).withColumn("table_name", F.lit(table)) for table, rows in copies.items())
-    null_count = (F.col("total_rows") - F.col("non_null_rows")).alias("null_count")
-    return counts.select("table_name", "column_name", F.col("total_rows").alias("row_count"), null_count)
+    store = SnapshotStore(spark, output_folder(spark, out_dir))
+    return _column_counts(store.read(store.take_full(name, _snapshot_tables(spark, data_dir))))
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str, out_dir: str, name: str = "weekly_differential") -> DataFrame:
+    """Save what has changed in the raw table and the model since the newest full copy in the store at ``out_dir``.
+
+    Return the number of inserted and deleted rows per table. Fail if the store has no complete full copy.
+    """
+    store = SnapshotStore(spark, out_dir)
+    saved = store.read(store.take_differential(name, _snapshot_tables(spark, data_dir)))
+    changes = union_all(
+        rows.select(F.lit(table).alias("table_name"), "change_kind", "copies") for table, rows in saved.items()
+    )
+    return changes.groupBy("table_name", "change_kind").agg(F.sum("copies").alias("row_count"))
+
+
+def restore_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the tables of the newest snapshot in the store at ``data_dir`` to ``out_dir``, and count what was written."""
+    out = Warehouse.for_output(spark, out_dir)
+    restored = SnapshotStore(spark, data_dir).restore()
+    return _column_counts({table: out.replace(table, rows) for table, rows in restored.items()})
 
 
 def backup_history(spark: SparkSession, data_dir: str, database: str = LISTINGS_DATABASE) -> DataFrame:

@@ -93,4 +93,5 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parser_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per field what a switch from the standard rules to the repaired ones would change."""
-    return cleaning.compare_rules(_raw(spark, data_dir), standard_rules, repaired_rules)
+    raw = Warehouse(spark, data_dir).read_spread(RAW_LISTINGS)
+    return cleaning.compare_rules(raw, standard_rules, repaired_rules)

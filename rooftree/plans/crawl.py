@@ -20,8 +20,7 @@ LINK_LIST = CardLayout(Selector("li"), {"href": Selector("a", "href", read="href
 
 
 def _pages_to_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Warehouse(spark, data_dir)
-    return tables.spread(FETCH_LOG, tables.read(FETCH_LOG), "fetch_id")
+    return Warehouse(spark, data_dir).read_spread(FETCH_LOG)
 
 
 def url_frontier(spark: SparkSession, data_dir: str, first_page: int = 1, last_page: int = LAST_PAGE) -> DataFrame:
@@ -88,8 +87,7 @@ def extract_cards_any_site(
     The extraction stays registered in the session under ``sql_name``, for use in SQL as it is used here.
     """
     spark.udf.register(sql_name, cards_function(layout))
-    tables = Warehouse(spark, data_dir)
-    pages = tables.spread(PAGES, tables.read(PAGES), "page_id")
+    pages = Warehouse(spark, data_dir).read_spread(PAGES)
     cards = pages.selectExpr("page_id", f"posexplode(`{sql_name}`(html)) AS (position, card)")
     return cards.selectExpr("page_id", "position + 1 AS card_no", "card.*")
 

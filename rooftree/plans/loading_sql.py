@@ -9,7 +9,12 @@ def band_of(price: str, column: str) -> str:
                 WHERE {price} BETWEEN band.min_price AND band.max_price)"""
 
 
-PLACE_KEYS = "lower(rtrim(state, ' ')) AS state_key, lower(rtrim(city, ' ')) AS city_key"
+def name_key(name: str) -> str:
+    """A place name as it is matched. Unicode keeps the dot when it lower-cases a dotted capital I; DuckDB does not."""
+    return f"lower(replace(rtrim({name}, ' '), 'İ', 'i\N{COMBINING DOT ABOVE}'))"
+
+
+PLACE_KEYS = f"{name_key('state')} AS state_key, {name_key('city')} AS city_key"
 
 BACKFILL_DETAILS = f"""
 SELECT house_id, bedrooms, bathrooms FROM ({CLEAN_LISTINGS}) JOIN model_properties USING (house_id, sqft)

@@ -24,7 +24,7 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the mean and median asking price per city and month. A house counts once a month, at its last price."""
-    return prices.monthly_trend(prices.monthly_asks(_raw(spark, data_dir)))
+    return prices.monthly_trend(prices.monthly_asks(Warehouse(spark, data_dir).read_spread(RAW_LISTINGS)))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 95)) -> DataFrame:

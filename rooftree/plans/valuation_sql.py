@@ -1,6 +1,7 @@
 """The valuation jobs that have a closed form, stated in DuckDB SQL."""
 
 from rooftree.plans.cleaning_sql import DATED_CLEAN_LISTINGS
+from rooftree.plans.loading_sql import name_key
 
 _CORRELATIONS = ", ".join(
     f"CASE WHEN count(DISTINCT price) > 1 AND count(DISTINCT {name}) > 1 THEN corr(price, {name}) END AS corr_{name}"
@@ -14,7 +15,7 @@ FROM model_properties JOIN model_states USING (state_id) JOIN model_details USIN
 
 FORECAST_STATE_PRICES = f"""
 WITH means AS (
-    SELECT lower(rtrim(state, ' ')) AS state_key, 12 * year(scraped_at) + month(scraped_at) AS x,
+    SELECT {name_key("state")} AS state_key, 12 * year(scraped_at) + month(scraped_at) AS x,
            avg(ln(price / sqft)) AS y
     FROM ({DATED_CLEAN_LISTINGS}) WHERE price > 0 AND sqft > 0 GROUP BY ALL
 ), lines AS (

@@ -21,3 +21,8 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or join the running one. Without ``master``, spark-submit's choice applies."""
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

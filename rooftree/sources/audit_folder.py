@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.operators.rows import conform, new_rows, within_span
+from rooftree.session import shuffle_partitions
 from rooftree.sources.folders import Folder
 
 AUDIT_SCHEMA = (
@@ -25,11 +26,12 @@ class AuditFolder:
     def record(self, requests: DataFrame) -> None:
         """Append the requests that are not recorded yet, so that a rerun completes a stopped write.
 
-        Only the days and ids that the requests span are read back. The rebalance gives a quiet day one file and spreads
-        a busy day over many tasks.
+        Only the days and ids that the requests span are read back. Range partitioning gives a quiet day one file and
+        spreads a busy day over many tasks.
         """
         unrecorded = requests.distinct()
         if self.folder.size()[0]:
             nearby = self.read().where(within_span(requests, "audit_day", "request_id"))
             unrecorded = new_rows(unrecorded, nearby, ["request_id"])
-        unrecorded.hint("rebalance", "audit_day").write.partitionBy("audit_day").parquet(self.folder.path, mode="append")
+        by_day = unrecorded.repartitionByRange(shuffle_partitions(self.folder.spark), "audit_day", "request_id")
+        by_day.write.partitionBy("audit_day").parquet(self.folder.path, mode="append")

@@ -51,11 +51,9 @@ class Warehouse:
             return rows.where(~F.col("_metadata.file_path").contains(f"/{BATCH_PREFIX}{without_batch}/"))
         return rows
 
-    def spread(self, name: str, rows: DataFrame, id_column: str) -> DataFrame:
-        """Rows of the table, ready for costly work: dealt out by id if the table cannot give every core a split."""
-        cores = self.spark.sparkContext.defaultParallelism
-        files, size = self._current(name).size()
-        return rows.repartition(cores, id_column) if files < cores and size < cores * SPLIT_BYTES else rows
+    def read_spread(self, name: str) -> DataFrame:
+        """Like ``read``, for costly work per row: a table too small to give every core a split is dealt out first."""
+        return self._spread(name, self.read(name))
 
     def batches(self, name: str, prefix: str = "") -> list[str]:
         """The paths of the batches appended since the table was last replaced, of those named with the prefix."""
@@ -79,6 +77,10 @@ class Warehouse:
         parent, _, leaf = self._current(name).path.rpartition("/")
         return reader.parquet(f"{parent}/{{{leaf}}}")
 
+    def stream_spread(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Like ``stream``, for costly work per row; see ``read_spread``."""
+        return self._spread(name, self.stream(name, files_per_batch))
+
     def create_views(self, *names: str) -> None:
         """Make the tables available to ``spark.sql`` under their names."""
         for name in names:
@@ -103,6 +105,11 @@ class Warehouse:
     def _current(self, name: str) -> Folder:
         return self._folder(name).newest_version()
 
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        files, size = self._current(name).size()
+        return rows.repartition(cores, rows.columns[0]) if files < cores and size < cores * SPLIT_BYTES else rows
+
     def _scan(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", True)
         return (reader.schema(schema) if schema else reader).parquet(*paths)

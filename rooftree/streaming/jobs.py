@@ -56,8 +56,7 @@ def stream_crawl_pages(
 
     Every answered page counts, since a refusal that would end its search may not have arrived yet.
     """
-    tables = Warehouse(spark, data_dir)
-    fetches = tables.spread(FETCH_LOG, tables.stream(FETCH_LOG, files_per_batch), "fetch_id")
+    fetches = Warehouse(spark, data_dir).stream_spread(FETCH_LOG, files_per_batch)
     cards = crawl.card_rows(crawl.read_search_pages(fetches, layout))
     return append_available(cards, Warehouse.for_output(spark, out_dir), RAW_CARDS).drop("scraped_at")
 
@@ -123,7 +122,7 @@ def stream_load_model(
                 spark, lambda: insert(judged, batch), lambda: tables.append(REJECTED_LISTINGS, cleaning.rejected(judged), batch)
             )
 
-    arriving = Warehouse(spark, data_dir).stream(RAW_LISTINGS, files_per_batch)
+    arriving = Warehouse(spark, data_dir).stream_spread(RAW_LISTINGS, files_per_batch)
     stream_id = process_available(arriving, tables, "load_model", load_batch)
     houses, details = (tables.read_batches(name, stream_id) for name in (PROPERTIES, DETAILS))
     named = Model(tables.read).with_names(houses).join(details, "house_id").withColumns(place_keys())

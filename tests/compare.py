@@ -1,6 +1,8 @@
 """Compare a job's result with DuckDB's, or with rows built by a test."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
@@ -44,3 +46,18 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     expected = run_sql(statement, data_dir)
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after an action on this very DataFrame, the one that ran."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def assert_scalable_plan(result: DataFrame, python_steps: int = 0) -> None:
+    """The plan pairs no rows blindly, and leaves the JVM only so often, in Arrow batches."""
+    plan = plan_of(result)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+    assert plan.count("ArrowEvalPython") == python_steps
