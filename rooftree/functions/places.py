@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The columns that together identify a city.
+PLACE = ("state_key", "city_key")
+
 
 def name_key(name: Column | str) -> Column:
     """A state or city name without regard to case or trailing spaces. Accents count."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.fields import ADDRESS_FIELDS, DETAIL_FIELDS, LISTING_FIELDS, house_id, standard_rules
 from rooftree.operators.bands import with_price_band
-from rooftree.operators.rows import any_null, as_rows, keep_first, named, with_computed
+from rooftree.operators.rows import any_null, as_rows, keep_first, named, update_where, with_computed
 
 FieldRules = Callable[[], dict[str, Column]]
 
@@ -88,6 +88,11 @@ def require_band(screened: DataFrame, bands: DataFrame) -> DataFrame:
     return banded.withColumn("reason", F.coalesce("reason", F.when(F.isnull("house_type_id"), "no_band")))
 
 
+def without_spare_texts(screened: DataFrame) -> DataFrame:
+    """The rows ready to be stored: raw texts are kept for the rejected ones only."""
+    return update_where(screened, F.isnull("reason"), dict.fromkeys(RAW_TEXTS, F.lit(None)))
+
+
 def accepted(screened: DataFrame, arrival: Sequence[str] = LISTING_ORDER) -> DataFrame:
     """The sound rows, typed."""
     return screened.where(F.isnull("reason")).select("house_id", *arrival, "typed.*")

@@ -75,7 +75,7 @@ def clusters(points: DataFrame, k: int, iterations: int) -> DataFrame:
         fullest = grid_cells(stored, 1).orderBy(F.desc("listings"), "cell_row", "cell_col").limit(k)
         centres = fullest.select(*COORDINATES).collect()
         if not centres:
-            return spark.createDataFrame([], CLUSTER_SCHEMA)
+            return literal_rows(spark, [], CLUSTER_SCHEMA)
         measures = [*mean_position(), *rolled_up_measures()]
         for _ in range(iterations):
             groups = stored.groupBy(_nearest(centres).alias("cluster_no")).agg(*measures)

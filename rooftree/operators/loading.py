@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.places import name_key, place_keys
+from rooftree.functions.places import PLACE, name_key, place_keys
 from rooftree.operators.ordered import assign_ids
 from rooftree.operators.rows import named, new_rows
 from rooftree.operators.skew import lookup
 
-PLACE = ("state_key", "city_key")
-
 
 def places(listings: DataFrame) -> DataFrame:
     """Each pair of state and city once, under its keys and with one of its spellings."""

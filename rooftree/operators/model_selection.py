@@ -55,12 +55,13 @@ def _preparation() -> Pipeline:
         handleInvalid="keep",
         smoothing=3.0,
     )
+    # The encoder marks its output as categorical; arithmetic makes trees treat it as the number it is.
+    as_numbers = "state_mean + 0 AS state_level, city_mean + 0 AS city_level"
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {hashed} FROM __THIS__"),
             encoder,
-            # The encoder marks its output as categorical; arithmetic makes trees treat it as the number it is.
-            SQLTransformer(statement="SELECT *, state_mean + 0 AS state_level, city_mean + 0 AS city_level FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, {as_numbers} FROM __THIS__"),
             VectorAssembler(inputCols=[*STORED_HOUSE_FEATURES, "state_level", "city_level"], outputCol="features"),
         ]
     )

@@ -46,7 +46,7 @@ def as_of_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str,
     ``order`` ranks the events and starts with their time, whose hours are the slices. Null keys match nothing.
     """
     payload = [*order, *(name for name in events.columns if name not in (*keys, *order))]
-    marks = events.dropna(subset=list(keys)).select(*keys, F.col(order[0]).alias(at), F.struct(*payload).alias("_event"))
+    marks = events.dropna(subset=keys).select(*keys, F.col(order[0]).alias(at), F.struct(*payload).alias("_event"))
     timeline = rows.unionByName(marks, allowMissingColumns=True).withColumn("_slice", hour_number(F.col(at)))
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

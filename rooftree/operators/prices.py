@@ -1,15 +1,17 @@
 """Asking prices over time. Unlike cleaning, these operators look at every sighting of a house, not only the first."""
 
+from math import exp
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.fields import LISTING_FIELDS, asking_price, house_id, standard_rules
-from rooftree.functions.places import place_keys
-from rooftree.functions.times import month_start
+from rooftree.functions.places import PLACE, place_keys
+from rooftree.functions.times import month_start, week_start
 from rooftree.operators.bands import with_price_band
-from rooftree.operators.loading import PLACE
 from rooftree.operators.ordered import describe_whole_numbers, value_changes
-from rooftree.operators.rows import keep_last, update_where, with_computed
+from rooftree.operators.regression import chained_levels
+from rooftree.operators.rows import keep_last, literal_rows, named, update_where, with_computed
 
 TIME_ORDER = ("scraped_at", "ingest_seq")
 
@@ -62,15 +64,68 @@ def reprice(properties: DataFrame, latest: DataFrame, bands: DataFrame) -> DataF
     return merged.select(*properties.columns)
 
 
-def monthly_asks(raw: DataFrame) -> DataFrame:
-    """Each house's last complete sighting of each month, with its place and a price above zero."""
+def banded_by_week(raw: DataFrame, bands: DataFrame) -> DataFrame:
+    """The raw rows whose price is above zero and lies in a band, with that band and the Monday of their week."""
+    banded = with_price_band(with_computed(raw, {"price": asking_price(F.col("price"))}), bands)
+    week = week_start(F.col("scraped_at")).alias("week_start")
+    return banded.dropna(subset="house_type").select("ingest_seq", week, "house_type", "price")
+
+
+def _complete_sightings(raw: DataFrame) -> DataFrame:
     typed = with_computed(raw, {"house_id": house_id(F.col("links")), **standard_rules()})
     usable = typed.dropna(subset=["house_id", *LISTING_FIELDS]).where(F.col("price") > 0)
-    month = month_start(F.col("scraped_at")).alias("month_start")
-    dated = usable.select("house_id", month, "state", "city", "price", *TIME_ORDER)
+    return usable.select("house_id", "state", "city", "price", *TIME_ORDER)
+
+
+def listing_spans(raw: DataFrame) -> DataFrame:
+    """Per place, the days from a house's first complete sighting to its last, and the share that ended cheaper.
+
+    A house belongs to the place of its last sighting.
+    """
+    per_house = _complete_sightings(raw).groupBy("house_id")
+    ends = per_house.agg(
+        F.min(F.struct(*TIME_ORDER, "price")).alias("first"),
+        F.max(F.struct(*TIME_ORDER, "price", "state", "city")).alias("last"),
+    )
+    days_listed = F.datediff(F.col("scraped_at").cast("date"), F.col("first.scraped_at").cast("date"))
+    return (
+        ends.select("first", "last.*")
+        .groupBy(*named(place_keys()))
+        .agg(
+            F.count("*").alias("houses"),
+            F.avg(days_listed).alias("avg_days_listed"),
+            F.max(days_listed).alias("max_days_listed"),
+            (100 * F.count_if(F.col("price") < F.col("first.price")) / F.count("*")).alias("reduced_pct"),
+        )
+    )
+
+
+def monthly_asks(raw: DataFrame) -> DataFrame:
+    """Each house's last complete sighting of each month, with its place and a price above zero."""
+    dated = _complete_sightings(raw).withColumn("month_start", month_start(F.col("scraped_at")))
     return keep_last(dated, ["house_id", "month_start"], TIME_ORDER).withColumns(place_keys())
 
 
+def repeat_index(asks: DataFrame) -> DataFrame:
+    """The repeat-sales index of Bailey, Muth and Nourse (1963) over ``monthly_asks``, with the pairs behind each month.
+
+    Every step of a house from one listed month to its next observes the difference of two log index values. The steps
+    are summed per pair of months, so the least-squares problem that is left is as small as the calendar. A month that
+    no chain of steps connects to the first one has no index.
+    """
+    by_month = Window.partitionBy("house_id").orderBy("month_start")
+    steps = asks.select(
+        F.lag("month_start").over(by_month).alias("start"),
+        F.col("month_start").alias("end"),
+        F.ln(F.col("price") / F.lag("price").over(by_month)).alias("change"),
+    )
+    totals = steps.dropna().groupBy("start", "end").agg(F.count("*"), F.sum("change")).collect()
+    rows = [
+        (month, None if level is None else 100 * exp(level), pairs) for month, level, pairs in chained_levels(totals)
+    ]
+    return literal_rows(asks.sparkSession, rows, "month_start date, price_index double, pairs bigint")
+
+
 def monthly_trend(asks: DataFrame) -> DataFrame:
     """Count, mean and exact median of the ``monthly_asks`` per place and month, beside the month before's median."""
     months = Window.partitionBy(*PLACE).orderBy("month_start")

@@ -1,7 +1,8 @@
-"""Least squares and correlations as plain aggregates. Only a matrix as wide as the feature list is ever collected."""
+"""Least squares and correlations from plain aggregates. What is solved locally has one row per feature or month."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -63,6 +64,29 @@ def fit_within_groups(moments: DataFrame, features: int) -> Fit:
     return Fit(slopes.tolist(), pooled.rows, bool(rank == features))
 
 
+def chained_levels(steps: Sequence[tuple[date, date, int, float]]) -> list[tuple[date, float | None, int]]:
+    """Each period's least-squares level, from 0, and the number of steps that touch it.
+
+    A step total is two periods, how many differences were observed between them, and their sum. The level is None for
+    a period that the steps do not connect to the first one.
+    """
+    periods = sorted({period for step in steps for period in step[:2]})
+    if not periods:
+        return []
+    position = {period: index for index, period in enumerate(periods)}
+    normal, pull = np.zeros((len(periods), len(periods))), np.zeros(len(periods))
+    for start, end, count, total in steps:
+        both = [position[start], position[end]]
+        normal[np.ix_(both, both)] += [[count, -count], [-count, count]]
+        pull[both] += [-total, total]
+    connected = np.arange(len(periods)) == 0
+    for _ in periods:
+        connected = normal[connected].any(axis=0)
+    free = np.flatnonzero(connected)[1:]
+    levels = {0: 0.0, **dict(zip(free.tolist(), np.linalg.solve(normal[np.ix_(free, free)], pull[free]).tolist()))}
+    return [(period, levels.get(index), int(normal[index, index])) for period, index in position.items()]
+
+
 def extend_monthly_trend(rows: DataFrame, key: str, time: str, value: str, min_months: int, horizon: int) -> DataFrame:
     """Fit a line to each key's monthly means and give its ``forecast`` for the months after the latest of all rows.
 

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -25,10 +27,10 @@ def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few constant rows in one partition, built inside the JVM so that no Python worker has to start."""
-    fields = StructType.fromDDL(schema).fields
-    typed = ({field.name: F.lit(value).cast(field.dataType) for field, value in zip(fields, row)} for row in rows)
-    return spark.range(1, numPartitions=1).select(as_rows(typed))
+    """A few constant rows in one partition. They travel as Arrow, so that no Python worker has to start."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)
 
 
 def conform(frame: DataFrame, schema: str) -> DataFrame:
@@ -67,10 +69,9 @@ def new_rows(frame: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     return frame.join(stored.select(*keys), list(keys), "left_anti")
 
 
-def within_span(rows: DataFrame, *columns: str) -> Column:
-    """A filter for the rows' range in each column, as literals that let a scan of stored rows skip files."""
-    ends = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in columns)).first()
-    return reduce(and_, (F.col(name).between(*span) for name, span in zip(columns, ends)))
+def within_span(rows: DataFrame, column: str) -> Column:
+    """A filter for the rows' range in a column of numbers, as literals that let a scan of stored rows skip files."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
 
 
 def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

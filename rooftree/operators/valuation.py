@@ -29,7 +29,7 @@ LEVEL_SCHEMA = "state string, city string, level double"
 
 
 def stored_house_features(properties: DataFrame, details: DataFrame) -> DataFrame:
-    """One row of model inputs per house with a price and an area. The band is left out, as it follows from the price."""
+    """One row of model inputs per house with a price and an area. The band, which betrays the price, is not one."""
     rooms = details.groupBy("house_id").agg(F.avg("bedrooms").alias("bedrooms"), F.avg("bathrooms").alias("bathrooms"))
     houses = properties.where((F.col("price") > 0) & (F.col("sqft") > 0)).join(rooms, "house_id", "left")
     return houses.select(

@@ -54,7 +54,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str, out_dir: str, name: str
 
 
 def restore_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the tables of the newest snapshot in the store at ``data_dir`` to ``out_dir``, and count what was written."""
+    """Write the tables of the newest snapshot in the store at ``data_dir`` to ``out_dir``, and count their rows."""
     out = Warehouse.for_output(spark, out_dir)
     restored = SnapshotStore(spark, data_dir).restore()
     return _column_counts({table: out.replace(table, rows) for table, rows in restored.items()})

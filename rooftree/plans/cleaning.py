@@ -22,11 +22,11 @@ REJECTED_LISTINGS = "rejected_listings"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read(RAW_LISTINGS)
+    return Warehouse(spark, data_dir).read_spread(RAW_LISTINGS)
 
 
 def _per_raw_row(spark: SparkSession, data_dir: str, columns: Mapping[str, Column]) -> DataFrame:
-    return _raw(spark, data_dir).select("ingest_seq", *named(columns))
+    return Warehouse(spark, data_dir).read(RAW_LISTINGS).select("ingest_seq", *named(columns))
 
 
 def parse_house_id(spark: SparkSession, data_dir: str, marker: str = fields.ID_MARKER) -> DataFrame:
@@ -59,7 +59,7 @@ def write_clean_tables(
     raw: DataFrame, out: Warehouse, rules: FieldRules = standard_rules, arrival: Sequence[str] = LISTING_ORDER
 ) -> DataFrame:
     """Replace the tables ``clean_listings`` and ``dropped_listings`` from one reading, and return the clean one."""
-    with staged(cleaning.screen(raw, rules, arrival)) as screened:
+    with staged(cleaning.without_spare_texts(cleaning.screen(raw, rules, arrival))) as screened:
         clean, _ = run_together(
             out.spark,
             lambda: out.replace(CLEAN_LISTINGS, cleaning.accepted(screened, arrival)),
@@ -79,7 +79,7 @@ def clean_listings_repaired(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def rejected_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every raw row that cannot reach the model, be it dropped in cleaning or priced in no band, with the reason."""
+    """Quarantine, with the reason, every raw row that is dropped in cleaning or priced in no band."""
     bands = Warehouse(spark, data_dir).read(HOUSE_TYPES)
     screened = cleaning.require_band(cleaning.screen(_raw(spark, data_dir)), bands)
     return Warehouse.for_output(spark, out_dir).replace(REJECTED_LISTINGS, cleaning.rejected(screened))
@@ -88,10 +88,9 @@ def rejected_listings(spark: SparkSession, data_dir: str, out_dir: str | None =
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row per day, to show that a load loses none unnoticed."""
     tables = Warehouse(spark, data_dir)
-    return cleaning.reconcile(tables.read(RAW_LISTINGS), tables.read(HOUSE_TYPES), tables.read(PROPERTIES))
+    return cleaning.reconcile(_raw(spark, data_dir), tables.read(HOUSE_TYPES), tables.read(PROPERTIES))
 
 
 def parser_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per field what a switch from the standard rules to the repaired ones would change."""
-    raw = Warehouse(spark, data_dir).read_spread(RAW_LISTINGS)
-    return cleaning.compare_rules(raw, standard_rules, repaired_rules)
+    return cleaning.compare_rules(_raw(spark, data_dir), standard_rules, repaired_rules)

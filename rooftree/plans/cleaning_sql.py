@@ -47,12 +47,12 @@ WITH matched AS (
            regexp_extract(address, '(?i)^(.*),\s*([^,]+?)\s*,\s*([a-z]{{2}})\s+(\d{{5}})(?:-\d{{4}})?\s*$',
                           ['street', 'city', 'state', 'zip']) AS found,
            CASE WHEN found['zip'] <> '' THEN found END AS place,
-           regexp_extract(price, '(?i)^\s*\$?([\d,]+(?:\.\d+)?)([km]?)\+?\s*$', ['digits', 'unit']) AS amount
+           regexp_extract(price, '(?i)^\s*\$?([\d,]+(?:\.\d+)?)([km]?)\+?\s*$', ['digits', 'unit']) AS amount,
+           regexp_replace(replace(amount['digits'], ',', ''), '(\.\d{{6}})\d+', '\1') AS digits,
+           CASE lower(amount['unit']) WHEN 'k' THEN 1000 WHEN 'm' THEN 1000000 ELSE 1 END AS factor
     FROM ({IDENTIFIED_ROWS})
 )
-SELECT ingest_seq, house_id,
-       try_cast(floor(try_cast(regexp_replace(replace(amount.digits, ',', ''), '(\.\d{{6}})\d+', '\1') AS DECIMAL(28, 6))
-                      * CASE lower(amount.unit) WHEN 'k' THEN 1000 WHEN 'm' THEN 1000000 ELSE 1 END) AS BIGINT) AS price,
+SELECT ingest_seq, house_id, try_cast(floor(try_cast(digits AS DECIMAL(28, 6)) * factor) AS BIGINT) AS price,
        place.street AS street, place.city AS city, upper(place.state) AS state, place.zip AS zip_code,
        CASE WHEN regexp_matches(details, '(?i)^\s*\d+ bd') THEN try_cast(regexp_extract(details, '\d+') AS INT)
             WHEN lower(details) LIKE '%studio% ba%' THEN 0 END AS bedrooms,

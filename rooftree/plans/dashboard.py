@@ -38,8 +38,9 @@ SLIDER_VIEWS = {
 }
 CITY_LISTS = {"cities_all": [ALL, "XO"], "cities_chosen": ["QA", "ZE"], "cities_cleared": []}
 
-# The distance between two ticks on each chart axis.
+# The distance between two ticks on each chart axis, and between two marks on the price slider.
 AXIS_STEPS = {"sqft": 2_000, "price": 5_000_000}
+SLIDER_MARK_STEP = 500_000
 
 
 def _model(spark: SparkSession, data_dir: str) -> Model:
@@ -99,6 +100,19 @@ def price_bounds(spark: SparkSession, data_dir: str, selections: Mapping[str, Se
     return per_selection(model.with_names(model.properties), lenient, bounds)
 
 
+def price_slider_marks(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection(), step: int = SLIDER_MARK_STEP
+) -> DataFrame:
+    """Give the labelled marks of the price slider, each with the number of houses from it up to the next mark.
+
+    Marks without houses are left out.
+    """
+    mark = F.floor(F.col("price") / step) * step
+    marks = _selected(_model(spark, data_dir), selection.with_cleared_as_all()).groupBy(mark.alias("mark")).count()
+    label = F.concat(F.lit("$"), F.format_number("mark", 0))
+    return marks.select("mark", label.alias("label"), F.col("count").alias("houses")).orderBy("mark")
+
+
 def dashboard_gauges(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = GAUGE_VIEWS
 ) -> DataFrame:

@@ -43,6 +43,11 @@ UNION ALL SELECT 'one_city', min(price), max(price) FROM houses WHERE city = 'Dr
 UNION ALL SELECT 'unknown', min(price), max(price) FROM houses WHERE state = 'ZZ'
 """
 
+PRICE_SLIDER_MARKS = f"""
+SELECT floor(price / 500000)::BIGINT * 500000 AS mark, '$' || format('{{:,}}', mark) AS label, count(*) AS houses
+FROM ({_NAMED_HOUSES}) GROUP BY ALL ORDER BY mark
+"""
+
 DASHBOARD_GAUGES = f"""
 WITH wide AS (SELECT * FROM ({LISTING_WIDE}) WHERE price BETWEEN 0 AND 99000000)
 SELECT 'default' AS selection, count(*) AS listings, avg(price) AS avg_price, avg(sqft) AS avg_sqft FROM wide

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.concurrency import run_together
-from rooftree.functions.places import name_key, place_keys
+from rooftree.functions.places import PLACE, name_key, place_keys
 from rooftree.operators import cleaning, constraints, loading, market, prices
 from rooftree.operators.bands import standard_bands, with_price_band
 from rooftree.operators.model import Model
@@ -99,7 +99,7 @@ def load(tables: Warehouse, listings: DataFrame) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean(Warehouse(spark, data_dir).read(RAW_LISTINGS)).select(*LOADED_FIELDS)
+    return cleaning.clean(Warehouse(spark, data_dir).read_spread(RAW_LISTINGS)).select(*LOADED_FIELDS)
 
 
 def load_states(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def load_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Add unseen states, then the cities that each state lacks, under new ids. Return the added cities."""
     tables = working_copy(spark, data_dir, out_dir, [STATES, CITIES])
     added = add_places(tables, _clean(spark, data_dir))
-    return Model(tables.read).with_state(added).withColumns(place_keys()).select(*loading.PLACE, "city", "city_id")
+    return Model(tables.read).with_state(added).withColumns(place_keys()).select(*PLACE, "city", "city_id")
 
 
 def backfill_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -149,7 +149,7 @@ def load_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         model.with_names(houses, "left")
         .join(detail_rows, "house_id", "left")
         .withColumns({**place_keys(), "detail_rows": F.zeroifnull("detail_rows")})
-        .select("house_id", "price", "sqft", "street", *loading.PLACE, "house_type", "detail_rows", "is_new")
+        .select("house_id", "price", "sqft", "street", *PLACE, "house_type", "detail_rows", "is_new")
     )
 
 

@@ -46,7 +46,8 @@ WITH latest AS (
 )
 SELECT house_id, price AS old_price, if(updated, asked, price) AS price,
        if(updated, asked_band, house_type_id) AS house_type_id, updated
-FROM (SELECT *, asked_band IS NOT NULL AND asked <> price AS updated FROM model_properties LEFT JOIN latest USING (house_id))
+FROM (SELECT *, asked_band IS NOT NULL AND asked <> price AS updated
+      FROM model_properties LEFT JOIN latest USING (house_id))
 """
 
 ASSIGN_PRICE_BANDS = f"""
@@ -61,10 +62,16 @@ def _rows_breaking(rule: str, column: str, condition: str) -> str:
     table, name = column.split(".")
     return f"""SELECT '{table}' AS table_name, '{name}' AS column_name, '{rule}' AS rule_name,
                       coalesce(v::VARCHAR, '') AS bad_value
-               FROM (SELECT {name} AS v, count({name}) OVER (PARTITION BY {name}) AS n FROM {table}) WHERE {condition}"""
+               FROM (SELECT {name} AS v, count({name}) OVER (PARTITION BY {name}) AS n FROM {table})
+               WHERE {condition}"""
 
 
-_KEYS = ("model_states.state_id", "model_cities.city_id", "model_house_types.house_type_id", "model_properties.house_id")
+_KEYS = (
+    "model_states.state_id",
+    "model_cities.city_id",
+    "model_house_types.house_type_id",
+    "model_properties.house_id",
+)
 _REQUIRED = (
     "model_states.state",
     "model_cities.city",

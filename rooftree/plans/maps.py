@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from rooftree.operators import geo
 from rooftree.operators.geo import COORDINATES
 from rooftree.operators.model import Model
+from rooftree.operators.rows import keep_last
+from rooftree.operators.selection import Selection
+from rooftree.plans.dashboard import BUSIEST_STATES
 from rooftree.sources.folders import Folder
 from rooftree.sources.geojson import read_points, write_points
 from rooftree.sources.schemas import GAZETTEER
@@ -43,6 +46,20 @@ def export_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return markers.select("house_id", "full_address", *COORDINATES, "price", "sqft")
 
 
+def dashboard_map(spark: SparkSession, data_dir: str, selection: Selection = BUSIEST_STATES) -> DataFrame:
+    """Give the markers for the dashboard's selection, with the price, area and rooms that a popup shows.
+
+    On the map a house is in its city's state. Of several rows of room counts, the one with the most rooms is shown.
+    """
+    tables = Warehouse(spark, data_dir)
+    model = Model(tables.read)
+    markers = geo.located(geo.geocode(geo.addressed_houses(model).where(selection.matches()), tables.read(GAZETTEER)))
+    rooms = keep_last(model.details, ["house_id"], ["bedrooms", "bathrooms"])
+    return markers.join(rooms, "house_id", "left").select(
+        "house_id", "full_address", *COORDINATES, "price", "sqft", "bedrooms", "bathrooms"
+    )
+
+
 def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean position of the located houses, and how many of all houses those are."""
     return geo.sites(*_houses_and_register(spark, data_dir)).agg(

@@ -20,6 +20,13 @@ EXPORT_MAP = f"""
 SELECT house_id, full_address, latitude, longitude, price, sqft FROM ({GEOCODE_PROPERTIES}) WHERE latitude IS NOT NULL
 """
 
+DASHBOARD_MAP = f"""
+SELECT house_id, full_address, latitude, longitude, price, sqft, bedrooms, bathrooms
+FROM ({GEOCODE_PROPERTIES}) LEFT JOIN model_details USING (house_id)
+WHERE latitude IS NOT NULL AND state IN ('QA', 'ZE', 'XO') AND price BETWEEN 100000 AND 20000000
+QUALIFY row_number() OVER (PARTITION BY house_id ORDER BY bedrooms DESC, bathrooms DESC) = 1
+"""
+
 MAP_CENTER = f"""
 SELECT count(*) AS houses, count(latitude) AS located, avg(latitude) AS latitude, avg(longitude) AS longitude
 FROM ({GEOCODE_PROPERTIES})

@@ -43,7 +43,7 @@ def permission_report(spark: SparkSession, data_dir: str, principal_name: str =
 
 
 def inherited_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve what each user or role may do through roles nested to any depth, and from whom it gets each permission."""
+    """Resolve what each user or role may do through roles nested to any depth, and who holds the grant."""
     log = _statements(spark, data_dir)
     return access.inherit(access.direct_grants(log), access.memberships(log))
 

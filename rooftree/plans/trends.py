@@ -14,7 +14,11 @@ from rooftree.sources.warehouse import Warehouse
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read(RAW_LISTINGS)
+    return Warehouse(spark, data_dir).read_spread(RAW_LISTINGS)
+
+
+def _identified(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_house_id(Warehouse(spark, data_dir).read(RAW_LISTINGS)).dropna(subset="house_id")
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +28,20 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the mean and median asking price per city and month. A house counts once a month, at its last price."""
-    return prices.monthly_trend(prices.monthly_asks(Warehouse(spark, data_dir).read_spread(RAW_LISTINGS)))
+    return prices.monthly_trend(prices.monthly_asks(_raw(spark, data_dir)))
+
+
+def repeat_listing_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a monthly index of asking prices, from 100, that compares each house only with itself.
+
+    Means and medians move whenever dearer or cheaper houses come on the market. This index moves only with prices.
+    """
+    return prices.repeat_index(prices.monthly_asks(_raw(spark, data_dir)))
+
+
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per city how many days houses stay listed and how many end cheaper than they began: signs of slow sales."""
+    return prices.listing_spans(_raw(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 95)) -> DataFrame:
@@ -36,8 +53,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, percents: Sequenc
 
 def approx_distinct_houses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different houses the crawls saw in each month, and in all months up to it."""
-    rows = with_house_id(_raw(spark, data_dir)).dropna(subset="house_id")
-    dated = rows.withColumn("month_start", month_start(F.col("scraped_at")))
+    dated = _identified(spark, data_dir).withColumn("month_start", month_start(F.col("scraped_at")))
     estimates = sketches.running_distinct(dated, "month_start", "house_id")
     return estimates.withColumnsRenamed({"rows": "raw_rows", "in_period": "houses", "to_date": "houses_to_date"})
 
@@ -46,5 +62,5 @@ def approx_frequent_houses(
     spark: SparkSession, data_dir: str, share: float = 0.005, tolerance: float = 0.0005
 ) -> DataFrame:
     """Find the promoted houses that each hold at least ``share`` of the raw rows, with an estimate of their rows."""
-    frequent = sketches.frequent_values(with_house_id(_raw(spark, data_dir)), "house_id", share, tolerance)
+    frequent = sketches.frequent_values(_identified(spark, data_dir), "house_id", share, tolerance)
     return frequent.withColumnRenamed("count", "sightings")

@@ -15,16 +15,29 @@ FROM (SELECT ingest_seq, house_id, scraped_at,
 WHERE old_price <> new_price
 """
 
-_MONTHLY_ASKS = f"""
-SELECT house_id, {PLACE_KEYS}, date_trunc('month', scraped_at)::DATE AS month_start, price
-FROM (SELECT * FROM ({STANDARD_FIELDS}) WHERE {IS_COMPLETE}) WHERE price > 0
+_COMPLETE_SIGHTINGS = f"SELECT * FROM (SELECT * FROM ({STANDARD_FIELDS}) WHERE {IS_COMPLETE}) WHERE price > 0"
+
+TIME_ON_MARKET = f"""
+WITH houses AS (
+    SELECT {PLACE_KEYS}, scraped_at::DATE - (first(scraped_at) OVER history)::DATE AS days,
+           price < first(price) OVER history AS reduced
+    FROM ({_COMPLETE_SIGHTINGS}) WINDOW history AS (PARTITION BY house_id ORDER BY scraped_at, ingest_seq)
+    QUALIFY row_number() OVER (PARTITION BY house_id ORDER BY scraped_at DESC, ingest_seq DESC) = 1
+)
+SELECT state_key, city_key, count(*) AS houses, avg(days) AS avg_days_listed, max(days)::INT AS max_days_listed,
+       100 * avg(reduced::INT) AS reduced_pct
+FROM houses GROUP BY ALL
+"""
+
+MONTHLY_ASKS = f"""
+SELECT house_id, {PLACE_KEYS}, date_trunc('month', scraped_at)::DATE AS month_start, price FROM ({_COMPLETE_SIGHTINGS})
 QUALIFY row_number() OVER (PARTITION BY house_id, month_start ORDER BY scraped_at DESC, ingest_seq DESC) = 1
 """
 
 MONTHLY_PRICE_TREND = f"""
 WITH months AS (
     SELECT state_key, city_key, month_start, count(*) AS houses, avg(price) AS avg_price, median(price) AS median_price
-    FROM ({_MONTHLY_ASKS}) GROUP BY ALL
+    FROM ({MONTHLY_ASKS}) GROUP BY ALL
 )
 SELECT m.*, p.median_price AS previous_median
 FROM months m LEFT JOIN months p

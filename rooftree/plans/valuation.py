@@ -31,7 +31,7 @@ def _model(spark: SparkSession, data_dir: str) -> Model:
 
 
 def _priced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    listings = cleaning.clean(Warehouse(spark, data_dir).read(RAW_LISTINGS))
+    listings = cleaning.clean(Warehouse(spark, data_dir).read_spread(RAW_LISTINGS))
     return listings.where((F.col("price") > 0) & (F.col("sqft") > 0))
 
 
@@ -40,7 +40,9 @@ def saved_model(out: Warehouse, name: str = ESTIMATE) -> PriceModel:
     return PriceModel.load(out.spark, Folder(out.spark, f"{out.root}/{name}_model").newest_version().path)
 
 
-def _train_and_score(houses: DataFrame, held_out: Column, features: Sequence[str], out: Warehouse, name: str) -> DataFrame:
+def _train_and_score(
+    houses: DataFrame, held_out: Column, features: Sequence[str], out: Warehouse, name: str
+) -> DataFrame:
     """Fit to the other houses, save ``<name>_model``, and write the tables ``<name>s`` and ``<name>_error``."""
     with Folder(out.spark, f"{out.root}/{name}_model").next_version().publishing() as draft:
         PriceModel.fit(houses.where(~held_out), features).save(draft)

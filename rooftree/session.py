@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One load generates more classes than the default cache holds, so a stream would recompile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

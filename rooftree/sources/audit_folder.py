@@ -6,6 +6,7 @@ from rooftree.operators.rows import conform, new_rows, within_span
 from rooftree.session import shuffle_partitions
 from rooftree.sources.folders import Folder
 
+DAY_PREFIX = "audit_day="
 AUDIT_SCHEMA = (
     "request_id bigint, audit_day date, logged_at timestamp_ntz, session_id bigint, principal_id bigint, "
     "action_name string, securable string, statement_text string"
@@ -30,8 +31,10 @@ class AuditFolder:
         spreads a busy day over many tasks.
         """
         unrecorded = requests.distinct()
-        if self.folder.size()[0]:
-            nearby = self.read().where(within_span(requests, "audit_day", "request_id"))
-            unrecorded = new_rows(unrecorded, nearby, ["request_id"])
+        if stored_days := self.folder.names(DAY_PREFIX):
+            days = {f"{DAY_PREFIX}{row.audit_day}" for row in requests.select("audit_day").distinct().collect()}
+            paths = [f"{self.folder.path}/{day}" for day in stored_days if day in days]
+            recorded = self.folder.spark.read.schema("request_id bigint").parquet(*paths)
+            unrecorded = new_rows(unrecorded, recorded.where(within_span(requests, "request_id")), ["request_id"])
         by_day = unrecorded.repartitionByRange(shuffle_partitions(self.folder.spark), "audit_day", "request_id")
         by_day.write.partitionBy("audit_day").parquet(self.folder.path, mode="append")

@@ -62,7 +62,7 @@ class SnapshotStore:
         return self._write(name, FULL, tables, None)
 
     def take_differential(self, name: str, tables: Mapping[str, DataFrame]) -> Snapshot:
-        """Save everything that has changed in the tables since the newest full copy, which must hold the same tables."""
+        """Save all changes to the tables since the newest full copy, which must hold the same tables."""
         full = self._newest_full()
         base = self.read(full)
         if set(tables) != set(base):
@@ -74,7 +74,9 @@ class SnapshotStore:
         """What a snapshot holds per table: the rows of a full copy, or the changes of a differential."""
         folder = f"{self.warehouse.root}/{snapshot.location}"
         tables = StructType.fromJson(json.loads(snapshot.tables))
-        return {table.name: self.spark.read.schema(table.dataType).parquet(f"{folder}/{table.name}") for table in tables}
+        return {
+            table.name: self.spark.read.schema(table.dataType).parquet(f"{folder}/{table.name}") for table in tables
+        }
 
     def restore(self) -> dict[str, DataFrame]:
         """The tables at the newest snapshot, from the newest full copy and the newest differential of it alone."""
@@ -112,8 +114,7 @@ class SnapshotStore:
         run_together(self.spark, *(partial(rows.write.parquet, f"{folder}/{table}") for table, rows in tables.items()))
         schemas = StructType([StructField(table, rows.schema) for table, rows in tables.items()])
         snapshot = Snapshot(name, kind, started_at, _now(), location, base_location, schemas.json())
-        entry = [str(value) if isinstance(value, datetime) else value for value in snapshot]
-        self.warehouse.append(MANIFEST, literal_rows(self.spark, [entry], MANIFEST_SCHEMA))
+        self.warehouse.append(MANIFEST, literal_rows(self.spark, [snapshot], MANIFEST_SCHEMA))
         return snapshot
 
 

@@ -16,8 +16,8 @@ from rooftree.sources.scratch import output_folder
 
 BATCH_PREFIX = "batch-"
 
-# Spark's default size of an input split.
-SPLIT_BYTES = 128 * 1024 * 1024
+# A table of few files and under this size may consist of so few row groups that most cores would get none.
+SMALL_TABLE_BYTES = 1024**3
 
 
 class Warehouse:
@@ -108,7 +108,7 @@ class Warehouse:
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         files, size = self._current(name).size()
-        return rows.repartition(cores, rows.columns[0]) if files < cores and size < cores * SPLIT_BYTES else rows
+        return rows.repartition(cores, rows.columns[0]) if files < cores and size < SMALL_TABLE_BYTES else rows
 
     def _scan(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", True)

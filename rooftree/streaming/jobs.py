@@ -4,23 +4,17 @@ A job that is stopped at any point continues from its checkpoint, losing and rep
 bounds the size of a micro-batch; by default all waiting files form one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rooftree.concurrency import run_together
-from rooftree.functions.fields import asking_price
 from rooftree.functions.markup import CardLayout
-from rooftree.functions.places import place_keys
-from rooftree.functions.times import week_start
-from rooftree.operators import audit, cleaning, crawl, prices
-from rooftree.operators.bands import with_price_band
+from rooftree.functions.places import PLACE, place_keys
+from rooftree.operators import audit, crawl
 from rooftree.operators.cleaning import RAW_TEXTS
-from rooftree.operators.loading import PLACE
 from rooftree.operators.model import Model
-from rooftree.operators.rows import keep_first, new_rows, with_computed, within_span
 from rooftree.plans.backups import LISTINGS_DATABASE
-from rooftree.plans.cleaning import REJECTED_LISTINGS
-from rooftree.plans.loading import add_houses, add_places, working_copy
+from rooftree.plans.loading import working_copy
 from rooftree.plans.security import AUDIT_FOLDER
 from rooftree.sources.audit_folder import AuditFolder
 from rooftree.sources.schemas import (
@@ -36,8 +30,8 @@ from rooftree.sources.schemas import (
     RAW_CARDS,
     RAW_LISTINGS,
 )
-from rooftree.sources.scratch import staged
 from rooftree.sources.warehouse import Warehouse
+from rooftree.streaming import sinks
 from rooftree.streaming.deduplication import once_per_day, once_per_delay
 from rooftree.streaming.runner import append_available, process_available
 
@@ -103,38 +97,13 @@ def stream_load_model(
     that cannot be loaded go to ``rejected_listings``.
     """
     tables = working_copy(spark, data_dir, out_dir, MODEL_TABLES)
-
-    def insert(judged: DataFrame, batch: str) -> None:
-        complete = judged.where(F.isnull("reason") | (F.col("reason") == "no_band")).select(
-            "house_id", "ingest_seq", "typed.*", "house_type_id", F.isnull("house_type_id").alias("unbanded")
-        )
-        best = keep_first(complete, ["house_id"], ["unbanded", "ingest_seq"])
-        # Houses that an interrupted run of this batch inserted still need their room counts.
-        with staged(new_rows(best, tables.read(PROPERTIES, without_batch=batch), ["house_id"])) as unseen:
-            add_places(tables, unseen)
-            add_houses(tables, unseen, batch)
-            tables.append(DETAILS, unseen.where(~F.col("unbanded")), batch)
-
-    def load_batch(raw: DataFrame, batch: str) -> None:
-        verdicts = cleaning.with_verdict(cleaning.with_house_id(raw), is_duplicate=F.lit(False))
-        with staged(cleaning.require_band(verdicts, tables.read(HOUSE_TYPES))) as judged:
-            run_together(
-                spark, lambda: insert(judged, batch), lambda: tables.append(REJECTED_LISTINGS, cleaning.rejected(judged), batch)
-            )
-
     arriving = Warehouse(spark, data_dir).stream_spread(RAW_LISTINGS, files_per_batch)
-    stream_id = process_available(arriving, tables, "load_model", load_batch)
+    stream_id = process_available(arriving, tables, "load_model", partial(sinks.load_batch, tables))
     houses, details = (tables.read_batches(name, stream_id) for name in (PROPERTIES, DETAILS))
     named = Model(tables.read).with_names(houses).join(details, "house_id").withColumns(place_keys())
     return named.select("house_id", "price", "sqft", "street", *PLACE, "house_type", "bedrooms", "bathrooms")
 
 
-def read_latest_prices(out: Warehouse) -> DataFrame:
-    """The table that ``stream_latest_prices`` keeps, with one row per house."""
-    stored = out.read(LATEST_PRICES)
-    return prices.combine_latest(stored) if out.batches(LATEST_PRICES) else stored
-
-
 def stream_latest_prices(
     spark: SparkSession,
     data_dir: str,
@@ -144,23 +113,13 @@ def stream_latest_prices(
 ) -> DataFrame:
     """Keep each house's latest asking price in ``latest_prices``, and return that table.
 
-    A late row never overwrites a newer price. To spare small batches a rewrite of the whole table, up to
-    ``max_pending`` of them are stored beside it and merged by ``read_latest_prices``; the next one folds them all in.
+    A late row never overwrites a newer price. Other readers get the table from ``sinks.read_latest_prices``.
     """
     out = Warehouse.for_output(spark, out_dir)
     out.create(LATEST_PRICES)
-
-    def upsert(raw: DataFrame, batch: str) -> None:
-        stored, latest = out.read(LATEST_PRICES), prices.latest_prices(raw)
-        if not stored.inputFiles():
-            out.replace(LATEST_PRICES, latest)
-        elif len(out.batches(LATEST_PRICES)) < max_pending:
-            out.append(LATEST_PRICES, latest, batch)
-        else:
-            out.replace(LATEST_PRICES, prices.combine_latest(latest.unionByName(stored)))
-
-    process_available(Warehouse(spark, data_dir).stream(RAW_LISTINGS, files_per_batch), out, LATEST_PRICES, upsert)
-    return read_latest_prices(out)
+    arriving = Warehouse(spark, data_dir).stream(RAW_LISTINGS, files_per_batch)
+    process_available(arriving, out, LATEST_PRICES, partial(sinks.upsert_latest_prices, out, max_pending))
+    return sinks.read_latest_prices(out)
 
 
 def stream_band_mix(
@@ -168,40 +127,14 @@ def stream_band_mix(
 ) -> DataFrame:
     """Keep weekly counts and mean asking prices per band in ``band_mix``, and return that table.
 
-    A row may be any time late or delivered again, so no watermark could bound the state. Instead the counted rows are
-    listed in the table ``counted_sightings``, of which a batch reads only the range of ids that it spans.
+    A row counts in its own week however late it arrives, and once however often it is delivered.
     """
     tables, out = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir)
-    group = ("week_start", "house_type")
     out.create(COUNTED_SIGHTINGS)
     out.create(BAND_MIX)
-
-    def count_batch(sightings: DataFrame, batch: str) -> None:
-        counted, mix = out.read(COUNTED_SIGHTINGS), out.read(BAND_MIX)
-        uncounted = sightings.distinct()
-        if counted.inputFiles():
-            if not mix.where(F.col("last_batch") == batch).isEmpty():
-                return
-            uncounted = new_rows(uncounted, counted.where(within_span(sightings, "ingest_seq")), ["ingest_seq"])
-        added = out.append(COUNTED_SIGHTINGS, uncounted, batch)
-        rows = added.select(*group, F.lit(1).alias("sightings"), F.col("price").alias("price_sum"))
-        totals = (
-            rows.unionByName(mix.select(*rows.columns))
-            .groupBy(*group)
-            .agg(F.sum("sightings").alias("sightings"), F.sum("price_sum").alias("price_sum"))
-            .withColumns({"avg_price": F.col("price_sum") / F.col("sightings"), "last_batch": F.lit(batch)})
-        )
-        out.replace(BAND_MIX, totals)
-
-    priced = with_computed(tables.stream(RAW_LISTINGS, files_per_batch), {"price": asking_price(F.col("price"))})
-    dated = priced.withColumn("week_start", week_start(F.col("scraped_at")))
-    bands = tables.read(HOUSE_TYPES)
-
-    def band_and_count(rows: DataFrame, batch: str) -> None:
-        count_batch(with_price_band(rows, bands).dropna(subset="house_type").select("ingest_seq", *group, "price"), batch)
-
-    process_available(dated.select("ingest_seq", "week_start", "price"), out, BAND_MIX, band_and_count)
-    return out.read(BAND_MIX).select(*group, "sightings", "avg_price")
+    add_batch = partial(sinks.add_to_band_mix, out, tables.read(HOUSE_TYPES))
+    process_available(tables.stream(RAW_LISTINGS, files_per_batch), out, BAND_MIX, add_batch)
+    return out.read(BAND_MIX).select(*sinks.WEEK_AND_BAND, "sightings", "avg_price")
 
 
 def stream_capture_audit(

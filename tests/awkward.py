@@ -19,7 +19,7 @@ DETAILS = [
     *("900 sqft 2 ba", "2 bds  ba sqft", "2 bds\n1 ba\n700 sqft", "2 bds1 baths700 sqft", " ba700 sqft", "", None),
     *("99999999999 bds studio 1 ba1 sqft", "2 bds1 ba700 sqft -- open Sunday", "2 bds1 ba-700 sqft", "1 ba studio"),
 ]
-ODD_LINKS = [None, "", "/community/x/", "7_zpid", "7_zpid/8_zpid/", "/a/_zpid/", "/İ🏡/9_ZPID?x=/1_zpid", "/a\n/x_y_zpid"]
+ODD_LINKS = [None, "", "/x/", "7_zpid", "7_zpid/8_zpid/", "/a/_zpid/", "/İ🏡/9_ZPID?x=/1_zpid", "/a\n/x_y_zpid"]
 SECURABLES = ["OBJECT::homes", "object::HOMES", "OBJECT::cities", "OBJECT::cities ", None]
 PERMISSIONS = ["SELECT", "select", "INSERT", "EXECUTE", "CONTROL", None]
 DATABASES = ["listings_db", "listings_db", "Listings_DB", "listings_db ", "other_db", None]
@@ -84,10 +84,8 @@ def _fetch_log(random: Random) -> list:
 
 def _model(random: Random) -> dict[str, list]:
     states = [(1, "QA"), (2, "ZE"), (3, "XO"), (5, "qa "), (6, "ZE"), (9, "S" * 101)]
-    cities = [
-        (city_id, random.choice([*CITIES[:5], "All", "🏡" * 100, "C" * 101]), random.choice([1, 1, 2, 3, 5, 6, 77, None]))
-        for city_id in range(3, 40, 2)
-    ]
+    city_names, state_ids = [*CITIES[:5], "All", "🏡" * 100, "C" * 101], [1, 1, 2, 3, 5, 6, 77, None]
+    cities = [(city_id, random.choice(city_names), random.choice(state_ids)) for city_id in range(3, 40, 2)]
     bands = [
         (1, "Entry-level House", 0.0, 199_999.0),
         (2, "Mid-tier House", 200_000.0, 499_999.0),
@@ -109,7 +107,11 @@ def _model(random: Random) -> dict[str, list]:
         for house_id in [*map(str, range(2, 170)), "01", "12345678901", ""]
     ]
     details = [
-        (random.choice([_house_id(random), _house_id(random), None]), random.choice([0, 1, 3, 9, 10]), random.randrange(4))
+        (
+            random.choice([_house_id(random), _house_id(random), None]),
+            random.choice([0, 1, 3, 9, 10]),
+            random.randrange(4),
+        )
         for _ in range(300)
     ]
     addresses = [f"{street}, {city}, {state}" for street in STREETS for city in CITIES[:4] for state in ("QA", "ZE")]
@@ -156,8 +158,8 @@ def _server_logs(random: Random) -> dict[str, list]:
     dates = (20231231, 20240101, 20240107, 20240108, 20240229, 20240311, 20240230, 20241301, 0, -20240101, 240101)
     names = ("Weekly Differential Backup", "WEEKLY differential backup", "Weekly Differential Backup ")
     job_runs = [
-        (run_id, run_id % 5, random.choice(names), random.choice(dates), random.choice([5, 30000]), run_id % 7 - 1, None)
-        for run_id in range(100)
+        (run, run % 5, random.choice(names), random.choice(dates), random.choice([5, 30000]), run % 7 - 1, None)
+        for run in range(100)
     ]
     actions = [*["GRANT"] * 8, *["REVOKE"] * 4, *["ADD_MEMBER"] * 4, "DROP_MEMBER", "CREATE", "CREATE", "grant"]
     security_log = [

@@ -161,12 +161,12 @@ def answered_searches(log: list) -> list:
 
 def parsed_searches(log: list) -> list:
     """Those of them that lie behind no refusal."""
-    refused = [(row.crawl_id, row.url_template, row.page) for row in log if row.status == 403 and row.page is not None]
-    return [
-        row
-        for row in answered_searches(log)
-        if not any((crawl, search) == (row.crawl_id, row.url_template) and page < row.page for crawl, search, page in refused)
-    ]
+
+    def ends(refusal, row) -> bool:
+        return (refusal.crawl_id, refusal.url_template) == (row.crawl_id, row.url_template) and refusal.page < row.page
+
+    refusals = [row for row in log if row.status == 403 and row.page is not None]
+    return [row for row in answered_searches(log) if not any(ends(refusal, row) for refusal in refusals)]
 
 
 def card_rows(fetches: list) -> list[tuple]:

@@ -36,7 +36,7 @@ def test_a_result_is_printed(run, small_dir, capsys):
 
 
 def test_a_result_is_saved(spark, run, small_dir, tmp_path):
-    target = str(tmp_path / "result")
-    run(["--save", target, "filter_listings", small_dir, "--selection", '{"states": ["ZE"], "price_range": [0, 500000]}'])
+    target, selection = str(tmp_path / "result"), '{"states": ["ZE"], "price_range": [0, 500000]}'
+    run(["--save", target, "filter_listings", small_dir, "--selection", selection])
     expected = dashboard.filter_listings(spark, small_dir, Selection(["ZE"], price_range=(0, 500_000)))
     assert_rows(spark.read.parquet(target), expected)

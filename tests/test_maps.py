@@ -66,7 +66,8 @@ def test_clusters_agree_with_brute_force(spark, data_dir):
 
 def test_a_centre_that_loses_all_points_stays(spark):
     points = [(0.0, east, 1.0) for east in (0.875, 1.0, 1.875, 2.0)]
-    houses = frame(spark, [(*point, 1.0) for point in points], "latitude double, longitude double, price double, sqft double")
+    schema = "latitude double, longitude double, price double, sqft double"
+    houses = frame(spark, [(*point, 1.0) for point in points], schema)
     found = clusters(summarize(houses, "latitude", "longitude"), k=3, iterations=4).collect()
     assert found[0] == (1, 0.0, 1.4375, 0, None)
     assert_rows(found, lloyd(points, 3, 4))

@@ -9,14 +9,16 @@ from tests import brute_force
 from tests.tables import frame
 
 SOUP = [
-    *("<li>", "<LI class=x>", "</li>", "<li/>", "<ul>", "</ul>", "</UL >", "<b>", "</b>", "<br>", "</br>", "</a>", "<a>"),
-    *('<a href="/x?a=1&amp;b>2">', "<A HREF='y'>", "<a href=z/>", "<a data-href=no>", '<img alt="<li>">', "<!DOCTYPE x>"),
+    *("<li>", "<LI class=x>", "</li>", "<li/>", "<ul>", "</ul>", "</UL >", "<b>", "</b>", "<br>", "</br>"),
+    *('<a href="/x?a=1&amp;b>2">', "<A HREF='y'>", "<a href=z/>", "<a data-href=no>", "<a>", "</a>"),
+    *('<img alt="<li>">', "<!DOCTYPE x>"),
     *("<!-- <li> -->", "<script>'<li></ul>'</script>", "<STYLE>li>a{}</style>", "text", " ", "1 < 2", "&eacute;", "🏡"),
 ]
 
 
 def apply(spark, function, pages: list) -> list:
-    return [row[0] for row in frame(spark, [(page,) for page in pages], "html string").select(function("html")).collect()]
+    results = frame(spark, [(page,) for page in pages], "html string").select(function("html"))
+    return [row[0] for row in results.collect()]
 
 
 def test_text_is_all_descendant_text_without_hidden_parts(spark):

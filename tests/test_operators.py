@@ -17,7 +17,10 @@ from rooftree.sources.schemas import HOUSE_TYPES, SCHEMAS
 from tests.compare import assert_rows, assert_scalable_plan, plan_of
 from tests.tables import frame
 
-SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def timed_rows(seed: int, count: int) -> list[tuple]:
@@ -40,7 +43,8 @@ def fullest_share(joined) -> float:
 def skewed(spark):
     """Many rows, a third of them identical, and a side with one row per key that lacks some keys and adds others."""
     number = F.col("id")
-    many = spark.range(300_000, numPartitions=32).select(F.when(number % 3 == 0, 7).otherwise(number % 5000).alias("key"))
+    key = F.when(number % 3 == 0, 7).otherwise(number % 5000)
+    many = spark.range(300_000, numPartitions=32).select(key.alias("key"))
     few = spark.range(4, 12_000).groupBy(F.floor(number / 2).alias("key")).agg(F.max("id").alias("value"))
     return many, few
 

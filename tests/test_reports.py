@@ -57,7 +57,7 @@ def test_a_single_name_is_not_mistaken_for_a_list():
 
 
 def test_retention_counts_whole_days_and_is_strict(spark, make_dir):
-    finishes = ["2024-03-01 12:00:00", "2024-03-01 11:59:59.999999", "2024-02-29 12:00:00.000001", "2024-02-29 12:00:00"]
+    finishes = ["2024-03-01 12:00", "2024-03-01 11:59:59.999999", "2024-02-29 12:00:00.000001", "2024-02-29 12:00"]
     sets = [(n, "db", "I", None, datetime.fromisoformat(at), *[None] * 4) for n, at in enumerate(finishes)]
     expired = backups.expired_snapshots(spark, make_dir(backup_sets=sets), as_of="2024-03-11 12:00:00", keep_days=10)
     assert_rows(expired.select("backup_set_id", "age_days"), [(1, 10), (2, 10), (3, 11)])

@@ -17,8 +17,8 @@ from tests.tables import frame, raw_row, read_rows
 
 def failing(spark):
     """Rows of which only the last partition cannot be computed."""
-    number = F.col("id")
-    return spark.range(40, numPartitions=4).select(F.when(number == 39, F.raise_error("boom")).otherwise(number).alias("id"))
+    number = F.when(F.col("id") == 39, F.raise_error("boom")).otherwise(F.col("id"))
+    return spark.range(40, numPartitions=4).select(number.alias("id"))
 
 
 def ids(rows) -> list[int]:

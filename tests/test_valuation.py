@@ -110,7 +110,8 @@ def test_without_training_houses_there_is_no_estimate(spark, make_dir):
 def test_a_saved_model_scores_new_houses_and_its_error_is_reported(spark, sample_dir, out):
     estimates = valuation.estimate_prices(spark, sample_dir, out.root).collect()
     assert out.read("price_estimate_error").first().median_error == pytest.approx(error_of(estimates), rel=0.02)
-    houses = [(log(sqft), rooms, 2.0, 0.0, "unseen", "unseen") for sqft, rooms in ((900, 3.0), (3000, 3.0), (1e300, 2e9))]
+    sizes = ((900, 3.0), (3000, 3.0), (1e300, 2e9))
+    houses = [(log(sqft), rooms, 2.0, 0.0, "unseen", "unseen") for sqft, rooms in sizes]
     schema = "log_sqft double, bedrooms double, bathrooms double, rooms_unknown double, state string, city string"
     small, large, absurd = sorted(valuation.saved_model(out).predict(frame(spark, houses, schema)).collect())
     assert 0 < small.predicted_price < large.predicted_price and 0 < absurd.predicted_price < inf
