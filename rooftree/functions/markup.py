@@ -24,13 +24,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Splits a page at all markup, and captures it only where it is the start or end tag of an ordinary element.
 _MARKUP = re.compile(
-    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>|\Z)
-           | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>|\Z)
-           | (/?[a-z](?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*>?)
+    r"""<(?: (?i: script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>|\Z)
+                | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>|\Z) )
+           | (/?[A-Za-z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+>?)
+           | !--(?:-?>|.*?(?:--!?>|\Z))
            | [!?/][^>]*>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"/?([^\s/>]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
@@ -115,7 +116,10 @@ def _scanner(selectors: Sequence[Selector]) -> Callable[[str], tuple[list[str],
 
 def _value(selector: Selector, element: Element, texts: list[str]) -> str | None:
     start, end, attribute = element
-    return attribute if selector.read else "".join(map(unescape, texts[start:end]))
+    if selector.read:
+        return attribute
+    text = "".join(texts[start:end])
+    return "".join(map(unescape, texts[start:end])) if "&" in text else text
 
 
 def _first_inside(card: Element, selector: Selector, elements: list[Element], texts: list[str]) -> str | None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.places import PLACE, name_key, place_keys
 from rooftree.operators.ordered import assign_ids
 from rooftree.operators.rows import named, new_rows
-from rooftree.operators.skew import lookup
+from rooftree.operators.skew import broadcast_if_small, lookup
 
 
 def places(listings: DataFrame) -> DataFrame:
@@ -26,13 +26,14 @@ def new_states(seen: DataFrame, states: DataFrame) -> DataFrame:
 
 def new_cities(seen: DataFrame, states: DataFrame, cities: DataFrame) -> DataFrame:
     """The unknown cities among the ``places`` seen, with new ids. Their states must be stored already."""
-    located = lookup(seen, _state_ids(states), ["state_key"], "inner")
+    located = lookup(seen, _state_ids(broadcast_if_small(states)), ["state_key"], "inner")
     unseen = new_rows(located, cities.withColumn("city_key", name_key("city")), ["state_id", "city_key"])
     return assign_ids(unseen, PLACE, cities, "city_id")
 
 
 def with_place_ids(listings: DataFrame, states: DataFrame, cities: DataFrame) -> DataFrame:
     """Add ``state_id`` and ``city_id`` by name. Where a place was entered twice, its lowest id serves."""
+    states, cities = broadcast_if_small(states), broadcast_if_small(cities)
     city_ids = cities.groupBy("state_id", name_key("city").alias("city_key")).agg(F.min("city_id").alias("city_id"))
     in_state = lookup(listings.withColumns(place_keys()), _state_ids(states), ["state_key"], "inner")
     return lookup(in_state, city_ids, ["state_id", "city_key"], "inner")

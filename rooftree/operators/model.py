@@ -1,8 +1,4 @@
-"""The five-table reporting model and the ways to join it.
-
-No join here carries a broadcast hint. Spark broadcasts the state, city and band tables after checking their size, and
-beyond that shuffles them and splits heavy partitions.
-"""
+"""The five-table reporting model and the ways to join it."""
 
 from collections.abc import Callable
 from functools import cached_property
@@ -10,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.skew import hot_keys, lookup
+from rooftree.operators.skew import broadcast_if_small, hot_keys, lookup
 from rooftree.sources.schemas import CITIES, DETAILS, HOUSE_TYPES, PROPERTIES, STATES
 
 WIDE_COLUMNS = (
@@ -61,15 +57,15 @@ class Model:
 
     def with_state(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the name behind each row's ``state_id``."""
-        return rows.join(self.states, "state_id", how)
+        return rows.join(broadcast_if_small(self.states), "state_id", how)
 
     def with_city(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the name behind each row's ``city_id``."""
-        return rows.join(self.cities.drop("state_id"), "city_id", how)
+        return rows.join(broadcast_if_small(self.cities).drop("state_id"), "city_id", how)
 
     def with_band(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the name and limits behind each row's ``house_type_id``."""
-        return rows.join(self.house_types, "house_type_id", how)
+        return rows.join(broadcast_if_small(self.house_types), "house_type_id", how)
 
     def with_names(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add state, city and band by each row's own three ids."""
@@ -77,7 +73,7 @@ class Model:
 
     def with_city_and_its_state(self, rows: DataFrame) -> DataFrame:
         """Add each row's city and the state in which that city lies, whatever state the row names."""
-        return self.with_state(rows.drop("state_id").join(self.cities, "city_id"))
+        return self.with_state(rows.drop("state_id").join(broadcast_if_small(self.cities), "city_id"))
 
     def with_room_counts(self, houses: DataFrame, *rooms: str, how: str) -> DataFrame:
         """Each house once per distinct value of the ``rooms`` columns, with its number of such rows as ``weight``.

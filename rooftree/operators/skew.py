@@ -14,6 +14,18 @@ SAMPLE_FRACTION = 0.01
 # The heaviest keys are salted. Any others hold under 0.2% of the rows each and are joined as usual.
 MAX_HOT_KEYS = 500
 
+# The largest stored table, in bytes on disk, that is sent to every executor.
+MAX_BROADCAST_BYTES = 16 * 1024**2
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if its files are small, so that the other side's hot keys never meet.
+
+    A larger table, or one of unknown size, is left to a shuffle join, whose heavy partitions adaptive execution splits.
+    """
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
 
 def _key_text(keys: Sequence[str]) -> Column:
     return F.concat_ws("\x1f", *(F.col(key).cast("string") for key in keys))
@@ -35,7 +47,7 @@ def lookup(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, hot:
 
     The join is led by a hash of key and salt even without hot keys. That gives both sides a shuffle of their own,
     which adaptive execution needs in order to split a heavy partition, and makes the sort compare one number instead
-    of long, alike texts. A side is broadcast only where Spark itself finds it small enough.
+    of long, alike texts.
     """
     salt = F.lit(0)
     if hot:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rooftree.concurrency import run_together
 from rooftree.operators.regression import fit_within_groups, group_moments
 from rooftree.operators.rows import literal_rows
-from rooftree.operators.skew import lookup
+from rooftree.operators.skew import broadcast_if_small, lookup
 from rooftree.sources.scratch import cut_lineage
 
 STORED_HOUSE_FEATURES = ("log_sqft", "bedrooms", "bathrooms", "rooms_unknown")
@@ -91,8 +91,9 @@ class PriceModel:
 
     def predict(self, houses: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which stays finite and positive however odd a house's features are."""
-        of_states = self.levels.where(F.isnull("city")).select("state", F.col("level").alias("_state_level"))
-        of_cities = self.levels.withColumnRenamed("level", "_city_level")
+        levels = broadcast_if_small(self.levels)
+        of_states = levels.where(F.isnull("city")).select("state", F.col("level").alias("_state_level"))
+        of_cities = levels.withColumnRenamed("level", "_city_level")
         placed = lookup(lookup(houses, of_states, ["state"], "left"), of_cities, ["state", "city"], "left")
         log_price = F.lit(self.base) + F.zeroifnull("_state_level") + F.zeroifnull("_city_level")
         log_price += sum(slope * F.col(feature) for feature, slope in zip(self.features, self.slopes))

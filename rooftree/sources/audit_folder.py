@@ -12,6 +12,9 @@ AUDIT_SCHEMA = (
     "action_name string, securable string, statement_text string"
 )
 
+# Committing per job would also publish the files that a killed run left behind, beside the rerun's copies of them.
+COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 class AuditFolder:
     """Where audited requests are recorded, by the batch job or by the stream."""
@@ -37,4 +40,4 @@ class AuditFolder:
             recorded = self.folder.spark.read.schema("request_id bigint").parquet(*paths)
             unrecorded = new_rows(unrecorded, recorded.where(within_span(requests, "request_id")), ["request_id"])
         by_day = unrecorded.repartitionByRange(shuffle_partitions(self.folder.spark), "audit_day", "request_id")
-        by_day.write.partitionBy("audit_day").parquet(self.folder.path, mode="append")
+        by_day.write.options(**COMMIT_PER_TASK).partitionBy("audit_day").parquet(self.folder.path, mode="append")

@@ -8,11 +8,12 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
-from rooftree.operators import differences
+from rooftree.operators import differences, skew
 from rooftree.operators.bands import MAX_INLINE_BANDS, standard_bands, with_price_band
 from rooftree.operators.ordered import as_of_join, assign_ids, describe_whole_numbers, value_changes
 from rooftree.operators.rows import conform, literal_rows, update_where
 from rooftree.operators.skew import hot_keys, lookup
+from rooftree.plans.dashboard import listing_wide
 from rooftree.sources.schemas import HOUSE_TYPES, SCHEMAS
 from tests.compare import assert_rows, assert_scalable_plan, plan_of
 from tests.tables import frame
@@ -75,6 +76,15 @@ def test_unsalted_lookup_lets_adaptive_execution_split_a_heavy_partition(skewed,
     assert "skew=true" in plan_of(total)
 
 
+def test_a_table_is_broadcast_only_while_it_is_small(spark, awkward_dir, with_settings, monkeypatch):
+    with_settings(SHUFFLED_JOINS)
+    small = listing_wide(spark, awkward_dir)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    large = listing_wide(spark, awkward_dir)
+    assert [plan_of(rows).count("BroadcastHashJoin") for rows in (small, large)] == [3, 0]
+    assert_rows(small, large)
+
+
 def test_value_changes(spark):
     rows, last, expected = timed_rows(1, 900), {}, []
     for key, time, seq, value in sorted(rows):

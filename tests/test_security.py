@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from pathlib import Path
+from shutil import copytree
 
 from rooftree.plans import security
 from rooftree.plans.security_sql import CAPTURE_AUDIT
@@ -53,3 +54,11 @@ def test_reruns_record_no_request_twice(spark, awkward_dir, make_dir, out):
         assert_matches_sql(trail, CAPTURE_AUDIT, awkward_dir)
     days = {folder.name for folder in Path(out.root, security.AUDIT_FOLDER).iterdir() if folder.is_dir()}
     assert days == {f"audit_day={row.audit_day}" for row in trail.collect()}
+
+
+def test_output_that_a_killed_run_never_published_is_not_recorded_too(spark, awkward_dir, out):
+    finished = Path(security.capture_audit(spark, awkward_dir).inputFiles()[0].removeprefix("file://")).parent
+    # Where Hadoop keeps a finished task's files until the whole job commits.
+    abandoned = Path(out.root, security.AUDIT_FOLDER, "_temporary", "0", "task_0001_m_000000", finished.name)
+    copytree(finished, abandoned)
+    assert_matches_sql(security.capture_audit(spark, awkward_dir, out.root), CAPTURE_AUDIT, awkward_dir)
