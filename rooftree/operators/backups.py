@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.times import SECONDS_PER_DAY, date_from_digits, days, seconds_between, week_start
 from rooftree.operators.ordered import as_of_join
+from rooftree.operators.rows import update_where
 
 # The catalogue's type codes and their names.
 FULL, DIFFERENTIAL = "D", "I"
@@ -89,14 +90,14 @@ def weeks_without_success(job_runs: DataFrame, job_name: str) -> DataFrame:
             F.count_if(status == SUCCEEDED).alias("successes"),
         )
     )
-    spans = weeks.groupBy("job_id").agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
-    due = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"), F.lit(7))))
+    # Each week with runs stands for itself and for the empty weeks up to the next. The window sees weeks, not runs.
+    next_week = F.lead("week_start").over(Window.partitionBy("job_id").orderBy("week_start"))
+    covered = weeks.withColumn("empty_days", F.zeroifnull(F.datediff(next_week, "week_start") - 7))
+    due = covered.withColumn("offset", F.explode(F.sequence(F.lit(0), "empty_days", F.lit(7))))
     return (
-        due.select("job_id", F.date_add("first", "offset").alias("week_start"))
-        .join(weeks, ["job_id", "week_start"], "left")
-        .fillna(0)
+        update_where(due, F.col("offset") > 0, dict.fromkeys(["runs", "failed_runs", "successes"], F.lit(0)))
         .where(F.col("successes") == 0)
-        .drop("successes")
+        .select("job_id", F.date_add("week_start", "offset").alias("week_start"), "runs", "failed_runs")
     )
 
 

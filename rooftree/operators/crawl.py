@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.facts import FACT_POSITIONS, fact_texts, typed_facts
 from rooftree.functions.fields import house_id
 from rooftree.functions.markup import CardLayout, Selector, cards_function, values_function
-from rooftree.operators.rows import keep_last, named
+from rooftree.operators.rows import keep_last, named, with_computed
 from rooftree.operators.skew import hot_keys, lookup
 
 OK = 200
@@ -183,8 +183,7 @@ def with_facts(raw: DataFrame, log: DataFrame, fact: Selector) -> DataFrame:
 
 def house_facts(log: DataFrame, fact: Selector) -> DataFrame:
     """One row of typed facts per house, from its newest page."""
-    identity = house_id(F.col("url"))
-    pages = read_detail_pages(log.where(identity.isNotNull()), fact).select(
-        identity.alias("house_id"), "fetch_id", *named(fact_texts(F.col("facts")))
-    )
-    return keep_last(pages, ["house_id"], ["fetch_id"]).withColumns(typed_facts())
+    pages = read_detail_pages(log, fact).select("url", "fetch_id", *named(fact_texts(F.col("facts"))))
+    identified = with_computed(pages, {"house_id": house_id(F.col("url"))}).dropna(subset="house_id")
+    newest = keep_last(identified.select("house_id", "fetch_id", *FACT_POSITIONS), ["house_id"], ["fetch_id"])
+    return newest.withColumns(typed_facts())

@@ -7,7 +7,7 @@ the later slices need to know.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rooftree.functions.times import hour_number
@@ -19,22 +19,29 @@ NUMBERING_SLICES = 256
 VALUE_SLICE_BITS = 16
 
 
+def _within_slices(keys: Sequence[str], order: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
+    """Two windows that share a sort: a slice up to the current row and its ties, and the whole slice."""
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    return so_far, so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _across_slices(keys: Sequence[str], opens_slice: Column) -> WindowSpec:
+    """A window in which the opening rows of a key's slices meet, while all other rows stay with their slice."""
+    return Window.partitionBy(*keys, F.when(~opens_slice, F.col("_slice"))).orderBy("_slice")
+
+
 def value_changes(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """The rows whose non-null ``value`` differs from that of the key's row before, which is added as ``previous``.
 
     ``order`` starts with a time, whose hours are the slices.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sliced = frame.withColumn("_slice", hour_number(F.col(order[0]))).withColumns(
-        {"previous": F.lag(value).over(in_slice), "_closing": F.last(value).over(whole_slice)}
-    )
+    so_far, whole_slice = _within_slices(keys, order)
     opens_slice, changed = F.isnull("previous"), F.col("previous") != F.col(value)
-    # Only the rows that open a slice meet in one partition; the others already know their predecessor.
-    openers = Window.partitionBy(*keys, F.when(~opens_slice, F.col("_slice"))).orderBy("_slice")
     return (
-        sliced.where(opens_slice | changed)
-        .withColumn("previous", F.coalesce("previous", F.lag("_closing").over(openers)))
+        frame.withColumn("_slice", hour_number(F.col(order[0])))
+        .withColumns({"previous": F.lag(value).over(so_far), "_closing": F.last(value).over(whole_slice)})
+        .where(opens_slice | changed)
+        .withColumn("previous", F.coalesce("previous", F.lag("_closing").over(_across_slices(keys, opens_slice))))
         .where(changed)
         .drop("_slice", "_closing")
     )
@@ -43,24 +50,29 @@ def value_changes(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
 def as_of_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str, order: Sequence[str]) -> DataFrame:
     """Add to every row the columns of its key's last event at or before the row's time ``at``; null without one.
 
-    ``order`` ranks the events and starts with their time, whose hours are the slices. Null keys match nothing.
+    ``order`` ranks the events and starts with their time, whose hours are the slices. Null keys match nothing. Rows and
+    events are merged into one timeline, so each side is read once and no pairs are formed.
     """
     payload = [*order, *(name for name in events.columns if name not in (*keys, *order))]
     marks = events.dropna(subset=keys).select(*keys, F.col(order[0]).alias(at), F.struct(*payload).alias("_event"))
     timeline = rows.unionByName(marks, allowMissingColumns=True).withColumn("_slice", hour_number(F.col(at)))
 
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(*keys, "_slice")
-        .agg(F.max("_event").alias("_closing"))
-        .select(*keys, "_slice", F.max("_closing").over(earlier_slices).alias("_carried"))
-        .dropna(subset="_carried")
+    so_far, whole_slice = _within_slices(keys, [at])
+    opens_slice = F.row_number().over(so_far) == 1
+    resolved_within = timeline.select(
+        *rows.columns,
+        "_slice",
+        F.isnull("_event").alias("_is_row"),
+        opens_slice.alias("_opens"),
+        F.max("_event").over(so_far).alias("_match"),
+        F.when(opens_slice, F.max("_event").over(whole_slice)).alias("_closing"),
     )
+    earlier_slices = _across_slices(keys, F.col("_opens")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        timeline.withColumn("_within", F.max("_event").over(Window.partitionBy(*keys, "_slice").orderBy(at)))
-        .where(F.isnull("_event"))
-        .join(carried, [*keys, "_slice"], "left")
-        .withColumn("_match", F.coalesce("_within", "_carried"))
+        resolved_within.where(F.col("_is_row") | F.col("_opens"))
+        .withColumn("_carried", F.max("_closing").over(earlier_slices))
+        .withColumn("_match", F.coalesce("_match", F.max("_carried").over(whole_slice)))
+        .where("_is_row")
         .select(*rows.columns, "_match.*")
     )
 
@@ -70,7 +82,8 @@ def describe_whole_numbers(frame: DataFrame, keys: Sequence[str], value: str) ->
 
     Counts per range of values show which ranges hold the two middle positions, and only those are sorted.
     """
-    counts = frame.groupBy(*keys, value).count().withColumn("_slice", F.shiftright(value, VALUE_SLICE_BITS))
+    counts = cut_lineage(frame.groupBy(*keys, value).count())
+    counts = counts.withColumn("_slice", F.shiftright(value, VALUE_SLICE_BITS))
     per_key = Window.partitionBy(*keys)
     slices = (
         counts.groupBy(*keys, "_slice")

@@ -1,9 +1,11 @@
 """Folders on whichever file system Spark can reach, and how output becomes visible in one step."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 VERSION_PREFIX = "version-"
@@ -15,8 +17,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -37,8 +37,11 @@ class Folder:
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names of the children that start with the prefix."""
-        found = self._file_system.globStatus((self / f"{prefix}*")._hadoop_path)
-        return sorted(status.getPath().getName() for status in found or ())
+        return sorted(status.getPath().getName() for status in self._children(f"{prefix}*"))
+
+    def is_partitioned(self) -> bool:
+        """Whether the children are named ``column=value``."""
+        return len(self._children("*=*")) > 0
 
     def newest_version(self) -> "Folder":
         """The highest numbered version inside the folder, or the folder itself if it has none."""
@@ -70,3 +73,14 @@ class Folder:
             yield draft.path
             if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
                 raise FileExistsError(f"could not publish {self.path}; is another writer at work?")
+
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _children(self, pattern: str) -> Sequence:
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or ()

@@ -46,7 +46,8 @@ class Warehouse:
 
     def read(self, name: str, schema: StructType | str | None = None, without_batch: str | None = None) -> DataFrame:
         """The table's current rows, under the given schema or else its declared one, optionally less one batch."""
-        rows = self._scan([self._current(name).path], schema or SCHEMAS.get(name))
+        table = self._current(name)
+        rows = self._scan([table.path], schema or SCHEMAS.get(name), nested=not table.is_partitioned())
         if without_batch and self.has_batch(name, without_batch):
             return rows.where(~F.col("_metadata.file_path").contains(f"/{BATCH_PREFIX}{without_batch}/"))
         return rows
@@ -70,12 +71,14 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+        table, reader = self._current(name), self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if table.is_partitioned():
+            return reader.parquet(table.path)
         # The file source takes a table of one file only if it is named by a pattern.
-        parent, _, leaf = self._current(name).path.rpartition("/")
-        return reader.parquet(f"{parent}/{{{leaf}}}")
+        parent, _, leaf = table.path.rpartition("/")
+        return reader.parquet(f"{parent}/{{{leaf}}}", recursiveFileLookup=True)
 
     def stream_spread(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Like ``stream``, for costly work per row; see ``read_spread``."""
@@ -88,7 +91,10 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add the rows and return them as stored. A named batch is written once, however often it is offered."""
-        return self._publish(name, rows, self._current(name) / f"{BATCH_PREFIX}{batch or uuid4().hex}")
+        table = self._current(name)
+        if table.is_partitioned():
+            raise ValueError(f"cannot append to {table.path}, which another tool has partitioned by column")
+        return self._publish(name, rows, table / f"{BATCH_PREFIX}{batch or uuid4().hex}")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content and return them as stored."""
@@ -110,8 +116,8 @@ class Warehouse:
         files, size = self._current(name).size()
         return rows.repartition(cores, rows.columns[0]) if files < cores and size < SMALL_TABLE_BYTES else rows
 
-    def _scan(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
-        reader = self.spark.read.option("recursiveFileLookup", True)
+    def _scan(self, paths: list[str], schema: StructType | str | None, nested: bool = False) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", nested)
         return (reader.schema(schema) if schema else reader).parquet(*paths)
 
     def _publish(self, name: str, rows: DataFrame, target: Folder) -> DataFrame:

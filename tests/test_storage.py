@@ -11,6 +11,7 @@ from rooftree.sources import scratch
 from rooftree.sources.database import Database
 from rooftree.sources.schemas import RAW_LISTINGS, STATES
 from rooftree.sources.snapshots import NoFullSnapshotError, SnapshotStore
+from rooftree.streaming.runner import append_available
 from tests.compare import assert_rows
 from tests.tables import frame, raw_row, read_rows
 
@@ -53,6 +54,15 @@ def test_creating_a_table_keeps_its_rows(spark, out):
     assert_rows(out.read(STATES), [(1, "QA")])
 
 
+def test_a_table_partitioned_by_another_tool_keeps_its_partition_column(spark, out):
+    states = frame(spark, [(1, "QA"), (2, "ZE")], "state_id bigint, state string")
+    states.write.partitionBy("state").parquet(f"{out.root}/{STATES}.parquet")
+    assert_rows(out.read(STATES), states)
+    assert_rows(append_available(out.stream(STATES), out, "streamed"), states)
+    with pytest.raises(ValueError, match="partitioned"):
+        out.append(STATES, states)
+
+
 def test_staged_rows_live_in_the_shared_folder_for_the_block_only(spark):
     with scratch.staged(spark.range(3)) as rows:
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
