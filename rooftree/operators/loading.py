@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.places import PLACE, name_key, place_keys
-from rooftree.operators.ordered import assign_ids
+from rooftree.functions.places import name_key, place_keys
 from rooftree.operators.rows import named, new_rows
 from rooftree.operators.skew import broadcast_if_small, lookup
 
@@ -15,28 +14,31 @@ def places(listings: DataFrame) -> DataFrame:
 
 
 def _state_ids(states: DataFrame) -> DataFrame:
-    return states.groupBy(name_key("state").alias("state_key")).agg(F.min("state_id").alias("state_id"))
+    keyed = broadcast_if_small(states).groupBy(name_key("state").alias("state_key"))
+    return keyed.agg(F.min("state_id").alias("state_id"))
+
+
+def _city_ids(cities: DataFrame) -> DataFrame:
+    keyed = broadcast_if_small(cities).groupBy("state_id", name_key("city").alias("city_key"))
+    return keyed.agg(F.min("city_id").alias("city_id"))
 
 
 def new_states(seen: DataFrame, states: DataFrame) -> DataFrame:
-    """The unknown states among the ``places`` seen, with new ids."""
+    """The unknown states among the ``places`` seen, still without ids."""
     unseen = new_rows(seen, states.withColumn("state_key", name_key("state")), ["state_key"])
-    return assign_ids(unseen.groupBy("state_key").agg(F.min("state").alias("state")), ["state_key"], states, "state_id")
+    return unseen.groupBy("state_key").agg(F.min("state").alias("state"))
 
 
 def new_cities(seen: DataFrame, states: DataFrame, cities: DataFrame) -> DataFrame:
-    """The unknown cities among the ``places`` seen, with new ids. Their states must be stored already."""
-    located = lookup(seen, _state_ids(broadcast_if_small(states)), ["state_key"], "inner")
-    unseen = new_rows(located, cities.withColumn("city_key", name_key("city")), ["state_id", "city_key"])
-    return assign_ids(unseen, PLACE, cities, "city_id")
+    """The unknown cities among the ``places`` seen, still without ids. Their states must be stored already."""
+    located = lookup(seen, _state_ids(states), ["state_key"], "inner")
+    return new_rows(located, cities.withColumn("city_key", name_key("city")), ["state_id", "city_key"])
 
 
 def with_place_ids(listings: DataFrame, states: DataFrame, cities: DataFrame) -> DataFrame:
     """Add ``state_id`` and ``city_id`` by name. Where a place was entered twice, its lowest id serves."""
-    states, cities = broadcast_if_small(states), broadcast_if_small(cities)
-    city_ids = cities.groupBy("state_id", name_key("city").alias("city_key")).agg(F.min("city_id").alias("city_id"))
     in_state = lookup(listings.withColumns(place_keys()), _state_ids(states), ["state_key"], "inner")
-    return lookup(in_state, city_ids, ["state_id", "city_key"], "inner")
+    return lookup(in_state, _city_ids(cities), ["state_id", "city_key"], "inner")
 
 
 def new_details(listings: DataFrame, properties: DataFrame, details: DataFrame) -> DataFrame:

@@ -112,8 +112,9 @@ def assign_ids(new: DataFrame, keys: Sequence[str], stored: DataFrame, id_column
     """Number rows with distinct keys without gaps, from one above the highest stored id, or from 1.
 
     The slices are hashes of the key, so the ids depend on the keys alone and a retried task assigns the same ones.
+    ``new`` is read twice, to count and to number, so it should be stored.
     """
-    sliced = cut_lineage(new).withColumn("_slice", F.pmod(F.hash(*keys), NUMBERING_SLICES))
+    sliced = new.withColumn("_slice", F.pmod(F.hash(*keys), NUMBERING_SLICES))
     taken = stored.agg(F.lit(-1).alias("_slice"), F.coalesce(F.max(id_column), F.lit(0)).alias("count"))
     sizes = dict(taken.unionByName(sliced.groupBy("_slice").count()).collect())
     starts = accumulate(sizes.get(index, 0) for index in range(-1, NUMBERING_SLICES - 1))

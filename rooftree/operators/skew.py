@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rooftree.session import shuffle_partitions
 
-# A key is hot from this many rows on, as estimated from a sample.
+# A key is hot from this many rows on, as estimated from a sample. A tiny frame is not worth sampling.
 HOT_KEY_ROWS = 50_000
 SAMPLE_FRACTION = 0.01
+MIN_SAMPLED_BYTES = 1024**2
 
 # The heaviest keys are salted. Any others hold under 0.2% of the rows each and are joined as usual.
 MAX_HOT_KEYS = 500
@@ -18,13 +19,16 @@ MAX_HOT_KEYS = 500
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if its files are small, so that the other side's hot keys never meet.
 
     A larger table, or one of unknown size, is left to a shuffle join, whose heavy partitions adaptive execution splits.
     """
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if _estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
 
 
 def _key_text(keys: Sequence[str]) -> Column:
@@ -33,6 +37,8 @@ def _key_text(keys: Sequence[str]) -> Column:
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[str]:
     """The frame's heaviest keys, for ``lookup``. The sample decides where rows are joined, never which rows."""
+    if _estimated_bytes(frame) < MIN_SAMPLED_BYTES:
+        return []
     counts = frame.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(_key_text(keys).alias("key")).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
     return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]

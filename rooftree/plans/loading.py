@@ -7,7 +7,7 @@ The jobs work on a copy of the model in ``out_dir``, made on the first run. Pass
 to load in place.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from rooftree.functions.places import PLACE, name_key, place_keys
 from rooftree.operators import cleaning, constraints, loading, market, prices
 from rooftree.operators.bands import standard_bands, with_price_band
 from rooftree.operators.model import Model
+from rooftree.operators.ordered import assign_ids
 from rooftree.operators.rows import new_rows
 from rooftree.plans.cleaning import write_clean_tables
 from rooftree.plans.crawl import crawl_search_pages
@@ -30,7 +31,7 @@ from rooftree.sources.schemas import (
     RAW_LISTINGS,
     STATES,
 )
-from rooftree.sources.scratch import staged
+from rooftree.sources.scratch import cut_lineage, staged
 from rooftree.sources.warehouse import Warehouse
 
 UNBANDED_HOUSES = "unbanded_houses"
@@ -52,16 +53,23 @@ def working_copy(spark: SparkSession, data_dir: str, out_dir: str | None, names:
     return out
 
 
+def _append_with_ids(tables: Warehouse, name: str, unseen: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    stored, unseen = tables.read(name), cut_lineage(unseen)
+    # Most loads bring no new place, and empty batches would bloat the tables that every report broadcasts.
+    return stored.limit(0) if unseen.isEmpty() else tables.append(name, assign_ids(unseen, keys, stored, id_column))
+
+
 def add_states(tables: Warehouse, seen: DataFrame) -> DataFrame:
     """Append the unknown states among the places seen, and return them."""
-    return tables.append(STATES, loading.new_states(seen, tables.read(STATES)))
+    return _append_with_ids(tables, STATES, loading.new_states(seen, tables.read(STATES)), ["state_key"], "state_id")
 
 
 def add_places(tables: Warehouse, listings: DataFrame) -> DataFrame:
     """Append the listings' unknown states, then their unknown cities, and return the cities."""
-    with staged(loading.places(listings)) as seen:
-        add_states(tables, seen)
-        return tables.append(CITIES, loading.new_cities(seen, tables.read(STATES), tables.read(CITIES)))
+    seen = cut_lineage(loading.places(listings))
+    add_states(tables, seen)
+    unseen = loading.new_cities(seen, tables.read(STATES), tables.read(CITIES))
+    return _append_with_ids(tables, CITIES, unseen, PLACE, "city_id")
 
 
 def add_houses(tables: Warehouse, unseen: DataFrame, batch: str | None = None) -> DataFrame:

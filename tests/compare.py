@@ -1,8 +1,6 @@
 """Compare a job's result with DuckDB's, or with rows built by a test."""
 
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from math import isclose
 from pathlib import Path
 
@@ -50,9 +48,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; after an action on this very DataFrame, the one that ran."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def assert_scalable_plan(result: DataFrame, python_steps: int = 0) -> None:
