@@ -39,6 +39,8 @@ JOB_MODULES = (
     security,
     streaming,
 )
+TEXT_TYPES = (str, str | None)
+NUMBER_TYPES = (int, int | None, float)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -70,7 +72,7 @@ def _converter(hint: Any) -> Callable[[str], Any]:
     def json_value(text: str) -> Any:
         return _typed(json.loads(text), hint)
 
-    return str if hint in (str, str | None) else json_value
+    return str if hint in TEXT_TYPES else json_value
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -89,10 +91,10 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=convert,
-                metavar="TEXT" if convert is str else "JSON",
+                metavar="TEXT" if convert is str else "NUMBER" if parameter.annotation in NUMBER_TYPES else "JSON",
                 required=required,
                 default=parameter.default,
-                help=None if required else "default: %(default)s",
+                help=None if required or parameter.default is None else "default: %(default)s",
             )
     return parser
 

@@ -66,7 +66,10 @@ def share_label(count: Column, total: Column) -> Column:
 
 
 def priciest_cities(summary: DataFrame, k: int = TOP_CITIES, name: str = "city") -> DataFrame:
-    """The k city names with the highest mean price, ranked from 1. Ties go to the lower name."""
+    """The k city names with the highest mean price, ranked from 1. Ties go to the lower name.
+
+    Only the k rows that the top-k scan keeps reach the window.
+    """
     order = (F.desc("avg_price"), F.asc(name))
     top = roll_up(summary, name).orderBy(*order).limit(k)
     return top.withColumn("city_rank", F.row_number().over(Window.orderBy(*order)))

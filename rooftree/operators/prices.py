@@ -113,6 +113,7 @@ def repeat_index(asks: DataFrame) -> DataFrame:
     are summed per pair of months, so the least-squares problem that is left is as small as the calendar. A month that
     no chain of steps connects to the first one has no index.
     """
+    # However often a house was seen, the window gets one row for each of its months.
     by_month = Window.partitionBy("house_id").orderBy("month_start")
     steps = asks.select(
         F.lag("month_start").over(by_month).alias("start"),

@@ -20,7 +20,10 @@ FREQUENT_ITEM_ERROR = 3.5
 
 
 def running_distinct(rows: DataFrame, period: str, value: str) -> DataFrame:
-    """Per calendar period its ``rows``, its distinct values (``in_period``) and those up to it (``to_date``)."""
+    """Per calendar period its ``rows``, its distinct values (``in_period``) and those up to it (``to_date``).
+
+    The window merges one sketch per period.
+    """
     sketches = rows.groupBy(period).agg(
         F.count("*").alias("rows"), F.hll_sketch_agg(value, DISTINCT_PRECISION).alias("sketch")
     )

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.app.name": "rooftree",
     "spark.ui.enabled": "false",
@@ -31,6 +33,18 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def writing_partitions(spark: SparkSession) -> int:
+    """The number to use where each partition writes files: the same, but in a single process at most one per core."""
+    partitions = shuffle_partitions(spark)
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_single_process(spark) else partitions

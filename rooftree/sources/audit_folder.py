@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.operators.rows import conform, new_rows, within_span
-from rooftree.session import shuffle_partitions
+from rooftree.session import writing_partitions
 from rooftree.sources.folders import Folder
 
 DAY_PREFIX = "audit_day="
@@ -39,5 +39,5 @@ class AuditFolder:
             paths = [f"{self.folder.path}/{day}" for day in stored_days if day in days]
             recorded = self.folder.spark.read.schema("request_id bigint").parquet(*paths)
             unrecorded = new_rows(unrecorded, recorded.where(within_span(requests, "request_id")), ["request_id"])
-        by_day = unrecorded.repartitionByRange(shuffle_partitions(self.folder.spark), "audit_day", "request_id")
+        by_day = unrecorded.repartitionByRange(writing_partitions(self.folder.spark), "audit_day", "request_id")
         by_day.write.options(**COMMIT_PER_TASK).partitionBy("audit_day").parquet(self.folder.path, mode="append")

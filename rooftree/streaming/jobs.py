@@ -33,7 +33,7 @@ from rooftree.sources.schemas import (
 from rooftree.sources.warehouse import Warehouse
 from rooftree.streaming import sinks
 from rooftree.streaming.deduplication import once_per_day, once_per_delay
-from rooftree.streaming.runner import append_available, process_available
+from rooftree.streaming.runner import append_available, process_available, session_for_state
 
 DAILY_SIGHTINGS = "daily_sightings"
 FRESH_LISTINGS = "fresh_listings"
@@ -66,8 +66,8 @@ def stream_daily_sightings(
 
     Rows up to ``late_days`` behind the newest one still count. Older days are forgotten.
     """
-    passed = once_per_day(Warehouse(spark, data_dir).stream(RAW_LISTINGS, files_per_batch), late_days)
-    sightings = passed.select("house_id", "scrape_day", "ingest_seq", *RAW_TEXTS)
+    arriving = Warehouse(session_for_state(spark), data_dir).stream(RAW_LISTINGS, files_per_batch)
+    sightings = once_per_day(arriving, late_days).select("house_id", "scrape_day", "ingest_seq", *RAW_TEXTS)
     return append_available(sightings, Warehouse.for_output(spark, out_dir), DAILY_SIGHTINGS)
 
 
@@ -83,8 +83,8 @@ def stream_deduplicate(
     Houses are forgotten between micro-batches, so one batch never passes a house twice. A row that arrives more than
     ``delay_days`` behind the newest one may be dropped.
     """
-    passed = once_per_delay(Warehouse(spark, data_dir).stream(RAW_LISTINGS, files_per_batch), delay_days)
-    listings = passed.select("house_id", "ingest_seq", *RAW_TEXTS, "scraped_at")
+    arriving = Warehouse(session_for_state(spark), data_dir).stream(RAW_LISTINGS, files_per_batch)
+    listings = once_per_delay(arriving, delay_days).select("house_id", "ingest_seq", *RAW_TEXTS, "scraped_at")
     return append_available(listings, Warehouse.for_output(spark, out_dir), FRESH_LISTINGS)
 
 

@@ -2,13 +2,30 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from rooftree.session import SHUFFLE_PARTITIONS, shuffle_partitions, writing_partitions
 from rooftree.sources.warehouse import Warehouse
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """The session in which to read a stream that keeps state.
+
+    Every shuffle partition writes state files in every batch, even an empty one. A cluster's setting is respected, but
+    a single process gets a copy of its session with no more partitions than cores.
+    """
+    partitions = writing_partitions(spark)
+    if partitions == shuffle_partitions(spark):
+        return spark
+    session = spark.newSession()
+    for setting, value in {**spark.conf.getAll, SHUFFLE_PARTITIONS: partitions}.items():
+        if spark.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    return session
+
+
 def process_available(stream: DataFrame, out: Warehouse, name: str, process: Callable[[DataFrame, str], object]) -> str:
     """Hand each micro-batch of the files not seen before to ``process``, and return the stream's id when done.
 

@@ -126,7 +126,14 @@ def test_all_tables_survive_a_full_copy_a_differential_and_a_restore(spark, make
 
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
-    return Database(spark, Database.embedded(spark, str(tmp_path)).url, connections=4)
+    return Database.embedded(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("prefix", ["file://", "hdfs://"])
+def test_a_trial_database_works_whatever_the_shared_folder_is(spark, tmp_path, prefix):
+    database = Database.embedded(spark, f"{prefix}{tmp_path}")
+    database.append("numbers", spark.range(2))
+    assert ids(database.read_table("numbers")) == [0, 1]
 
 
 def test_database_keeps_text_unchanged_and_appends_to_earlier_rows(spark, database):

@@ -182,3 +182,12 @@ def test_copies_are_suppressed_within_the_delay_and_pass_after_it(spark, inbox,
         inbox.deliver(RAW_LISTINGS, rows)
         passed = jobs.stream_deduplicate(spark, inbox.root, out.root, delay_days=7)
     assert_rows(passed.select("house_id", "ingest_seq"), [("a", 1), ("b", 4), ("a", 5)])
+
+
+def test_a_single_process_keeps_no_more_state_partitions_than_cores(spark, inbox, out, with_settings):
+    with_settings({"spark.sql.shuffle.partitions": "2000"})
+    inbox.deliver(RAW_LISTINGS, [raw_row(1, "a"), raw_row(2, "a")])
+    assert jobs.stream_daily_sightings(spark, inbox.root, out.root).count() == 1
+    operators = spark.read.format("state-metadata").load(f"{out.root}/checkpoints/{jobs.DAILY_SIGHTINGS}")
+    assert {row.numPartitions for row in operators.collect()} == {spark.sparkContext.defaultParallelism}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"

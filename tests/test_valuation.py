@@ -6,10 +6,11 @@ from statistics import median
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from rooftree.operators.model import Model
-from rooftree.operators.model_selection import CANDIDATES
+from rooftree.operators.model_selection import CANDIDATES, Candidate
 from rooftree.operators.valuation import stored_house_features
 from rooftree.plans import valuation
 from rooftree.plans.cleaning_sql import DATED_CLEAN_LISTINGS
@@ -131,6 +132,26 @@ def test_the_best_candidate_is_ranked_first_and_kept(spark, sample_dir, tmp_path
     assert error_of(rows) <= ranking[0].cv_error <= 0.55 * baseline
 
 
+@pytest.mark.parametrize(
+    ("price", "winner"),
+    [
+        (lambda sqft: 250.0 * sqft, "LinearRegression"),
+        (lambda sqft: 9e5 if 1200 < sqft < 2400 else 2e5, "DecisionTreeRegressor"),
+    ],
+    ids=["proportional", "stepped"],
+)
+def test_the_kind_of_model_that_fits_the_prices_wins(spark, make_dir, price, winner):
+    areas = [500.0 + 300 * (n % 10) for n in range(300)]
+    houses = [(str(n), price(sqft), sqft, None, n % 7 or None, None, None) for n, sqft in enumerate(areas)]
+    folder = make_dir(
+        model_properties=[*houses, ("free", 0.0, 900.0, 1, 1, 1, None), ("lot", 1e5, 0.0, 1, 1, 1, None)],
+        model_details=[(None, 1, 1), *[(str(n), 3, 2) for n in range(200)] * 2],
+    )
+    candidates = [Candidate(LinearRegression, {"regParam": 0.001}), Candidate(DecisionTreeRegressor, {"maxDepth": 2})]
+    best = valuation.compare_price_models(spark, folder, candidates=candidates, folds=2).where("is_best").first()
+    assert best.model_kind == winner and best.cv_error < 0.01
+
+
 def test_too_few_houses_give_no_winner(spark, make_dir):
     ranking = valuation.compare_price_models(spark, make_dir(model_properties=[("1", 1e5, 900.0, 1, 1, 1, None)]))
     assert_rows(ranking.select("folds", "cv_error", "is_best").distinct(), [(0, None, False)])
