@@ -35,8 +35,10 @@ _MARKUP = re.compile(
 )
 _TAG_NAME = re.compile(r"/?([^\s/>]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+_LONG_CHARACTER_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _WORD = re.compile(r"\S+", re.ASCII)
 
+# A matched element: its first piece of text, the piece after its last, and the attribute that its selector reads.
 Element = tuple[int, int, str | None]
 
 
@@ -69,18 +71,24 @@ class CardLayout:
     fields: Mapping[str, Selector]
 
 
+def _decoded(text: str) -> str:
+    """The text with entities decoded. Numbers beyond Unicode are shortened first, as Python refuses very long ones."""
+    return unescape(_LONG_CHARACTER_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _scanner(selectors: Sequence[Selector]) -> Callable[[str], tuple[list[str], list[list[Element]]]]:
     """A function from a page to its pieces of text and, per selector, the range of pieces that each match spans."""
 
     @lru_cache(maxsize=4096)
     def read_tag(tag: str) -> tuple[str, bool, bool, Sequence]:
+        """The tag's name, whether it opens and whether it closes an element, and the selectors that it matches."""
         head = _TAG_NAME.match(tag)
         name, whole = head[1].lower(), tag.endswith(">")
         if tag.startswith("/") or not whole:
             return name, False, whole, ()
         attributes, bare = {}, ""
         for key, double, single, bare in _ATTRIBUTE.findall(tag, head.end()):
-            attributes[key.lower()] = unescape(double or single or bare)
+            attributes[key.lower()] = _decoded(double or single or bare)
         matches = [
             (index, selector.read and attributes.get(selector.read.lower()))
             for index, selector in enumerate(selectors)
@@ -119,7 +127,7 @@ def _value(selector: Selector, element: Element, texts: list[str]) -> str | None
     if selector.read:
         return attribute
     text = "".join(texts[start:end])
-    return "".join(map(unescape, texts[start:end])) if "&" in text else text
+    return "".join(map(_decoded, texts[start:end])) if "&" in text else text
 
 
 def _first_inside(card: Element, selector: Selector, elements: list[Element], texts: list[str]) -> str | None:

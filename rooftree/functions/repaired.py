@@ -9,7 +9,7 @@ from rooftree.functions.fields import without_commas
 CITY_PATTERN = r"(?s)\A\s*(.+?)\s*\z"
 STATE_AND_ZIP_PATTERN = r"(?i)\A\s*([a-z]{2}\s+\d{5})(?:-\d{4})?\s*\z"
 BEDROOMS_PATTERN = r"(?i)\A\s*(\d+) bd"
-BATHROOMS_PATTERN = r"(?i)(\d+(?:\.\d+)?) ba"
+BATHROOMS_PATTERN = r"(?i)(?<!\d)(\d+(?:\.\d+)?) ba"
 AREA_PATTERN = r"(?i) ba\s*([\d,]+)\s*sqft"
 STUDIO_PATTERN = r"(?is)studio.* ba"
 PRICE_PATTERN = r"(?i)\A\s*\$?([\d,]+(?:\.\d+)?[km]?)\+?\s*\z"

@@ -3,12 +3,17 @@
 The state at the end of the log is decided by each key's last statement, so replaying is an aggregate and not a loop.
 """
 
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.concurrency import run_together
+from rooftree.operators.joins import broadcast_if_small, hot_keys, lookup
 from rooftree.operators.rows import keep_first, keep_last
-from rooftree.operators.skew import hot_keys, lookup
-from rooftree.sources.scratch import cut_lineage
+from rooftree.session import writing_partitions
+from rooftree.sources.scratch import cut_lineage, staged
 
 STATEMENT_ORDER = ("issued_at", "seq")
 ENTITLEMENT = ("principal_id", "securable", "permission")
@@ -63,27 +68,40 @@ def inherit(grants: DataFrame, members: DataFrame) -> DataFrame:
     Permissions first flow from role to role until nothing new arrives, and then once to all members. Pairs of roles
     are never listed, so a dense or circular role graph costs no more than the permissions that pass through it.
     """
-    own = cut_lineage(grants.select(*ENTITLEMENT, F.lit(0).alias("hops"), F.col("principal_id").alias("holder_id")))
-    links = cut_lineage(members.select("role_id", "principal_id", F.lit(1).alias("length")))
-    roles = links.select(F.col("role_id").alias("principal_id")).distinct()
-    # A link of length 0 from each role to itself lets a hop keep what has already arrived.
-    stay = roles.select(F.col("principal_id").alias("role_id"), "principal_id", F.lit(0).alias("length"))
-    nesting = cut_lineage(links.join(roles, "principal_id", "left_semi").unionByName(stay))
+    spark = grants.sparkSession
+    # Each link fans out to all permissions of its role, so links are dealt out evenly, whichever role they lead to.
+    dealt = members.repartition(writing_partitions(spark), "role_id", "principal_id")
+    own, links = run_together(
+        spark,
+        lambda: cut_lineage(grants.selectExpr(*ENTITLEMENT, "0 AS hops", "principal_id AS holder_id")),
+        lambda: cut_lineage(dealt.selectExpr("role_id", "principal_id", "1 AS length")),
+    )
     hot = hot_keys(links, ["role_id"])
+    return _nearest(own.unionByName(_hand_down(_held_by_roles(own, links, hot), links, hot)))
+
+
+def _hand_down(held: DataFrame, links: DataFrame, hot: Sequence[str]) -> DataFrame:
+    offered = lookup(links, held.withColumnRenamed("principal_id", "role_id"), ["role_id"], "inner", hot)
+    return offered.selectExpr(*ENTITLEMENT, "hops + length AS hops", "holder_id")
 
-    def hand_down(held: DataFrame, along: DataFrame) -> DataFrame:
-        offered = lookup(along, held.withColumnRenamed("principal_id", "role_id"), ["role_id"], "inner", hot)
-        return offered.select(*ENTITLEMENT, (F.col("hops") + F.col("length")).alias("hops"), "holder_id")
-
-    def nearest(held: DataFrame) -> DataFrame:
-        return keep_first(held, ENTITLEMENT, ["hops", "holder_id"])
-
-    of_roles = frontier = own.join(roles, "principal_id", "left_semi")
-    depth = 0
-    while depth == 0 or not frontier.isEmpty():
-        for _ in range(HOPS_PER_CHECKPOINT - 1):
-            frontier = nearest(hand_down(frontier, nesting))
-        of_roles = cut_lineage(nearest(of_roles.unionByName(hand_down(frontier, nesting))))
-        depth += HOPS_PER_CHECKPOINT
-        frontier = of_roles.where(F.col("hops") == depth)
-    return nearest(own.unionByName(hand_down(of_roles, links)))
+
+def _nearest(held: DataFrame) -> DataFrame:
+    return keep_first(held, ENTITLEMENT, ["hops", "holder_id"])
+
+
+def _held_by_roles(own: DataFrame, links: DataFrame, hot: Sequence[str]) -> DataFrame:
+    """A breadth-first search among the roles, in which only what has just arrived is handed on."""
+    roles = links.selectExpr("role_id AS principal_id").distinct()
+    # A link of length 0 from each role to itself lets a hop keep what has already arrived.
+    stay = roles.selectExpr("principal_id AS role_id", "principal_id", "0 AS length")
+    held = frontier = own.join(roles, "principal_id", "left_semi")
+    with staged(links.join(roles, "principal_id", "left_semi").unionByName(stay)) as stored:
+        nesting = broadcast_if_small(stored)
+        for depth in count(HOPS_PER_CHECKPOINT, HOPS_PER_CHECKPOINT):
+            for _ in range(HOPS_PER_CHECKPOINT - 1):
+                frontier = _nearest(_hand_down(frontier, nesting, hot))
+            held = cut_lineage(_nearest(held.unionByName(_hand_down(frontier, nesting, hot))))
+            frontier = held.where(F.col("hops") == depth)
+            if frontier.isEmpty():
+                break
+    return held

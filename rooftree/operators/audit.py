@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.operators.access import ENTITLEMENT, STATEMENT_ORDER, direct_grants, permission_statements
+from rooftree.operators.joins import lookup
 from rooftree.operators.ordered import as_of_join
-from rooftree.operators.skew import lookup
 
 # The commands that are audited, whoever sends them.
 AUDITED_ACTIONS = ("SELECT", "INSERT", "UPDATE", "DELETE", "EXECUTE")

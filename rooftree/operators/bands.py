@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.operators.joins import lookup
 from rooftree.operators.rows import keep_first, literal_rows
-from rooftree.operators.skew import lookup
 from rooftree.sources.schemas import HOUSE_TYPES, SCHEMAS
 
 # The bands of a new model: id, name, lowest and highest price in dollars.

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.rows import as_rows, named, new_rows, union_all
+from rooftree.operators.joins import new_rows
+from rooftree.operators.rows import as_rows, named, union_all
 from rooftree.sources.schemas import CITIES, DETAILS, HOUSE_TYPES, PROPERTIES, STATES
 
 

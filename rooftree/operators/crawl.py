@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from rooftree.functions.facts import FACT_POSITIONS, fact_texts, typed_facts
 from rooftree.functions.fields import house_id
 from rooftree.functions.markup import CardLayout, Selector, cards_function, values_function
+from rooftree.operators.joins import hot_keys, lookup
 from rooftree.operators.rows import keep_last, named, with_computed
-from rooftree.operators.skew import hot_keys, lookup
 
 OK = 200
 FORBIDDEN = 403

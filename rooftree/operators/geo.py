@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.places import address_key, full_address
+from rooftree.operators.joins import hot_keys, lookup
 from rooftree.operators.market import rolled_up_measures, summarize
 from rooftree.operators.model import Model
 from rooftree.operators.rows import literal_rows
-from rooftree.operators.skew import hot_keys, lookup
 from rooftree.sources.scratch import staged
 
 COORDINATES = ("latitude", "longitude")

@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of all rows."""
+"""Joins between sides of very different size, or in which one key may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,7 @@ MIN_SAMPLED_BYTES = 1024**2
 
 # The heaviest keys are salted. Any others hold under 0.2% of the rows each and are joined as usual.
 MAX_HOT_KEYS = 500
+SALTS_PER_PARTITION = 4
 
 # The largest stored table, in bytes on disk, that is sent to every executor.
 MAX_BROADCAST_BYTES = 16 * 1024**2
@@ -23,12 +24,28 @@ def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _is_small(frame: DataFrame) -> bool:
+    return _estimated_bytes(frame) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if its files are small, so that the other side's hot keys never meet.
 
     A larger table, or one of unknown size, is left to a shuffle join, whose heavy partitions adaptive execution splits.
     """
-    return F.broadcast(table) if _estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def new_rows(frame: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not stored yet. A stored null key blocks nothing.
+
+    An anti join can broadcast only its stored side. So that a small batch does not shuffle a large table, the batch's
+    keys first pick out the stored ones that matter.
+    """
+    known = stored.select(*keys)
+    if not _is_small(known) and _is_small(frame):
+        known = known.join(F.broadcast(frame.select(*keys)), list(keys), "left_semi")
+    return frame.join(known, list(keys), "left_anti")
 
 
 def _key_text(keys: Sequence[str]) -> Column:
@@ -51,22 +68,23 @@ def lookup(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, hot:
     their partners are repeated in each. The deal depends only on a row and the partition it comes from, so a retried
     task deals the same way.
 
-    The join is led by a hash of key and salt even without hot keys. That gives both sides a shuffle of their own,
+    The join is led by a hash of the key even without hot keys. That gives both sides a shuffle of their own,
     which adaptive execution needs in order to split a heavy partition, and makes the sort compare one number instead
     of long, alike texts.
     """
-    salt = F.lit(0)
-    if hot:
-        salts = 4 * shuffle_partitions(many.sparkSession)
-        is_hot = _key_text(keys).isin(*hot)
-        dealt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), salts)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        many = many.withColumns({"_salt": F.when(is_hot, dealt).otherwise(0), "_matched": F.lit(True)})
-        few = few.withColumn("_salt", F.explode(every_salt))
-        salt = F.col("_salt")
-    many, few = (side.withColumn("_route", F.xxhash64(*keys, salt)) for side in (many, few))
-    joined = many.join(few, ["_route", *keys, *(["_salt"] if hot else [])], how)
-    if hot and how == "right":
-        # A hot key has partners, so a repeat that found none must not count as an unmatched row.
-        joined = joined.where(F.col("_matched").isNotNull() | ~is_hot)
-    return joined.drop("_route", "_salt", "_matched")
+    if any(many.schema[key].dataType != few.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides to hash alike")
+    if not hot:
+        return _join_by_hash(many, few, keys, how)
+    salts, is_hot = SALTS_PER_PARTITION * shuffle_partitions(many.sparkSession), _key_text(keys).isin(*hot)
+    dealt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), salts)
+    salted = many.withColumns({"_salt": F.when(is_hot, dealt).otherwise(0), "_matched": F.lit(True)})
+    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    joined = _join_by_hash(salted, repeated, [*keys, "_salt"], how)
+    # A hot key has partners, so in a right join a repeat that found none must not count as an unmatched row.
+    return joined.where(F.isnotnull("_matched") | ~is_hot).drop("_salt", "_matched")
+
+
+def _join_by_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")

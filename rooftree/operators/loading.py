@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.places import name_key, place_keys
-from rooftree.operators.rows import named, new_rows
-from rooftree.operators.skew import broadcast_if_small, lookup
+from rooftree.operators.joins import broadcast_if_small, lookup, new_rows
+from rooftree.operators.rows import named
 
 
 def places(listings: DataFrame) -> DataFrame:
@@ -43,9 +43,9 @@ def with_place_ids(listings: DataFrame, states: DataFrame, cities: DataFrame) ->
 
 def new_details(listings: DataFrame, properties: DataFrame, details: DataFrame) -> DataFrame:
     """Room counts for the stored houses that have none, taken from a listing that states the same area."""
-    lacking = new_rows(properties, details.select("house_id").distinct(), ["house_id"])
     return (
-        listings.join(lacking.select("house_id", F.col("sqft").alias("stored_sqft")), "house_id")
+        new_rows(listings, details.select("house_id").distinct(), ["house_id"])
+        .join(properties.select("house_id", F.col("sqft").alias("stored_sqft")), "house_id")
         .where(F.col("sqft") == F.col("stored_sqft"))
         .select("house_id", "bedrooms", "bathrooms")
     )

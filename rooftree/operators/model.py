@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.skew import broadcast_if_small, hot_keys, lookup
+from rooftree.operators.joins import broadcast_if_small, hot_keys, lookup
 from rooftree.sources.schemas import CITIES, DETAILS, HOUSE_TYPES, PROPERTIES, STATES
 
 WIDE_COLUMNS = (

@@ -64,11 +64,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def new_rows(frame: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet. A stored null key blocks nothing."""
-    return frame.join(stored.select(*keys), list(keys), "left_anti")
-
-
 def within_span(rows: DataFrame, column: str) -> Column:
     """A filter for the rows' range in a column of numbers, as literals that let a scan of stored rows skip files."""
     return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.concurrency import run_together
+from rooftree.operators.joins import broadcast_if_small, lookup
 from rooftree.operators.regression import fit_within_groups, group_moments
 from rooftree.operators.rows import literal_rows
-from rooftree.operators.skew import broadcast_if_small, lookup
 from rooftree.sources.scratch import cut_lineage
 
 STORED_HOUSE_FEATURES = ("log_sqft", "bedrooms", "bathrooms", "rooms_unknown")

@@ -1,5 +1,8 @@
 """Jobs over stored web pages: extract cards and facts, and plan the next crawl."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from rooftree.concurrency import run_together
 from rooftree.functions.markup import CardLayout, Selector, cards_function
 from rooftree.operators import crawl
 from rooftree.operators.crawl import LAST_PAGE, LISTING_CARDS, LISTING_FACT
-from rooftree.operators.rows import first_distinct, new_rows
+from rooftree.operators.joins import new_rows
+from rooftree.operators.rows import first_distinct
 from rooftree.sources.schemas import FETCH_LOG, PAGES, PROPERTIES, RAW_CARDS, RAW_LISTINGS
 from rooftree.sources.scratch import staged
 from rooftree.sources.warehouse import Warehouse
@@ -23,6 +27,24 @@ def _pages_to_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).read_spread(FETCH_LOG)
 
 
+@contextmanager
+def _without_stored(pages: DataFrame, cards: DataFrame) -> Iterator[DataFrame]:
+    """The pages whose cards are not stored yet, found without shuffling their HTML.
+
+    Pages past the newest stored one need no join. The ids of the gaps below it are written out first, so that Spark can
+    tell how few they are.
+    """
+    stored = cards.select("fetch_id")
+    newest = stored.agg(F.max("fetch_id")).first()[0] if stored.inputFiles() else None
+    if newest is None:
+        yield pages
+        return
+    later, earlier = pages.where(F.col("fetch_id") > newest), pages.where(F.col("fetch_id") <= newest)
+    candidates = crawl.answered(crawl.search_fetches(earlier)).select("fetch_id")
+    with staged(new_rows(candidates, stored.distinct(), ["fetch_id"])) as gaps:
+        yield later.unionByName(earlier.join(gaps, "fetch_id", "left_semi"))
+
+
 def url_frontier(spark: SparkSession, data_dir: str, first_page: int = 1, last_page: int = LAST_PAGE) -> DataFrame:
     """Expand every known search template into the page URLs that a full crawl visits."""
     templates = Warehouse(spark, data_dir).read(FETCH_LOG).select("url_template").dropna().distinct()
@@ -47,29 +69,14 @@ def crawl_search_pages(
     The append appears whole or not at all, and a fetch whose cards are stored is not read again, so the job can be
     rerun at any time. Fetches that were forbidden, failed or unreached go to the table ``failed_fetches``.
     """
-    out = Warehouse.for_output(spark, out_dir)
-    log, pages = Warehouse(spark, data_dir).read(FETCH_LOG), _pages_to_read(spark, data_dir)
-
-    def append_cards(fetches: DataFrame) -> None:
-        out.append(RAW_CARDS, crawl.card_rows(crawl.parsed_pages(fetches, log, layout)))
-
-    def append_new_cards() -> None:
-        stored = out.read(RAW_CARDS).select("fetch_id")
-        newest = stored.agg(F.max("fetch_id")).first()[0] if stored.inputFiles() else None
-        if newest is None:
-            return append_cards(pages)
-        # Pages past the newest stored one need no join. The ids of the others are stored first, so that Spark can
-        # tell how few they are and leave the HTML where it is.
-        is_new = F.col("fetch_id") > newest
-        earlier = crawl.answered(crawl.search_fetches(log)).where(~is_new).select("fetch_id")
-        with staged(new_rows(earlier, stored.distinct(), ["fetch_id"])) as gaps:
-            return append_cards(pages.where(is_new).unionByName(pages.where(~is_new).join(gaps, "fetch_id", "semi")))
-
-    def report_failures() -> None:
-        out.replace(FAILED_FETCHES, crawl.triage(log).where(F.col("outcome") != "parsed"))
-
+    out, log = Warehouse.for_output(spark, out_dir), Warehouse(spark, data_dir).read(FETCH_LOG)
     out.create(RAW_CARDS)
-    run_together(spark, append_new_cards, report_failures)
+    with _without_stored(_pages_to_read(spark, data_dir), out.read(RAW_CARDS)) as unread:
+        run_together(
+            spark,
+            lambda: out.append(RAW_CARDS, crawl.card_rows(crawl.parsed_pages(unread, log, layout))),
+            lambda: out.replace(FAILED_FETCHES, crawl.triage(log).where(F.col("outcome") != "parsed")),
+        )
     return out.read(RAW_CARDS).drop("scraped_at")
 
 

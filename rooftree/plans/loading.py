@@ -16,9 +16,9 @@ from rooftree.concurrency import run_together
 from rooftree.functions.places import PLACE, name_key, place_keys
 from rooftree.operators import cleaning, constraints, loading, market, prices
 from rooftree.operators.bands import standard_bands, with_price_band
+from rooftree.operators.joins import new_rows
 from rooftree.operators.model import Model
 from rooftree.operators.ordered import assign_ids
-from rooftree.operators.rows import new_rows
 from rooftree.plans.cleaning import write_clean_tables
 from rooftree.plans.crawl import crawl_search_pages
 from rooftree.sources.schemas import (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.times import days, moment
 from rooftree.operators import access, audit
-from rooftree.operators.skew import lookup
+from rooftree.operators.joins import lookup
 from rooftree.plans.backups import LISTINGS_DATABASE
 from rooftree.sources.audit_folder import AuditFolder
 from rooftree.sources.schemas import ACTIVITY_LOG, SECURITY_LOG

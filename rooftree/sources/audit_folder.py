@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftree.operators.rows import conform, new_rows, within_span
+from rooftree.operators.joins import new_rows
+from rooftree.operators.rows import conform, within_span
 from rooftree.session import writing_partitions
 from rooftree.sources.folders import Folder
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rooftree.concurrency import run_together
 from rooftree.operators import cleaning, prices
-from rooftree.operators.rows import keep_first, new_rows, within_span
+from rooftree.operators.joins import new_rows
+from rooftree.operators.rows import keep_first, within_span
 from rooftree.plans.cleaning import REJECTED_LISTINGS
 from rooftree.plans.loading import add_houses, add_places
 from rooftree.sources.schemas import BAND_MIX, COUNTED_SIGHTINGS, DETAILS, HOUSE_TYPES, LATEST_PRICES, PROPERTIES

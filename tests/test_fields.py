@@ -101,7 +101,7 @@ def test_details_under_both_rules(spark):
         "3 bds2 ba900 sqft -- open": (3, 2, None, 3, 2.0, 900),
         "5,000 sqft lot": (None, None, None, None, None, None),
         "900 sqft 2 ba": (None, 2, None, None, 2.0, None),
-        "9" * 400 + " ba": (None, 9, None, None, None, None),
+        "9" * 200_000 + "x" + "9" * 400 + " ba": (None, 9, None, None, None, None),
     }
     check(spark, cases, *fields.detail_fields(F.col("text")).values(), *repaired.detail_fields(F.col("text")).values())
 

@@ -28,6 +28,7 @@ def test_text_is_all_descendant_text_without_hidden_parts(spark):
         "<p>stray</em> tags</p></p><p></p>": ["stray tags", ""],
         "<p>outer<p>inner</p>rest": ["outerinnerrest", "inner"],
         "<p>&am<b>p;</b></p>": ["&amp;"],
+        f"<p title='&#{'9' * 5000};'>&#{'9' * 5000};&#{'0' * 5000}65;&#xD800;": ["\ufffdA\ufffd"],
         '<p>cut off<a href="x': ["cut off"],
         "<p>open comment<!-- <p>": ["open comment"],
         "<p>open script<script><p>": ["open script"],

@@ -8,11 +8,11 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
-from rooftree.operators import differences, skew
+from rooftree.operators import differences, joins
 from rooftree.operators.bands import MAX_INLINE_BANDS, standard_bands, with_price_band
+from rooftree.operators.joins import hot_keys, lookup, new_rows
 from rooftree.operators.ordered import as_of_join, assign_ids, describe_whole_numbers, value_changes
 from rooftree.operators.rows import conform, literal_rows, update_where
-from rooftree.operators.skew import hot_keys, lookup
 from rooftree.plans.dashboard import listing_wide
 from rooftree.sources.schemas import HOUSE_TYPES, SCHEMAS
 from tests.compare import assert_rows, assert_scalable_plan, plan_of
@@ -61,6 +61,11 @@ def test_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(skewed, with_
     assert fullest_share(salted) < 0.25 < 1 / 3 < fullest_share(plain)
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"], "left")
+
+
 def test_unsalted_lookup_lets_adaptive_execution_split_a_heavy_partition(skewed, with_settings):
     with_settings(
         SHUFFLED_JOINS
@@ -79,12 +84,20 @@ def test_unsalted_lookup_lets_adaptive_execution_split_a_heavy_partition(skewed,
 def test_a_table_is_broadcast_only_while_it_is_small(spark, awkward_dir, with_settings, monkeypatch):
     with_settings(SHUFFLED_JOINS)
     small = listing_wide(spark, awkward_dir)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     large = listing_wide(spark, awkward_dir)
     assert [plan_of(rows).count("BroadcastHashJoin") for rows in (small, large)] == [3, 0]
     assert_rows(small, large)
 
 
+def test_a_small_batch_picks_its_keys_from_a_large_table_before_any_shuffle(spark):
+    stored = spark.range(5_000_000).select(F.nullif("id", F.lit(3)).alias("id"))
+    fresh = new_rows(spark.range(-2, 5), stored, ["id"])
+    assert "LeftSemi, BuildRight" in plan_of(fresh)
+    assert_rows(fresh, [(-2,), (-1,), (3,)])
+    assert "LeftSemi" not in plan_of(new_rows(spark.range(6_000_000), stored, ["id"]))
+
+
 def test_value_changes(spark):
     rows, last, expected = timed_rows(1, 900), {}, []
     for key, time, seq, value in sorted(rows):

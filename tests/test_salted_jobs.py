@@ -3,7 +3,7 @@
 import pytest
 
 from rooftree.cli import all_jobs
-from rooftree.operators import bands, skew
+from rooftree.operators import bands, joins
 from tests.compare import assert_rows
 
 JOBS = (
@@ -27,6 +27,6 @@ def test_the_paths_for_large_tables_change_no_result(spark, awkward_dir, with_se
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     limits = {"HOT_KEY_ROWS": 2, "SAMPLE_FRACTION": 1.0, "MIN_SAMPLED_BYTES": 0, "MAX_BROADCAST_BYTES": 0}
     for limit, value in limits.items():
-        monkeypatch.setattr(skew, limit, value)
+        monkeypatch.setattr(joins, limit, value)
     monkeypatch.setattr(bands, "MAX_INLINE_BANDS", 1)
     assert_rows(job(spark, awkward_dir), expected)
