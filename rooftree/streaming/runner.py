@@ -4,25 +4,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftree.session import SHUFFLE_PARTITIONS, shuffle_partitions, writing_partitions
+from rooftree.session import SHUFFLE_PARTITIONS, is_single_process, writing_partitions
 from rooftree.sources.warehouse import Warehouse
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def session_for_state(spark: SparkSession) -> SparkSession:
-    """The session in which to read a stream that keeps state.
+    """A copy of the session in which to read a stream that keeps state.
 
-    Every shuffle partition writes state files in every batch, even an empty one. A cluster's setting is respected, but
-    a single process gets a copy of its session with no more partitions than cores.
+    On a cluster, weeks of houses would outgrow the executors' heaps, so state goes to disk unless the session says
+    otherwise. A single process keeps it in memory, which is twice as fast, and in no more partitions than it has cores,
+    since even an empty partition writes files in every batch.
     """
-    partitions = writing_partitions(spark)
-    if partitions == shuffle_partitions(spark):
-        return spark
+    defaults = {} if is_single_process(spark) else STATE_ON_DISK
+    wanted = {**defaults, **spark.conf.getAll, SHUFFLE_PARTITIONS: str(writing_partitions(spark))}
     session = spark.newSession()
-    for setting, value in {**spark.conf.getAll, SHUFFLE_PARTITIONS: partitions}.items():
-        if spark.conf.isModifiable(setting):
-            session.conf.set(setting, value)
+    for setting, value in wanted.items() - session.conf.getAll.items():
+        session.conf.set(setting, value)
     return session
 
 

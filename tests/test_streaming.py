@@ -25,7 +25,7 @@ from rooftree.sources.schemas import (
     RAW_LISTINGS,
     SCHEMAS,
 )
-from rooftree.streaming import jobs, jobs_sql
+from rooftree.streaming import jobs, jobs_sql, runner
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
 from tests.stops import Stop, stopping_after
@@ -152,10 +152,13 @@ def test_daily_sightings_in_one_batch(spark, data_dir):
     assert_one_row_per_house_and_day(jobs.stream_daily_sightings(spark, data_dir), read_rows(data_dir, RAW_LISTINGS))
 
 
-def test_daily_sightings_across_a_crash(run_with_crash, sample_dir):
+@pytest.mark.parametrize("on_disk", [False, True], ids=["state in memory", "state on disk"])
+def test_daily_sightings_across_a_crash(run_with_crash, sample_dir, out, monkeypatch, on_disk):
+    monkeypatch.setattr(runner, "is_single_process", lambda _: not on_disk)
     raw = in_arrival_order(sample_dir, RAW_LISTINGS)
     passed = run_with_crash(jobs.stream_daily_sightings, RAW_LISTINGS, raw, stopping_after(jobs.DAILY_SIGHTINGS))
     assert_one_row_per_house_and_day(passed, raw)
+    assert any(Path(out.root).rglob("*.changelog")) == on_disk
 
 
 def test_rows_exactly_thirty_days_late_count_and_older_days_are_forgotten(spark, inbox, out):
