@@ -45,7 +45,11 @@ def process_available(stream: DataFrame, out: Warehouse, name: str, process: Cal
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out.root}/checkpoints/{name}")
     query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        # An interrupted caller must not leave a writer running behind its back.
+        query.stop()
     return query.id
 
 
