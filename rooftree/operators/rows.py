@@ -1,5 +1,6 @@
 """General row operations that the other operators are built from."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -33,6 +34,16 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(table, fields).coalesce(1)
 
 
+def literal(value: list | dict, data_type: str) -> Column:
+    """A constant array or map. It reaches the JVM as one text, however many entries it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the frame's own."""
+    return unused_name(frame, f"_{name}") if name.lower() in map(str.lower, frame.columns) else name
+
+
 def conform(frame: DataFrame, schema: str) -> DataFrame:
     """The schema's columns in its order and types. Those that the frame lacks are null."""
     values = {name: f"`{name}`" for name in frame.columns}

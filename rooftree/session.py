@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The jobs also run in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -28,6 +29,17 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf.setMaster(master) if master else conf).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings until the block ends."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     master = spark.sparkContext.master

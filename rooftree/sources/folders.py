@@ -1,7 +1,7 @@
 """Folders on whichever file system Spark can reach, and how output becomes visible in one step."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from uuid import uuid4
 
@@ -30,6 +30,15 @@ class Folder:
         if not self.exists():
             self._file_system.mkdirs(self._hadoop_path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at the path, where there must be none yet."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(content)
+
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def size(self) -> tuple[int, int]:
         """The number of files below the path and their bytes."""
         summary = self._file_system.getContentSummary(self._hadoop_path)

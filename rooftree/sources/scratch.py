@@ -36,6 +36,13 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, **options: str) -> DataFrame:
+    """Like ``cut_lineage``, as a Parquet table: compact, read by column and of known size. The table stays."""
+    path = f"{shared_folder(frame.sparkSession)}/stored-{uuid4().hex}"
+    frame.write.options(**options).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """The frame as a Parquet table that lasts as long as the block.
