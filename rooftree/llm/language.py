@@ -130,7 +130,8 @@ def learn_languages(docs: DataFrame, rows_per_language: int = 1000, exemplar_let
     Passages are drawn by hash from the whole of those documents, each once, up to ``exemplar_letters`` letters. A
     worker needs about 200 bytes per letter and language. Rows without id, language or letters teach nothing.
     """
-    sample = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), rows_per_language)
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, rows_per_language)
     folded = with_text_results(sample, lambda texts: [strings(*fold_letters(texts))], "letters string")
     passage = F.explode(F.regexp_extract_all("letters", F.lit(f".{{1,{PASSAGE_LETTERS}}}"), 0))
     drawn_so_far = Window.partitionBy("label").orderBy(F.xxhash64("passage"), "passage")

@@ -1,8 +1,12 @@
 """Bounded, repeatable samples of documents to fit models on."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftree.operators.rows import keep_first
+
 MAX_LABELS = 500
 
 
@@ -11,18 +15,23 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
 
 
+def binary_labels(labels: DataFrame) -> DataFrame:
+    """The rows whose ``label`` is 0 or 1, or false or true, with that label as a number."""
+    return labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:
-    """``doc_id``, ``label`` and ``text`` of at most ``rows_per_label`` documents for each label.
+    """At most ``rows_per_label`` rows of ``docs`` for each label, with that ``label`` and a ``weight``.
 
     ``labels`` has ``doc_id`` and ``label``; rows that lack either are ignored. ``weight`` says how many labelled rows a
     sampled one stands for. The ids are thinned by their hashes before any shuffle, so a dominant label costs no more
-    than a rare one, and the texts are only scanned. Of several texts under one id, the lowest is taken.
+    than a rare one, and the documents are only scanned. Of several rows under one id, the lowest is taken.
     """
     labels = labels.select("doc_id", "label").dropna()
-    sizes = dict(labels.groupBy("label").count().limit(MAX_LABELS + 1).collect())
+    sizes = labels.groupBy("label").count().limit(MAX_LABELS + 1).collect()
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} different labels")
-    size = F.create_map(*(F.lit(item) for entry in sizes.items() for item in entry))[F.col("label")] if sizes else F.lit(1)
+    size = F.create_map(*map(F.lit, chain(*sizes)))[F.col("label")] if sizes else F.lit(1)
     draw = uniform("doc_id")
     # The margin makes it all but certain that enough ids pass.
     thinned = labels.where(draw * size < 2 * rows_per_label + 50).distinct()
@@ -31,5 +40,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) ->
         .where(F.col("place") <= rows_per_label)
         .select("doc_id", "label", F.greatest(size / rows_per_label, F.lit(1.0)).alias("weight"))
     )
-    matched = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return matched.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
+    # Left to itself, Spark would give so few rows to one task, though what follows is costly per row.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    matched = docs.join(F.broadcast(chosen), "doc_id").repartition(cores, "doc_id")
+    return keep_first(matched, ["doc_id", "label"], docs.columns)
