@@ -11,15 +11,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.llm.backoff import score_backoff
 from rooftree.llm.decontamination import find_overlaps
 from rooftree.llm.exact_dedup import find_exact_copies
 from rooftree.llm.language import identify_language, learn_languages
 from rooftree.llm.mixing import schedule_sources
+from rooftree.llm.quality import learn_quality, score_quality
 from rooftree.llm.simhash import find_near_copies
 from rooftree.llm.texts import bounds_of
 from rooftree.llm.token_counts import count_tokens
 from rooftree.llm.token_store import write_token_store
 from rooftree.llm.tokenizing import TextEncoder, tokenizer_file
+from rooftree.llm.toxicity import learn_toxicity, score_toxicity
 from rooftree.sources.scratch import output_folder
 from rooftree.sources.warehouse import Warehouse
 
@@ -45,6 +48,37 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", holdout, "lang_pred", "score", "bits_per_letter")
 
 
+def _training_labels(tables: Warehouse, column: str, holdout: Column) -> DataFrame:
+    return tables.read(LABELS).where(~holdout).select("doc_id", F.col(column).alias("label"))
+
+
+def _verdicts(scored: DataFrame, holdout: Column, threshold: float) -> DataFrame:
+    return scored.select("doc_id", holdout, "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score every document's quality, having learned from three quarters of the labels.
+
+    The only metadata is the size class, so that no source or language is judged by its reputation.
+    """
+    tables, holdout = Warehouse(spark, data_dir), held_out(4, 2)
+    size = {"size_class": F.floor(F.log2(F.length("text")))}
+    model = learn_quality(tables.read(DOCUMENTS).withColumns(size), _training_labels(tables, "quality", holdout), [*size])
+    return _verdicts(score_quality(tables.read_spread(DOCUMENTS).withColumns(size), model), holdout, threshold)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Score every document's toxicity, having learned from four fifths of the labels."""
+    tables, holdout = Warehouse(spark, data_dir), held_out(5, 0)
+    model = learn_toxicity(tables.read(DOCUMENTS), _training_labels(tables, "toxic", holdout))
+    return _verdicts(score_toxicity(tables.read_spread(DOCUMENTS), model), holdout, threshold)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a trigram model of all the other documents."""
+    return score_backoff(Warehouse(spark, data_dir).read_spread(DOCUMENTS))
+
+
 def source_mix(spark: SparkSession, data_dir: str, weights: dict | None = None) -> DataFrame:
     """Give every document its place in a training order in which each source keeps to its weight.
 
