@@ -4,10 +4,6 @@ They read the tables ``documents`` (doc_id, text, lang, source, n_chars), ``labe
 ``benchmark`` (item_id, text). Each returns one row per document.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +14,6 @@ from rooftree.llm.language import identify_language, learn_languages
 from rooftree.llm.mixing import schedule_sources
 from rooftree.llm.quality import learn_quality, score_quality
 from rooftree.llm.simhash import find_near_copies
-from rooftree.llm.texts import bounds_of
 from rooftree.llm.token_counts import count_tokens
 from rooftree.llm.token_store import write_token_store
 from rooftree.llm.tokenizing import TextEncoder, tokenizer_file
@@ -111,21 +106,10 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(Warehouse(spark, data_dir).read(DOCUMENTS))
 
 
-def _checksums(id_lists: pa.Array) -> pa.Array:
-    ids, bounds = id_lists.flatten().to_numpy().astype("<u4"), bounds_of(id_lists.value_lengths().to_numpy())
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds.tolist())], pa.int64())
-
-
 def export_and_verify(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as a token store, and give each one's position, length and checksum as read back from it."""
     spark, encoder = docs.sparkSession, TextEncoder(tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
-    store = write_token_store(docs, encoder, output_folder(spark, out_dir), END_OF_DOCUMENT_ID)
-    return store.read(spark).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32"),
-    )
+    return write_token_store(docs, encoder, output_folder(spark, out_dir), END_OF_DOCUMENT_ID).checksums(spark)
 
 
 def token_files(

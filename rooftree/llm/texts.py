@@ -93,11 +93,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(strings(data[inside], bounds_of(ends - starts)), bounds, starts - origins, ends - origins)
 
 
+def _hash_each(words: pa.Array) -> np.ndarray:
+    values = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each word, the same in every process."""
-    coded = words.cast(pa.binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+    coded = words.dictionary_encode()
+    return _hash_each(coded.dictionary)[coded.indices.to_numpy()]
 
 
 def extend_hashes(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -136,25 +140,31 @@ def fold_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordMemo:
-    """Apply a costly function of words only to those that this worker has not met lately."""
+    """Apply a costly function of words only to those that this worker has not met lately.
+
+    A word's hash names a slot, and the slot a remembered word. Only if the two words are equal is the result reused.
+    """
+
+    SLOTS = 2**22
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 1024**2):
         self._compute, self._max_bytes = compute, max_bytes
-        self._words = pa.array([], pa.string())
+        self._words, self._slots = pa.array(["a"]), np.zeros(self.SLOTS, np.int32)
         self._results = compute(self._words)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
         distinct = coded.dictionary
-        # Arrow builds its hash table anew for each search, so the remembered words probe the few at hand.
-        matches = pc.index_in(self._words, value_set=distinct)
-        places = np.full(len(distinct), -1)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        fresh = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(fresh))
+        slots = _hash_each(distinct) % self.SLOTS
+        places = self._slots[slots]
+        is_fresh = pc.not_equal(self._words.take(places), distinct).to_numpy(zero_copy_only=False)
+        fresh = distinct.filter(is_fresh)
+        places[is_fresh] = len(self._words) + np.arange(len(fresh))
         self._results = pa.concat_arrays([self._results, self._compute(fresh)])
         self._words = pa.concat_arrays([self._words, fresh])
         results = self._results.take(places)
-        if self._words.nbytes + self._results.nbytes > self._max_bytes:
-            self._words, self._results = distinct, results
+        if len(distinct) and self._words.nbytes + self._results.nbytes > self._max_bytes:
+            self._words, self._results, places = distinct, results, np.arange(len(distinct))
+            self._slots[:] = 0
+        self._slots[slots] = places
         return results.take(coded.indices)

@@ -15,7 +15,8 @@ index names files, so a lost or repeated task leaves at most a file that nothing
 
 import hashlib
 import json
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
 from uuid import uuid4
@@ -120,17 +121,32 @@ class TokenStore:
 
         Only the frames asked for are fetched and decompressed.
         """
-        ship_package(spark)
-        schema = "doc_id long, start long, ids array<int>"
-        results, index = arrow_schema(schema), self.index(spark)
 
-        def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def as_lists(arrays: list[np.ndarray]) -> list[pa.Array]:
+            return [lists(np.concatenate(arrays, dtype=np.int32), bounds_of(list(map(len, arrays))))]
+
+        index = self.index(spark)
+        return self._decode(index if where is None else index.where(where), as_lists, "ids array<int>")
+
+    def checksums(self, spark: SparkSession) -> DataFrame:
+        """Decode every frame and give ``doc_id``, ``start``, ``n_tokens`` and the CRC-32 of the ids as 32-bit words."""
+
+        def summarise(arrays: list[np.ndarray]) -> list[list[int]]:
+            return [[len(ids) for ids in arrays], [zlib.crc32(ids.astype("<u4")) for ids in arrays]]
+
+        return self._decode(self.index(spark), summarise, "n_tokens long, ids_crc32 long")
+
+    def _decode(self, index: DataFrame, to_columns: Callable[[list[np.ndarray]], list], columns: str) -> DataFrame:
+        ship_package(index.sparkSession)
+        schema = f"doc_id long, start long, {columns}"
+        results = arrow_schema(schema)
+
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in chain.from_iterable(map(_neighbouring_frames, batches)):
                 ids = self.read_frames(rows["shard"][0].as_py(), rows["offset"][0].as_py(), rows["length"].to_numpy())
-                id_lists = lists(np.concatenate(ids, dtype=np.int32), bounds_of(list(map(len, ids))))
-                yield pa.record_batch([rows["doc_id"], rows["start"], id_lists], results)
+                yield pa.record_batch([rows["doc_id"], rows["start"], *to_columns(ids)], results)
 
-        return (index if where is None else index.where(where)).mapInArrow(read_batches, schema)
+        return index.mapInArrow(decode, schema)
 
     def read_frames(self, shard: str, offset: int, lengths: list[int]) -> list[np.ndarray]:
         """The ids of consecutive documents, with one ranged read. This needs no Spark, so a data loader can use it."""

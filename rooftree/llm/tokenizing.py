@@ -8,9 +8,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
-from rooftree.llm.texts import WordMemo, bounds_of, lists, strings, sums, utf8_bytes
+from rooftree.llm.texts import WordMemo, bounds_of, lists, strings, sums, translate, utf8_bytes
 from rooftree.llm.workers import slices
 
 # Split patterns of published tokenizers that neither look back nor join white space to the text before it.
@@ -22,7 +23,13 @@ WORD_PATTERNS = (
 # How far those patterns read to choose an alternative, as in "'ll" and the character after it.
 PATTERN_REACH = 4
 
-_BYTES_PER_CALL = 8192
+# In those patterns a word also ends between a letter and any of these marks.
+_PUNCTUATION = ".,;:!?"
+
+# What the bytes before a place prove about the character that ends there. Each value implies the lower ones.
+_NOTHING, _NO_WHITE_SPACE, _LETTER = range(3)
+
+_BYTES_PER_CALL = 2048
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -39,13 +46,14 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
 def _splits_into_words(step: dict) -> bool:
     if step["type"] == "Split":
         return step["pattern"].get("Regex") in WORD_PATTERNS and step["behavior"] in ("Removed", "Isolated")
-    return step["type"] in ("Whitespace", "WhitespaceSplit") or (step["type"] == "ByteLevel" and step["use_regex"])
+    return step["type"] == "ByteLevel" and step["use_regex"]
 
 
 def _keeps_words_apart(config: dict) -> bool:
     """Whether the configuration shows that white space after a word always starts afresh."""
     squeeze_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-    normalizers, splitters = _steps(config["normalizer"], "normalizers"), _steps(config["pre_tokenizer"], "pretokenizers")
+    normalizers = _steps(config["normalizer"], "normalizers")
+    splitters = _steps(config["pre_tokenizer"], "pretokenizers")
     return (
         all(step["type"] in ("NFC", "NFD", "Lowercase") or step == squeeze_spaces for step in normalizers)
         and any(map(_splits_into_words, splitters[:1]))
@@ -58,21 +66,26 @@ def _keeps_words_apart(config: dict) -> bool:
 
 
 @cache
-def _may_end_white_space() -> np.ndarray:
-    """For every two bytes, whether the UTF-8 of a white-space character can end in them."""
-    table = np.zeros((256, 256), bool)
-    for point in np.flatnonzero(np.char.isspace(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))):
-        *before, last = chr(point).encode()
-        table[before[-1] if before else slice(None), last] = True
+def _endings() -> np.ndarray:
+    """For every two bytes, what is certain of a UTF-8 character that ends in them."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    table = np.full((256, 256), _NO_WHITE_SPACE, np.uint8)
+    # Two bytes identify the Latin, Greek and Cyrillic letters, which normalising leaves letters, but for the dotted I.
+    letters = [letter for letter in characters[:0x530] if letter.lower().isalpha()]
+    for members, certainty in ((letters, _LETTER), (characters[np.char.isspace(characters)], _NOTHING)):
+        for *before, last in map(str.encode, members):
+            table[before[-1] if before else slice(None), last] = certainty
     return table
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts in pieces, cut before each space or line feed that follows a word; and the pieces' bounds."""
+def _cut_after_words(texts: pa.Array, punctuation: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces, cut before each space, line feed or mark that follows a word; and the pieces' bounds."""
     data, bounds = utf8_bytes(texts)
-    blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    needs = bytes(_NO_WHITE_SPACE if byte in b" \n" else _LETTER if byte in punctuation else 0 for byte in range(256))
+    needed = translate(data, needs)
+    places = np.flatnonzero(needed > 0)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks] = ~_may_end_white_space()[data.take(blanks - 2, mode="clip"), data[blanks - 1]]
+    is_cut[places] = _endings()[data.take(places - 2, mode="clip"), data[places - 1]] >= needed[places]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return strings(data, cuts), np.searchsorted(cuts, bounds)
@@ -95,8 +108,10 @@ class TextEncoder:
         self.highest_id = max(tokenizer.get_vocab().values())
         self.keeps_words_apart = _keeps_words_apart(config)
         self.normalises = config["normalizer"] is not None
+        added = [token["content"] for token in config["added_tokens"]]
+        self._punctuation = "".join(mark for mark in _PUNCTUATION if mark not in "".join(added)).encode()
         # Cutting a text can change where words end only within this many characters of the cut.
-        self.reach = PATTERN_REACH + max((len(token["content"]) for token in config["added_tokens"]), default=0)
+        self.reach = PATTERN_REACH + max(map(len, added), default=0)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -109,15 +124,24 @@ class TextEncoder:
     def _remembered(self) -> WordMemo:
         return WordMemo(self._encode_pieces)
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+    def _encode_each(self, pieces: pa.Array, are_words: bool = False) -> pa.ListArray:
+        """The ids of each piece. Single words go to the library as one text, which it handles faster than a list."""
         ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for part in slices(pieces, _BYTES_PER_CALL):
-            words = pieces[part].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            texts = pieces[part].to_numpy(zero_copy_only=False).tolist()
+            encoding = self.encode_with_offsets("".join(texts)) if are_words else None
+            if encoding is None or encoding.token_to_word(len(encoding) - 1) != len(texts) - 1:
+                encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
+            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts)))
         return lists(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        is_word = pc.and_(pc.starts_with(pieces, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(pieces, 1)))
+        words, others = (np.flatnonzero(is_word.to_numpy(zero_copy_only=False) == side) for side in (True, False))
+        encoded = [self._encode_each(pieces.take(words), are_words=True), self._encode_each(pieces.take(others))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([words, others]), kind="stable"))
+
     def encode_with_offsets(self, text: str) -> Encoding:
         """The library's own encoding of one text."""
         return self._tokenizer.encode(text, add_special_tokens=False)
@@ -125,8 +149,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
         if self.keeps_words_apart:
-            pieces, bounds = _cut_after_words(texts)
+            pieces, bounds = _cut_after_words(texts, self._punctuation)
             encoded = self._remembered(pieces)
         else:
-            encoded, bounds = self._encode_pieces(texts), np.arange(len(texts) + 1)
+            encoded, bounds = self._encode_each(texts), np.arange(len(texts) + 1)
         return encoded.flatten().to_numpy(), bounds_of(sums(encoded.value_lengths().to_numpy(), bounds))
