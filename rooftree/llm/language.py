@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.sampling import labelled_sample
 from rooftree.llm.texts import bounds_of, fold_letters, ranges, strings, sums, translate
-from rooftree.llm.workers import with_text_results
+from rooftree.llm.workers import BuiltPerWorker, with_text_results
 from rooftree.operators.rows import unused_name
 
 UNDETERMINED = "und"
@@ -97,7 +97,7 @@ def _blocks(letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(BuiltPerWorker):
     """An exemplar text per language, in folded letters. Each worker builds the automata from them once."""
 
     exemplars: Mapping[str, str]

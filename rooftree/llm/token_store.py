@@ -15,10 +15,12 @@ index names files, so a lost or repeated task leaves at most a file that nothing
 
 import hashlib
 import json
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
+from urllib.parse import unquote
 from uuid import uuid4
 
 import numpy as np
@@ -63,8 +65,7 @@ class Manifest:
 
 def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system and path for a Hadoop URI."""
-    scheme, _, rest = uri.partition(":")
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 def _serialise(encoder: TextEncoder, texts: pa.Array, id_type: str, end_id: int | None) -> list[bytes]:
@@ -110,8 +111,8 @@ class TokenStore:
 
     def index(self, spark: SparkSession) -> DataFrame:
         """Where each document is, with ``start``, the number of ids of all documents before it."""
-        index = spark.read.schema(INDEX_SCHEMA).parquet(f"{self.uri}/index")
-        shards = spark.read.schema(SHARD_LIST_SCHEMA).parquet(f"{self.uri}/shard_list")
+        index = spark.read.schema(INDEX_SCHEMA).parquet(f"{unquote(self.uri)}/index")
+        shards = spark.read.schema(SHARD_LIST_SCHEMA).parquet(f"{unquote(self.uri)}/shard_list")
         start = (F.col("tokens_before") + F.col("first_token")).alias("start")
         located = index.join(broadcast_if_small(shards), "shard")
         return located.select("doc_id", "shard", "offset", "length", "n_tokens", start)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
 from rooftree.llm.texts import WordMemo, bounds_of, lists, strings, sums, translate, utf8_bytes
-from rooftree.llm.workers import slices
+from rooftree.llm.workers import BuiltPerWorker, slices
 
 # Split patterns of published tokenizers that neither look back nor join white space to the text before it.
 WORD_PATTERNS = (
@@ -91,7 +91,7 @@ def _cut_after_words(texts: pa.Array, punctuation: bytes) -> tuple[pa.Array, np.
     return strings(data, cuts), np.searchsorted(cuts, bounds)
 
 
-class TextEncoder:
+class TextEncoder(BuiltPerWorker):
     """Gives the library's ids for whole texts, without added special tokens, truncation or padding.
 
     The file is read where the job is submitted and travels with the encoder, so executors need no copy.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rooftree.llm.sampling import binary_labels, labelled_sample
 from rooftree.llm.subsequences import SUBSEQUENCES, Landmarks, project
 from rooftree.llm.texts import GAP, WordMemo, fold_letters, lists, owners, ranges, strings
-from rooftree.llm.workers import with_text_results
+from rooftree.llm.workers import BuiltPerWorker, with_text_results
 from rooftree.sources.scratch import staged
 
 # A longer word is covered by terms of this length that overlap by half.
@@ -52,7 +52,7 @@ def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(BuiltPerWorker):
     """The SVM's normal vector, unfolded from the landmarks into one weight per subsequence."""
 
     direction: np.ndarray

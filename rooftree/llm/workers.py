@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 from uuid import uuid4
@@ -25,6 +25,14 @@ from rooftree.sources.scratch import shared_folder
 SLICE_BYTES = 2 * 1024**2
 
 
+class BuiltPerWorker:
+    """A base for broadcast models. Their cached properties are left behind, for each worker to build once."""
+
+    def __getstate__(self) -> dict:
+        cached = {name for name, member in vars(type(self)).items() if isinstance(member, cached_property)}
+        return {name: value for name, value in vars(self).items() if name not in cached}
+
+
 @lru_cache(maxsize=1)
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this package. If it was itself imported from an archive, spark-submit has done that."""
