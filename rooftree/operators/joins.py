@@ -36,6 +36,25 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _is_small(table) else table
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a narrow frame is small enough to broadcast. Where its files do not show that, it is measured."""
+    if _is_small(frame):
+        return True
+    row_bytes = F.octet_length(_key_text(frame.columns)) + 8 * len(frame.columns)
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of a table whose keys occur in ``wanted``, for a later join to pick from.
+
+    If the table is large and the wanted keys are few, the other rows are dropped in the scan and never shuffled.
+    """
+    wanted = wanted.select(*keys)
+    if _is_small(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def new_rows(frame: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. A stored null key blocks nothing.
 
