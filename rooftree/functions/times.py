@@ -1,17 +1,21 @@
 """Calendar arithmetic on ``timestamp_ntz`` columns that does not depend on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3600
-SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+SECONDS_PER_DAY = 24 * 3600
 
 
-def moment(value: datetime | str) -> Column:
-    """A literal time without zone."""
-    return F.lit(str(value)).cast("timestamp_ntz")
+def now() -> datetime:
+    """The time on the UTC clock, which all tables use."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def moment(value: date | str | None) -> Column:
+    """A literal time without zone. A date means its midnight, and ``None`` means now."""
+    return F.lit(str(value or now())).cast("timestamp_ntz")
 
 
 def days(count: int) -> Column:
@@ -29,11 +33,6 @@ def epoch_seconds(time: Column) -> Column:
     return seconds_between(moment("1970-01-01"), time)
 
 
-def hour_number(time: Column) -> Column:
-    """Whole hours since 1970."""
-    return F.floor(epoch_seconds(time) / SECONDS_PER_HOUR)
-
-
 def instant(time: Column) -> Column:
     """The time, to the second, as the zoned timestamp that watermarks need."""
     return F.timestamp_seconds(epoch_seconds(time))

@@ -10,8 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rooftree.functions.times import hour_number
-from rooftree.sources.scratch import cut_lineage
+from rooftree.operators.ranges import range_number, sample_splitters
+from rooftree.sources.scratch import cut_lineage, stored
 
 NUMBERING_SLICES = 256
 
@@ -19,6 +19,15 @@ NUMBERING_SLICES = 256
 VALUE_SLICE_BITS = 16
 
 
+def _sliced(frame: DataFrame, *position: Column | str) -> DataFrame:
+    """Add ``_slice``, which cuts the rows at sampled positions into even parts, however they crowd on a key or time.
+
+    The frame is read three times, so it should be stored.
+    """
+    key = F.struct(*position)
+    return frame.withColumn("_slice", range_number(key, sample_splitters(frame, key)))
+
+
 def _within_slices(keys: Sequence[str], order: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
     """Two windows that share a sort: a slice up to the current row and its ties, and the whole slice."""
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order)
@@ -33,12 +42,12 @@ def _across_slices(keys: Sequence[str], opens_slice: Column) -> WindowSpec:
 def value_changes(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """The rows whose non-null ``value`` differs from that of the key's row before, which is added as ``previous``.
 
-    ``order`` starts with a time, whose hours are the slices.
+    ``order`` should tell a key's rows apart, so that a slice can end between any two of them.
     """
     so_far, whole_slice = _within_slices(keys, order)
     opens_slice, changed = F.isnull("previous"), F.col("previous") != F.col(value)
     return (
-        frame.withColumn("_slice", hour_number(F.col(order[0])))
+        _sliced(stored(frame), F.xxhash64(*keys), *order)
         .withColumns({"previous": F.lag(value).over(so_far), "_closing": F.last(value).over(whole_slice)})
         .where(opens_slice | changed)
         .withColumn("previous", F.coalesce("previous", F.lag("_closing").over(_across_slices(keys, opens_slice))))
@@ -50,12 +59,14 @@ def value_changes(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
 def as_of_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str, order: Sequence[str]) -> DataFrame:
     """Add to every row the columns of its key's last event at or before the row's time ``at``; null without one.
 
-    ``order`` ranks the events and starts with their time, whose hours are the slices. Null keys match nothing. Rows and
-    events are merged into one timeline, so each side is read once and no pairs are formed.
+    ``order`` ranks the events and starts with their time. Null keys match nothing. Rows and events are merged into one
+    timeline, so each side is read once and no pairs are formed. Within an instant, events come first and a hash spreads
+    the rest over the slices.
     """
     payload = [*order, *(name for name in events.columns if name not in (*keys, *order))]
     marks = events.dropna(subset=keys).select(*keys, F.col(order[0]).alias(at), F.struct(*payload).alias("_event"))
-    timeline = rows.unionByName(marks, allowMissingColumns=True).withColumn("_slice", hour_number(F.col(at)))
+    merged = stored(rows.unionByName(marks, allowMissingColumns=True))
+    timeline = _sliced(merged, F.xxhash64(*keys), at, F.isnull("_event"), F.xxhash64(*merged.columns))
 
     so_far, whole_slice = _within_slices(keys, [at])
     opens_slice = F.row_number().over(so_far) == 1
@@ -71,7 +82,7 @@ def as_of_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str,
     return (
         resolved_within.where(F.col("_is_row") | F.col("_opens"))
         .withColumn("_carried", F.max("_closing").over(earlier_slices))
-        .withColumn("_match", F.coalesce("_match", F.max("_carried").over(whole_slice)))
+        .withColumn("_match", F.greatest("_match", F.max("_carried").over(whole_slice)))
         .where("_is_row")
         .select(*rows.columns, "_match.*")
     )
@@ -108,14 +119,24 @@ def describe_whole_numbers(frame: DataFrame, keys: Sequence[str], value: str) ->
     )
 
 
-def assign_ids(new: DataFrame, keys: Sequence[str], stored: DataFrame, id_column: str) -> DataFrame:
-    """Number rows with distinct keys without gaps, from one above the highest stored id, or from 1.
+def number_in_order(frame: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number a stored frame's rows from ``after + 1`` without gaps, by columns that tell them apart."""
+    sliced = _sliced(frame, *order)
+    # One row per slice, and the number of slices is bounded.
+    earlier_rows = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
+    starts = sliced.groupBy("_slice").count().select("_slice", earlier_rows.alias("_start"))
+    number = F.col("_start") + after + F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    return sliced.join(F.broadcast(starts), "_slice").withColumn(name, number).drop("_slice", "_start")
+
+
+def assign_ids(new: DataFrame, keys: Sequence[str], known: DataFrame, id_column: str) -> DataFrame:
+    """Number rows with distinct keys without gaps, from one above the highest known id, or from 1.
 
     The slices are hashes of the key, so the ids depend on the keys alone and a retried task assigns the same ones.
     ``new`` is read twice, to count and to number, so it should be stored.
     """
     sliced = new.withColumn("_slice", F.pmod(F.hash(*keys), NUMBERING_SLICES))
-    taken = stored.agg(F.lit(-1).alias("_slice"), F.coalesce(F.max(id_column), F.lit(0)).alias("count"))
+    taken = known.agg(F.lit(-1).alias("_slice"), F.coalesce(F.max(id_column), F.lit(0)).alias("count"))
     sizes = dict(taken.unionByName(sliced.groupBy("_slice").count()).collect())
     starts = accumulate(sizes.get(index, 0) for index in range(-1, NUMBERING_SLICES - 1))
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})[_slice]")

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import pairwise
 from random import Random
 from statistics import fmean, median
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from rooftree.operators import differences, joins
 from rooftree.operators.bands import MAX_INLINE_BANDS, standard_bands, with_price_band
 from rooftree.operators.joins import hot_keys, lookup, new_rows
-from rooftree.operators.ordered import as_of_join, assign_ids, describe_whole_numbers, value_changes
+from rooftree.operators.ordered import as_of_join, assign_ids, describe_whole_numbers, number_in_order, value_changes
 from rooftree.operators.rows import conform, literal_rows, update_where
 from rooftree.plans.dashboard import listing_wide
 from rooftree.sources.schemas import HOUSE_TYPES, SCHEMAS
@@ -125,6 +126,36 @@ def test_as_of_join(spark):
     assert_rows(joined, [(*probe, *last_event(*probe[:2])) for probe in probes])
 
 
+def largest_share(result) -> float:
+    sizes = Counter(row[-1] for row in result.select("*", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def test_a_burst_of_one_key_in_one_second_is_spread_over_the_partitions(spark, with_settings):
+    with_settings({**SHUFFLED_JOINS, "spark.sql.shuffle.partitions": "16"})
+    second = datetime(1970, 1, 1, 0, 30)
+    rows = [*timed_rows(5, 2000), *(("burst", second, 5000 + n, n * n % 7) for n in range(1000))]
+    probes = frame(spark, rows, "key string, at timestamp_ntz, id int, other int")
+
+    changes = value_changes(probes, ["key"], ["at", "id"], "other")
+    expected = [(*row, last[3]) for last, row in pairwise(sorted(rows)) if last[0] == row[0] and last[3] != row[3]]
+    assert_rows(changes, expected)
+    assert largest_share(changes.where("key = 'burst'")) < 0.4
+
+    events = [("burst", second + timedelta(microseconds=n % 3 - 1), n) for n in range(300)]
+    marks = frame(spark, events, "key string, since timestamp_ntz, seq int")
+    joined = as_of_join(probes, marks, ["key"], "at", ["since", "seq"])
+    assert_rows(joined, [(*row, *((second, 298) if row[0] == "burst" else (None, None))) for row in rows])
+    assert largest_share(joined.where("key = 'burst'")) < 0.4
+
+
+def test_rows_are_numbered_in_order_without_gaps(spark):
+    rows = [(major, minor) for major in (-(2**62), 0, 5, 2**62) for minor in range(700 if major == 5 else 30)]
+    shuffled = frame(spark, Random(1).sample(rows, len(rows)), "major long, minor int")
+    numbered = number_in_order(shuffled, ["major", "minor"], "number", after=40)
+    assert_rows(numbered, [(*row, number) for number, row in enumerate(rows, 41)])
+
+
 def test_exact_medians(spark):
     random, groups = Random(4), defaultdict(list)
     for key in range(120):
