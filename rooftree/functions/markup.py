@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from html.entities import html5
 from operator import itemgetter
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"/?([^\s/>]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _LONG_CHARACTER_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_ENTITY_NAME = re.compile(r"&([A-Za-z][A-Za-z0-9]*[;=]?)")
 _WORD = re.compile(r"\S+", re.ASCII)
 
 # A matched element: its first piece of text, the piece after its last, and the attribute that its selector reads.
@@ -76,6 +78,11 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_CHARACTER_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _decoded_attribute(value: str) -> str:
+    """Like ``_decoded``, but only whole entity names count, so that ``?a=1&copy=2&region=5`` stays as it is."""
+    return _decoded(_ENTITY_NAME.sub(lambda name: name[0] if name[1] in html5 else f"&amp;{name[1]}", value))
+
+
 def _scanner(selectors: Sequence[Selector]) -> Callable[[str], tuple[list[str], list[list[Element]]]]:
     """A function from a page to its pieces of text and, per selector, the range of pieces that each match spans."""
 
@@ -88,7 +95,7 @@ def _scanner(selectors: Sequence[Selector]) -> Callable[[str], tuple[list[str],
             return name, False, whole, ()
         attributes, bare = {}, ""
         for key, double, single, bare in _ATTRIBUTE.findall(tag, head.end()):
-            attributes[key.lower()] = _decoded(double or single or bare)
+            attributes[key.lower()] = _decoded_attribute(double or single or bare)
         matches = [
             (index, selector.read and attributes.get(selector.read.lower()))
             for index, selector in enumerate(selectors)

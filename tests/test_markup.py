@@ -63,3 +63,13 @@ def test_long_and_deeply_nested_pages_are_read_to_the_end(spark):
 @given(pages=st.lists(st.lists(st.sampled_from(SOUP), min_size=6, max_size=25).map("".join), min_size=60, max_size=60))
 def test_cards_agree_with_a_parsed_tree(spark, pages):
     assert apply(spark, cards_function(LINK_LIST), pages) == [brute_force.list_links(page) for page in pages]
+
+
+def test_query_strings_in_links_are_not_mistaken_for_entities(spark):
+    cases = {
+        "?a=1&region=5&copy=2": "?a=1&region=5&copy=2",
+        "?a=1&amp;copy=2&amp;amp;": "?a=1&copy=2&amp;",
+        "&copy &eacute;&#38;&notit;&copy": "© é&&notit;©",
+    }
+    pages = [f'<a href="{link}">' for link in cases]
+    assert apply(spark, values_function(Selector("a", read="href")), pages) == [[link] for link in cases.values()]
