@@ -3,15 +3,13 @@
 HTML is reduced to its cards or facts in the task that scans it. Only those small results are joined or grouped.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.facts import FACT_POSITIONS, fact_texts, typed_facts
 from rooftree.functions.fields import house_id
 from rooftree.functions.markup import CardLayout, Selector, cards_function, values_function
-from rooftree.operators.joins import hot_keys, lookup
+from rooftree.operators.joins import fits_broadcast, hot_keys, lookup
 from rooftree.operators.rows import keep_last, named, with_computed
 
 OK = 200
@@ -58,24 +56,37 @@ def with_page_urls(searches: DataFrame, first_page: int = 1, last_page: int = LA
     return pages.withColumn("url", F.replace("url_template", F.lit(PAGE_PLACEHOLDER), F.col("page").cast("string")))
 
 
-def with_outcome(fetches: DataFrame, log: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
-    """Judge search fetches. A refusal anywhere in the log ends its search, so all higher pages are unreached."""
-    refused = search_fetches(log).where(F.col("status") == FORBIDDEN)
-    refusals = refused.groupBy(*SEARCH).agg(F.min("page").alias("refused_page"))
-    outcome = (
-        F.when(F.col("page") > F.col("refused_page"), "unreached")
-        .when(F.col("status") == OK, "parsed")
-        .when(F.col("status") == FORBIDDEN, "forbidden")
-        .otherwise("skipped")
-    )
-    return lookup(fetches, refusals, SEARCH, "left", hot).withColumn("outcome", outcome).drop("refused_page")
+class Refusals:
+    """The first refused page of each search in a log. A refusal ends its search, so all higher pages are unreached."""
+
+    def __init__(self, log: DataFrame):
+        refused = search_fetches(log).where(F.col("status") == FORBIDDEN)
+        self._first = refused.groupBy(*SEARCH).agg(F.min("page").alias("refused_page"))
+        self.are_few = fits_broadcast(self._first)
+        self._hot = [] if self.are_few else hot_keys(search_fetches(log), SEARCH)
+
+    def with_outcome(self, fetches: DataFrame) -> DataFrame:
+        """Judge search fetches. They are shuffled only if the refusals are too many to broadcast."""
+        outcome = (
+            F.when(F.col("page") > F.col("refused_page"), "unreached")
+            .when(F.col("status") == OK, "parsed")
+            .when(F.col("status") == FORBIDDEN, "forbidden")
+            .otherwise("skipped")
+        )
+        first = F.broadcast(self._first) if self.are_few else self._first
+        return lookup(fetches, first, SEARCH, "left", self._hot).withColumn("outcome", outcome).drop("refused_page")
 
 
-def triage(log: DataFrame) -> DataFrame:
+def triage(log: DataFrame, refusals: Refusals) -> DataFrame:
     """Every search fetch with its outcome: parsed, skipped, forbidden or unreached."""
     columns = ("fetch_id", *SEARCH, "page", "status")
-    fetches = search_fetches(log).select(*columns)
-    return with_outcome(fetches, log, hot_keys(fetches, SEARCH)).select(*columns, "outcome")
+    return refusals.with_outcome(search_fetches(log).select(*columns)).select(*columns, "outcome")
+
+
+def require_raw_fields(layout: CardLayout) -> None:
+    """Refuse a layout with fields for which the raw tables have no column."""
+    if extra := sorted(set(layout.fields) - set(LISTING_CARDS.fields)):
+        raise ValueError(f"the raw tables cannot store the fields {extra}; extract_cards_any_site takes any")
 
 
 def read_search_pages(fetches: DataFrame, layout: CardLayout) -> DataFrame:
@@ -83,10 +94,18 @@ def read_search_pages(fetches: DataFrame, layout: CardLayout) -> DataFrame:
     return answered(search_fetches(fetches)).withColumn("cards", cards_function(layout)("html")).drop("html", "url")
 
 
-def parsed_pages(fetches: DataFrame, log: DataFrame, layout: CardLayout) -> DataFrame:
-    """As ``read_search_pages``, without the pages that lie beyond a refusal in the log."""
-    hot = hot_keys(search_fetches(log), SEARCH)
-    return with_outcome(read_search_pages(fetches, layout), log, hot).where(F.col("outcome") == "parsed")
+def parsed_pages(fetches: DataFrame, refusals: Refusals, layout: CardLayout) -> DataFrame:
+    """As ``read_search_pages``, without the pages that lie beyond a refusal.
+
+    Those are dropped unread, unless finding them takes a shuffle, which the cards then make in place of the HTML.
+    """
+
+    def reached(pages: DataFrame) -> DataFrame:
+        return refusals.with_outcome(pages).where(F.col("outcome") == "parsed")
+
+    if refusals.are_few:
+        return read_search_pages(reached(answered(search_fetches(fetches))), layout)
+    return reached(read_search_pages(fetches, layout))
 
 
 def card_rows(pages: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from rooftree.concurrency import run_together
 from rooftree.functions.markup import CardLayout, Selector, cards_function
 from rooftree.operators import crawl
+from rooftree.operators.cleaning import CARD_ORDER
 from rooftree.operators.crawl import LAST_PAGE, LISTING_CARDS, LISTING_FACT
 from rooftree.operators.joins import new_rows
+from rooftree.operators.ordered import number_in_order
 from rooftree.operators.rows import first_distinct
 from rooftree.sources.schemas import FETCH_LOG, PAGES, PROPERTIES, RAW_CARDS, RAW_LISTINGS
 from rooftree.sources.scratch import staged
-from rooftree.sources.warehouse import Warehouse
+from rooftree.sources.warehouse import BATCH_PREFIX, Warehouse
 
 FAILED_FETCHES = "failed_fetches"
 FAILED_LINKS = "failed_links"
@@ -53,7 +55,8 @@ def url_frontier(spark: SparkSession, data_dir: str, first_page: int = 1, last_p
 
 def triage_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each search fetch whether it is parsed, skipped, forbidden, or unreached behind a forbidden page."""
-    return crawl.triage(Warehouse(spark, data_dir).read(FETCH_LOG))
+    log = Warehouse(spark, data_dir).read(FETCH_LOG)
+    return crawl.triage(log, crawl.Refusals(log))
 
 
 def crawl_resume_list(spark: SparkSession, data_dir: str, last_page: int = LAST_PAGE) -> DataFrame:
@@ -69,21 +72,36 @@ def crawl_search_pages(
     The append appears whole or not at all, and a fetch whose cards are stored is not read again, so the job can be
     rerun at any time. Fetches that were forbidden, failed or unreached go to the table ``failed_fetches``.
     """
+    crawl.require_raw_fields(layout)
     out, log = Warehouse.for_output(spark, out_dir), Warehouse(spark, data_dir).read(FETCH_LOG)
+    refusals = crawl.Refusals(log)
     out.create(RAW_CARDS)
     with _without_stored(_pages_to_read(spark, data_dir), out.read(RAW_CARDS)) as unread:
         run_together(
             spark,
-            lambda: out.append(RAW_CARDS, crawl.card_rows(crawl.parsed_pages(unread, log, layout))),
-            lambda: out.replace(FAILED_FETCHES, crawl.triage(log).where(F.col("outcome") != "parsed")),
+            lambda: out.append(RAW_CARDS, crawl.card_rows(crawl.parsed_pages(unread, refusals, layout))),
+            lambda: out.replace(FAILED_FETCHES, crawl.triage(log, refusals).where(F.col("outcome") != "parsed")),
         )
     return out.read(RAW_CARDS).drop("scraped_at")
 
 
+def feed_raw_table(tables: Warehouse) -> None:
+    """Append the cards of ``raw_cards`` that ``raw_listings`` lacks, numbered by fetch and card after its last row.
+
+    Each batch of cards arrives whole and under its own name, so a rerun appends none twice and renumbers none.
+    """
+    names = (path.rpartition(f"/{BATCH_PREFIX}")[2] for path in tables.batches(RAW_CARDS))
+    pending = {name: tables.read_batches(RAW_CARDS, name) for name in names if not tables.has_batch(RAW_LISTINGS, name)}
+    first_fetch = {name: cards.agg(F.min("fetch_id")).first()[0] for name, cards in pending.items()}
+    for name in sorted((name for name in pending if first_fetch[name] is not None), key=first_fetch.get):
+        last = tables.read(RAW_LISTINGS).agg(F.max("ingest_seq")).first()[0] or 0
+        tables.append(RAW_LISTINGS, number_in_order(pending[name], CARD_ORDER, "ingest_seq", last), name)
+
+
 def crawl_yield(spark: SparkSession, data_dir: str, layout: CardLayout = LISTING_CARDS) -> DataFrame:
     """Count pages, cards and missing fields per crawl. A jump shows that the site's markup has changed."""
-    log = Warehouse(spark, data_dir).read(FETCH_LOG)
-    return crawl.yield_per_crawl(crawl.parsed_pages(_pages_to_read(spark, data_dir), log, layout), layout)
+    refusals = crawl.Refusals(Warehouse(spark, data_dir).read(FETCH_LOG))
+    return crawl.yield_per_crawl(crawl.parsed_pages(_pages_to_read(spark, data_dir), refusals, layout), layout)
 
 
 def extract_cards_any_site(

@@ -20,7 +20,7 @@ from rooftree.operators.joins import new_rows
 from rooftree.operators.model import Model
 from rooftree.operators.ordered import assign_ids
 from rooftree.plans.cleaning import write_clean_tables
-from rooftree.plans.crawl import crawl_search_pages
+from rooftree.plans.crawl import crawl_search_pages, feed_raw_table
 from rooftree.sources.schemas import (
     CITIES,
     DETAILS,
@@ -36,6 +36,7 @@ from rooftree.sources.warehouse import Warehouse
 
 UNBANDED_HOUSES = "unbanded_houses"
 LOADED_FIELDS = ("house_id", "price", "street", "city", "state", "bedrooms", "bathrooms", "sqft")
+DESCRIPTION = ("price", "sqft", "street", *PLACE, "house_type", "detail_rows")
 
 
 def create_model(tables: Warehouse) -> None:
@@ -95,15 +96,16 @@ def load(tables: Warehouse, listings: DataFrame) -> DataFrame:
 
     New houses priced in no band go to the table ``unbanded_houses``; their places are still added.
     """
-    unseen = with_price_band(new_rows(listings, tables.read(PROPERTIES), ["house_id"]), tables.read(HOUSE_TYPES))
+    new = with_price_band(new_rows(listings, tables.read(PROPERTIES), ["house_id"]), tables.read(HOUSE_TYPES))
+    with staged(new) as unseen:
 
-    def insert() -> DataFrame:
-        add_places(tables, listings)
-        added = add_houses(tables, unseen)
-        add_details(tables, listings)
-        return added
+        def insert() -> DataFrame:
+            add_places(tables, listings)
+            added = add_houses(tables, unseen)
+            add_details(tables, listings)
+            return added
 
-    return run_together(tables.spark, insert, lambda: _quarantine_unbanded(tables, unseen))[0]
+        return run_together(tables.spark, insert, lambda: _quarantine_unbanded(tables, unseen))[0]
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,21 +146,46 @@ def build_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def _described(tables: Warehouse, houses: DataFrame) -> DataFrame:
+    """Add the names behind the houses' ids, as keys, and their number of rows of room counts."""
+    model = Model(tables.read)
+    detail_rows = model.details.groupBy("house_id").agg(F.count("*").alias("detail_rows"))
+    named = model.with_names(houses, "left").join(detail_rows, "house_id", "left")
+    return named.withColumns({**place_keys(), "detail_rows": F.zeroifnull("detail_rows")})
+
+
 def load_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert what is new in the raw table into an existing model. Return every house, flagging the added ones."""
     tables = working_copy(spark, data_dir, out_dir, MODEL_TABLES)
     known = tables.read(PROPERTIES)
     with staged(_clean(spark, data_dir)) as listings:
         added = load(tables, listings)
-    model = Model(tables.read)
     houses = known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
-    detail_rows = model.details.groupBy("house_id").agg(F.count("*").alias("detail_rows"))
-    return (
-        model.with_names(houses, "left")
-        .join(detail_rows, "house_id", "left")
-        .withColumns({**place_keys(), "detail_rows": F.zeroifnull("detail_rows")})
-        .select("house_id", "price", "sqft", "street", *PLACE, "house_type", "detail_rows", "is_new")
+    return _described(tables, houses).select("house_id", *DESCRIPTION, "is_new")
+
+
+def crawl_to_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append a crawl's cards to the raw table, clean that table and load it into the existing model.
+
+    Return every house with its ``origin``: the data folder's model, a row of its raw table, or the crawl. The last two
+    come with the row that they were loaded from. Every stage may be repeated, so a rerun completes a stopped run.
+    """
+    source = Warehouse(spark, data_dir)
+    known = source.read(PROPERTIES).select("house_id")
+    last_stored = source.read(RAW_LISTINGS).agg(F.max("ingest_seq")).first()[0]
+    tables = working_copy(spark, data_dir, out_dir, [RAW_LISTINGS, *MODEL_TABLES])
+    crawl_search_pages(spark, data_dir, tables.root)
+    feed_raw_table(tables)
+    raw = tables.read_spread(RAW_LISTINGS)
+    listings = write_clean_tables(raw, tables)
+    load(tables, listings)
+
+    loaded_from = new_rows(listings.select("house_id", "ingest_seq"), known, ["house_id"]).join(
+        raw.select("ingest_seq", "scraped_at").distinct(), "ingest_seq"
     )
+    origin = F.when(F.isnull("ingest_seq"), "model").when(F.col("ingest_seq") <= last_stored, "raw").otherwise("crawl")
+    houses = _described(tables, tables.read(PROPERTIES)).join(loaded_from, "house_id", "left")
+    return houses.select("house_id", origin.alias("origin"), "ingest_seq", "scraped_at", *DESCRIPTION)
 
 
 def pages_to_top_cities(

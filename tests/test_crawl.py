@@ -5,8 +5,10 @@ from collections import defaultdict
 from datetime import datetime
 from statistics import fmean
 
+import pytest
+
 from rooftree.functions.markup import CardLayout, Selector
-from rooftree.operators.crawl import LISTING_CARDS, card_rows, parsed_pages
+from rooftree.operators.crawl import LISTING_CARDS, Refusals, card_rows, parsed_pages
 from rooftree.plans import crawl
 from rooftree.sources.schemas import FETCH_LOG, PAGES, PROPERTIES, RAW_LISTINGS
 from rooftree.sources.warehouse import Warehouse
@@ -144,6 +146,12 @@ def test_link_batch_is_not_crowded_out_by_copies(spark, make_dir):
 
 def test_html_is_read_once_and_only_where_needed(spark, sample_dir):
     log = Warehouse(spark, sample_dir).read(FETCH_LOG)
-    assert_scalable_plan(card_rows(parsed_pages(log, log, LISTING_CARDS)), python_steps=1)
+    assert_scalable_plan(card_rows(parsed_pages(log, Refusals(log), LISTING_CARDS)), python_steps=1)
     for job in (crawl.triage_fetches, crawl.crawl_resume_list, crawl.url_frontier, crawl.detail_backlog):
         assert "html" not in plan_of(job(spark, sample_dir))
+
+
+def test_a_field_that_the_raw_table_cannot_store_is_refused(spark, empty_dir):
+    layout = CardLayout(LISTING_CARDS.card, {**LISTING_CARDS.fields, "agent": Selector("b")})
+    with pytest.raises(ValueError, match="agent"):
+        crawl.crawl_search_pages(spark, empty_dir, layout=layout)
