@@ -9,6 +9,7 @@ from rooftree.functions.fields import LISTING_FIELDS, asking_price, house_id, st
 from rooftree.functions.places import PLACE, place_keys
 from rooftree.functions.times import month_start, week_start
 from rooftree.operators.bands import with_price_band
+from rooftree.operators.joins import broadcast_if_small
 from rooftree.operators.ordered import describe_whole_numbers, value_changes
 from rooftree.operators.regression import chained_levels
 from rooftree.operators.rows import keep_last, literal_rows, named, update_where, with_computed
@@ -51,6 +52,13 @@ def combine_latest(rows: DataFrame) -> DataFrame:
     return merged.select("house_id", "latest.price", "latest.ingest_seq", "first_seen_at", "latest.last_seen_at")
 
 
+def upsert_latest(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Merge a stored batch of ``latest_prices`` into a table of them. A small batch does not shuffle the table."""
+    touched = broadcast_if_small(latest.select("house_id"))
+    merged = combine_latest(latest.unionByName(stored.join(touched, "house_id", "left_semi")))
+    return merged.unionByName(stored.join(touched, "house_id", "left_anti"))
+
+
 def reprice(properties: DataFrame, latest: DataFrame, bands: DataFrame) -> DataFrame:
     """The house table with each differing latest price and its band put in. A price in no band changes nothing."""
     offers = with_price_band(latest, bands).select(

@@ -17,19 +17,22 @@ ACTIVITY_LOG = "activity_log"
 LATEST_PRICES = "latest_prices"
 COUNTED_SIGHTINGS = "counted_sightings"
 BAND_MIX = "band_mix"
+FRESH_LISTINGS = "fresh_listings"
+LATE_LISTINGS = "late_listings"
+NEWEST_DAYS = "newest_days"
 
 # Parents come before their children.
 MODEL_TABLES = (STATES, CITIES, HOUSE_TYPES, PROPERTIES, DETAILS)
 
+_RAW_COLUMNS = "ingest_seq bigint, price string, address string, details string, links string, scraped_at timestamp_ntz"
+
 SCHEMAS = {
     FETCH_LOG: (
         "fetch_id bigint, crawl_id bigint, url_template string, page int, url string, status int, "
         "fetched_at timestamp_ntz, html string"
     ),
     PAGES: "page_id bigint, url string, html string",
-    RAW_LISTINGS: (
-        "ingest_seq bigint, price string, address string, details string, links string, scraped_at timestamp_ntz"
-    ),
+    RAW_LISTINGS: _RAW_COLUMNS,
     RAW_CARDS: (
         "fetch_id bigint, card_no int, price string, address string, details string, links string, "
         "scraped_at timestamp_ntz"
@@ -63,6 +66,9 @@ SCHEMAS = {
     LATEST_PRICES: (
         "house_id string, price bigint, ingest_seq bigint, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz"
     ),
+    FRESH_LISTINGS: f"house_id string, {_RAW_COLUMNS}",
+    LATE_LISTINGS: f"house_id string, {_RAW_COLUMNS}",
+    NEWEST_DAYS: "newest_day date",
     COUNTED_SIGHTINGS: "ingest_seq bigint, week_start date, house_type string, price bigint",
     BAND_MIX: (
         "week_start date, house_type string, sightings bigint, avg_price double, price_sum double, last_batch string"

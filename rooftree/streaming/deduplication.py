@@ -1,43 +1,61 @@
-"""Drop repeated sightings from a stream of raw listings, with state that the watermark keeps bounded.
-
-Spark's streaming deduplication sends all rows of a key to one task without combining them first. So each operator
-first thins a house's rows of a day in many salted groups, and only the few survivors meet.
-"""
+"""Drop repeated sightings from a stream of raw listings."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.times import instant
 from rooftree.operators.cleaning import with_house_id
+from rooftree.operators.rows import keep_first
 
 SALTS = 256
 
 
-def _salted(raw: DataFrame, event_time: Column, delay: str) -> DataFrame:
-    columns = {
-        "scrape_day": F.col("scraped_at").cast("date"),
-        "_salt": F.pmod(F.hash("ingest_seq", F.spark_partition_id()), SALTS),
-        "_time": instant(event_time),
-    }
-    return with_house_id(raw).dropna(subset="house_id").withColumns(columns).withWatermark("_time", delay)
+def scrape_day() -> Column:
+    """The calendar day on which a row was seen."""
+    return F.col("scraped_at").cast("date")
 
 
 def once_per_day(raw: DataFrame, late_days: int) -> DataFrame:
-    """One row per house and ``scrape_day``. A day is forgotten once all of it is over ``late_days`` behind."""
-    midnight = F.col("scraped_at").cast("date").cast("timestamp_ntz")
+    """One row of a stream per house and ``scrape_day``. A day is forgotten once all of it is over ``late_days`` behind.
+
+    Spark's streaming deduplication sends all rows of a key to one task without combining them first. So a house's rows
+    of a day are first thinned in many salted groups, and only the few survivors meet.
+    """
+    columns = {
+        "scrape_day": scrape_day(),
+        "_salt": F.pmod(F.hash("ingest_seq", F.spark_partition_id()), SALTS),
+        "_time": instant(scrape_day().cast("timestamp_ntz")),
+    }
     return (
-        _salted(raw, midnight, f"{late_days + 1} days")
+        with_house_id(raw)
+        .dropna(subset="house_id")
+        .withColumns(columns)
+        .withWatermark("_time", f"{late_days + 1} days")
         .dropDuplicates(["house_id", "_time", "_salt"])
         .dropDuplicates(["house_id", "_time"])
         .drop("_time", "_salt")
     )
 
 
-def once_per_delay(raw: DataFrame, delay_days: int) -> DataFrame:
-    """One row per house until the watermark is ``delay_days`` past it; a sighting after that passes again."""
+def once_per_delay(rows: DataFrame, passed: DataFrame, delay_days: int) -> DataFrame:
+    """The rows of a batch that pass, given those that ``passed`` before. Both have a ``house_id``.
+
+    In order of arrival, a row passes unless one of its house has passed that was seen fewer than ``delay_days``
+    calendar days before or after it. Only a day's first row can pass, so an aggregate first leaves each house one row
+    per day, and the calendar bounds what is then folded in order.
+    """
+
+    def admit(kept: Column, arrival: Column) -> Column:
+        is_copy = F.exists(kept, lambda day: F.abs(F.datediff(arrival.day, day)) < delay_days)
+        return F.when(is_copy, kept).otherwise(F.array_append(kept, arrival.day))
+
+    daily = keep_first(rows.withColumn("day", scrape_day()), ["house_id", "day"], ["ingest_seq"])
+    row = F.struct(*rows.columns).alias("row")
+    arrivals = daily.select("house_id", F.struct("ingest_seq", "day", row).alias("new"))
     return (
-        _salted(raw, F.col("scraped_at"), f"{delay_days} days")
-        .dropDuplicatesWithinWatermark(["house_id", "scrape_day", "_salt"])
-        .dropDuplicatesWithinWatermark(["house_id"])
-        .drop("_time", "_salt", "scrape_day")
+        arrivals.unionByName(passed.select("house_id", scrape_day().alias("old")), allowMissingColumns=True)
+        .groupBy("house_id")
+        .agg(F.sort_array(F.collect_list("new")).alias("new"), F.collect_set("old").cast("array<date>").alias("old"))
+        .select("new", F.array_except(F.aggregate("new", "old", admit), "old").alias("admitted"))
+        .select(F.inline(F.filter("new", lambda arrival: F.array_contains("admitted", arrival.day)).row))
     )

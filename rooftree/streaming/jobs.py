@@ -23,20 +23,22 @@ from rooftree.sources.schemas import (
     COUNTED_SIGHTINGS,
     DETAILS,
     FETCH_LOG,
+    FRESH_LISTINGS,
     HOUSE_TYPES,
+    LATE_LISTINGS,
     LATEST_PRICES,
     MODEL_TABLES,
+    NEWEST_DAYS,
     PROPERTIES,
     RAW_CARDS,
     RAW_LISTINGS,
 )
 from rooftree.sources.warehouse import Warehouse
 from rooftree.streaming import sinks
-from rooftree.streaming.deduplication import once_per_day, once_per_delay
+from rooftree.streaming.deduplication import once_per_day
 from rooftree.streaming.runner import append_available, process_available, session_for_state
 
 DAILY_SIGHTINGS = "daily_sightings"
-FRESH_LISTINGS = "fresh_listings"
 
 
 def stream_crawl_pages(
@@ -50,6 +52,7 @@ def stream_crawl_pages(
 
     Every answered page counts, since a refusal that would end its search may not have arrived yet.
     """
+    crawl.require_raw_fields(layout)
     fetches = Warehouse(spark, data_dir).stream_spread(FETCH_LOG, files_per_batch)
     cards = crawl.card_rows(crawl.read_search_pages(fetches, layout))
     return append_available(cards, Warehouse.for_output(spark, out_dir), RAW_CARDS).drop("scraped_at")
@@ -77,15 +80,22 @@ def stream_deduplicate(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     delay_days: int = 30,
+    late_days: int = 30,
 ) -> DataFrame:
-    """Pass a house into ``fresh_listings`` and suppress its copies for at least ``delay_days``. Return that table.
+    """Pass a house into ``fresh_listings``, suppress its copies for ``delay_days``, and return that table.
 
-    Houses are forgotten between micro-batches, so one batch never passes a house twice. A row that arrives more than
-    ``delay_days`` behind the newest one may be dropped.
+    In order of arrival, a row is suppressed only if a row of its house has passed that was seen fewer than
+    ``delay_days`` calendar days from it, so it does not matter where batches end. A row more than ``late_days`` behind
+    the newest day of earlier batches is not judged but stored in ``late_listings``. Rows without a house are ignored.
     """
-    arriving = Warehouse(session_for_state(spark), data_dir).stream(RAW_LISTINGS, files_per_batch)
-    listings = once_per_delay(arriving, delay_days).select("house_id", "ingest_seq", *RAW_TEXTS, "scraped_at")
-    return append_available(listings, Warehouse.for_output(spark, out_dir), FRESH_LISTINGS)
+    if delay_days < 1:
+        raise ValueError("the delay must be at least one day")
+    out = Warehouse.for_output(spark, out_dir)
+    for table in (FRESH_LISTINGS, LATE_LISTINGS, NEWEST_DAYS):
+        out.create(table)
+    arriving = Warehouse(spark, data_dir).stream(RAW_LISTINGS, files_per_batch)
+    process_available(arriving, out, FRESH_LISTINGS, partial(sinks.pass_fresh_listings, out, delay_days, late_days))
+    return out.read(FRESH_LISTINGS)
 
 
 def stream_load_model(
@@ -105,21 +115,17 @@ def stream_load_model(
 
 
 def stream_latest_prices(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    files_per_batch: int | None = None,
-    max_pending: int = 16,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each house's latest asking price in ``latest_prices``, and return that table.
 
-    A late row never overwrites a newer price. Other readers get the table from ``sinks.read_latest_prices``.
+    After every batch the table has one row per house. A late row never overwrites a newer price.
     """
     out = Warehouse.for_output(spark, out_dir)
     out.create(LATEST_PRICES)
     arriving = Warehouse(spark, data_dir).stream(RAW_LISTINGS, files_per_batch)
-    process_available(arriving, out, LATEST_PRICES, partial(sinks.upsert_latest_prices, out, max_pending))
-    return sinks.read_latest_prices(out)
+    process_available(arriving, out, LATEST_PRICES, partial(sinks.upsert_latest_prices, out))
+    return out.read(LATEST_PRICES)
 
 
 def stream_band_mix(

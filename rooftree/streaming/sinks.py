@@ -4,14 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.concurrency import run_together
+from rooftree.functions.times import days, moment
 from rooftree.operators import cleaning, prices
-from rooftree.operators.joins import new_rows
+from rooftree.operators.joins import narrowed_to, new_rows
 from rooftree.operators.rows import keep_first, within_span
 from rooftree.plans.cleaning import REJECTED_LISTINGS
 from rooftree.plans.loading import add_houses, add_places
-from rooftree.sources.schemas import BAND_MIX, COUNTED_SIGHTINGS, DETAILS, HOUSE_TYPES, LATEST_PRICES, PROPERTIES
+from rooftree.sources.schemas import (
+    BAND_MIX,
+    COUNTED_SIGHTINGS,
+    DETAILS,
+    FRESH_LISTINGS,
+    HOUSE_TYPES,
+    LATE_LISTINGS,
+    LATEST_PRICES,
+    NEWEST_DAYS,
+    PROPERTIES,
+)
 from rooftree.sources.scratch import staged
 from rooftree.sources.warehouse import Warehouse
+from rooftree.streaming.deduplication import once_per_delay, scrape_day
 
 WEEK_AND_BAND = ("week_start", "house_type")
 
@@ -21,43 +33,57 @@ def load_batch(tables: Warehouse, raw: DataFrame, batch: str) -> None:
     verdicts = cleaning.with_verdict(cleaning.with_house_id(raw), is_duplicate=F.lit(False))
     with staged(cleaning.without_spare_texts(cleaning.require_band(verdicts, tables.read(HOUSE_TYPES)))) as judged:
         run_together(
-            tables.spark,
-            lambda: _insert_unseen(tables, judged, batch),
-            lambda: tables.append(REJECTED_LISTINGS, cleaning.rejected(judged), batch),
+            tables.spark, lambda: _insert_unseen(tables, judged, batch), lambda: _quarantine(tables, judged, batch)
         )
 
 
+def _quarantine(tables: Warehouse, judged: DataFrame, batch: str) -> None:
+    """Store each rejected row once, however often it is delivered."""
+    rejected = cleaning.rejected(judged)
+    if tables.exists(REJECTED_LISTINGS):
+        known = tables.read(REJECTED_LISTINGS, rejected.schema).where(within_span(rejected, "ingest_seq"))
+        rejected = new_rows(rejected, known, ["ingest_seq"])
+    tables.append(REJECTED_LISTINGS, rejected.distinct(), batch)
+
+
 def _insert_unseen(tables: Warehouse, judged: DataFrame, batch: str) -> None:
     complete = judged.where(F.isnull("reason") | (F.col("reason") == "no_band")).select(
-        "house_id", "ingest_seq", "typed.*", "house_type_id", F.isnull("house_type_id").alias("unbanded")
+        "house_id", "ingest_seq", "typed.*", "house_type_id"
     )
-    best = keep_first(complete, ["house_id"], ["unbanded", "ingest_seq"])
+    # Every complete row names a place, whatever becomes of its house, so the places do not depend on the batches.
+    add_places(tables, complete)
+    first = keep_first(complete.dropna(subset="house_type_id"), ["house_id"], ["ingest_seq"])
     # Houses that an interrupted run of this batch inserted count as unseen, for they may still lack their room counts.
-    with staged(new_rows(best, tables.read(PROPERTIES, without_batch=batch), ["house_id"])) as unseen:
-        add_places(tables, unseen)
+    with staged(new_rows(first, tables.read(PROPERTIES, without_batch=batch), ["house_id"])) as unseen:
         add_houses(tables, unseen, batch)
-        tables.append(DETAILS, unseen.where(~F.col("unbanded")), batch)
+        tables.append(DETAILS, unseen, batch)
 
 
-def upsert_latest_prices(out: Warehouse, max_pending: int, raw: DataFrame, batch: str) -> None:
-    """Merge the batch into ``latest_prices``.
-
-    To spare every small batch a rewrite of the whole table, up to ``max_pending`` of them are stored beside it and
-    merged by ``read_latest_prices``. The next batch folds them all in.
-    """
-    stored, latest = out.read(LATEST_PRICES), prices.latest_prices(raw)
+def upsert_latest_prices(out: Warehouse, raw: DataFrame, batch: str) -> None:
+    """Merge the batch into ``latest_prices`` and publish the table, with one row per house."""
+    stored = out.read(LATEST_PRICES)
     if not stored.inputFiles():
-        out.replace(LATEST_PRICES, latest)
-    elif len(out.batches(LATEST_PRICES)) < max_pending:
-        out.append(LATEST_PRICES, latest, batch)
-    else:
-        out.replace(LATEST_PRICES, prices.combine_latest(latest.unionByName(stored)))
+        out.replace(LATEST_PRICES, prices.latest_prices(raw))
+        return
+    with staged(prices.latest_prices(raw)) as latest:
+        out.replace(LATEST_PRICES, prices.upsert_latest(stored, latest))
 
 
-def read_latest_prices(out: Warehouse) -> DataFrame:
-    """The table ``latest_prices`` with one row per house."""
-    stored = out.read(LATEST_PRICES)
-    return prices.combine_latest(stored) if out.batches(LATEST_PRICES) else stored
+def pass_fresh_listings(out: Warehouse, delay_days: int, late_days: int, raw: DataFrame, batch: str) -> None:
+    """Append the rows that are no recent copies to ``fresh_listings``, and those too late to ``late_listings``.
+
+    The stream's memory is ``fresh_listings`` itself, of which a batch reads only the days that can still matter.
+    """
+    rows = cleaning.with_house_id(raw).dropna(subset="house_id")
+    passed = out.read(FRESH_LISTINGS, without_batch=batch)
+    newest_day = out.read(NEWEST_DAYS, without_batch=batch).agg(F.max("newest_day")).first()[0]
+    if newest_day:
+        oldest_allowed = moment(newest_day) - days(late_days)
+        too_late = F.col("scraped_at") < oldest_allowed
+        out.append(LATE_LISTINGS, rows.where(too_late), batch)
+        rows, passed = rows.where(~too_late), passed.where(F.col("scraped_at") >= oldest_allowed - days(delay_days))
+    out.append(FRESH_LISTINGS, once_per_delay(rows, narrowed_to(passed, rows, ["house_id"]), delay_days), batch)
+    out.append(NEWEST_DAYS, raw.agg(F.max(scrape_day()).alias("newest_day")), batch)
 
 
 def add_to_band_mix(out: Warehouse, bands: DataFrame, raw: DataFrame, batch: str) -> None:

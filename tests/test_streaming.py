@@ -1,8 +1,10 @@
 """The streams give the same tables however the input is cut, and lose or repeat nothing across a crash."""
 
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
@@ -15,15 +17,19 @@ from rooftree.sources.audit_folder import AuditFolder
 from rooftree.sources.schemas import (
     ACTIVITY_LOG,
     BAND_MIX,
+    CITIES,
     COUNTED_SIGHTINGS,
     FETCH_LOG,
+    FRESH_LISTINGS,
     HOUSE_TYPES,
+    LATE_LISTINGS,
     LATEST_PRICES,
     MODEL_TABLES,
     PROPERTIES,
     RAW_CARDS,
     RAW_LISTINGS,
     SCHEMAS,
+    STATES,
 )
 from rooftree.streaming import jobs, jobs_sql, runner
 from tests import brute_force
@@ -114,13 +120,41 @@ def test_a_bad_copy_is_quarantined_and_does_not_block_a_good_one(spark, make_dir
     assert_rows(rejected, [(1, "bad_price"), (2, "no_band"), (5, "no_house_id")])
 
 
-@pytest.mark.parametrize("max_pending", [0, 1, 16])
-def test_latest_prices_across_a_crash(run_with_crash, awkward_dir, max_pending):
-    raw, crash = shuffled(awkward_dir, RAW_LISTINGS), stopping_after(LATEST_PRICES, "append", "replace")
-    latest = run_with_crash(jobs.stream_latest_prices, RAW_LISTINGS, raw, crash, max_pending=max_pending)
+@pytest.mark.parametrize("cuts", [(), (1,), (2,), (1, 2, 3)], ids=str)
+def test_stored_places_and_rejects_do_not_depend_on_the_batches(spark, inbox, out, cuts):
+    stored = {HOUSE_TYPES: STANDARD_BANDS, PROPERTIES: [("known", 1.0, 1.0, None, None, None, None)]}
+    for table in MODEL_TABLES:
+        inbox.deliver(table, stored.get(table, []))
+    unbanded = raw_row(2, "x", "-$5", "1 A St, Ghost, ZE 12345")
+    raw = [raw_row(1, "known", address="1 A St, Newtown, QA 12345"), unbanded]
+    raw += [raw_row(3, "x", address="1 A St, Real, XO 12345"), unbanded]
+    for start, end in pairwise([0, *cuts, len(raw)]):
+        inbox.deliver(RAW_LISTINGS, raw[start:end])
+    inserted = jobs.stream_load_model(spark, inbox.root, out.root, files_per_batch=1)
+    assert_rows(inserted.select("house_id", "city_key"), [("x", "real")])
+    places = out.read(CITIES).join(out.read(STATES), "state_id").select("state", "city")
+    assert_rows(places, [("QA", "Newtown"), ("ZE", "Ghost"), ("XO", "Real")])
+    assert_rows(out.read(REJECTED_LISTINGS).select("ingest_seq", "reason"), [(2, "no_band")])
+
+
+def test_latest_prices_across_a_crash(run_with_crash, awkward_dir):
+    raw, crash = shuffled(awkward_dir, RAW_LISTINGS), stopping_after(LATEST_PRICES, "replace")
+    latest = run_with_crash(jobs.stream_latest_prices, RAW_LISTINGS, raw, crash)
     assert_matches_sql(latest, jobs_sql.STREAM_LATEST_PRICES, awkward_dir)
 
 
+def test_the_stored_prices_have_one_row_per_house_after_every_batch(spark, inbox, out):
+    steps = [
+        ([raw_row(1, "h", "$100", at="2024-02-01"), raw_row(2, "g", "$7")], [("h", 100), ("g", 7)]),
+        ([raw_row(3, "h", "$200", at="2024-03-01")], [("h", 200), ("g", 7)]),
+        ([raw_row(4, "h", "$50", at="2024-01-01"), raw_row(5, "n", "$9")], [("h", 200), ("g", 7), ("n", 9)]),
+    ]
+    for rows, expected in steps:
+        inbox.deliver(RAW_LISTINGS, rows)
+        jobs.stream_latest_prices(spark, inbox.root, out.root)
+        assert_rows(out.read(LATEST_PRICES).select("house_id", "price"), expected)
+
+
 @pytest.mark.parametrize("table", [COUNTED_SIGHTINGS, BAND_MIX])
 def test_band_mix_across_a_crash(run_with_crash, inbox, awkward_dir, table):
     inbox.deliver(HOUSE_TYPES, read_rows(awkward_dir, HOUSE_TYPES))
@@ -187,6 +221,30 @@ def test_copies_are_suppressed_within_the_delay_and_pass_after_it(spark, inbox,
     assert_rows(passed.select("house_id", "ingest_seq"), [("a", 1), ("b", 4), ("a", 5)])
 
 
+@pytest.mark.parametrize("batches", [1, 3, 12])
+def test_deduplication_equals_judging_row_by_row_however_the_stream_is_cut(spark, inbox, out, small_dir, batches):
+    raw, kept = in_arrival_order(small_dir, RAW_LISTINGS), defaultdict(list)
+    for row in raw:
+        house = brute_force.house_id(row.links)
+        if house and all(abs((row.scraped_at.date() - other.scraped_at.date()).days) >= 30 for other in kept[house]):
+            kept[house].append(row)
+    for batch in range(batches):
+        inbox.deliver(RAW_LISTINGS, raw[batch * len(raw) // batches : (batch + 1) * len(raw) // batches])
+    passed = jobs.stream_deduplicate(spark, inbox.root, out.root, files_per_batch=1)
+    assert_rows(passed, [(house, *row) for house, rows in kept.items() for row in rows])
+    assert out.read(LATE_LISTINGS).isEmpty()
+
+
+def test_rows_that_are_too_late_are_stored_once_across_a_crash(run_with_crash, out):
+    raw = [raw_row(1, "a", at="2024-01-01"), raw_row(2, "a", at="2024-06-11 23:00")]
+    raw += [raw_row(3, "in_time", at="2024-06-01"), raw_row(4, "too_late", at="2024-05-31 23:59")]
+    raw += [raw_row(5, "a", at="2024-06-05"), raw_row(6, "a", at="2024-06-04 23:59")]
+    crash = stopping_after(FRESH_LISTINGS)
+    passed = run_with_crash(jobs.stream_deduplicate, RAW_LISTINGS, raw, crash, delay_days=7, late_days=10)
+    assert sorted(row.ingest_seq for row in passed.collect()) == [1, 2, 3, 6]
+    assert_rows(out.read(LATE_LISTINGS), [("too_late", *raw[3])])
+
+
 def test_a_single_process_keeps_no_more_state_partitions_than_cores(spark, inbox, out, with_settings):
     with_settings({"spark.sql.shuffle.partitions": "2000"})
     inbox.deliver(RAW_LISTINGS, [raw_row(1, "a"), raw_row(2, "a")])
