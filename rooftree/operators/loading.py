@@ -35,10 +35,10 @@ def new_cities(seen: DataFrame, states: DataFrame, cities: DataFrame) -> DataFra
     return new_rows(located, cities.withColumn("city_key", name_key("city")), ["state_id", "city_key"])
 
 
-def with_place_ids(listings: DataFrame, states: DataFrame, cities: DataFrame) -> DataFrame:
+def with_place_ids(listings: DataFrame, states: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``state_id`` and ``city_id`` by name. Where a place was entered twice, its lowest id serves."""
-    in_state = lookup(listings.withColumns(place_keys()), _state_ids(states), ["state_key"], "inner")
-    return lookup(in_state, _city_ids(cities), ["state_id", "city_key"], "inner")
+    in_state = lookup(listings.withColumns(place_keys()), _state_ids(states), ["state_key"], how)
+    return lookup(in_state, _city_ids(cities), ["state_id", "city_key"], how)
 
 
 def new_details(listings: DataFrame, properties: DataFrame, details: DataFrame) -> DataFrame:

@@ -6,16 +6,21 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor, Regressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.concurrency import run_together
+from rooftree.operators.joins import broadcast_if_small, lookup
+from rooftree.operators.rows import as_rows
 from rooftree.operators.valuation import STORED_HOUSE_FEATURES, median_error
+from rooftree.sources.scratch import stored
 
-# Places are hashed into this many categories, which bounds the size of their encoding.
-PLACE_CATEGORIES = 2**18
+PLACES = ("state", "city")
+
+# A place's level is pulled towards zero as if it had this many more houses, all of average price.
+SMOOTHING = 3.0
 
 
 @dataclass(frozen=True)
@@ -44,27 +49,54 @@ CANDIDATES = (
 )
 
 
-def _preparation() -> Pipeline:
-    """Stages that replace state and city by their smoothed mean log price and assemble the feature vector."""
-    hashed = ", ".join(f"pmod(hash({place}), {PLACE_CATEGORIES}) AS {place}_category" for place in ("state", "city"))
-    encoder = TargetEncoder(
-        inputCols=["state_category", "city_category"],
-        outputCols=["state_mean", "city_mean"],
-        labelCol="log_price",
-        targetType="continuous",
-        handleInvalid="keep",
-        smoothing=3.0,
-    )
-    # The encoder marks its output as categorical; arithmetic makes trees treat it as the number it is.
-    as_numbers = "state_mean + 0 AS state_level, city_mean + 0 AS city_level"
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {hashed} FROM __THIS__"),
-            encoder,
-            SQLTransformer(statement=f"SELECT *, {as_numbers} FROM __THIS__"),
-            VectorAssembler(inputCols=[*STORED_HOUSE_FEATURES, "state_level", "city_level"], outputCol="features"),
-        ]
-    )
+def place_levels(houses: DataFrame) -> DataFrame:
+    """A stored table of how far each state's and city's smoothed mean ``log_price`` lies above that of all houses."""
+    overall = houses.agg(F.avg("log_price")).first()[0]
+    places = houses.select("log_price", as_rows({"kind": F.lit(kind), "place": F.col(kind)} for kind in PLACES))
+    level = F.sum(F.col("log_price") - overall) / (F.count("*") + SMOOTHING)
+    return stored(places.groupBy("kind", "place").agg(level.alias("level")))
+
+
+def with_levels(houses: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add ``state_level`` and ``city_level`` by a join, so places are not limited in number. An unseen one gets 0."""
+    for kind in PLACES:
+        of_kind = broadcast_if_small(levels).where(F.col("kind") == kind)
+        houses = lookup(houses, of_kind.selectExpr(f"place AS {kind}", f"level AS {kind}_level"), [kind], "left")
+    return houses.fillna(0.0, [f"{kind}_level" for kind in PLACES])
+
+
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=[*STORED_HOUSE_FEATURES, "state_level", "city_level"], outputCol="features")
+
+
+@dataclass(frozen=True)
+class FittedCandidate:
+    """A Spark ML pipeline with the table of place levels that feeds it."""
+
+    levels: DataFrame
+    pipeline: PipelineModel
+
+    @classmethod
+    def fit(cls, houses: DataFrame, candidate: Candidate) -> "FittedCandidate":
+        """Fit the candidate to all the houses."""
+        labelled = houses.withColumn("log_price", F.ln("price"))
+        levels = place_levels(labelled)
+        with _cached(with_levels(labelled, levels)) as prepared:
+            return cls(levels, Pipeline(stages=[_assembler(), candidate.regressor()]).fit(prepared))
+
+    def predict(self, houses: DataFrame) -> DataFrame:
+        """Add ``predicted_log_price``."""
+        return self.pipeline.transform(with_levels(houses, self.levels))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.levels.write.parquet(f"{path}/levels")
+        self.pipeline.save(f"{path}/pipeline")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FittedCandidate":
+        """Read a model that ``save`` wrote."""
+        return cls(spark.read.parquet(f"{path}/levels"), PipelineModel.load(f"{path}/pipeline"))
 
 
 @contextmanager
@@ -79,7 +111,7 @@ def cross_validate(houses: DataFrame, candidates: Sequence[Candidate], folds: in
     """For each fold that can be held out, every candidate's median error on it.
 
     A house's fold follows from its id, so it is the same on every run. Places are encoded anew for each fold, from its
-    training houses alone, and all candidates share that encoding and one scoring pass.
+    training houses alone, and all candidates share that encoding and one scoring pass. One fold is cached at a time.
     """
     spark = houses.sparkSession
     labelled = houses.withColumns({"log_price": F.ln("price"), "fold": F.pmod(F.xxhash64("house_id"), folds)})
@@ -87,18 +119,12 @@ def cross_validate(houses: DataFrame, candidates: Sequence[Candidate], folds: in
 
     def errors_on(fold: int) -> list[float]:
         training, held_out = labelled.where(F.col("fold") != fold), labelled.where(F.col("fold") == fold)
-        preparation = _preparation().fit(training)
+        levels, assembler = place_levels(training), _assembler()
         outputs = [f"prediction_{index}" for index in range(len(candidates))]
-        with _cached(preparation.transform(training).select("features", "log_price")) as prepared:
+        with _cached(assembler.transform(with_levels(training, levels)).select("features", "log_price")) as prepared:
             fits = (partial(candidate.regressor(name).fit, prepared) for candidate, name in zip(candidates, outputs))
             models = run_together(spark, *fits)
-        scored = PipelineModel([preparation, *models]).transform(held_out)
+        scored = PipelineModel([assembler, *models]).transform(with_levels(held_out, levels))
         return list(scored.agg(*(median_error(F.exp(name)) for name in outputs)).first())
 
-    return run_together(spark, *(partial(errors_on, fold) for fold in filled)) if len(filled) > 1 else []
-
-
-def fit_pipeline(houses: DataFrame, candidate: Candidate) -> PipelineModel:
-    """The candidate fitted to all houses, as a pipeline that adds ``predicted_log_price``."""
-    pipeline = Pipeline(stages=[*_preparation().getStages(), candidate.regressor()])
-    return pipeline.fit(houses.withColumn("log_price", F.ln("price")))
+    return [errors_on(fold) for fold in filled] if len(filled) > 1 else []

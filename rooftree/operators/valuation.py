@@ -32,16 +32,19 @@ def stored_house_features(properties: DataFrame, details: DataFrame) -> DataFram
     """One row of model inputs per house with a price and an area. The band, which betrays the price, is not one."""
     rooms = details.groupBy("house_id").agg(F.avg("bedrooms").alias("bedrooms"), F.avg("bathrooms").alias("bathrooms"))
     houses = properties.where((F.col("price") > 0) & (F.col("sqft") > 0)).join(rooms, "house_id", "left")
-    return houses.select(
-        "house_id",
-        "price",
+    return houses.select("house_id", "price", *model_inputs())
+
+
+def model_inputs() -> list[Column]:
+    """``STORED_HOUSE_FEATURES`` and the place, from a house's area, room counts and ids."""
+    return [
         F.ln("sqft").alias("log_sqft"),
         F.zeroifnull("bedrooms").alias("bedrooms"),
         F.zeroifnull("bathrooms").alias("bathrooms"),
         F.isnull("bedrooms").cast("double").alias("rooms_unknown"),
         F.coalesce(F.col("state_id").cast("string"), F.lit("")).alias("state"),
         F.coalesce(F.col("city_id").cast("string"), F.lit("")).alias("city"),
-    )
+    ]
 
 
 def median_error(predicted: Column) -> Column:

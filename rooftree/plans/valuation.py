@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.places import name_key
 from rooftree.functions.times import SECONDS_PER_DAY, moment, seconds_between
-from rooftree.operators import cleaning, regression
+from rooftree.operators import cleaning, loading, regression
+from rooftree.operators.joins import new_rows
 from rooftree.operators.model import Model
-from rooftree.operators.model_selection import CANDIDATES, Candidate, cross_validate, fit_pipeline
+from rooftree.operators.model_selection import CANDIDATES, Candidate, FittedCandidate, cross_validate
 from rooftree.operators.rows import literal_rows
-from rooftree.operators.valuation import STORED_HOUSE_FEATURES, PriceModel, median_error, stored_house_features
+from rooftree.operators.valuation import (
+    STORED_HOUSE_FEATURES,
+    PriceModel,
+    median_error,
+    model_inputs,
+    stored_house_features,
+)
 from rooftree.sources.folders import Folder
 from rooftree.sources.schemas import RAW_LISTINGS
 from rooftree.sources.scratch import output_folder, staged
@@ -40,12 +47,16 @@ def saved_model(out: Warehouse, name: str = ESTIMATE) -> PriceModel:
     return PriceModel.load(out.spark, Folder(out.spark, f"{out.root}/{name}_model").newest_version().path)
 
 
+def _train(houses: DataFrame, features: Sequence[str], out: Warehouse, name: str) -> None:
+    with Folder(out.spark, f"{out.root}/{name}_model").next_version().publishing() as draft:
+        PriceModel.fit(houses, features).save(draft)
+
+
 def _train_and_score(
     houses: DataFrame, held_out: Column, features: Sequence[str], out: Warehouse, name: str
 ) -> DataFrame:
     """Fit to the other houses, save ``<name>_model``, and write the tables ``<name>s`` and ``<name>_error``."""
-    with Folder(out.spark, f"{out.root}/{name}_model").next_version().publishing() as draft:
-        PriceModel.fit(houses.where(~held_out), features).save(draft)
+    _train(houses.where(~held_out), features, out, name)
     scored = out.replace(f"{name}s", saved_model(out, name).predict(houses.where(held_out)).drop(*features))
     error = median_error(F.col("predicted_price")).alias("median_error")
     out.replace(f"{name}_error", scored.agg(F.count("*").alias("houses"), error))
@@ -57,13 +68,34 @@ def estimate_prices(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Saves the model for scoring new houses, the table ``price_estimates``, and their error in ``price_estimate_error``.
     """
-    model = _model(spark, data_dir)
-    houses = stored_house_features(model.properties, model.details)
+    model, out = _model(spark, data_dir), Warehouse.for_output(spark, out_dir)
     held_out = F.substring("house_id", -1, 1).isin("0", "5")
-    scored = _train_and_score(houses, held_out, STORED_HOUSE_FEATURES, Warehouse.for_output(spark, out_dir), ESTIMATE)
+    with staged(stored_house_features(model.properties, model.details)) as houses:
+        scored = _train_and_score(houses, held_out, STORED_HOUSE_FEATURES, out, ESTIMATE)
     return scored.select("house_id", "price", "predicted_price")
 
 
+def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Estimate the prices of the raw table's new houses with the model saved in ``model_dir``, without training.
+
+    ``model_dir`` is the output folder of ``estimate_prices`` or ``score_new_listings``. A place that the reporting
+    model does not know has a null id, and its houses are priced without it.
+    """
+    model, listings = _model(spark, data_dir), cleaning.clean(Warehouse(spark, data_dir).read_spread(RAW_LISTINGS))
+    unseen = new_rows(listings.where(F.col("sqft") > 0), model.properties, ["house_id"])
+    placed = loading.with_place_ids(unseen, model.states, model.cities, "left")
+    columns = ("house_id", "state_id", "city_id", "price")
+    scored = saved_model(Warehouse(spark, model_dir)).predict(placed.select(*columns, *model_inputs()))
+    return scored.select(*columns, "predicted_price")
+
+
+def score_new_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a price model on all stored houses, save it, and estimate the newly scraped houses with it as read back."""
+    model, out = _model(spark, data_dir), Warehouse.for_output(spark, out_dir)
+    _train(stored_house_features(model.properties, model.details), STORED_HOUSE_FEATURES, out, ESTIMATE)
+    return score_with_saved_model(spark, data_dir, out.root)
+
+
 def forecast_house_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = "2024-10-01"
 ) -> DataFrame:
@@ -126,8 +158,8 @@ def compare_price_models(
     """Rank kinds of price model and their settings by cross-validated error, and keep the best.
 
     The error is the median distance from the true price as a fraction of it, averaged over the folds. The winner is
-    fitted to all houses and saved under ``best_price_model`` as a Spark ML pipeline. With too few houses to hold any
-    out, errors are null and nothing is saved.
+    fitted to all houses and saved under ``best_price_model`` for ``FittedCandidate.load``. With too few houses to hold
+    any out, errors are null and nothing is saved.
     """
     model = _model(spark, data_dir)
     with staged(stored_house_features(model.properties, model.details)) as houses:
@@ -136,7 +168,7 @@ def compare_price_models(
         ranked = sorted(zip(candidates, errors), key=lambda result: sum(result[1]))
         if per_fold:
             with (Folder(spark, output_folder(spark, out_dir)) / BEST_MODEL).next_version().publishing() as draft:
-                fit_pipeline(houses, ranked[0][0]).save(draft)
+                FittedCandidate.fit(houses, ranked[0][0]).save(draft)
     rows = [
         (rank, *candidate.describe(), len(found), fmean(found) if found else None, max(found, default=None))
         for rank, (candidate, found) in enumerate(ranked, 1)

@@ -5,19 +5,19 @@ from statistics import median
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from rooftree.operators.model import Model
-from rooftree.operators.model_selection import CANDIDATES, Candidate
+from rooftree.operators.model_selection import CANDIDATES, Candidate, FittedCandidate, place_levels, with_levels
 from rooftree.operators.valuation import stored_house_features
 from rooftree.plans import valuation
 from rooftree.plans.cleaning_sql import DATED_CLEAN_LISTINGS
 from rooftree.sources.schemas import DETAILS, PROPERTIES, RAW_LISTINGS
 from rooftree.sources.warehouse import Warehouse
+from tests import brute_force
 from tests.compare import assert_rows, run_sql
-from tests.tables import frame, read_rows
+from tests.tables import frame, raw_row, read_rows
 
 FORECAST_LISTINGS = f"""
 SELECT house_id, scraped_at, price, scraped_at >= '2024-10-01' AS later
@@ -126,7 +126,7 @@ def test_the_best_candidate_is_ranked_first_and_kept(spark, sample_dir, tmp_path
 
     model = Model(Warehouse(spark, sample_dir).read)
     (saved,) = (tmp_path / valuation.BEST_MODEL).iterdir()
-    scored = PipelineModel.load(str(saved)).transform(stored_house_features(model.properties, model.details))
+    scored = FittedCandidate.load(spark, str(saved)).predict(stored_house_features(model.properties, model.details))
     rows = scored.select("price", F.exp("predicted_log_price").alias("predicted_price")).collect()
     baseline = error_of(rows, median(row.price for row in rows))
     assert error_of(rows) <= ranking[0].cv_error <= 0.55 * baseline
@@ -155,3 +155,35 @@ def test_the_kind_of_model_that_fits_the_prices_wins(spark, make_dir, price, win
 def test_too_few_houses_give_no_winner(spark, make_dir):
     ranking = valuation.compare_price_models(spark, make_dir(model_properties=[("1", 1e5, 900.0, 1, 1, 1, None)]))
     assert_rows(ranking.select("folds", "cv_error", "is_best").distinct(), [(0, None, False)])
+
+
+def test_each_of_very_many_cities_gets_its_own_level(spark):
+    count = 2**18 + 1
+    houses = spark.range(count).selectExpr("'QA' AS state", "string(id) AS city", "double(id) AS log_price")
+    unseen = spark.range(1).selectExpr("'ZZ' AS state", "'unseen' AS city", f"double({count // 2}) AS log_price")
+    placed = with_levels(houses.union(unseen), place_levels(houses))
+    assert placed.where(f"city_level = (log_price - {count // 2}) / 4 AND state_level = 0").count() == count + 1
+
+
+def test_new_listings_are_scored_well(spark, sample_dir):
+    stored = {row.house_id: row for row in read_rows(sample_dir, PROPERTIES)}
+    listings = brute_force.clean_raw(read_rows(sample_dir, RAW_LISTINGS))
+    scored = valuation.score_new_listings(spark, sample_dir).collect()
+    expected = [(house.house_id, house.price) for house in listings if house.sqft > 0 and house.house_id not in stored]
+    assert_rows([(row.house_id, row.price) for row in scored], expected)
+    priced = [row for row in scored if row.price > 0]
+    typical = median(row.price for row in stored.values() if row.price > 0 and row.sqft > 0)
+    assert error_of(priced) <= 0.55 * error_of(priced, typical)
+
+
+def test_scoring_needs_only_the_saved_model_and_ignores_the_asking_price(spark, make_dir, out):
+    cities = [(3, "Ashby", 9), (7, "ASHBY", 4), (8, "Ashby", 4)]
+    places = {"model_states": [(4, "qa "), (9, "QA")], "model_cities": cities}
+    stored = [(str(n), 200.0 * sqft, sqft, 4, 7, 1, None) for n, sqft in enumerate([1000.0, 2000.0, 3000.0])]
+    assert valuation.score_new_listings(spark, make_dir(model_properties=stored, **places), out.root).isEmpty()
+    raw = [raw_row(1, "a", "$1"), raw_row(2, "b", "$9,000,000"), raw_row(3, "c", address="1 A St, Ashby, ZZ 12345")]
+    folder = make_dir(raw_listings=[*raw, raw_row(4, "no_area", details="3 bds2 ba0 sqft")], **places)
+    scored = valuation.score_with_saved_model(spark, folder, out.root)
+    scored = scored.withColumn("predicted_price", F.round("predicted_price"))
+    assert_rows(scored, [("a", 4, 7, 1, 3e5), ("b", 4, 7, 9_000_000, 3e5), ("c", None, None, 300_000, 3e5)])
+    assert {row.predicted_price for row in valuation.score_new_listings(spark, folder).collect()} == {None}
