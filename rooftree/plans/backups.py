@@ -1,16 +1,19 @@
 """Jobs that copy and restore the listing tables, and reports on the database server's own backups."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rooftree.functions.times import moment
+from rooftree.concurrency import run_together
+from rooftree.functions.times import SECONDS_PER_DAY, days, moment
 from rooftree.operators import backups
-from rooftree.operators.rows import profile, union_all
-from rooftree.sources.schemas import ACTIVITY_LOG, BACKUP_SETS, JOB_RUNS, MODEL_TABLES, RAW_LISTINGS
+from rooftree.operators.rows import literal_rows, profile, union_all
+from rooftree.sources.schemas import ACTIVITY_LOG, BACKUP_SETS, JOB_RUNS, MODEL_TABLES, RAW_LISTINGS, SCHEMAS
 from rooftree.sources.scratch import output_folder
-from rooftree.sources.snapshots import SnapshotStore
+from rooftree.sources.snapshots import DIFFERENTIAL, SnapshotStore
 from rooftree.sources.warehouse import Warehouse
 
 LISTINGS_DATABASE = "listings_db"
@@ -18,11 +21,31 @@ BACKUP_JOB = "Weekly Differential Backup"
 SNAPSHOT_TABLES = (RAW_LISTINGS, *MODEL_TABLES)
 
 
-def _snapshot_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    source = Warehouse(spark, data_dir)
+def snapshot_tables(source: Warehouse) -> dict[str, DataFrame]:
+    """The raw table and the model, which every snapshot covers."""
     return {table: source.read(table) for table in SNAPSHOT_TABLES}
 
 
+def stacked(tables: Mapping[str, DataFrame], *leading: str) -> DataFrame:
+    """The rows of all those tables as one listing, after ``table_name`` and the ``leading`` columns.
+
+    Columns that a table lacks are null. The raw table's price, being text, becomes ``price_text``.
+    """
+    parts = []
+    for table in SNAPSHOT_TABLES:
+        own = StructType.fromDDL(SCHEMAS[table]).names
+        rows = tables[table].select(F.lit(table).alias("table_name"), *leading, *own)
+        parts.append(rows.withColumnRenamed("price", "price_text") if table == RAW_LISTINGS else rows)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def restore_into(store: SnapshotStore, out: Warehouse) -> dict[str, DataFrame]:
+    """Write the tables of the store's newest snapshot to a warehouse, and return them as read back."""
+    restored = store.restore()
+    written = run_together(out.spark, *(partial(out.replace, table, rows) for table, rows in restored.items()))
+    return dict(zip(restored, written))
+
+
 def _column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     counts = union_all(profile(rows).withColumn("table_name", F.lit(table)) for table, rows in tables.items())
     null_count = (F.col("total_rows") - F.col("non_null_rows")).alias("null_count")
@@ -37,7 +60,7 @@ def full_snapshot(
     Return the rows and nulls of every column of the copy as read back, as proof that it can be read.
     """
     store = SnapshotStore(spark, output_folder(spark, out_dir))
-    return _column_counts(store.read(store.take_full(name, _snapshot_tables(spark, data_dir))))
+    return _column_counts(store.read(store.take_full(name, snapshot_tables(Warehouse(spark, data_dir)))))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str, out_dir: str, name: str = "weekly_differential") -> DataFrame:
@@ -45,19 +68,39 @@ def snapshot_changes(spark: SparkSession, data_dir: str, out_dir: str, name: str
 
     Return the number of inserted and deleted rows per table. Fail if the store has no complete full copy.
     """
-    store = SnapshotStore(spark, out_dir)
-    saved = store.read(store.take_differential(name, _snapshot_tables(spark, data_dir)))
-    changes = union_all(
-        rows.select(F.lit(table).alias("table_name"), "change_kind", "copies") for table, rows in saved.items()
-    )
-    return changes.groupBy("table_name", "change_kind").agg(F.sum("copies").alias("row_count"))
+    snapshot = SnapshotStore(spark, out_dir).take_differential(name, snapshot_tables(Warehouse(spark, data_dir)))
+    return literal_rows(spark, snapshot.contents, "table_name string, inserts bigint, deletes bigint")
 
 
 def restore_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the tables of the newest snapshot in the store at ``data_dir`` to ``out_dir``, and count their rows."""
-    out = Warehouse.for_output(spark, out_dir)
-    restored = SnapshotStore(spark, data_dir).restore()
-    return _column_counts({table: out.replace(table, rows) for table, rows in restored.items()})
+    return _column_counts(restore_into(SnapshotStore(spark, data_dir), Warehouse.for_output(spark, out_dir)))
+
+
+def snapshot_retention(spark: SparkSession, data_dir: str, as_of: str | None = None, keep_days: int = 30) -> DataFrame:
+    """List the snapshots in the store at ``data_dir`` with their contents per table, newest first. Nothing is deleted.
+
+    A differential has ``expired`` if it finished more than ``keep_days`` before now, or before ``as_of``.
+    """
+    store, report_time = SnapshotStore(spark, data_dir), moment(as_of)
+    age = F.timestamp_diff("MICROSECOND", "finished_at", report_time) / (SECONDS_PER_DAY * 1e6)
+    is_old = F.col("finished_at") < report_time - days(keep_days)
+    return (
+        store.listing()
+        .select("*", F.inline("contents"))
+        .select(
+            F.col("name").alias("snapshot_name"),
+            "table_name",
+            F.initcap("kind").alias("backup_type"),
+            F.regexp_replace("base_location", "/[^/]*$", "").alias("base_name"),
+            "finished_at",
+            "inserts",
+            "deletes",
+            F.floor(age).cast("int").alias("age_days"),
+            ((F.col("kind") == DIFFERENTIAL) & is_old).alias("expired"),
+        )
+        .orderBy(F.desc("finished_at"), "snapshot_name", "table_name")
+    )
 
 
 def backup_history(spark: SparkSession, data_dir: str, database: str = LISTINGS_DATABASE) -> DataFrame:
@@ -65,8 +108,8 @@ def backup_history(spark: SparkSession, data_dir: str, database: str = LISTINGS_
     return backups.history(Warehouse(spark, data_dir).read(BACKUP_SETS), database)
 
 
-def expired_snapshots(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01", keep_days: int = 30) -> DataFrame:
-    """List the differential backups that are past their retention. Nothing is deleted."""
+def expired_snapshots(spark: SparkSession, data_dir: str, as_of: str | None = None, keep_days: int = 30) -> DataFrame:
+    """List the differential backups that are past their retention now, or at ``as_of``. Nothing is deleted."""
     return backups.expired(Warehouse(spark, data_dir).read(BACKUP_SETS), moment(as_of), keep_days)
 
 

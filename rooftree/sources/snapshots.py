@@ -2,18 +2,19 @@
 
 import json
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rooftree.concurrency import run_together
+from rooftree.functions.times import now
 from rooftree.operators.differences import apply_differences, differences
-from rooftree.operators.rows import keep_last, literal_rows
+from rooftree.operators.rows import keep_last, literal_rows, union_all
 from rooftree.sources.warehouse import Warehouse
 
 FULL, DIFFERENTIAL = "full", "differential"
@@ -21,12 +22,15 @@ FULL, DIFFERENTIAL = "full", "differential"
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = (
     "name string, kind string, started_at timestamp_ntz, finished_at timestamp_ntz, location string, "
-    "base_location string, tables string"
+    "base_location string, tables string, contents array<struct<table_name: string, inserts: bigint, deletes: bigint>>"
 )
 
 
 class Snapshot(NamedTuple):
-    """A manifest entry. Locations are relative to the store, and ``tables`` holds each table's schema as JSON."""
+    """A manifest entry. Locations are relative to the store, and ``tables`` holds each table's schema as JSON.
+
+    ``contents`` counts each table's inserted and deleted rows, zeros included. A full copy inserts all its rows.
+    """
 
     name: str
     kind: str
@@ -35,6 +39,7 @@ class Snapshot(NamedTuple):
     location: str
     base_location: str | None
     tables: str
+    contents: list[Row]
 
 
 class NoFullSnapshotError(LookupError):
@@ -57,18 +62,18 @@ class SnapshotStore:
         """The newest complete snapshot of each name."""
         return keep_last(self._manifest(), ["name"], ["finished_at"])
 
-    def take_full(self, name: str, tables: Mapping[str, DataFrame]) -> Snapshot:
-        """Copy the tables whole."""
-        return self._write(name, FULL, tables, None)
+    def take_full(self, name: str, tables: Mapping[str, DataFrame], dated: datetime | None = None) -> Snapshot:
+        """Copy the tables whole. ``dated`` replaces the time at which the copy finished."""
+        return self._write(name, FULL, tables, None, dated)
 
-    def take_differential(self, name: str, tables: Mapping[str, DataFrame]) -> Snapshot:
+    def take_differential(self, name: str, tables: Mapping[str, DataFrame], dated: datetime | None = None) -> Snapshot:
         """Save all changes to the tables since the newest full copy, which must hold the same tables."""
         full = self._newest_full()
         base = self.read(full)
         if set(tables) != set(base):
             raise ValueError(f"the full copy holds {sorted(base)}, not {sorted(tables)}")
         changes = {table: differences(base[table], rows) for table, rows in tables.items()}
-        return self._write(name, DIFFERENTIAL, changes, full.location)
+        return self._write(name, DIFFERENTIAL, changes, full.location, dated)
 
     def read(self, snapshot: Snapshot) -> dict[str, DataFrame]:
         """What a snapshot holds per table: the rows of a full copy, or the changes of a differential."""
@@ -90,9 +95,7 @@ class SnapshotStore:
     def restore_verified(self, expected: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """A restore drill: ``restore``, failing unless every table equals the expected one row for row."""
         restored = self.restore()
-        for table, rows in expected.items():
-            if not differences(restored[table], rows).isEmpty():
-                raise ValueError(f"the restored table {table} differs from the expected one")
+        verify(restored, expected)
         return restored
 
     def _manifest(self) -> DataFrame:
@@ -108,15 +111,35 @@ class SnapshotStore:
             raise NoFullSnapshotError(f"no complete full copy in {self.warehouse.root}")
         return full
 
-    def _write(self, name: str, kind: str, tables: Mapping[str, DataFrame], base_location: str | None) -> Snapshot:
-        started_at, location = _now(), f"{name}/{uuid4().hex}"
+    def _write(
+        self, name: str, kind: str, tables: Mapping[str, DataFrame], base_location: str | None, dated: datetime | None
+    ) -> Snapshot:
+        began, location = now(), f"{name}/{uuid4().hex}"
         folder = f"{self.warehouse.root}/{location}"
         run_together(self.spark, *(partial(rows.write.parquet, f"{folder}/{table}") for table, rows in tables.items()))
         schemas = StructType([StructField(table, rows.schema) for table, rows in tables.items()])
-        snapshot = Snapshot(name, kind, started_at, _now(), location, base_location, schemas.json())
+        written = Snapshot(name, kind, began, began, location, base_location, schemas.json(), [])
+        contents, ended = _count_changes(self.read(written), kind), now()
+        finished_at = dated or ended
+        started_at = finished_at - (ended - began)
+        snapshot = written._replace(started_at=started_at, finished_at=finished_at, contents=contents)
         self.warehouse.append(MANIFEST, literal_rows(self.spark, [snapshot], MANIFEST_SCHEMA))
         return snapshot
 
 
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+def _count_changes(saved: Mapping[str, DataFrame], kind: str) -> list[Row]:
+    change = ("'insert' AS change_kind", "1 AS copies") if kind == FULL else ("change_kind", "copies")
+    changes = union_all(rows.selectExpr(*change).withColumn("table", F.lit(table)) for table, rows in saved.items())
+    sums = {row[:2]: row[2] for row in changes.groupBy("table", "change_kind").sum("copies").collect()}
+    return [
+        Row(table_name=table, inserts=sums.get((table, "insert"), 0), deletes=sums.get((table, "delete"), 0))
+        for table in saved
+    ]
+
+
+def verify(restored: Mapping[str, DataFrame], expected: Mapping[str, DataFrame]) -> None:
+    """Fail unless every restored table equals the expected one row for row."""
+    changes = {table: differences(restored[table], rows) for table, rows in expected.items()}
+    unequal = (rows.select(F.lit(table).alias("table")) for table, rows in changes.items())
+    if tables := sorted(row.table for row in union_all(unequal).distinct().collect()):
+        raise ValueError(f"what was restored of {', '.join(tables)} differs from what was expected")

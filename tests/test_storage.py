@@ -1,5 +1,6 @@
 """Tables, the shared folder, snapshots and the relational database."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -118,12 +119,32 @@ def test_all_tables_survive_a_full_copy_a_differential_and_a_restore(spark, make
     kept = read_rows(awkward_dir, RAW_LISTINGS)[:50]
     backups.full_snapshot(spark, make_dir(raw_listings=[*kept, *[raw_row(-99, "gone")] * 2]), store)
     changes = backups.snapshot_changes(spark, awkward_dir, store)
-    assert_rows(changes.where("change_kind = 'delete'"), [(RAW_LISTINGS, "delete", 2)])
+    sizes = {table: len(read_rows(awkward_dir, table)) for table in backups.SNAPSHOT_TABLES}
+    raw_changes = (RAW_LISTINGS, sizes.pop(RAW_LISTINGS) - len(kept), 2)
+    assert_rows(changes, [raw_changes, *((table, size, 0) for table, size in sizes.items())])
     backups.restore_tables(spark, store, out.root)
     for table in backups.SNAPSHOT_TABLES:
         assert_rows(out.read(table), read_rows(awkward_dir, table))
 
 
+def test_retention_lists_finished_snapshots_and_flags_only_old_differentials(spark, tmp_path):
+    store, empty = SnapshotStore(spark, tmp_path), spark.range(0)
+    store.take_full("full", {"a": spark.range(3).union(spark.range(1)), "b": empty}, datetime(2025, 1, 1))
+    store.take_differential("old", {"a": spark.range(1, 6), "b": empty}, datetime(2025, 1, 9, 23, 59, 59))
+    store.take_differential("new", {"a": spark.range(3), "b": empty}, datetime(2025, 1, 10))
+    with pytest.raises(Exception, match="boom"):
+        store.take_differential("unfinished", {"a": failing(spark), "b": empty}, datetime(2025, 1, 2))
+    report = backups.snapshot_retention(spark, str(tmp_path), as_of="2025-01-20", keep_days=10).drop("finished_at")
+    assert report.collect() == [
+        ("new", "a", "Differential", "full", 0, 1, 10, False),
+        ("new", "b", "Differential", "full", 0, 0, 10, False),
+        ("old", "a", "Differential", "full", 3, 2, 10, True),
+        ("old", "b", "Differential", "full", 0, 0, 10, True),
+        ("full", "a", "Full", None, 4, 0, 19, False),
+        ("full", "b", "Full", None, 0, 0, 19, False),
+    ]
+
+
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     return Database.embedded(spark, str(tmp_path))
