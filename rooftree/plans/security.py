@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.times import days, moment
 from rooftree.operators import access, audit
-from rooftree.operators.joins import lookup
+from rooftree.operators.joins import lookup, narrowed_to
 from rooftree.plans.backups import LISTINGS_DATABASE
 from rooftree.sources.audit_folder import AuditFolder
 from rooftree.sources.schemas import ACTIVITY_LOG, SECURITY_LOG
@@ -35,8 +35,9 @@ def role_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permission_report(spark: SparkSession, data_dir: str, principal_name: str = "admin_user") -> DataFrame:
     """Report the type and the direct permissions of every principal with the name, ignoring case."""
-    log = _statements(spark, data_dir)
-    wanted = access.principals(log).where(F.lower("principal_name") == principal_name.lower())
+    log, has_name = _statements(spark, data_dir), F.lower("principal_name") == principal_name.lower()
+    log = narrowed_to(log, log.where(has_name).select("principal_id").distinct(), ["principal_id"])
+    wanted = access.principals(log).where(has_name)
     return lookup(access.direct_grants(log), wanted, ["principal_id"], "inner").select(
         "principal_id", "principal_name", "type_desc", "securable", "permission", F.lit("GRANT").alias("state_desc")
     )
@@ -71,9 +72,9 @@ def unused_grants(
     spark: SparkSession,
     data_dir: str,
     database: str = LISTINGS_DATABASE,
-    as_of: str = "2025-01-01",
+    as_of: str | None = None,
     idle_days: int = 90,
 ) -> DataFrame:
-    """List users' direct grants that have lain unused for ``idle_days``, as candidates for revoking."""
+    """List users' direct grants that have lain unused for ``idle_days`` by now or ``as_of``, for revoking."""
     since = moment(as_of) - days(idle_days)
     return audit.unused_since(_requests(spark, data_dir, database), _statements(spark, data_dir), since)

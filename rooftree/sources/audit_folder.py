@@ -1,8 +1,9 @@
 """The audit trail as a Parquet folder with one subfolder per day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rooftree.operators.joins import new_rows
+from rooftree.operators.joins import hot_keys, new_rows
 from rooftree.operators.rows import conform, within_span
 from rooftree.session import writing_partitions
 from rooftree.sources.folders import Folder
@@ -13,6 +14,9 @@ AUDIT_SCHEMA = (
     "action_name string, securable string, statement_text string"
 )
 
+# A day is dealt out in runs of 2 ** 18 consecutive request ids.
+ID_RUN_BITS = 18
+
 # Committing per job would also publish the files that a killed run left behind, beside the rerun's copies of them.
 COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
@@ -31,14 +35,16 @@ class AuditFolder:
     def record(self, requests: DataFrame) -> None:
         """Append the requests that are not recorded yet, so that a rerun completes a stopped write.
 
-        Only the days and ids that the requests span are read back. Range partitioning gives a quiet day one file and
-        spreads a busy day over many tasks.
+        Only the days and ids that the requests span are read back. The statements are shuffled once, by day and run
+        of ids, which gives a quiet day one file, spreads a busy day over many tasks and brings copies together.
         """
-        unrecorded = requests.distinct()
+        # A flood of copies of one request has to shrink before it meets in one task.
+        unrecorded = requests.distinct() if hot_keys(requests.select("request_id"), ["request_id"]) else requests
         if stored_days := self.folder.names(DAY_PREFIX):
             days = {f"{DAY_PREFIX}{row.audit_day}" for row in requests.select("audit_day").distinct().collect()}
             paths = [f"{self.folder.path}/{day}" for day in stored_days if day in days]
             recorded = self.folder.spark.read.schema("request_id bigint").parquet(*paths)
             unrecorded = new_rows(unrecorded, recorded.where(within_span(requests, "request_id")), ["request_id"])
-        by_day = unrecorded.repartitionByRange(writing_partitions(self.folder.spark), "audit_day", "request_id")
+        runs = unrecorded.withColumn("_run", F.shiftright("request_id", ID_RUN_BITS))
+        by_day = runs.repartition(writing_partitions(self.folder.spark), "audit_day", "_run").distinct().drop("_run")
         by_day.write.options(**COMMIT_PER_TASK).partitionBy("audit_day").parquet(self.folder.path, mode="append")

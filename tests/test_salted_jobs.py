@@ -12,6 +12,8 @@ JOBS = (
     "crawl_detail_pages",
     "listing_wide",
     "filter_listings",
+    "permission_report",
+    "capture_audit",
     "geocode_properties",
     "price_factor_correlations",
     "inherited_permissions",
