@@ -14,9 +14,9 @@ COORDINATES = ("latitude", "longitude")
 CLUSTER_SCHEMA = "cluster_no int, latitude double, longitude double, houses bigint, avg_price double"
 
 
-def addressed_houses(model: Model) -> DataFrame:
-    """The houses with their city, the city's state and their ``full_address``."""
-    houses = model.with_city_and_its_state(model.properties)
+def addressed_houses(model: Model, houses: DataFrame | None = None) -> DataFrame:
+    """All houses, or those given, with their city, the city's state and their ``full_address``."""
+    houses = model.with_city_and_its_state(model.properties if houses is None else houses.drop("city", "state"))
     return houses.withColumn("full_address", full_address("street", "city", "state"))
 
 

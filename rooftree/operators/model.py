@@ -6,7 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.joins import broadcast_if_small, hot_keys, lookup
+from rooftree.operators.joins import broadcast_if_small, hot_keys, lookup, narrowed_to
+from rooftree.operators.selection import Selection
 from rooftree.sources.schemas import CITIES, DETAILS, HOUSE_TYPES, PROPERTIES, STATES
 
 WIDE_COLUMNS = (
@@ -55,6 +56,15 @@ class Model:
         """Room counts. The table has no key, so a house may have any number of rows."""
         return self.read(DETAILS)
 
+    def selected(self, selection: Selection) -> DataFrame:
+        """The houses of a dashboard selection, with their names. Every panel starts from these."""
+        return self.with_names(self.properties).where(selection.matches())
+
+    def only_for(self, houses: DataFrame) -> "Model":
+        """The model for questions about these houses. If they are few, others' room counts are never shuffled."""
+        details = narrowed_to(self.details, houses, ["house_id"])
+        return Model(lambda name: details if name == DETAILS else self.read(name))
+
     def with_state(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the name behind each row's ``state_id``."""
         return rows.join(broadcast_if_small(self.states), "state_id", how)

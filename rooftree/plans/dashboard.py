@@ -1,7 +1,7 @@
 """The data behind the dashboard: its table, its controls and its panels.
 
 The dashboard shows the houses whose state, city and band are all known. A house counts once per row of room counts, or
-once if it has none. The default arguments are the dashboard's saved views.
+once if it has none. Without arguments, everything is selected.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,25 +18,8 @@ from rooftree.sources.scratch import cut_lineage
 from rooftree.sources.warehouse import Warehouse
 
 NAMES = ("state", "city", "house_type")
-FULL_RANGE = (0, 99_000_000)
-
-BUSIEST_STATES = Selection(["QA", "ZE", "XO"], [ALL], (100_000, 20_000_000))
-FAMILY_HOMES = Selection(["QA", "ZE"], ["Port Velmora", "Drennick", "Cañavrel"], (200_000, 999_999))
-GAUGE_VIEWS = {
-    "default": Selection([ALL], [ALL], FULL_RANGE),
-    "two_states": Selection(["QA", "ZE"], [ALL], (200_000, 499_999)),
-    "one_city": Selection([ALL, "XO"], ["Drennick"], (0, 999_999)),
-    "cleared": Selection([], [ALL], FULL_RANGE),
-    "unknown": Selection(["ZZ"], [ALL], FULL_RANGE),
-}
-SLIDER_VIEWS = {
-    "default": Selection([ALL], [ALL]),
-    "cleared": Selection([], []),
-    "one_state": Selection(["ZE"], []),
-    "one_city": Selection([ALL, "XO"], ["Drennick"]),
-    "unknown": Selection(["ZZ"], [ALL]),
-}
-CITY_LISTS = {"cities_all": [ALL, "XO"], "cities_chosen": ["QA", "ZE"], "cities_cleared": []}
+EVERYTHING = {"all": Selection()}
+ALL_CITIES = {"cities": (ALL,)}
 
 # The distance between two ticks on each chart axis, and between two marks on the price slider.
 AXIS_STEPS = {"sqft": 2_000, "price": 5_000_000}
@@ -47,10 +30,6 @@ def _model(spark: SparkSession, data_dir: str) -> Model:
     return Model(Warehouse(spark, data_dir).read)
 
 
-def _selected(model: Model, selection: Selection) -> DataFrame:
-    return model.with_names(model.properties).where(selection.matches())
-
-
 def _named_summary(model: Model, houses: DataFrame) -> DataFrame:
     return model.with_names(summarize(houses, "state_id", "city_id", "house_type_id"))
 
@@ -69,14 +48,15 @@ def profile_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(listing_wide(spark, data_dir))
 
 
-def filter_listings(spark: SparkSession, data_dir: str, selection: Selection = FAMILY_HOMES) -> DataFrame:
+def filter_listings(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """List the wide rows in the chosen states, cities and price range."""
     model = _model(spark, data_dir)
-    return model.wide(_selected(model, selection)).drop("min_price", "max_price")
+    houses = model.selected(selection)
+    return model.only_for(houses).wide(houses).drop("min_price", "max_price")
 
 
 def filter_options(
-    spark: SparkSession, data_dir: str, city_lists: Mapping[str, Sequence[str]] = CITY_LISTS
+    spark: SparkSession, data_dir: str, city_lists: Mapping[str, Sequence[str]] = ALL_CITIES
 ) -> DataFrame:
     """Fill the state list, and one city list for each named choice of states. Only places with houses are offered."""
     model = _model(spark, data_dir)
@@ -86,7 +66,7 @@ def filter_options(
     return _named_summary(model, model.properties).select(entries).dropna().distinct()
 
 
-def price_bounds(spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = SLIDER_VIEWS) -> DataFrame:
+def price_bounds(spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = EVERYTHING) -> DataFrame:
     """Give the lowest and highest price of each choice of places, to set the price slider. A cleared list means all."""
 
     def bounds(chosen: Column) -> dict[str, Column]:
@@ -105,16 +85,19 @@ def price_slider_marks(
 ) -> DataFrame:
     """Give the labelled marks of the price slider, each with the number of houses from it up to the next mark.
 
-    Marks without houses are left out.
+    The marks run without gaps from the one at or below the lowest price to the one at or below the highest.
     """
-    mark = F.floor(F.col("price") / step) * step
-    marks = _selected(_model(spark, data_dir), selection.with_cleared_as_all()).groupBy(mark.alias("mark")).count()
-    label = F.concat(F.lit("$"), F.format_number("mark", 0))
-    return marks.select("mark", label.alias("label"), F.col("count").alias("houses")).orderBy("mark")
+    houses = _model(spark, data_dir).selected(selection.with_cleared_as_all())
+    counts = cut_lineage(houses.groupBy((F.floor(F.col("price") / step) * step).alias("mark")).count())
+    lowest, highest = counts.agg(F.min("mark"), F.max("mark")).first()
+    marks = (spark.range(0) if lowest is None else spark.range(lowest, highest + 1, step)).toDF("mark")
+    label = F.concat(F.lit("$"), F.format_number("mark", 0)).alias("label")
+    filled = marks.join(counts, "mark", "left")
+    return filled.select("mark", label, F.zeroifnull("count").alias("houses")).orderBy("mark")
 
 
 def dashboard_gauges(
-    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = GAUGE_VIEWS
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = EVERYTHING
 ) -> DataFrame:
     """Give the count, mean price and mean area of each selection, all from one pass."""
 
@@ -131,7 +114,7 @@ def dashboard_gauges(
 
 
 def axis_ranges(
-    spark: SparkSession, data_dir: str, selection: Selection = BUSIEST_STATES, steps: Mapping[str, int] = AXIS_STEPS
+    spark: SparkSession, data_dir: str, selection: Selection = Selection(), steps: Mapping[str, int] = AXIS_STEPS
 ) -> DataFrame:
     """Give the first and last tick, in steps, that the area and price axes need for a selection."""
     extents = as_rows(
@@ -143,13 +126,14 @@ def axis_ranges(
         }
         for measure, step in steps.items()
     )
-    return _selected(_model(spark, data_dir), selection).agg(extents)
+    return _model(spark, data_dir).selected(selection).agg(extents)
 
 
 def city_type_crosstab(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Give each city's mix of price bands as one row of percentages."""
     model = _model(spark, data_dir)
-    return market.band_matrix(_weighted(model, _selected(model, selection)).withColumnRenamed("weight", "listings"))
+    houses = model.selected(selection)
+    return market.band_matrix(_weighted(model.only_for(houses), houses).withColumnRenamed("weight", "listings"))
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,10 +148,11 @@ def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.fillna(ALL, NAMES).select("grain", *totals.drop("grain").columns)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection = BUSIEST_STATES) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Compute every panel for one selection as one long table. All panels come from one summary, so they agree."""
     model = _model(spark, data_dir)
-    houses = model.with_room_counts(_selected(model, selection), "bedrooms", how="left")
+    selected = model.selected(selection)
+    houses = model.only_for(selected).with_room_counts(selected, "bedrooms", how="left")
     summary = cut_lineage(summarize(houses, "city", "house_type", "bedrooms"))
     by_bedrooms = roll_up(summary, "bedrooms")
     return union_all(

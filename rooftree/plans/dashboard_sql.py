@@ -10,6 +10,8 @@ JOIN model_house_types USING (house_type_id)
 
 _IN_BUSIEST_STATES = "state IN ('QA', 'ZE', 'XO') AND price BETWEEN 100000 AND 20000000"
 
+HOUSES_IN_BUSIEST_STATES = f"SELECT house_id FROM ({_NAMED_HOUSES}) WHERE {_IN_BUSIEST_STATES}"
+
 LISTING_WIDE = f"SELECT h.*, bedrooms, bathrooms FROM ({_NAMED_HOUSES}) h LEFT JOIN model_details USING (house_id)"
 
 PROFILE_LISTINGS = f"""
@@ -44,8 +46,10 @@ UNION ALL SELECT 'unknown', min(price), max(price) FROM houses WHERE state = 'ZZ
 """
 
 PRICE_SLIDER_MARKS = f"""
-SELECT floor(price / 500000)::BIGINT * 500000 AS mark, '$' || format('{{:,}}', mark) AS label, count(*) AS houses
-FROM ({_NAMED_HOUSES}) GROUP BY ALL ORDER BY mark
+WITH placed AS (SELECT floor(price / 500000)::BIGINT * 500000 AS mark, house_id FROM ({_NAMED_HOUSES})),
+marks AS (SELECT unnest(generate_series(min(mark), max(mark), 500000)) AS mark FROM placed)
+SELECT mark, '$' || format('{{:,}}', mark) AS label, count(house_id) AS houses
+FROM marks LEFT JOIN placed USING (mark) GROUP BY mark ORDER BY mark
 """
 
 DASHBOARD_GAUGES = f"""

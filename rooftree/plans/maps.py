@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from rooftree.operators import geo
 from rooftree.operators.geo import COORDINATES
 from rooftree.operators.model import Model
+from rooftree.operators.neighbours import nearest_neighbours
 from rooftree.operators.rows import keep_last
 from rooftree.operators.selection import Selection
-from rooftree.plans.dashboard import BUSIEST_STATES
 from rooftree.sources.folders import Folder
 from rooftree.sources.geojson import read_points, write_points
 from rooftree.sources.schemas import GAZETTEER
-from rooftree.sources.scratch import output_folder
+from rooftree.sources.scratch import output_folder, stored
 from rooftree.sources.warehouse import Warehouse
 
 MARKER_SCHEMA = "house_id string, full_address string, price double, sqft double"
@@ -46,15 +46,17 @@ def export_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return markers.select("house_id", "full_address", *COORDINATES, "price", "sqft")
 
 
-def dashboard_map(spark: SparkSession, data_dir: str, selection: Selection = BUSIEST_STATES) -> DataFrame:
+def dashboard_map(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Give the markers for the dashboard's selection, with the price, area and rooms that a popup shows.
 
-    On the map a house is in its city's state. Of several rows of room counts, the one with the most rooms is shown.
+    The houses are those of the other panels, as far as they can be located. Of several rows of room counts, the one
+    with the most rooms is shown.
     """
     tables = Warehouse(spark, data_dir)
     model = Model(tables.read)
-    markers = geo.located(geo.geocode(geo.addressed_houses(model).where(selection.matches()), tables.read(GAZETTEER)))
-    rooms = keep_last(model.details, ["house_id"], ["bedrooms", "bathrooms"])
+    houses = model.selected(selection)
+    markers = geo.located(geo.geocode(geo.addressed_houses(model, houses), tables.read(GAZETTEER)))
+    rooms = keep_last(model.only_for(houses).details, ["house_id"], ["bedrooms", "bathrooms"])
     return markers.join(rooms, "house_id", "left").select(
         "house_id", "full_address", *COORDINATES, "price", "sqft", "bedrooms", "bathrooms"
     )
@@ -77,3 +79,23 @@ def map_grid_cells(spark: SparkSession, data_dir: str, cells_per_degree: int = 8
 def map_marker_clusters(spark: SparkSession, data_dir: str, k: int = 20, iterations: int = 10) -> DataFrame:
     """Gather the located houses into k clusters for the overview map, each with its count and mean price."""
     return geo.clusters(geo.sites(*_houses_and_register(spark, data_dir)), k, iterations)
+
+
+def comparable_houses(spark: SparkSession, data_dir: str, k: int = 5, max_metres: float = 2000) -> DataFrame:
+    """Value every located house at the median price per square foot of its k nearest neighbours.
+
+    Only houses with a price and an area take part. ``comparable_ids`` lists the neighbours within ``max_metres``,
+    nearest first; a house without any has no ``comparable_price``.
+    """
+    houses, register = _houses_and_register(spark, data_dir)
+    located = geo.located(geo.geocode(houses.where((F.col("price") > 0) & (F.col("sqft") > 0)), register))
+    points = stored(located.select("house_id", "price", "sqft", *COORDINATES))
+    rates = F.sort_array(F.transform("neighbours", lambda house: house.price / house.sqft))
+    lower, upper = (F.get(rates, F.shiftright(F.size("neighbours") - back, 1)) for back in (1, 0))
+    return nearest_neighbours(points, "house_id", k, max_metres).select(
+        "house_id",
+        "price",
+        "sqft",
+        F.col("neighbours.house_id").alias("comparable_ids"),
+        (F.col("sqft") * ((lower + upper) / 2)).alias("comparable_price"),
+    )
