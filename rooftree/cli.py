@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
+from types import ModuleType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,7 @@ TEXT_TYPES = (str, str | None)
 NUMBER_TYPES = (int, int | None, float)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that turns a session and a data folder into a DataFrame."""
 
     def is_job(function: Callable) -> bool:
@@ -52,7 +53,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and not name.startswith("_") and is_job(member)
     }
@@ -75,14 +76,14 @@ def _converter(hint: Any) -> Callable[[str], Any]:
     return str if hint in TEXT_TYPES else json_value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's docstring as its help and the job's parameters as its options."""
-    parser = argparse.ArgumentParser(prog="rooftree", description="House-listing jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="rooftree", description="Run a job over a data folder on Spark.")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, or else local")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the tables")
@@ -99,11 +100,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     master, show, save, job = (options.pop(name) for name in ("master", "show", "save", "job"))
-    result = all_jobs()[job](start_session(master), **options)
+    result = all_jobs(modules)[job](start_session(master), **options)
     if save:
         result.write.parquet(save)
     else:
