@@ -1,8 +1,8 @@
 """Interleave sources to target weights by proportionate-fair (Pfair) scheduling, after Baruah et al. (1996).
 
-Each source is shuffled and cut into blocks of documents. With weight ``w``, its block ``j``, counted from 0, is released
-at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with the
-earliest deadline. After any number of slots, each source is then less than one block away from its share.
+Each source is shuffled and cut into blocks of documents. With weight ``w``, its block ``j``, counted from 0, is
+released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with
+the earliest deadline. After any number of slots, each source is then less than one block away from its share.
 
 With whole-number shares the order repeats, so one period of it places every block by arithmetic. The documents are
 handled by DataFrame operations alone.
@@ -84,13 +84,13 @@ def _with_rank(rows: DataFrame, slices: Column, seed: int) -> DataFrame:
 
 def _schedule(docs: DataFrame, weights: Mapping[Source, float] | None, block_rows: int, seed: int) -> DataFrame:
     """``RESULT_COLUMNS`` beside each input row, which is packed as ``row``."""
-    sizes = source_sizes(docs)
-    weights = tempered_weights(sizes) if weights is None else weights
-    if block_rows < 1 or not all(isfinite(weight) and weight >= 0 for weight in weights.values()):
+    if block_rows < 1 or not all(isfinite(weight) and weight >= 0 for weight in (weights or {}).values()):
         raise ValueError("blocks need at least one row, and weights must be finite and not negative")
+    sizes = source_sizes(docs)
     sources = sorted(sizes, key=lambda source: (source is None, source))
-    blocks = [ceil(sizes[source] / block_rows) for source in sources]
-    slots, end = _timetable(blocks, [weights.get(source, 0) for source in sources])
+    blocks = {source: ceil(sizes[source] / block_rows) for source in sources}
+    weights = tempered_weights(blocks) if weights is None else weights
+    slots, end = _timetable(list(blocks.values()), [weights.get(source, 0) for source in sources])
     period = max(sum(map(len, slots)), 1)
 
     slice_rows = sum(sizes.values()) / min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession))
@@ -117,7 +117,7 @@ def _schedule(docs: DataFrame, weights: Mapping[Source, float] | None, block_row
 def schedule_sources(
     docs: DataFrame, weights: Mapping[Source, float] | None = None, block_rows: int = 4, seed: int = 0
 ) -> DataFrame:
-    """Add to every row its place in the mix of the ``source`` column. ``weights`` default to ``tempered_weights``.
+    """Add to every row its place in the mix of ``source``, by default to the ``tempered_weights`` of their blocks.
 
     ``weight`` is the source's share as rounded, ``block`` the row's block within its source, and ``release``,
     ``deadline`` and ``slot`` are that block's. ``position`` orders the rows of the mix. The mix ends when a source
