@@ -10,7 +10,6 @@ bucket travel as a single row of arrays. An n-gram is identified by a 64-bit has
 """
 
 from collections.abc import Iterator
-from functools import partial
 from math import ceil, log
 
 import numpy as np
@@ -131,7 +130,8 @@ def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
         kept = counts >= min_count
         bounds = np.append(np.arange(0, kept.sum(), _TABLE_ROW_NGRAMS), kept.sum())
         bucket = pa.repeat(rows["bucket"][0], len(bounds) - 1)
-        return pa.table({"bucket": bucket, "ngrams": lists(ngrams[kept], bounds), "counts": lists(counts[kept], bounds)})
+        arrays = {"ngrams": lists(ngrams[kept], bounds), "counts": lists(counts[kept], bounds)}
+        return pa.table({"bucket": bucket, **arrays})
 
     return exploded.groupBy("bucket").applyInArrow(add_up, "bucket long, ngrams array<long>, counts array<long>")
 
@@ -199,10 +199,12 @@ def score_backoff(
         table = count_table(exploded, 2) if leave_out else count_table(explode_ngrams(counted, n, buckets))
         return stored(join_counts(exploded, table), **_SMALL_ROW_GROUPS).withColumn("order", F.lit(n))
 
+    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+        return _score_block(block, counts, order, factor, total, leave_out)
+
     # Each order's shuffle files go before the next one's are written.
     with setting(spark, _RELEASE_SHUFFLES, "true"):
         joined = union_all([counts_of(n) for n in range(1, order + 1)])
-    score = partial(_score_block, order=order, factor=factor, total=total, leave_out=leave_out)
     by_block = blocks.groupBy("block").cogroup(joined.groupBy("block"))
-    scores = by_block.applyInArrow(lambda rows, counts: score(rows, counts), "doc_id long, n_words long, log_score double")
+    scores = by_block.applyInArrow(score, "doc_id long, n_words long, log_score double")
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))

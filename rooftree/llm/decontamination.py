@@ -154,7 +154,8 @@ def _scan_in_passes(rows: DataFrame, parts: Iterator[DataFrame], window_words: i
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int, max_broadcast_bytes: int) -> DataFrame:
     """``RESULT_COLUMNS`` beside the text and each input row, which is packed as ``row``."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text())
-    passes = ceil((items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 1) / max_broadcast_bytes)
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0]
+    passes = ceil((size or 1) / max_broadcast_bytes)
     rows = docs.select(F.struct("*").alias("row"), "text")
     if passes == 1:
         found = _scan(rows, items, window_words)
@@ -209,5 +210,5 @@ def cut_contaminated_spans(
     pieces = F.zip_with(starts, ends, lambda start, end: F.col("content").substr(start + 1, end - start).cast("string"))
     text = F.when(F.col("n_hit") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
     found = _overlaps(docs, benchmark, window_words, max_broadcast_bytes)
-    cut = found.withColumn("content", whole_text().cast("binary")).select(F.col("row").withField("text", text).alias("row"))
-    return cut.select("row.*")
+    cut = found.withColumn("content", whole_text().cast("binary"))
+    return cut.withColumn("row", F.col("row").withField("text", text)).select("row.*")

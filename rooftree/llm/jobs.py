@@ -58,7 +58,8 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     """
     tables, holdout = Warehouse(spark, data_dir), held_out(4, 2)
     size = {"size_class": F.floor(F.log2(F.length("text")))}
-    model = learn_quality(tables.read(DOCUMENTS).withColumns(size), _training_labels(tables, "quality", holdout), [*size])
+    labels = _training_labels(tables, "quality", holdout)
+    model = learn_quality(tables.read(DOCUMENTS).withColumns(size), labels, metadata=list(size))
     return _verdicts(score_quality(tables.read_spread(DOCUMENTS).withColumns(size), model), holdout, threshold)
 
 

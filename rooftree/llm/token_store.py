@@ -9,8 +9,8 @@ A store is a folder:
 - ``shard_list``: Parquet with one row per shard, giving the number of ids before it.
 - ``manifest.json``: the width of an id and the hashes of dictionary and tokenizer. It is written last.
 
-Tasks reach the shards through ``pyarrow.fs``. Each attempt of a task writes a file of its own and only Spark's committed
-index names files, so a lost or repeated task leaves at most a file that nothing refers to.
+Tasks reach the shards through ``pyarrow.fs``. Each attempt of a task writes a file of its own and only the index, which
+Spark commits, names files. So a lost or repeated task leaves at most a file that nothing refers to.
 """
 
 import hashlib
@@ -81,12 +81,15 @@ def train_dictionary(arrays: list[bytes]) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, arrays, k=200, d=8, level=COMPRESSION_LEVEL).as_bytes()
 
 
-def _write_shard(documents: Iterator[tuple[pa.Array, list[bytes]]], uri: str, dictionary: bytes, id_bytes: int) -> Iterator[list]:
+def _write_shard(
+    documents: Iterator[tuple[pa.Array, list[bytes]]], uri: str, dictionary: bytes, id_bytes: int
+) -> Iterator[list]:
     """Compress slices of serialised documents into a new file, and yield the columns of their index rows."""
     first = next(documents, None)
     if first is None:
         return
-    compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
+    shared = zstandard.ZstdCompressionDict(dictionary)
+    compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, shared, write_checksum=True)
     file_system, root = _locate(uri)
     shard, tokens = f"{TaskContext.get().partitionId():08d}-{uuid4().hex}.zst", 0
     with file_system.open_output_stream(f"{root}/shards/{shard}", compression=None) as stream:
@@ -210,7 +213,8 @@ def write_token_store(
     ordered.mapInArrow(write_shard, INDEX_SCHEMA).write.parquet((folder / "index").path)
 
     # This window has no partition, but sees one row per shard.
-    sizes = spark.read.schema(INDEX_SCHEMA).parquet((folder / "index").path).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    index = spark.read.schema(INDEX_SCHEMA).parquet((folder / "index").path)
+    sizes = index.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     sizes.select("shard", before.alias("tokens_before")).write.parquet((folder / "shard_list").path)
 

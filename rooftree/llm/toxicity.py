@@ -48,7 +48,8 @@ def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     word_of = owners(term_bounds)
     starts = word_bounds[word_of] + stride * steps
     places, letter_bounds = ranges(starts, np.minimum(starts + TERM_LETTERS, word_bounds[word_of + 1]))
-    return strings(letters[letters != GAP][places], letter_bounds), term_bounds[np.searchsorted(gaps[ends_word], bounds)]
+    terms = strings(letters[letters != GAP][places], letter_bounds)
+    return terms, term_bounds[np.searchsorted(gaps[ends_word], bounds)]
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,8 @@ def fit_svm(vectors: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.nda
     while True:
         support = signs * (vectors @ weights + NEUTRAL_MARGIN) <= 1
         weighted = vectors[support].T * costs[support]
-        target = np.linalg.solve(np.eye(len(weights)) + weighted @ vectors[support], weighted @ (signs[support] - NEUTRAL_MARGIN))
+        curvature = np.eye(len(weights)) + weighted @ vectors[support]
+        target = np.linalg.solve(curvature, weighted @ (signs[support] - NEUTRAL_MARGIN))
         best = min((weights + (target - weights) / 2**halvings for halvings in range(6)), key=objective)
         if objective(best) > 0.999 * objective(weights):
             return best
@@ -104,7 +106,8 @@ def fit_terms(toxic: pa.Table, clean: pa.Table, landmarks: int) -> ToxicityModel
         weights = fit_svm(space.embed(rows["term"].combine_chunks()), signs, COST * rows["count"].to_numpy())
         direction = space.unfold(weights)
         if round_number < MINING_ROUNDS:
-            worst = np.argsort(-project(clean["term"].combine_chunks(), direction), kind="stable")[:HARD_TERMS_PER_ROUND]
+            products = project(clean["term"].combine_chunks(), direction)
+            worst = np.argsort(-products, kind="stable")[:HARD_TERMS_PER_ROUND]
             hard = np.union1d(hard, worst)
             clean_landmarks = np.append(clean_landmarks, worst[~np.isin(worst, clean_landmarks)][:per_round])
     return ToxicityModel(direction)
@@ -160,7 +163,8 @@ def learn_toxicity(
     texts = sample.groupBy("label", "text").agg(F.min("doc_id").alias("doc_id"))
     sentences = texts.select("doc_id", "label", F.posexplode(F.split("text", _SENTENCE_END)).alias("sentence", "text"))
     split = with_text_results(sentences, lambda batch: [lists(*split_terms(batch))], "terms array<string>")
-    with staged(split.select("doc_id", "label", "sentence", F.explode(F.array_distinct("terms")).alias("term"))) as terms:
+    occurrences = split.select("doc_id", "label", "sentence", F.explode(F.array_distinct("terms")).alias("term"))
+    with staged(occurrences) as terms:
         return fit_terms(commonest(label_sentences(terms)), commonest(terms.where(F.col("label") == 0)), landmarks)
 
 
