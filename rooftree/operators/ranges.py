@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rooftree.operators.rows import with_value
 from rooftree.session import shuffle_partitions
 
 # Several ranges share a shuffle partition, which evens out chance differences between them.
@@ -44,5 +45,4 @@ def range_number(key: Column, splitters: Column) -> Column:
 
         return F.aggregate(steps, F.lit(0), advance)
 
-    # As the argument of a lambda the key is computed once, not at every step.
-    return F.transform(F.array(key), search)[0]
+    return with_value(key, search)

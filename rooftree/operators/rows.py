@@ -39,6 +39,11 @@ def literal(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression that reads it many times, such as in every step of a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the frame's own."""
     return unused_name(frame, f"_{name}") if name.lower() in map(str.lower, frame.columns) else name
