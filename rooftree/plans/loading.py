@@ -30,11 +30,11 @@ from rooftree.sources.schemas import (
     RAW_CARDS,
     RAW_LISTINGS,
     STATES,
+    UNBANDED_HOUSES,
 )
 from rooftree.sources.scratch import cut_lineage, staged
 from rooftree.sources.warehouse import Warehouse
 
-UNBANDED_HOUSES = "unbanded_houses"
 LOADED_FIELDS = ("house_id", "price", "street", "city", "state", "bedrooms", "bathrooms", "sqft")
 DESCRIPTION = ("price", "sqft", "street", *PLACE, "house_type", "detail_rows")
 
@@ -56,7 +56,7 @@ def working_copy(spark: SparkSession, data_dir: str, out_dir: str | None, names:
 
 def _append_with_ids(tables: Warehouse, name: str, unseen: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     stored, unseen = tables.read(name), cut_lineage(unseen)
-    # Most loads bring no new place, and empty batches would bloat the tables that every report broadcasts.
+    # Most loads bring no new place, and then need neither ids nor a write.
     return stored.limit(0) if unseen.isEmpty() else tables.append(name, assign_ids(unseen, keys, stored, id_column))
 
 
@@ -87,7 +87,7 @@ def add_details(tables: Warehouse, listings: DataFrame) -> DataFrame:
 def _quarantine_unbanded(tables: Warehouse, unseen: DataFrame) -> None:
     unbanded = unseen.where(F.isnull("house_type_id")).select(*LOADED_FIELDS, F.lit("no_band").alias("reason"))
     if tables.exists(UNBANDED_HOUSES):
-        unbanded = new_rows(unbanded, tables.read(UNBANDED_HOUSES, unbanded.schema), ["house_id"])
+        unbanded = new_rows(unbanded, tables.read(UNBANDED_HOUSES), ["house_id"])
     tables.append(UNBANDED_HOUSES, unbanded)
 
 

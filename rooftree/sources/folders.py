@@ -1,6 +1,6 @@
 """Folders on whichever file system Spark can reach, and how output becomes visible in one step."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import cached_property
 from uuid import uuid4
@@ -72,14 +72,17 @@ class Folder:
             self._file_system.delete(child._hadoop_path, True)
 
     @contextmanager
-    def publishing(self) -> Iterator[str]:
+    def publishing(self, unless: Callable[[str], bool] | None = None) -> Iterator[str]:
         """Yield a hidden path to write to, and rename it to this folder if the block succeeds.
 
         Readers see all of the output or none of it wherever renaming a folder is atomic. Nothing is overwritten.
+        Output for whose path ``unless`` holds is discarded instead.
         """
         parent = Folder(self.spark, self._hadoop_path.getParent().toString())
         with parent.temporary_child("_unpublished") as draft:
             yield draft.path
+            if unless and unless(draft.path):
+                return
             if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
                 raise FileExistsError(f"could not publish {self.path}; is another writer at work?")
 

@@ -14,6 +14,7 @@ BACKUP_SETS = "backup_sets"
 JOB_RUNS = "job_runs"
 SECURITY_LOG = "security_log"
 ACTIVITY_LOG = "activity_log"
+UNBANDED_HOUSES = "unbanded_houses"
 LATEST_PRICES = "latest_prices"
 COUNTED_SIGHTINGS = "counted_sightings"
 BAND_MIX = "band_mix"
@@ -63,6 +64,10 @@ SCHEMAS = {
         "progress struct<start_time: timestamp_ntz, percent_complete: double, "
         "estimated_completion_time: bigint, total_elapsed_time: bigint>"
     ),
+    UNBANDED_HOUSES: (
+        "house_id string, price bigint, street string, city string, state string, bedrooms int, bathrooms int, "
+        "sqft int, reason string"
+    ),
     LATEST_PRICES: (
         "house_id string, price bigint, ingest_seq bigint, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz"
     ),

@@ -19,6 +19,9 @@ BATCH_PREFIX = "batch-"
 # A table of few files and under this size may consist of so few row groups that most cores would get none.
 SMALL_TABLE_BYTES = 1024**3
 
+# Files that are larger than this on average hold more than a schema, so they need not be read to know it.
+EMPTY_FILE_BYTES = 2048
+
 
 class Warehouse:
     """Reads, appends to and replaces the tables under one root. Each table may have one writer at a time.
@@ -90,11 +93,14 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add the rows and return them as stored. A named batch is written once, however often it is offered."""
+        """Add the rows and return them as stored.
+
+        A named batch is written once, however often it is offered. An unnamed one without rows leaves no trace.
+        """
         table = self._current(name)
         if table.is_partitioned():
             raise ValueError(f"cannot append to {table.path}, which another tool has partitioned by column")
-        return self._publish(name, rows, table / f"{BATCH_PREFIX}{batch or uuid4().hex}")
+        return self._publish(name, rows, table / f"{BATCH_PREFIX}{batch or uuid4().hex}", keep_empty=bool(batch))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content and return them as stored."""
@@ -120,10 +126,14 @@ class Warehouse:
         reader = self.spark.read.option("recursiveFileLookup", nested)
         return (reader.schema(schema) if schema else reader).parquet(*paths)
 
-    def _publish(self, name: str, rows: DataFrame, target: Folder) -> DataFrame:
+    def _holds_no_rows(self, schema: StructType, path: str) -> bool:
+        files, size = Folder(self.spark, path).size()
+        return size < files * EMPTY_FILE_BYTES and self._scan([f"{path}/part-*"], schema).isEmpty()
+
+    def _publish(self, name: str, rows: DataFrame, target: Folder, keep_empty: bool = True) -> DataFrame:
         if name in SCHEMAS:
             rows = conform(rows, SCHEMAS[name])
         if not target.exists():
-            with target.publishing() as draft:
+            with target.publishing(None if keep_empty else partial(self._holds_no_rows, rows.schema)) as draft:
                 rows.write.parquet(draft)
-        return self._scan([target.path], rows.schema)
+        return self._scan([target.path] if target.exists() else [], rows.schema)

@@ -64,6 +64,13 @@ def test_a_table_partitioned_by_another_tool_keeps_its_partition_column(spark, o
         out.append(STATES, states)
 
 
+def test_an_empty_append_leaves_no_trace_unless_it_is_named(spark, out):
+    assert out.append("numbers", spark.range(0)).collect() == [] and out.batches("numbers") == []
+    assert ids(out.append("numbers", spark.range(1))) == [0]
+    out.append("numbers", spark.range(0), "named")
+    assert out.has_batch("numbers", "named") and len(out.batches("numbers")) == 2
+
+
 def test_staged_rows_live_in_the_shared_folder_for_the_block_only(spark):
     with scratch.staged(spark.range(3)) as rows:
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
