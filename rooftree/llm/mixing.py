@@ -4,24 +4,23 @@ Each source is shuffled and cut into blocks of documents. With weight ``w``, its
 released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with
 the earliest deadline. After any number of slots, each source is then less than one block away from its share.
 
-With whole-number shares the order repeats, so one period of it places every block by arithmetic. The documents are
-handled by DataFrame operations alone.
+With whole-number shares the order repeats, so one period of it places every block by arithmetic. Both the period and
+the documents' places are computed with Spark's own functions.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from math import ceil, floor, gcd, isfinite
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftree.llm.sampling import uniform
 from rooftree.operators.ranges import MAX_RANGES, RANGES_PER_PARTITION
-from rooftree.operators.rows import literal
+from rooftree.operators.rows import literal, with_value
 from rooftree.session import shuffle_partitions
 
-# Weights are rounded down to this many parts of the whole. It bounds both the period and the number of sources.
+# Whole-number weights up to this sum are met exactly. Others are rounded down to so many parts of the whole. It bounds
+# both the period and the number of sources.
 RESOLUTION = 10_000
 
 RESULT_COLUMNS = ("weight", "block", "release", "deadline", "slot", "position", "selected")
@@ -46,29 +45,52 @@ def tempered_weights(sizes: Mapping[Source, int], exponent: float = 0.5) -> dict
     return {source: min(size, mean * (size / mean) ** exponent) for source, size in sizes.items()}
 
 
-def pfair_period(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks within one period of ``sum(shares)`` slots. Ties go to the first."""
-    period, slots = sum(shares), [[] for _ in shares]
-    releases, ready = defaultdict(list, {0: [source for source, share in enumerate(shares) if share]}), []
-    for slot in range(period):
-        for source in releases.pop(slot, ()):
-            heapq.heappush(ready, (ceil((len(slots[source]) + 1) * period / shares[source]), source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        releases[max(slot + 1, len(slots[source]) * period // shares[source])].append(source)
-    return slots
+def release_of(block: Column, share: Column, period: Column) -> Column:
+    """The first slot that a block may take, if its source has ``share`` of every ``period`` slots."""
+    return F.call_function("div", block * period, share)
+
+
+def deadline_of(block: Column, share: Column, period: Column) -> Column:
+    """The slot before which that block must have been taken."""
+    return F.call_function("div", (block + 1) * period + share - 1, share)
+
+
+def earliest_deadline_first(shares: Column) -> Column:
+    """For an array of whole shares, the number of the source in each slot of one period. Ties go to the first."""
+    period = F.aggregate(shares, F.lit(0), lambda total, share: total + share)
 
+    def fill(state: Column, slot: Column) -> Column:
+        def bid(block: Column, share: Column) -> Column:
+            is_released = (block < share) & (release_of(block, share, state.period) <= slot)
+            return F.when(is_released, deadline_of(block, share, state.period))
 
-def _timetable(blocks: Sequence[int], weights: Sequence[float]) -> tuple[list[list[int]], int]:
+        def give(winner: Column) -> Column:
+            taken = F.transform(state.taken, lambda blocks, source: blocks + (source == winner).cast("int"))
+            return state.withField("taken", taken).withField("order", F.array_append(state.order, winner))
+
+        bids = F.zip_with(state.taken, shares, bid)
+        return with_value(F.array_position(bids, F.array_min(bids)) - 1, give)
+
+    nothing_taken, no_order = F.array_repeat(F.lit(0), F.size(shares)), F.array().cast("array<long>")
+    start = F.struct(period.alias("period"), nothing_taken.alias("taken"), no_order.alias("order"))
+    return F.aggregate(F.slice(F.sequence(F.lit(0), period), 1, period), start, fill).order
+
+
+def _timetable(spark: SparkSession, blocks: Sequence[int], weights: Sequence[float]) -> tuple[list[list[int]], int]:
     """One period's slots per source, and the first slot whose source has no block left for it."""
     total = sum(weights) or 1
-    parts = [floor(round(RESOLUTION * weight / total, 6)) for weight in weights]
+    whole = total <= RESOLUTION and all(weight == int(weight) for weight in weights)
+    parts = [int(weight) if whole else floor(round(RESOLUTION * weight / total, 6)) for weight in weights]
     shares = [max(part, 1) if weight else 0 for part, weight in zip(parts, weights)]
     divisor = gcd(*shares) or 1
-    slots, period = pfair_period([share // divisor for share in shares]), sum(shares) // divisor
+    reduced = literal([share // divisor for share in shares], "array<int>")
+    order = spark.range(1, numPartitions=1).select(earliest_deadline_first(reduced)).first()[0]
+    slots = [[] for _ in shares]
+    for slot, source in enumerate(order):
+        slots[source].append(slot)
     # A source whose weight had to be raised to one part runs out early. That does not end the mix.
-    ends = (size // len(own) * period + own[size % len(own)] for size, own, part in zip(blocks, slots, parts) if part)
-    return slots, min(ends, default=0)
+    limiting = [(divmod(size, len(own)), own) for size, own, part in zip(blocks, slots, parts) if part]
+    return slots, min((periods * len(order) + own[rest] for (periods, rest), own in limiting), default=0)
 
 
 def _with_rank(rows: DataFrame, slices: Column, seed: int) -> DataFrame:
@@ -90,7 +112,7 @@ def _schedule(docs: DataFrame, weights: Mapping[Source, float] | None, block_row
     sources = sorted(sizes, key=lambda source: (source is None, source))
     blocks = {source: ceil(sizes[source] / block_rows) for source in sources}
     weights = tempered_weights(blocks) if weights is None else weights
-    slots, end = _timetable(list(blocks.values()), [weights.get(source, 0) for source in sources])
+    slots, end = _timetable(docs.sparkSession, list(blocks.values()), [weights.get(source, 0) for source in sources])
     period = max(sum(map(len, slots)), 1)
 
     slice_rows = sum(sizes.values()) / min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession))
@@ -106,8 +128,8 @@ def _schedule(docs: DataFrame, weights: Mapping[Source, float] | None, block_row
         "row",
         F.coalesce(F.col("share") / period, F.lit(0.0)).alias("weight"),
         "block",
-        F.expr(f"block * {period} div share").alias("release"),
-        F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
+        release_of(F.col("block"), F.col("share"), F.lit(period)).alias("release"),
+        deadline_of(F.col("block"), F.col("share"), F.lit(period)).alias("deadline"),
         slot.alias("slot"),
         (slot * block_rows + F.col("rank") % block_rows).alias("position"),
         F.coalesce(slot < end, F.lit(False)).alias("selected"),
@@ -125,7 +147,8 @@ def schedule_sources(
 
     A source's last block may be short. A null source has the weight of ``None``. Rows of a source without weight get
     null slots, and weights of absent sources are ignored. Rows of a source that share an id, or have none, take
-    consecutive places. Texts play no part, and no rows give no rows.
+    consecutive places. Texts play no part, be they null or long. Columns with those names are replaced, and no rows
+    give no rows.
     """
     replaced = [name for name in docs.columns if name.lower() in RESULT_COLUMNS]
     return _schedule(docs.drop(*replaced), weights, block_rows, seed).select("row.*", *RESULT_COLUMNS)

@@ -3,24 +3,27 @@
 from collections import Counter
 from fractions import Fraction
 from math import ceil
+from random import Random
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rooftree.llm.mixing import mix_sources, pfair_period, schedule_sources, tempered_weights
+from rooftree.llm.mixing import earliest_deadline_first, mix_sources, schedule_sources, tempered_weights
 from tests.compare import assert_rows, plan_of
 from tests.llm.documents import ODD_ROWS, documents, with_clashing_columns
-
-
-@given(st.lists(st.integers(0, 40), min_size=1, max_size=12))
-def test_no_source_is_ever_a_whole_block_from_its_share(shares):
-    slots, period = pfair_period(shares), sum(shares)
-    assert sorted(sum(slots, [])) == list(range(period))
-    for share, own in zip(shares, slots):
-        for time in range(1, period + 1):
-            assert abs(sum(slot < time for slot in own) * period - share * time) < period
+from tests.tables import frame
+
+
+def test_no_source_is_ever_a_whole_block_from_its_share(spark):
+    random = Random(1)
+    cases = [(random.choices([0, 1, 1, 2, 3, 7, 19, 40], k=random.randint(0, 12)),) for _ in range(300)]
+    periods = frame(spark, cases, "shares array<int>").withColumn("order", earliest_deadline_first(F.col("shares")))
+    for shares, order in periods.collect():
+        period, taken = sum(shares), Counter()
+        assert len(order) == period
+        for time, chosen in enumerate(order, 1):
+            taken[chosen] += 1
+            assert all(abs(taken[source] * period - share * time) < period for source, share in enumerate(shares))
 
 
 def sourced(spark, sizes: dict):
