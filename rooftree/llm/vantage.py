@@ -37,6 +37,9 @@ MAX_SAMPLED_POINTS = 2**21
 VANTAGE_TRIALS = 6
 TRIAL_POINTS = 2048
 
+# A split may leave at most this share of a node's pairs, which bounds the depth of a tree.
+MAX_PAIRS_LEFT = 0.95
+
 COMPARISONS_AT_ONCE = 2**20
 
 
@@ -59,13 +62,13 @@ Tree = int | tuple[Split, "Tree", "Tree"]
 
 
 def best_split(points: np.ndarray, half: int, max_distance: int) -> Split | None:
-    """Of a few candidates, the split that leaves the fewest pairs to compare; none if no candidate saves any."""
+    """Of a few candidates, the split that leaves the fewest pairs to compare; none if no candidate saves enough."""
     random = np.random.default_rng(len(points))
     trial = points[:: -(-len(points) // TRIAL_POINTS)]
     # Members tell clusters apart, and arbitrary points cut through a cluster.
     members, arbitrary = random.choice(points, VANTAGE_TRIALS), random.integers(WHOLE, size=VANTAGE_TRIALS, dtype="u8")
     vantages = np.concatenate([members, arbitrary])
-    best, fewest = None, len(trial) ** 2
+    best, fewest = None, MAX_PAIRS_LEFT * len(trial) ** 2
     for mask, overlap in ((np.uint64(HALVES[half]), max_distance // 2), (np.uint64(WHOLE), max_distance)):
         distances = np.bitwise_count((vantages[:, None] ^ trial) & mask)
         within = np.cumsum([np.bincount(row, minlength=65 + overlap) for row in distances], axis=1)
