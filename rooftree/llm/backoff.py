@@ -185,7 +185,8 @@ def score_backoff(
 
     The counts cover all of ``corpus``. Without one, each row is scored by all the *other* rows of ``docs``, since a
     text would always find its own n-grams. A repeated row therefore counts for its twin. Null and empty texts have no
-    words, score 0 and have a null perplexity. Ids may be null, other columns are ignored, and no rows give no rows.
+    words, score 0 and have a null perplexity. A text longer than a block makes its block larger. Ids may be null, other
+    columns are ignored, and no rows give no rows.
     """
     spark, leave_out = docs.sparkSession, corpus is None
     blocks = word_blocks(docs, block_words)

@@ -180,8 +180,9 @@ def find_overlaps(
     word and by UTF-8 byte, ends excluded.
 
     A null text has no words, an item without words matches nothing, and one without an id hits but is not listed.
-    Repeated rows are each judged, and no rows give no rows. There is no shuffle unless the benchmark has more than
-    ``max_broadcast_bytes`` of text; then it is broadcast in parts of about that size, with a scan for each.
+    Long texts are scanned whole, repeated rows are each judged, columns with those names are replaced, and no rows give
+    no rows. There is no shuffle unless the benchmark has more than ``max_broadcast_bytes`` of text; then it is
+    broadcast in parts of about that size, with a scan for each.
     """
     replaced = [name for name in docs.columns if name.lower() in RESULT_COLUMNS]
     found = _overlaps(docs.drop(*replaced), benchmark, window_words, max_broadcast_bytes)

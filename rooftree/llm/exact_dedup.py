@@ -69,9 +69,9 @@ def sorted_runs(docs: DataFrame) -> DataFrame:
 def find_exact_copies(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are equal when their ``normalised`` bytes are; null equals empty. Exactly one row of each group is kept, that
-    with the smallest id, even if rows are repeated. A null id comes after all others. Other columns are ignored, and
-    no rows give no rows.
+    Texts are equal when all their ``normalised`` bytes are, however many; null equals empty. Exactly one row of each
+    group is kept, that with the smallest id, even if rows are repeated. A null id comes after all others. Other columns
+    are ignored, and no rows give no rows.
 
     A group that splitters have cut is put together again from one row per range, so no task ever holds all of it.
     """

@@ -147,12 +147,12 @@ def learn_languages(docs: DataFrame, rows_per_language: int = 1000, exemplar_let
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``bits_per_letter`` to every row, from its whole text and without a shuffle.
+    """Add ``lang_pred``, ``score`` and ``bits_per_letter`` to every row, from its whole text however long.
 
     The language with the fewest normalised phrases wins; of tied ones, the first by name. ``score`` is its share of
     the evidence, from 0 to 1, where each extra phrase makes a language e times less likely. A null text, one without
     letters, and any text under a model that learned nothing get ``und``, score 0 and null bits. Repeated rows are each
-    labelled, and no rows give no rows.
+    labelled, columns with those names are replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, bits_per_letter double"
@@ -162,7 +162,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of the languages, by default any learned one, with at least that score."""
+    """The rows, unchanged, that are in one of the languages, by default any learned one, with at least that score.
+
+    A model that learned nothing has no grounds to reject a text, so by default it keeps all that have a letter.
+    """
+    if languages is None and not model.exemplars:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = unused_name(docs, "row")
     labelled = identify_language(docs.select(F.struct("*").alias(row), "text"), model)
     wanted = F.col("lang_pred").isin(*(model.exemplars if languages is None else languages))

@@ -193,10 +193,10 @@ def learn_quality(
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """Add ``score``, the probability of label 1, to every row, from its whole text and without a shuffle.
+    """Add ``score``, the probability of label 1, to every row, from its whole text however long.
 
     A null text counts as empty, and is scored by its statistics and metadata like any other. Repeated rows are each
-    scored, and no rows give no rows. A model that saw no labels scores everything 0.5.
+    scored, a column of that name is replaced, and no rows give no rows. A model without labels scores everything 0.5.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

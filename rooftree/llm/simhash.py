@@ -65,7 +65,7 @@ def find_near_copies(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. ``component_id`` is the smallest
     id that can be reached over links, or null in a group without ids. Null and empty texts have fingerprint 0 and are
     linked like any other. Repeated rows are each reported, other columns are ignored, and no rows give no rows. Texts
-    are read once and never shuffled.
+    of any length are read whole, once, and never shuffled.
     """
     prints = stored(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
     groups = stored(_groups(prints, "doc_id", max_distance))

@@ -91,8 +91,8 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_tokens``, as the library gives it for the whole text, and ``n_splices`` to every row, without a shuffle.
 
-    A null or empty text has no tokens. Repeated rows are each counted, and no rows give no rows. A tokenizer whose
-    boundaries cannot be proven stable gets each text as one chunk.
+    A null or empty text has no tokens. Repeated rows are each counted, columns with those names are replaced, and no
+    rows give no rows. A tokenizer whose boundaries cannot be proven stable gets each text as one chunk.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ChunkedCounter(encoder, chunk_chars, overlap_chars))
     return with_text_results(docs, lambda texts: shared.value.count(texts), "n_tokens long, n_splices long")

@@ -71,4 +71,6 @@ def test_odd_rows(spark, model):
 def test_nothing_learned_and_nothing_to_label(spark, model):
     nothing = documents(spark, [], "lang string")
     assert identify_language(nothing, model).collect() == []
-    assert learn_languages(nothing).predict(pa.array(["words"]))[0].to_pylist() == ["und"]
+    unlearned = learn_languages(nothing)
+    assert unlearned.predict(pa.array(["words"]))[0].to_pylist() == ["und"]
+    assert_rows(keep_languages(documents(spark, [(1, "é"), (2, "12"), (3, None)]), unlearned), [(1, "é")])
