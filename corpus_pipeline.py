@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the cluster's shared
 folder and read again, so a lost executor never sends the work back past a stage.
+
+All stages work on whole texts of any length, and no rows give no rows. All but the last return the rows that they keep
+unchanged, with any further columns whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +19,42 @@ from rooftree.sources.warehouse import Warehouse
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop the texts that fit none of them clearly."""
+    """Learn the languages that the documents are labelled with, and drop the texts that fit none of them clearly.
+
+    Null, empty and letterless texts go. A row without label or id is judged like any other, and repeats share its fate.
+    """
     return keep_languages(docs, learn_languages(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    One of repeated rows stays, a null id comes last, and all null and blank texts are one group.
+    """
     return drop_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark.
+
+    Null and empty texts stay. Ids play no part, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, Warehouse(spark, sf_dir).read(BENCHMARK))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep as many documents of each source as the mix has room for, which reins in the large sources."""
+    """Keep as many documents of each source as the mix has room for, which reins in the large sources.
+
+    Null is a source of its own. Every row counts as one document, also a repeated one or one without text or id.
+    """
     return mix_sources(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write a token store to the shared folder, and report every document as read back from it."""
+    """Write a token store to the shared folder, and report every document as read back from it.
+
+    A null or empty text is stored as just the end id. Repeated rows are each stored, and null ids come last.
+    """
     return export_and_verify(docs)
 
 
