@@ -18,7 +18,7 @@ from rooftree.llm.sampling import binary_labels, labelled_sample
 from rooftree.llm.subsequences import SUBSEQUENCES, Landmarks, project
 from rooftree.llm.texts import GAP, WordMemo, fold_letters, lists, owners, ranges, strings
 from rooftree.llm.workers import BuiltPerWorker, with_text_results
-from rooftree.sources.scratch import staged
+from rooftree.sources.scratch import staged, stored
 
 # A longer word is covered by terms of this length that overlap by half.
 TERM_LETTERS = 16
@@ -29,7 +29,9 @@ _SENTENCE_END = r"(?<=\S\S[.!?])\s+|\n"
 NEUTRAL_MARGIN = -1.0
 SCORE_STEEPNESS = 4.0
 
-TELLING_TERMS_PER_TEXT = 3
+STEM_LETTERS = range(4, 8)
+TELLING_CUES_PER_TEXT = 3
+
 COST = 1.0
 MINING_ROUNDS = 3
 HARD_TERMS_PER_ROUND = 3000
@@ -122,27 +124,45 @@ def _evidence(toxic: Column, total: Column, base_rate: float) -> Column:
     return F.signum(toxic / total - base_rate) * (part(toxic, base_rate) + part(total - toxic, 1 - base_rate))
 
 
+def _with_cues(terms: DataFrame) -> DataFrame:
+    """Each row once per ``cue`` of its term: the term itself, and its stems, which end in a hyphen."""
+    term = F.col("term")
+    stems = (F.when(F.length(term) > size, F.concat(term.substr(1, size), F.lit("-"))) for size in STEM_LETTERS)
+    return terms.withColumn("cue", F.explode(F.array(term, *stems))).dropna(subset="cue")
+
+
+def suspect_terms(occurrences: DataFrame) -> DataFrame:
+    """The terms that more toxic than clean texts use, each with its ``best`` cue.
+
+    That is the term itself if it is tied to the label beyond chance, given the number of cues. Otherwise it may be a
+    stem, which lets the rare forms of one insult pool their evidence.
+    """
+    uses = _with_cues(occurrences).select("doc_id", "label", "cue").distinct()
+    counts = stored(uses.groupBy("cue").agg(F.sum("label").alias("toxic"), F.count("*").alias("total")))
+    cues, toxic, total = counts.agg(F.count("*"), F.sum("toxic"), F.sum("total")).fillna(0).first()
+    evidence = _evidence(F.col("toxic"), F.col("total"), (toxic + 1) / (total + 2)).alias("evidence")
+    suspects = counts.where(2 * F.col("toxic") > F.col("total")).select("cue", evidence)
+    terms = suspects.where(~F.col("cue").endswith("-")).select(F.col("cue").alias("term"))
+    beyond_chance = (F.col("cue") == F.col("term")) & (F.col("evidence") >= log(cues + 1))
+    best = F.max(F.struct(beyond_chance.alias("beyond_chance"), "evidence", "cue"))
+    return _with_cues(terms).join(suspects, "cue").groupBy("term").agg(best.alias("best"))
+
+
 def label_sentences(occurrences: DataFrame) -> DataFrame:
     """The toxic sentences, each with the ``term`` that makes it so, from rows of doc_id, label, sentence and term.
 
     A label may cover a text of many sentences. All of a clean text is clean. In a toxic one, a sentence is toxic if
-    it has the text's most telling term, or one of the next few if that is tied to the label beyond chance. Asking for
+    it has the text's most telling cue, or one of the next few if that is tied to the label beyond chance. Asking for
     a high rank keeps out the harmless words that near copies of one toxic text share.
     """
-    counts = occurrences.select("doc_id", "label", "term").distinct().groupBy("term")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
-    terms, toxic, total = counts.agg(F.count("*"), F.sum("toxic"), F.sum("total")).fillna(0).first()
-    evidence = _evidence(F.col("toxic"), F.col("total"), (toxic + 1) / (total + 2)).alias("evidence")
-    # A term that clean texts use more than toxic ones do is no insult, however unevenly it is spread.
-    suspects = counts.where(2 * F.col("toxic") > F.col("total")).select("term", evidence)
     sentences = (
         occurrences.where(F.col("label") == 1)
-        .join(suspects, "term")
+        .join(suspect_terms(occurrences), "term")
         .groupBy("doc_id", "sentence")
-        .agg(F.max(F.struct("evidence", "term")).alias("worst"))
-        .withColumn("rank", F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("worst"))))
+        .agg(F.max(F.struct("best", "term")).alias("worst"))
+        .withColumn("rank", F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("worst.best"))))
     )
-    ranks_allowed = F.when(F.col("worst.evidence") >= log(terms + 1), TELLING_TERMS_PER_TEXT).otherwise(1)
+    ranks_allowed = F.when(F.col("worst.best.beyond_chance"), TELLING_CUES_PER_TEXT).otherwise(1)
     return sentences.where(F.col("rank") <= ranks_allowed).select("doc_id", "sentence", "worst.term")
 
 
