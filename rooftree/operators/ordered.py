@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rooftree.operators.ranges import range_number, sample_splitters
+from rooftree.operators.rows import literal
 from rooftree.sources.scratch import cut_lineage, stored
 
 NUMBERING_SLICES = 256
@@ -119,14 +120,21 @@ def describe_whole_numbers(frame: DataFrame, keys: Sequence[str], value: str) ->
     )
 
 
+def place_in_order(frame: DataFrame, slice_number: str, *order: Column | str) -> Column:
+    """Each row's place, from 0, in the order of a column of slice numbers and then of ``order`` within a slice.
+
+    Slices are numbered from 0 and must be bounded in number, for their sizes are counted now and collected.
+    """
+    sizes = dict(frame.groupBy(slice_number).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    within_slice = F.row_number().over(Window.partitionBy(slice_number).orderBy(*order))
+    return F.get(literal(list(starts), "array<bigint>"), slice_number) + within_slice - 1
+
+
 def number_in_order(frame: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number a stored frame's rows from ``after + 1`` without gaps, by columns that tell them apart."""
     sliced = _sliced(frame, *order)
-    # One row per slice, and the number of slices is bounded.
-    earlier_rows = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
-    starts = sliced.groupBy("_slice").count().select("_slice", earlier_rows.alias("_start"))
-    number = F.col("_start") + after + F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.join(F.broadcast(starts), "_slice").withColumn(name, number).drop("_slice", "_start")
+    return sliced.withColumn(name, after + 1 + place_in_order(sliced, "_slice", *order)).drop("_slice")
 
 
 def assign_ids(new: DataFrame, keys: Sequence[str], known: DataFrame, id_column: str) -> DataFrame:
