@@ -36,21 +36,21 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, **options: str) -> DataFrame:
+def stored(frame: DataFrame) -> DataFrame:
     """Like ``cut_lineage``, as a Parquet table: compact, read by column and of known size. The table stays."""
     path = f"{shared_folder(frame.sparkSession)}/stored-{uuid4().hex}"
-    frame.write.options(**options).parquet(path)
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
+def staged(frame: DataFrame, **options: str) -> Iterator[DataFrame]:
     """The frame as a Parquet table that lasts as long as the block.
 
     Suits a large result that several writes read: each scans only its own columns, and Spark knows the true size
-    when it chooses a join.
+    when it chooses a join. ``options`` go to the Parquet writer.
     """
     spark = frame.sparkSession
     with Folder(spark, shared_folder(spark)).temporary_child("staged") as folder:
-        frame.write.parquet(folder.path)
+        frame.write.options(**options).parquet(folder.path)
         yield spark.read.schema(frame.schema).parquet(folder.path)

@@ -64,6 +64,10 @@ class Warehouse:
         table = self._current(name)
         return [f"{table.path}/{batch}" for batch in table.names(BATCH_PREFIX + prefix)]
 
+    def has_version(self, name: str) -> bool:
+        """Whether a replacement of the table has been published."""
+        return self._current(name).path != self._folder(name).path
+
     def has_batch(self, name: str, batch: str) -> bool:
         """Whether a batch of that name has been appended to the table."""
         return (self._current(name) / f"{BATCH_PREFIX}{batch}").exists()
