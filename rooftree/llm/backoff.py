@@ -10,6 +10,7 @@ bucket travel as a single row of arrays. An n-gram is identified by a 64-bit has
 """
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack
 from math import ceil, log
 
 import numpy as np
@@ -23,7 +24,7 @@ from rooftree.llm.texts import bounds_of, extend_hashes, hash_words, lists, owne
 from rooftree.llm.workers import arrow_schema, ship_package, slices, whole_text
 from rooftree.operators.rows import union_all
 from rooftree.session import setting, shuffle_partitions
-from rooftree.sources.scratch import stored
+from rooftree.sources.scratch import staged, stored
 
 ORDER = 3
 BACKOFF_FACTOR = 0.4
@@ -75,8 +76,8 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
-def word_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """A stored table of whole documents in blocks: their ids, their lengths and the hashes of their words."""
+def word_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> AbstractContextManager[DataFrame]:
+    """A staged table of whole documents in blocks: their ids, their lengths and the hashes of their words."""
     ship_package(docs.sparkSession)
     schema = "doc_ids array<long>, lengths array<long>, n_words long, words binary"
     columns = arrow_schema(schema)
@@ -101,7 +102,8 @@ def word_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
             yield pack(parts)
 
     blocks = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(gather, schema)
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), **_SMALL_ROW_GROUPS)
+    # Staging fixes each block's number and members, which a repeated task could otherwise choose differently.
+    return staged(blocks.withColumn("block", F.monotonically_increasing_id()), **_SMALL_ROW_GROUPS)
 
 
 def explode_ngrams(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
@@ -189,23 +191,25 @@ def score_backoff(
     columns are ignored, and no rows give no rows.
     """
     spark, leave_out = docs.sparkSession, corpus is None
-    blocks = word_blocks(docs, block_words)
-    counted = blocks if leave_out else word_blocks(corpus, block_words)
-    total = _total_words(counted)
-    buckets = max(shuffle_partitions(spark), ceil((total if leave_out else total + _total_words(blocks)) / block_words))
-
-    def counts_of(n: int) -> DataFrame:
-        exploded = explode_ngrams(blocks, n, buckets)
-        # An n-gram that occurs once cannot occur in another row, so leaving it out of the table changes no score.
-        table = count_table(exploded, 2) if leave_out else count_table(explode_ngrams(counted, n, buckets))
-        return stored(join_counts(exploded, table), **_SMALL_ROW_GROUPS).withColumn("order", F.lit(n))
-
-    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        return _score_block(block, counts, order, factor, total, leave_out)
-
-    # Each order's shuffle files go before the next one's are written.
-    with setting(spark, _RELEASE_SHUFFLES, "true"):
-        joined = union_all([counts_of(n) for n in range(1, order + 1)])
-    by_block = blocks.groupBy("block").cogroup(joined.groupBy("block"))
-    scores = by_block.applyInArrow(score, "doc_id long, n_words long, log_score double")
+    with ExitStack() as scratch:
+        blocks = scratch.enter_context(word_blocks(docs, block_words))
+        counted = blocks if leave_out else scratch.enter_context(word_blocks(corpus, block_words))
+        total = _total_words(counted)
+        all_words = total if leave_out else total + _total_words(blocks)
+        buckets = max(shuffle_partitions(spark), ceil(all_words / block_words))
+
+        def counts_of(n: int) -> DataFrame:
+            exploded = explode_ngrams(blocks, n, buckets)
+            # An n-gram that occurs once is in no other row, so leaving it out of the table changes no score.
+            table = count_table(exploded, 2) if leave_out else count_table(explode_ngrams(counted, n, buckets))
+            # Each order's shuffle files go before the next one's are written.
+            with setting(spark, _RELEASE_SHUFFLES, "true"):
+                return scratch.enter_context(staged(join_counts(exploded, table), **_SMALL_ROW_GROUPS))
+
+        def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+            return _score_block(block, counts, order, factor, total, leave_out)
+
+        joined = union_all(counts_of(n).withColumn("order", F.lit(n)) for n in range(1, order + 1))
+        by_block = blocks.groupBy("block").cogroup(joined.groupBy("block"))
+        scores = stored(by_block.applyInArrow(score, "doc_id long, n_words long, log_score double"))
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))

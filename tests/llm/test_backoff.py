@@ -60,8 +60,8 @@ def test_empty_tables(spark):
 
 
 def test_a_hot_ngram_is_sent_once_per_block_and_counting_and_joining_share_a_shuffle(spark):
-    blocks = word_blocks(documents(spark, [(number, "the " * 100) for number in range(50)]), block_words=1000)
-    exploded = explode_ngrams(blocks, 2, buckets=8)
-    joined = join_counts(exploded, count_table(exploded))
-    assert [row.totals for row in joined.collect()] == [[50 * 99]] * blocks.count()
-    assert "ReusedExchange" in plan_of(joined)
+    with word_blocks(documents(spark, [(number, "the " * 100) for number in range(50)]), block_words=1000) as blocks:
+        exploded = explode_ngrams(blocks, 2, buckets=8)
+        joined = join_counts(exploded, count_table(exploded))
+        assert [row.totals for row in joined.collect()] == [[50 * 99]] * blocks.count()
+        assert "ReusedExchange" in plan_of(joined)
