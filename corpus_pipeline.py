@@ -1,7 +1,7 @@
 """From raw documents to token files: keep known languages, drop near copies and benchmark leaks, mix, and encode.
 
-Each stage takes the documents that the one before it kept. Its result is written as Parquet to the cluster's shared
-folder and read again, so a lost executor never sends the work back past a stage.
+Each stage takes the documents that the one before it kept. Its result is written as Parquet and read again, so a lost
+executor never sends the work back past a stage.
 
 All stages work on whole texts of any length, and no rows give no rows. All but the last return the rows that they keep
 unchanged, with any further columns whatever their names.
@@ -14,7 +14,7 @@ from rooftree.llm.jobs import BENCHMARK, DOCUMENTS, export_and_verify
 from rooftree.llm.language import keep_languages, learn_languages
 from rooftree.llm.mixing import mix_sources
 from rooftree.llm.simhash import drop_near_copies
-from rooftree.sources.scratch import stored
+from rooftree.sources.folders import Folder
 from rooftree.sources.warehouse import Warehouse
 
 
@@ -50,12 +50,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(docs)
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write a token store to the shared folder, and report every document as read back from it.
+def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a token store, by default in the shared folder, and report every document as read back from it.
 
     A null or empty text is stored as just the end id. Repeated rows are each stored, and null ids come last.
     """
-    return export_and_verify(docs)
+    return export_and_verify(docs, out_dir)
 
 
 STAGES = [
@@ -67,9 +67,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. The result has one row per document in the token files."""
-    docs = Warehouse(spark, sf_dir).read(DOCUMENTS)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. The result has one row per document in the token files.
+
+    Each stage leaves a table of its name in ``out_dir``, by default a new folder in the cluster's shared one, and the
+    token store is the newest ``tokens/version-*`` there. A rerun into the same folder skips the finished stages.
+    """
+    out, docs = Warehouse.for_output(spark, out_dir), Warehouse(spark, sf_dir).read(DOCUMENTS)
+    options = {write_token_files: {"out_dir": (Folder(spark, out.root) / "tokens").next_version().path}}
+    for name, stage in STAGES:
+        if not out.has_version(name):
+            out.replace(name, stage(spark, docs, sf_dir, **options.get(stage, {})))
+        docs = out.read(name)
     return docs
