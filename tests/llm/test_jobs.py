@@ -2,6 +2,7 @@
 
 import zlib
 from itertools import accumulate
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -15,6 +16,7 @@ from tests.llm import test_backoff, test_decontamination
 from tests.llm.documents import ODD_ROWS, documents, with_clashing_columns
 from tests.llm.test_simhash import groups_by_all_pairs
 from tests.llm.test_tokens import library_ids
+from tests.stops import Stop, stopping_before
 from tests.tables import read_rows, write_file
 
 MORE_COLUMNS = "lang string, source string, n_chars long"
@@ -102,7 +104,11 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small_dir):
     assert_rows(written.drop("start"), [(row.doc_id, *token_digests([row[:2]])[0][2:]) for row in mixed])
 
 
-def test_the_pipeline_on_no_documents(spark, tmp_path):
+def test_the_pipeline_on_no_documents_resumes_after_a_stop(spark, tmp_path, out):
     write_file(tmp_path / "documents.parquet", [], f"doc_id long, text string, {MORE_COLUMNS}")
     write_file(tmp_path / "benchmark.parquet", [], "item_id long, text string")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    with stopping_before("source_mixing", "replace"), pytest.raises(Stop):
+        corpus_pipeline.run(spark, str(tmp_path), out.root)
+    with stopping_before("language_id", "replace"):
+        assert corpus_pipeline.run(spark, str(tmp_path), out.root).collect() == []
+    assert Path(out.root, "tokens/version-00000001/manifest.json").exists()
