@@ -9,7 +9,9 @@ boundary there too. Tokens never span words, and splitting into words does not l
 chunk reads as the whole text does. If the overlap has no stable boundary, it is doubled until it has.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +26,17 @@ OVERLAP_CHARS = 128
 
 
 class _Chunk:
-    """The encoding of ``text[start:end]``."""
+    """The tokens of ``text[start:end]``: the offsets of each, and the number of its word."""
 
     def __init__(self, encoder: TextEncoder, text: str, start: int, end: int):
+        encoding = encoder.encode_with_offsets(text[start:end])
         self.start, self.end = start, min(end, len(text))
-        self.encoding = encoder.encode_with_offsets(text[start:end])
+        self.offsets, self.words = encoding.offsets, [*encoding.word_ids, None]
 
-    def tokens_before(self, place: int) -> int | None:
-        """The number of tokens before a place in the text if a word ends there, else ``None``."""
-        token = self.encoding.char_to_token(place - self.start - 1)
-        if token is None:
-            return None
-        end = self.encoding.word_to_tokens(self.encoding.token_to_word(token))[1]
-        return end if self.encoding.token_to_chars(end - 1)[1] == place - self.start else None
+    def word_ends(self, first: int, end: int) -> dict[int, int]:
+        """The places in that range of the text where a word ends, each with the number of tokens before it."""
+        tokens = range(*(bisect_left(self.offsets, place - self.start, key=itemgetter(1)) for place in (first, end)))
+        return {self.start + self.offsets[n][1]: n + 1 for n in tokens if self.words[n] != self.words[n + 1]}
 
 
 @dataclass(frozen=True)
@@ -53,13 +53,12 @@ class ChunkedCounter:
 
     def _splice(self, text: str, left: _Chunk, right: _Chunk) -> tuple[int, int] | None:
         """How many tokens of either chunk lie before the first stable boundary."""
-        reach = self.encoder.reach
-        for place in range(right.start + reach, left.end - reach):
+        inside = (right.start + self.encoder.reach, left.end - self.encoder.reach)
+        in_right = right.word_ends(*inside)
+        for place, tokens in left.word_ends(*inside).items():
             # A normaliser may join characters over any distance, but not across a space.
-            if self.encoder.normalises and text[place] not in " \n":
-                continue
-            if (skipped := right.tokens_before(place)) and (taken := left.tokens_before(place)):
-                return taken, skipped
+            if place in in_right and (text[place] in " \n" or not self.encoder.normalises):
+                return tokens, in_right[place]
         return None
 
     def count_one(self, text: str) -> tuple[int, int]:
@@ -74,7 +73,7 @@ class ChunkedCounter:
                 left, overlap = right, self.overlap_chars
             else:
                 left, overlap = _Chunk(self.encoder, text, left.start, left.end + overlap), 2 * overlap
-        return tokens + len(left.encoding), splices
+        return tokens + len(left.offsets), splices
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same for a slice of texts. Those that fit one chunk need no offsets and are encoded together."""

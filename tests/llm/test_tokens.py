@@ -74,7 +74,7 @@ def test_spliced_chunks_give_the_librarys_count(name):
 
 
 def test_the_overlap_widens_across_a_word_longer_than_a_chunk():
-    text = f"{'some words ' * 30}{'ab' * 2000}{' ' * 900}{'more words ' * 900}"
+    text = f"{'some words ' * 30}{'ab' * 100_000}{' ' * 900}{'more words ' * 30_000}"
     tokens, splices = ChunkedCounter(encoder(COUNTING_TOKENIZER), 200, 50).count_one(text)
     assert tokens == len(library_ids(COUNTING_TOKENIZER, text)) and splices > 2
 
