@@ -199,6 +199,15 @@ def drop_contaminated(
     return _overlaps(docs, benchmark, window_words, max_broadcast_bytes).where(F.col("n_hit") == 0).select("row.*")
 
 
+def _without_spans(contents: pa.Array, span_lists: pa.Array) -> pa.Array:
+    def cut(content: bytes, spans: list[dict]) -> str:
+        starts, ends = [0, *(span["end_byte"] for span in spans)], [*(span["start_byte"] for span in spans), None]
+        return b"".join(content[start:end] for start, end in zip(starts, ends)).decode()
+
+    rows = zip(contents.to_pylist(), span_lists.to_pylist())
+    return pa.array([content and cut(content, spans) for content, spans in rows], pa.string())
+
+
 def cut_contaminated_spans(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -206,10 +215,8 @@ def cut_contaminated_spans(
     max_broadcast_bytes: int = MAX_BROADCAST_TEXT_BYTES,
 ) -> DataFrame:
     """All rows, with the spans of ``find_overlaps`` cut out of ``text``. Other columns and null texts stay."""
-    starts = F.array_prepend("spans.end_byte", 0)
-    ends = F.array_append("spans.start_byte", F.octet_length("content"))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.col("content").substr(start + 1, end - start).cast("string"))
-    text = F.when(F.col("n_hit") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
+    # Only the texts with a hit go to Python a second time.
+    contaminated = F.when(F.col("n_hit") > 0, whole_text().cast("binary"))
+    text = F.coalesce(F.arrow_udf(_without_spans, "string")(contaminated, "spans"), "text")
     found = _overlaps(docs, benchmark, window_words, max_broadcast_bytes)
-    cut = found.withColumn("content", whole_text().cast("binary"))
-    return cut.withColumn("row", F.col("row").withField("text", text)).select("row.*")
+    return found.withColumn("row", F.col("row").withField("text", text)).select("row.*")
