@@ -6,7 +6,8 @@ summed. No model is broadcast or collected, so it can be as large as the corpus.
 
 Two things keep the shuffles small. Documents are exploded a block of about a million words at a time and a block names
 each n-gram once, so the commonest n-gram weighs no more than any other. And the n-grams of one block and one hash
-bucket travel as a single row of arrays. An n-gram is identified by a 64-bit hash.
+bucket travel as a single row of arrays. Such a row holds about ``block_words ** 2`` over the corpus's words n-grams, so
+beyond some 300 GB of text, raise ``block_words`` as far as memory allows. An n-gram is identified by a 64-bit hash.
 """
 
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from rooftree.sources.scratch import staged, stored
 ORDER = 3
 BACKOFF_FACTOR = 0.4
 
-# The words in a block of documents, and so also the n-grams in a hash bucket. It bounds the memory of every task.
+# The words in a block of documents, and so also the n-grams in a hash bucket. A task needs some 150 bytes for each.
 BLOCK_WORDS = 2**20
 _TABLE_ROW_NGRAMS = 2**16
 

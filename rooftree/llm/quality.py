@@ -183,7 +183,8 @@ def learn_quality(
     tagged = docs.select("doc_id", "text", _tags(metadata).alias("tags"))
     sample = labelled_sample(tagged, binary_labels(labels), rows_per_label)
     extracted = with_text_results(sample, extract, "ids array<int>, values array<float>", F.col("tags"))
-    table = extracted.drop("text", "tags").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    order = F.xxhash64("text", "tags", "label").alias("order")
+    table = extracted.select(order, "label", "weight", "ids", "values").toArrow().sort_by("order")
     model = FactorisationMachine(metadata)
     if len(table):
         ids, values = (pc.list_flatten(table[name]).to_numpy() for name in ("ids", "values"))
