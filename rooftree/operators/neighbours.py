@@ -1,8 +1,9 @@
 """The exact nearest neighbours of every point on the globe, by equi-joins on a grid.
 
-The search starts with a radius of a few metres and widens it only for the places that have not found enough neighbours
-yet. So a dense city is settled on a fine grid, and a wide search is made only by places with next to nothing around
-them, of which a cell can hold only a few. The grid is laid through space, which needs no care at poles or date line.
+The search starts with a radius that suits the densest spot, and widens it only for the places that have not found
+enough neighbours yet. So a dense city is settled on a fine grid, and a wide search is made only by places with next to
+nothing around them, of which a cell can hold only a few. The grid is laid through space, which needs no care at the
+poles or the date line.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from rooftree.operators.geo import COORDINATES
 from rooftree.operators.joins import hot_keys, lookup
-from rooftree.operators.rows import union_all
+from rooftree.operators.rows import named, union_all
 from rooftree.sources.scratch import stored
 
 EARTH_RADIUS_METRES = 6_371_000
-FIRST_RADIUS_METRES = 8
 WIDENING = 4
 
+# The first grid is the coarsest whose cells hold at most so many points. It decides the work, not the result.
+CROWDED_CELL_POINTS = 200
+
 _AXES = ("x", "y", "z")
 
 
@@ -33,6 +36,23 @@ def _in_space(place: Column) -> dict[str, Column]:
     return {axis: EARTH_RADIUS_METRES * part for axis, part in zip(_AXES, unit)}
 
 
+def _reach(radius: float) -> float:
+    """How far a point can be whose distance rounds to at most the radius. Cells are twice as wide."""
+    return radius + 0.501
+
+
+def _own_cell(radius: float) -> dict[str, Column]:
+    return {axis: F.floor(position / (2 * _reach(radius))) for axis, position in _in_space(F.col("point")).items()}
+
+
+def _radii(candidates: DataFrame, radius: float) -> list[float]:
+    """The radii to search with, in rising order up to the given one."""
+    cells = candidates.groupBy(*named(_own_cell(radius))).count()
+    if radius < 1 or cells.where(F.col("count") > CROWDED_CELL_POINTS).isEmpty():
+        return [radius]
+    return [*_radii(candidates, radius / WIDENING), radius]
+
+
 def _first(rows: DataFrame, count: int, group: list, order: list) -> DataFrame:
     """Each group's first rows. Spark applies such a limit before the shuffle too, so a large group stays spread."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
@@ -41,13 +61,11 @@ def _first(rows: DataFrame, count: int, group: list, order: list) -> DataFrame:
 
 def _nearest_within(sites: DataFrame, candidates: DataFrame, key: str, count: int, radius: float) -> DataFrame:
     """For each ``site``, up to ``count`` candidate points within the radius, nearest first, as ``found``."""
-    # The extra metre allows for rounding. A ball of this reach touches at most two cells along each axis.
-    reach = radius + 1
+    reach = _reach(radius)
     for axis, position in _in_space(F.col("site")).items():
         cells = F.sequence(*(F.floor((position + side) / (2 * reach)) for side in (-reach, reach)))
         sites = sites.withColumn(axis, F.explode(cells))
-    own_cell = {axis: F.floor(position / (2 * reach)) for axis, position in _in_space(F.col("point")).items()}
-    pairs = lookup(candidates.withColumns(own_cell), sites, _AXES, "inner")
+    pairs = lookup(candidates.withColumns(_own_cell(radius)), sites, _AXES, "inner")
     near = pairs.select("site", metres_between(F.col("site"), F.col("point")).alias("metres"), "point")
     nearest = _first(near.where(F.col("metres") <= radius), count, ["site"], ["metres", F.col("point")[key]])
     in_order = F.sort_array(F.collect_list(F.struct("metres", F.col("point")[key], "point")))
@@ -62,13 +80,10 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, max_metres: float) -
     """
     if k < 1 or max_metres < 0:
         raise ValueError("a search needs at least one neighbour and a distance that is not negative")
-    radii = [max_metres]
-    while radii[0] > FIRST_RADIUS_METRES:
-        radii.insert(0, radii[0] / WIDENING)
     lowest = _first(points, k + 1, list(COORDINATES), [key])
     candidates = stored(lowest.select(F.struct(*points.columns).alias("point")))
     searching, settled = points.select(F.struct(*COORDINATES).alias("site")).distinct(), []
-    for radius in radii:
+    for radius in _radii(candidates, max_metres):
         found = stored(_nearest_within(searching, candidates, key, k + 1, radius))
         is_settled = (F.size("found") > k) | F.lit(radius == max_metres)
         settled.append(found.where(is_settled).select("site.*", "found"))

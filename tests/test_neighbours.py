@@ -3,6 +3,9 @@
 from math import asin, cos, floor, radians, sin, sqrt
 from random import Random
 
+import pytest
+
+from rooftree.operators import neighbours
 from rooftree.operators.neighbours import nearest_neighbours
 from tests.compare import assert_rows, assert_scalable_plan
 from tests.tables import frame
@@ -14,7 +17,9 @@ def metres(one: tuple, other: tuple) -> int:
     return floor(2 * 6_371_000 * asin(sqrt(min(haversine, 1))) + 0.5)
 
 
-def test_crowds_ties_poles_and_the_date_line(spark):
+@pytest.mark.parametrize("crowded", [5, 1000], ids=["all grids", "one grid"])
+def test_crowds_ties_poles_and_the_date_line(spark, monkeypatch, crowded):
+    monkeypatch.setattr(neighbours, "CROWDED_CELL_POINTS", crowded)
     random, places = Random(3), [(10.0, 20.0)] * 150 + [(0.0, 0.0), (-0.0, -0.0), (-50.0, 5.0)]
     for spread in (1e-5, 1e-3, 0.05):
         places += [(10 + random.gauss(0, spread), 20 + random.gauss(0, spread)) for _ in range(80)]
