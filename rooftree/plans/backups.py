@@ -87,7 +87,7 @@ def snapshot_retention(spark: SparkSession, data_dir: str, as_of: str | None = N
     is_old = F.col("finished_at") < report_time - days(keep_days)
     return (
         store.listing()
-        .select("*", F.inline("contents"))
+        .select("*", F.inline_outer("contents"))
         .select(
             F.col("name").alias("snapshot_name"),
             "table_name",
