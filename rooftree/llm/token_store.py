@@ -77,7 +77,8 @@ def _serialise(encoder: TextEncoder, texts: pa.Array, id_type: str, end_id: int
 def train_dictionary(arrays: list[bytes]) -> bytes:
     """A Zstandard dictionary for such arrays. If they are too few to train on, they are the dictionary themselves."""
     if len(arrays) < 10 or sum(map(len, arrays)) < DICTIONARY_BYTES:
-        return b"".join(arrays)
+        # The leading zeros keep ids from being taken for a trained dictionary's header.
+        return bytes(8) + b"".join(arrays)
     return zstandard.train_dictionary(DICTIONARY_BYTES, arrays, k=200, d=8, level=COMPRESSION_LEVEL).as_bytes()
 
 
