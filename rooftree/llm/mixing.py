@@ -9,12 +9,14 @@ the documents' places are computed with Spark's own functions.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from math import ceil, floor, gcd, isfinite
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.llm.sampling import uniform
+from rooftree.operators.ordered import place_in_order
 from rooftree.operators.ranges import MAX_RANGES, RANGES_PER_PARTITION
 from rooftree.operators.rows import literal, with_value
 from rooftree.session import shuffle_partitions
@@ -93,15 +95,21 @@ def _timetable(spark: SparkSession, blocks: Sequence[int], weights: Sequence[flo
     return slots, min((periods * len(order) + own[rest] for (periods, rest), own in limiting), default=0)
 
 
-def _with_rank(rows: DataFrame, slices: Column, seed: int) -> DataFrame:
-    """Number each source's rows from 0 in an order drawn from their ids, sorting a slice of a source at a time."""
-    draw = uniform("doc_id", F.lit(seed))
-    sliced = rows.withColumn("slice", F.floor(draw * slices))
-    earlier_slices = F.sum("count").over(Window.partitionBy("source").orderBy("slice")) - F.col("count")
-    # There are at most MAX_RANGES + RESOLUTION slices.
-    starts = sliced.groupBy("source", "slice").count().select("source", "slice", earlier_slices.alias("start"))
-    place = F.row_number().over(Window.partitionBy("source", "slice").orderBy(draw, "doc_id"))
-    return sliced.join(F.broadcast(starts), ["source", "slice"]).withColumn("rank", F.col("start") + place - 1)
+def _with_rank(rows: DataFrame, sizes: Sequence[int], seed: int) -> DataFrame:
+    """Number each source's rows from 0 in an order drawn from their ids.
+
+    A source is cut into slices in proportion to its size, at most ``MAX_RANGES + RESOLUTION`` in all, so that a large
+    source is sorted by many tasks.
+    """
+    wanted = min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    per_row = wanted / max(sum(sizes), 1)
+    slices, draw = [ceil(size * per_row) for size in sizes], uniform("doc_id", F.lit(seed))
+    own_slices, first_slice, first_row = (
+        F.get(literal(list(values), "array<bigint>"), "source")
+        for values in (slices, accumulate(slices, initial=0), accumulate(sizes, initial=0))
+    )
+    sliced = rows.withColumn("slice", (first_slice + F.floor(draw * own_slices)).cast("int"))
+    return sliced.withColumn("rank", place_in_order(sliced, "slice", draw, "doc_id") - first_row)
 
 
 def _schedule(docs: DataFrame, weights: Mapping[Source, float] | None, block_rows: int, seed: int) -> DataFrame:
@@ -115,12 +123,10 @@ def _schedule(docs: DataFrame, weights: Mapping[Source, float] | None, block_row
     slots, end = _timetable(docs.sparkSession, list(blocks.values()), [weights.get(source, 0) for source in sources])
     period = max(sum(map(len, slots)), 1)
 
-    slice_rows = sum(sizes.values()) / min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession))
-    slices = literal([ceil(sizes[source] / slice_rows) for source in sources], "array<int>")
     number = F.coalesce(F.array_position(literal(sources, "array<string>"), F.col("source")), F.lit(len(sources))) - 1
     rows = docs.select(F.struct("*").alias("row"), "doc_id", number.cast("int").alias("source"))
     own_slots = F.get(literal(slots, "array<array<int>>"), "source")
-    placed = _with_rank(rows, F.get(slices, "source"), seed).withColumns(
+    placed = _with_rank(rows, [sizes[source] for source in sources], seed).withColumns(
         {"block": F.expr(f"rank div {block_rows}"), "share": F.nullif(F.size(own_slots), F.lit(0))}
     )
     slot = F.expr("block div share") * period + F.get(own_slots, (F.col("block") % F.col("share")).cast("int"))
