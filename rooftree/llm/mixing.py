@@ -163,5 +163,5 @@ def schedule_sources(
 def mix_sources(
     docs: DataFrame, weights: Mapping[Source, float] | None = None, block_rows: int = 4, seed: int = 0
 ) -> DataFrame:
-    """The rows, unchanged, that ``schedule_sources`` selects."""
-    return _schedule(docs, weights, block_rows, seed).where("selected").select("row.*")
+    """The rows, unchanged, that ``schedule_sources`` selects, in the order of the mix."""
+    return _schedule(docs, weights, block_rows, seed).where("selected").orderBy("position").select("row.*")

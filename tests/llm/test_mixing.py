@@ -54,6 +54,7 @@ def test_the_mix_is_earliest_deadline_first_until_a_source_runs_dry(spark, with_
 
     again = schedule_sources(docs.repartition(5), weights, block_rows=2)
     assert_rows(again, [row[:-1] for row in rows])
+    assert mix_sources(docs, weights, block_rows=2).collect() == [row[:3] for row in mix]
 
 
 def test_default_weights_rein_in_only_the_large_sources(spark):
