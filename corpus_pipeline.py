@@ -43,7 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep as many documents of each source as the mix has room for, which reins in the large sources.
+    """Interleave the sources, keeping as many documents of each as the mix has room for. Large sources are reined in.
 
     Null is a source of its own. Every row counts as one document, also a repeated one or one without text or id.
     """
