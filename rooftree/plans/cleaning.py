@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.concurrency import run_together
 from rooftree.functions import fields
 from rooftree.functions.fields import standard_rules
 from rooftree.functions.repaired import repaired_rules
@@ -13,7 +12,6 @@ from rooftree.operators import cleaning
 from rooftree.operators.cleaning import LISTING_ORDER, RAW_TEXTS, FieldRules
 from rooftree.operators.rows import named
 from rooftree.sources.schemas import HOUSE_TYPES, PROPERTIES, RAW_LISTINGS
-from rooftree.sources.scratch import staged
 from rooftree.sources.warehouse import Warehouse
 
 CLEAN_LISTINGS = "clean_listings"
@@ -58,14 +56,14 @@ def deduplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_clean_tables(
     raw: DataFrame, out: Warehouse, rules: FieldRules = standard_rules, arrival: Sequence[str] = LISTING_ORDER
 ) -> DataFrame:
-    """Replace the tables ``clean_listings`` and ``dropped_listings`` from one reading, and return the clean one."""
-    with staged(cleaning.without_spare_texts(cleaning.screen(raw, rules, arrival))) as screened:
-        clean, _ = run_together(
-            out.spark,
-            lambda: out.replace(CLEAN_LISTINGS, cleaning.accepted(screened, arrival)),
-            lambda: out.replace(DROPPED_LISTINGS, cleaning.rejected(screened, arrival)),
-        )
-    return clean
+    """Replace the tables ``clean_listings`` and ``dropped_listings`` from one reading, and return the clean one.
+
+    The raw texts, which are most of the bytes, are written once. Beside them, ``typed`` holds what could be read.
+    """
+    screened = cleaning.without_spare_texts(cleaning.screen(raw, rules, arrival))
+    rows = screened.select(*arrival, "house_id", *RAW_TEXTS, "reason", "typed")
+    with out.splitting_off(DROPPED_LISTINGS, rows, F.isnotnull("reason")) as sound:
+        return out.replace(CLEAN_LISTINGS, cleaning.accepted(sound, arrival))
 
 
 def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -81,10 +81,13 @@ class Folder:
         parent = Folder(self.spark, self._hadoop_path.getParent().toString())
         with parent.temporary_child("_unpublished") as draft:
             yield draft.path
-            if unless and unless(draft.path):
-                return
-            if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-                raise FileExistsError(f"could not publish {self.path}; is another writer at work?")
+            if not (unless and unless(draft.path)):
+                draft.publish_as(self)
+
+    def publish_as(self, target: "Folder") -> None:
+        """Rename this draft to a path on the same file system that does not exist yet."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"could not publish {target.path}; is another writer at work?")
 
     @cached_property
     def _hadoop_path(self) -> JavaObject:

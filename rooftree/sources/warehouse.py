@@ -1,10 +1,11 @@
 """A folder of Parquet tables, each stored as the file or folder ``<name>.parquet``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,6 +111,18 @@ class Warehouse:
         """Make the rows the table's whole content and return them as stored."""
         return self._publish(name, rows, self._folder(name).next_version())
 
+    @contextmanager
+    def splitting_off(self, name: str, rows: DataFrame, belongs: Column) -> Iterator[DataFrame]:
+        """Replace the table with the rows that belong in it, and stage the others for the block, all in one write."""
+        with self._folder(name).temporary_child("_unpublished") as draft:
+            rows.withColumn("belongs", belongs.eqNullSafe(True)).write.partitionBy("belongs").parquet(draft.path)
+            own, others = draft / "belongs=true", draft / "belongs=false"
+            if own.exists():
+                own.publish_as(self._folder(name).next_version())
+            else:
+                self.replace(name, self._scan([], rows.schema))
+            yield self._scan([others.path] if others.exists() else [], rows.schema)
+
     def copy_absent(self, source: "Warehouse", names: Iterable[str]) -> None:
         """Copy those of the source's tables that have no files here yet."""
         absent = [name for name in names if not (self.exists(name) and self.read(name).inputFiles())]

@@ -30,7 +30,7 @@ def test_every_dropped_row_is_quarantined_and_a_rerun_changes_nothing(spark, mak
         cleaning.clean_listings(spark, folder, out.root)
         kept = ("sound", 1, 300_000, "1 Elm St", "Ashby", "QA", "12345", 3, 2, 1500)
         assert_rows(out.read(cleaning.CLEAN_LISTINGS), [kept])
-        dropped = out.read(cleaning.DROPPED_LISTINGS).drop("house_id")
+        dropped = out.read(cleaning.DROPPED_LISTINGS).drop("house_id", "typed")
         assert_rows(dropped, {(*row[:5], reasons[row[0]]) for row in raw if row[0] in reasons})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from rooftree.operators import joins
 from rooftree.operators.selection import Selection
-from rooftree.plans import crawl, dashboard, loading, maps, security, valuation
+from rooftree.plans import cleaning, crawl, dashboard, loading, maps, security, valuation
 from rooftree.sources.schemas import LATEST_PRICES, RAW_LISTINGS
 from rooftree.sources.warehouse import Warehouse
 from rooftree.streaming import sinks
@@ -67,6 +67,11 @@ def test_a_load_looks_for_unseen_houses_once(spark, small_dir, written):
     assert not re.search("CartesianProduct|NestedLoop|Python", "".join(written.values()))
 
 
+def test_cleaning_writes_the_raw_texts_once(spark, small_dir, written):
+    cleaning.clean_listings(spark, small_dir)
+    assert sum("links#" in plan for plan in written.values()) == 1
+
+
 def test_pages_behind_a_refusal_are_not_parsed(spark, small_dir, written):
     crawl.crawl_search_pages(spark, small_dir)
     above, below = plan_for(written, "raw_cards").split("ArrowEvalPython")
