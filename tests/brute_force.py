@@ -121,7 +121,8 @@ class _TreeBuilder(HTMLParser):
 def tree(html: str | None) -> Node:
     """The page as the standard library's parser reads it."""
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    # That parser would decode the "&copy" of "&copy=2" in an attribute, which HTML leaves as it is.
+    builder.feed(re.sub("<[A-Za-z][^>]*", lambda tag: re.sub("&(?=[A-Za-z0-9]+=)", "&amp;", tag[0]), html or ""))
     builder.close()
     return builder.path[0]
 
