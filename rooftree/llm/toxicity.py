@@ -18,6 +18,7 @@ from rooftree.llm.sampling import binary_labels, labelled_sample
 from rooftree.llm.subsequences import SUBSEQUENCES, Landmarks, project
 from rooftree.llm.texts import GAP, WordMemo, fold_letters, lists, owners, ranges, strings
 from rooftree.llm.workers import BuiltPerWorker, with_text_results
+from rooftree.operators.joins import lookup
 from rooftree.sources.scratch import staged, stored
 
 # A longer word is covered by terms of this length that overlap by half.
@@ -145,7 +146,7 @@ def suspect_terms(occurrences: DataFrame) -> DataFrame:
     terms = suspects.where(~F.col("cue").endswith("-")).select(F.col("cue").alias("term"))
     beyond_chance = (F.col("cue") == F.col("term")) & (F.col("evidence") >= log(cues + 1))
     best = F.max(F.struct(beyond_chance.alias("beyond_chance"), "evidence", "cue"))
-    return _with_cues(terms).join(suspects, "cue").groupBy("term").agg(best.alias("best"))
+    return lookup(_with_cues(terms), suspects, ["cue"], "inner").groupBy("term").agg(best.alias("best"))
 
 
 def label_sentences(occurrences: DataFrame) -> DataFrame:
@@ -156,8 +157,7 @@ def label_sentences(occurrences: DataFrame) -> DataFrame:
     a high rank keeps out the harmless words that near copies of one toxic text share.
     """
     sentences = (
-        occurrences.where(F.col("label") == 1)
-        .join(suspect_terms(occurrences), "term")
+        lookup(occurrences.where(F.col("label") == 1), suspect_terms(occurrences), ["term"], "inner")
         .groupBy("doc_id", "sentence")
         .agg(F.max(F.struct("best", "term")).alias("worst"))
         .withColumn("rank", F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("worst.best"))))
