@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftree.operators.market import share_label
 from rooftree.operators.selection import ALL, Selection
-from rooftree.plans import backups, dashboard, market
+from rooftree.plans import backups, dashboard, market, saved_views
 from rooftree.plans.dashboard_sql import LISTING_WIDE
 from tests.compare import assert_rows, plan_of, run_sql
 from tests.tables import frame
@@ -72,6 +72,6 @@ def test_backup_reports_take_names(spark, awkward_dir):
 def test_scans_get_their_filters_and_only_their_columns(spark, sample_dir, with_settings):
     with_settings({"spark.sql.maxMetadataStringLength": "1000"})
     assert "ReadSchema: struct<price:double,city_id:bigint>" in plan_of(market.top_cities(spark, sample_dir))
-    filtered = plan_of(dashboard.filter_listings(spark, sample_dir))
+    filtered = plan_of(saved_views.family_homes(spark, sample_dir))
     assert "GreaterThanOrEqual(price,200000.0)" in filtered and "In(state, [QA,ZE])" in filtered
     assert "LessThan(bedrooms,10)" in plan_of(market.averages_by_bedrooms(spark, sample_dir))
