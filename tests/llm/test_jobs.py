@@ -7,8 +7,10 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from rooftree import cli
 from rooftree.llm import jobs, jobs_sql
 from rooftree.sources.scratch import stored
 from tests.compare import assert_matches_sql, assert_rows
@@ -73,6 +75,29 @@ def test_every_document_has_a_place_of_its_own_in_the_mix(spark, small_dir):
     assert len({row.position for row in jobs.source_mix(spark, small_dir).collect()}) == len(texts_of(small_dir))
 
 
+def test_the_command_line_takes_weights(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "start_session", lambda master: spark)
+    target = str(tmp_path / "mix")
+    cli.main(["--save", target, "source_mix", small_dir, "--weights", '{"src0": 3, "src1": 1}'], modules=[jobs])
+    mix = spark.read.parquet(target).where("selected").groupBy("source", "weight").agg(F.count_distinct("block"))
+    assert_rows(mix, [("src0", 0.75, 3), ("src1", 0.25, 1)])
+
+
+@pytest.mark.parametrize(
+    ("job", "folds", "fold"), [(jobs.document_languages, 3, 1), (jobs.document_quality, 4, 2)], ids=["lang", "quality"]
+)
+def test_held_out_labels_and_sources_change_no_score(spark, small_dir, tmp_path, job, folds, fold):
+    def is_held_out(row: tuple) -> bool:
+        return zlib.crc32(str(row.doc_id).encode()) % folds == fold
+
+    docs = [row._replace(source=None, n_chars=0) for row in reversed(read_rows(small_dir, jobs.DOCUMENTS))]
+    docs = [row._replace(lang="xx") if is_held_out(row) else row for row in docs]
+    labels = [(row.doc_id, row.quality ^ is_held_out(row)) for row in read_rows(small_dir, jobs.LABELS)]
+    write_file(tmp_path / "documents.parquet", docs, f"doc_id long, text string, {MORE_COLUMNS}")
+    write_file(tmp_path / "labels.parquet", labels, "doc_id long, quality int")
+    assert_rows(job(spark, str(tmp_path)), job(spark, small_dir))
+
+
 def test_token_files_and_counts(spark, small_dir):
     rows = texts_of(small_dir)
     assert_rows(jobs.token_files(spark, small_dir), token_digests(rows))
