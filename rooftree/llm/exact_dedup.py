@@ -92,3 +92,14 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
         (F.col("opens") & (F.col("range") == F.coalesce("first_range", "range"))).alias("kept"),
         "text_sha256",
     )
+
+
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """The rows, unchanged, that ``find_exact_copies`` keeps."""
+
+    def key(digest: Column | str) -> Column:
+        return F.concat_ws(":", F.col("doc_id").cast("string"), digest).alias("key")
+
+    keepers = find_exact_copies(docs).where("kept").select(key("text_sha256"))
+    rows = docs.select(key(F.sha2(normalised(F.col("text")), 256)), F.struct("*").alias("row"))
+    return rows.join(keepers, "key").dropDuplicates(["key"]).select("row.*")

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftree.llm import exact_dedup
-from rooftree.llm.exact_dedup import find_exact_copies, sorted_runs
+from rooftree.llm.exact_dedup import drop_exact_copies, find_exact_copies, sorted_runs
 from tests.compare import assert_rows, plan_of
 from tests.llm.documents import LONG_TEXT, ODD_ROWS, documents, with_clashing_columns
 
 ROWS = [
     *ODD_ROWS,
-    *((10, LONG_TEXT.replace(" ", "\t ")), (11, LONG_TEXT + "!"), (12, "a b"), (13, " a b"), (14, "A b"), (15, "a b")),
+    *((10, LONG_TEXT.replace(" ", "\t ")), (11, LONG_TEXT + "!")),
+    *((12, "a b"), (13, " a b"), (14, "A b"), (15, "a\u00a0b")),
     *((5000 - n, "hot\r\n text" if n % 2 else "hot text") for n in range(600)),
     *((None, "hot text"), (4401, "hot text")),
     *((100 + n, f"{'a shared beginning ' * 9}{n % 700}") for n in range(1200)),
@@ -45,5 +46,13 @@ def test_texts_are_shuffled_once_and_neither_copies_nor_a_shared_beginning_crowd
     assert max(Counter(row.range for row in runs.collect()).values()) < len(ROWS) / 10
 
 
+def test_the_kept_rows_come_back_unchanged(spark):
+    rows = [(3, "a b"), *[(2, "a\n b")] * 2, (2, "c"), (None, "c"), (None, "d"), (7, ""), (6, None)]
+    docs = with_clashing_columns(documents(spark, rows))
+    kept = drop_exact_copies(docs)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), [(2, "a\n b"), (2, "c"), (None, "d"), (6, None)])
+
+
 def test_no_rows(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []
