@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.texts import bounds_of, extend_hashes, lists, owners, ranges, split_words
+from rooftree.llm.texts import extend_hashes, lists, owners, ranges, split_words
 from rooftree.llm.workers import whole_text, with_text_results
 from rooftree.operators.joins import lookup
 from rooftree.operators.rows import union_all

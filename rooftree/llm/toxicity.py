@@ -192,8 +192,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the SVM's ``margin`` and a ``score`` from 0 to 1 to every row, from its whole text however long.
 
     The score passes 0.5 where the margin passes 0. A null text, one without letters, and any text under a model that
-    saw no toxic label get the neutral margin and a score of 0.018. Repeated rows are each scored, columns with those names
-    are replaced, and no rows give no rows.
+    saw no toxic label get the neutral margin and a score of 0.018. Repeated rows are each scored, columns with those
+    names are replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     judged = with_text_results(docs, lambda texts: [shared.value.margins(texts)], "margin double")

@@ -19,7 +19,6 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rooftree.llm.components import join_labels
 from rooftree.llm.workers import ship_package

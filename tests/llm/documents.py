@@ -20,7 +20,7 @@ ODD_ROWS = [
     (3, "12 34 !?"),
     *[(4, "the same row twice over")] * 2,
     (4, "another text under that id"),
-    (5, "Ünï \x00 cödé 🏡 日本語 é İstanbul"),
+    (5, "Ünï \x00 cödé 🏡 日本語 e\u0301\u00a0İstanbul"),
     (2**62, LONG_TEXT),
 ]
 

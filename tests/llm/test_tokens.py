@@ -25,10 +25,10 @@ from tests.llm.documents import ODD_ROWS, documents, prose, with_clashing_column
 
 # Pieces that make cutting a text hard: runs of white space, contractions, special tokens, marks and wide characters.
 PIECES = [
-    *(" ", " ", "  ", "\n", "\n\n", "\t", " ", " ", "　", "\x1c", "\x85", "\x00"),
+    *(" ", " ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85", "\x00"),
     *("the", " House", " ab", "a" * 40, "'", "'s", "'ll", "l", "12", "3", ".", ",", "!?", ";", "...", "-"),
     *("<|endoftext|>", "<|startoftext|>", "<|", "|>", "<|ENDOFTEXT|>"),
-    *("é", "e", "́", "İ", " İİ", "Σ", "ß", "ʹ", ";", "ª", "×", "日本", "🏡", "ᄀ", "ᅡ"),
+    *("é", "e", "\u0301", "İ", " İİ", "Σ", "ß", "\u02b9", "\u037e", "ª", "×", "日本", "🏡", "\u1100", "\u1161"),
 ]
 tricky_texts = st.lists(st.sampled_from(PIECES), max_size=120).map("".join)
 both_tokenizers = pytest.mark.parametrize("name", [COUNTING_TOKENIZER, TRAINING_TOKENIZER])
