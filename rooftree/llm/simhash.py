@@ -82,8 +82,9 @@ def drop_near_copies(
 
     Null ids come last, and the hash of the text decides between rows with the same id.
     """
-    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text")).alias("key")
-    prints = with_fingerprints(docs.select(key, "text"), shingle_words)
-    keepers = _groups(prints, "key", max_distance).groupBy("root").agg(F.min("lowest").alias("key"))
-    rows = docs.select(key, F.struct("*").alias("row"))
-    return rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = _groups(with_fingerprints(docs.select(key.alias("key"), "text"), shingle_words), "key", max_distance)
+    # Joined as text, the key needs no cast, so that the join's shuffle also serves to drop repeated rows.
+    keepers = groups.groupBy("root").agg(F.min("lowest").cast("string").alias("key"))
+    rows = docs.select(key.cast("string").alias("key"), F.struct("*").alias("row"))
+    return rows.join(keepers, "key").dropDuplicates(["key"]).select("row.*")

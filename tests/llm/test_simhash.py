@@ -12,7 +12,7 @@ import xxhash
 from rooftree.llm import vantage
 from rooftree.llm.components import connected_components
 from rooftree.llm.simhash import drop_near_copies, find_near_copies
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.llm.documents import ODD_ROWS, documents, with_clashing_columns
 from tests.tables import frame
 
@@ -88,7 +88,7 @@ def test_components_of_chains_hubs_and_cycles(spark):
     assert_rows(found, [(node, root) for node, root in expected.items() if node != root])
 
 
-def test_groups_of_near_copies_and_odd_rows(spark):
+def test_groups_of_near_copies_and_odd_rows(spark, with_settings):
     words = [f"w{number}" for number in range(1500)]
     edited = [(100 + n, " ".join([*words[: 50 * n], "EDIT", *words[50 * n :]])) for n in range(12)]
     rows = [*ODD_ROWS, *edited, *((200 + n, "Two  WORDS" if n % 2 else "two\nwords") for n in range(30))]
@@ -96,8 +96,9 @@ def test_groups_of_near_copies_and_odd_rows(spark):
     assert_rows([(doc_id, own % 2**64, group) for doc_id, own, group in find_near_copies(docs).collect()], expected)
     assert len({own for _, own, group in expected if group == 100}) > 1
 
-    kept = drop_near_copies(docs)
-    assert kept.columns == docs.columns
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_copies(docs.repartition(2))
+    assert kept.columns == docs.columns and "Exchange" not in plan_of(kept).partition("SortMergeJoin")[0]
     assert_rows(kept.select("doc_id"), [(None,), (-5,), (3,), (4,), (4,), (5,), (100,), (200,), (2**62,)])
 
 
