@@ -32,7 +32,7 @@ from rooftree.sources.schemas import (
     STATES,
     UNBANDED_HOUSES,
 )
-from rooftree.sources.scratch import cut_lineage, staged
+from rooftree.sources.scratch import cut_lineage, staged, staged_during
 from rooftree.sources.warehouse import Warehouse
 
 LOADED_FIELDS = ("house_id", "price", "street", "city", "state", "bedrooms", "bathrooms", "sqft")
@@ -97,10 +97,9 @@ def load(tables: Warehouse, listings: DataFrame) -> DataFrame:
     New houses priced in no band go to the table ``unbanded_houses``; their places are still added.
     """
     new = with_price_band(new_rows(listings, tables.read(PROPERTIES), ["house_id"]), tables.read(HOUSE_TYPES))
-    with staged(new) as unseen:
+    with staged_during(new, lambda: add_places(tables, listings)) as unseen:
 
         def insert() -> DataFrame:
-            add_places(tables, listings)
             added = add_houses(tables, unseen)
             add_details(tables, listings)
             return added
@@ -156,9 +155,9 @@ def _described(tables: Warehouse, houses: DataFrame) -> DataFrame:
 
 def load_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert what is new in the raw table into an existing model. Return every house, flagging the added ones."""
-    tables = working_copy(spark, data_dir, out_dir, MODEL_TABLES)
-    known = tables.read(PROPERTIES)
-    with staged(_clean(spark, data_dir)) as listings:
+    source, tables = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir)
+    with staged_during(_clean(spark, data_dir), lambda: tables.copy_absent(source, MODEL_TABLES)) as listings:
+        known = tables.read(PROPERTIES)
         added = load(tables, listings)
     houses = known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
     return _described(tables, houses).select("house_id", *DESCRIPTION, "is_new")

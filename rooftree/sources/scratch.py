@@ -1,12 +1,13 @@
 """Intermediate results in the folder that the whole cluster shares, where losing an executor cannot lose them."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftree.concurrency import run_together
 from rooftree.session import is_single_process
 from rooftree.sources.folders import Folder
 
@@ -54,3 +55,10 @@ def staged(frame: DataFrame, **options: str) -> Iterator[DataFrame]:
     with Folder(spark, shared_folder(spark)).temporary_child("staged") as folder:
         frame.write.options(**options).parquet(folder.path)
         yield spark.read.schema(frame.schema).parquet(folder.path)
+
+
+@contextmanager
+def staged_during(frame: DataFrame, other_work: Callable[[], object]) -> Iterator[DataFrame]:
+    """Like ``staged``, with independent work done side by side. The block starts when both are finished."""
+    with ExitStack() as stack:
+        yield run_together(frame.sparkSession, lambda: stack.enter_context(staged(frame)), other_work)[0]
