@@ -147,12 +147,15 @@ class WordMemo:
 
     SLOTS = 2**22
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 1024**2):
-        self._compute, self._max_bytes = compute, max_bytes
-        self._words, self._slots = pa.array(["a"]), np.zeros(self.SLOTS, np.int32)
-        self._results = compute(self._words)
-
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def __init__(self, max_bytes: int = 48 * 1024**2):
+        self._max_bytes, self._slots = max_bytes, np.zeros(self.SLOTS, np.int32)
+        # Unused slots point at this first word.
+        self._words, self._results = pa.array(["a"]), None
+
+    def apply(self, compute: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+        """``compute`` must always be the same. Not keeping it lets a model and its memo be freed without a cycle."""
+        if self._results is None:
+            self._results = compute(self._words)
         coded = words.dictionary_encode()
         distinct = coded.dictionary
         slots = _hash_each(distinct) % self.SLOTS
@@ -160,7 +163,7 @@ class WordMemo:
         is_fresh = pc.not_equal(self._words.take(places), distinct).to_numpy(zero_copy_only=False)
         fresh = distinct.filter(is_fresh)
         places[is_fresh] = len(self._words) + np.arange(len(fresh))
-        self._results = pa.concat_arrays([self._results, self._compute(fresh)])
+        self._results = pa.concat_arrays([self._results, compute(fresh)])
         self._words = pa.concat_arrays([self._words, fresh])
         results = self._results.take(places)
         if len(distinct) and self._words.nbytes + self._results.nbytes > self._max_bytes:

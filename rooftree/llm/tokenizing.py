@@ -122,7 +122,7 @@ class TextEncoder(BuiltPerWorker):
 
     @cached_property
     def _remembered(self) -> WordMemo:
-        return WordMemo(self._encode_pieces)
+        return WordMemo()
 
     def _encode_each(self, pieces: pa.Array, are_words: bool = False) -> pa.ListArray:
         """The ids of each piece. Single words go to the library as one text, which it handles faster than a list."""
@@ -150,7 +150,7 @@ class TextEncoder(BuiltPerWorker):
         """The ids of all texts end to end, and their bounds."""
         if self.keeps_words_apart:
             pieces, bounds = _cut_after_words(texts, self._punctuation)
-            encoded = self._remembered(pieces)
+            encoded = self._remembered.apply(self._encode_pieces, pieces)
         else:
             encoded, bounds = self._encode_each(texts), np.arange(len(texts) + 1)
         return encoded.flatten().to_numpy(), bounds_of(sums(encoded.value_lengths().to_numpy(), bounds))

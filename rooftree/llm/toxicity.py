@@ -62,14 +62,17 @@ class ToxicityModel(BuiltPerWorker):
     direction: np.ndarray
 
     @cached_property
-    def _term_margins(self) -> WordMemo:
-        return WordMemo(lambda terms: pa.array(project(terms, self.direction) + NEUTRAL_MARGIN))
+    def _remembered(self) -> WordMemo:
+        return WordMemo()
+
+    def _term_margins(self, terms: pa.Array) -> pa.Array:
+        return pa.array(project(terms, self.direction) + NEUTRAL_MARGIN)
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The margin of each text's worst term, and at least the neutral one."""
         terms, bounds = split_terms(texts)
         worst = np.full(len(texts), NEUTRAL_MARGIN)
-        np.maximum.at(worst, owners(bounds), self._term_margins(terms).to_numpy())
+        np.maximum.at(worst, owners(bounds), self._remembered.apply(self._term_margins, terms).to_numpy())
         return worst
 
 

@@ -74,6 +74,8 @@ def with_text_results(docs: DataFrame, compute: Callable[..., Sequence], schema:
     results = arrow_schema(schema)
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
+        # Workers are reused, and Arrow holds on to the memory of whatever ran in this one before.
+        pa.default_memory_pool().release_unused()
         parts = (compute(*(column[part] for column in columns)) for part in slices(columns[0]))
         return pa.concat_arrays([pa.record_batch(list(part), results).to_struct_array() for part in parts])
 

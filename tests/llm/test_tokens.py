@@ -8,6 +8,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -91,10 +92,10 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
 
 def test_a_full_or_crowded_memo_changes_no_result(monkeypatch):
     monkeypatch.setattr(WordMemo, "SLOTS", 16)
-    random, memo = Random(1), WordMemo(pa.compute.utf8_upper, max_bytes=400)
+    random, memo = Random(1), WordMemo(max_bytes=400)
     for _ in range(50):
         words = [f"w{random.randrange(60)}" for _ in range(random.randrange(30))]
-        assert memo(pa.array(words, pa.string())).to_pylist() == [word.upper() for word in words]
+        assert memo.apply(pc.utf8_upper, pa.array(words, pa.string())).to_pylist() == [word.upper() for word in words]
 
 
 def test_counts_of_odd_rows_and_of_none(spark):
