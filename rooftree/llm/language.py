@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.llm.sampling import labelled_sample
-from rooftree.llm.texts import bounds_of, fold_letters, ranges, strings, sums, translate
+from rooftree.llm.texts import SYMBOLS, bounds_of, fold_letters, ranges, strings, sums, translate
 from rooftree.llm.workers import BuiltPerWorker, with_text_results
 from rooftree.operators.rows import unused_name
 
@@ -27,6 +27,9 @@ BLOCK_LETTERS = 256
 # A language's exemplar consists of passages of this many letters from all over its sampled documents.
 PASSAGE_LETTERS = 96
 
+# Matches of up to this many letters are found by chance. A text whose phrases are shorter still fits no language.
+CHANCE_LETTERS = 2
+
 _PADDING = 0
 
 
@@ -76,6 +79,8 @@ class CrossParser:
         self._table = table.ravel()
         # Naming a phrase takes a place in the exemplar and a length. This evens out exemplars of different sizes.
         self.bits_per_phrase = log2(len(exemplar) * BLOCK_LETTERS)
+        # An exemplar too short to hold all pairs of letters offers shorter matches, even to its own language.
+        self.chance_letters = np.clip(log2(len(exemplar)) / log2(SYMBOLS), 1, CHANCE_LETTERS)
 
     def count_phrases(self, blocks: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of letters."""
@@ -113,13 +118,16 @@ class LanguageModel(BuiltPerWorker):
         letters, bounds = fold_letters(texts)
         blocks, block_bounds = _blocks(letters, bounds)
         phrase_bits = np.array([parser.bits_per_phrase for parser in self._parsers.values()])
-        phrases = np.column_stack([parser.count_phrases(blocks) for parser in self._parsers.values()])
-        bits = sums(phrases, block_bounds) * phrase_bits
+        per_block = np.column_stack([parser.count_phrases(blocks) for parser in self._parsers.values()])
+        phrases = sums(per_block, block_bounds)
+        bits = phrases * phrase_bits
         extra_phrases = (bits - bits.min(axis=1, keepdims=True)) / phrase_bits.max()
-        lengths = np.diff(bounds)
+        lengths, best = np.diff(bounds), bits.argmin(axis=1)
+        chance_letters = np.array([parser.chance_letters for parser in self._parsers.values()])
+        beyond_chance = np.maximum(phrases[np.arange(len(best)), best] - lengths / chance_letters[best], 0)
         return (
-            pa.array([UNDETERMINED, *self._parsers]).take(np.where(lengths, bits.argmin(axis=1) + 1, 0)),
-            np.where(lengths, 1 / np.exp(-extra_phrases).sum(axis=1), 0.0),
+            pa.array([UNDETERMINED, *self._parsers]).take(np.where(lengths, best + 1, 0)),
+            np.where(lengths, np.exp(-beyond_chance) / np.exp(-extra_phrases).sum(axis=1), 0.0),
             pa.array(bits.min(axis=1) / np.maximum(lengths, 1), mask=lengths == 0),
         )
 
@@ -150,9 +158,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``bits_per_letter`` to every row, from its whole text however long.
 
     The language with the fewest normalised phrases wins; of tied ones, the first by name. ``score`` is its share of
-    the evidence, from 0 to 1, where each extra phrase makes a language e times less likely. A null text, one without
-    letters, and any text under a model that learned nothing get ``und``, score 0 and null bits. Repeated rows are each
-    labelled, columns with those names are replaced, and no rows give no rows.
+    the evidence, from 0 to 1, where each extra phrase makes a language e times less likely. So does each phrase beyond
+    those that chance matches would need, so random letters and unlearned scripts score near 0 whichever language wins.
+
+    A null text, one without letters, and any text under a model that learned nothing get ``und``, score 0 and null
+    bits. Repeated rows are each labelled, columns with those names are replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, bits_per_letter double"

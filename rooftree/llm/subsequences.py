@@ -11,10 +11,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from rooftree.llm.texts import GAP, utf8_bytes
+from rooftree.llm.texts import GAP, SYMBOLS, utf8_bytes
 
 DECAY = 0.5
-SYMBOLS = 64
 SUBSEQUENCES = SYMBOLS**3
 
 _CELLS_AT_ONCE = 2**19

@@ -18,6 +18,7 @@ import xxhash
 _IS_WORD_BYTE = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 # Letters are folded onto one byte each. These bytes and the gap between words differ in their lowest six bits.
+SYMBOLS = 64
 GAP = ord(" ")
 _SPARE_SYMBOLS = np.array([byte for byte in range(64, 128) if chr(byte) not in string.ascii_lowercase + "`"], np.uint8)
 

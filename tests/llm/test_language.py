@@ -1,6 +1,7 @@
 """Language identification: the parse against brute force, and its results on odd rows."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,20 @@ def test_new_texts_get_their_language_and_the_whole_text_counts(model):
     assert languages.to_pylist() == [*WORDS, "de"] and scores.min() > 0.99
 
 
+@pytest.mark.parametrize("learned", [["en"], ["en", "de"]], ids=["one language", "two languages"])
+def test_texts_in_no_learned_language_are_rejected(spark, model, learned):
+    random, narrow = Random(3), LanguageModel({language: model.exemplars[language] for language in learned})
+    noise = "".join(random.choices(f"{ascii_lowercase}   ", k=2000))
+    quoting = f"{prose(random, WORDS['en'], 60)} {prose(random, WORDS['ru'], 5)}"
+    texts = [prose(random, WORDS["en"], 20), quoting, noise, *(prose(random, WORDS["ru"], n) for n in (3, 5000))]
+    assert set(narrow.predict(pa.array(texts))[0].to_pylist()) <= set(learned)
+    assert_rows(keep_languages(documents(spark, list(enumerate(texts))), narrow), list(enumerate(texts[:2])))
+
+
+def test_a_tiny_exemplar_rejects_nothing_for_short_matches():
+    assert LanguageModel({"en": "a small text "}).predict(pa.array(["some other words"]))[1].tolist() == [1.0]
+
+
 def test_ties_go_to_the_first_language():
     languages, scores, _ = LanguageModel({"b": "same ", "a": "same "}).predict(pa.array(["same"]))
     assert (languages.to_pylist(), scores.tolist()) == (["a"], [0.5])
