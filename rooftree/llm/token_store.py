@@ -5,7 +5,7 @@ A store is a folder:
 - ``shards/*.zst``: one Zstandard frame per document, in ascending ``doc_id``. A frame holds the document's ids as
   little-endian unsigned integers. ``zstd -d -D dictionary`` turns a shard into a plain array of ids.
 - ``dictionary``: the Zstandard dictionary that all frames share. It lets even short documents compress by themselves.
-- ``index``: Parquet with one row per document, giving its shard, byte offset and length.
+- ``index``: Parquet with one row per document, giving its shard, byte offset and length, and the hash of its text.
 - ``shard_list``: Parquet with one row per shard, giving the number of ids before it.
 - ``manifest.json``: the width of an id and the hashes of dictionary and tokenizer. It is written last.
 
@@ -35,11 +35,13 @@ from rooftree.llm.sampling import labelled_sample
 from rooftree.llm.texts import bounds_of, lists
 from rooftree.llm.tokenizing import TextEncoder
 from rooftree.llm.workers import arrow_schema, ship_package, slices, whole_text, with_text_results
-from rooftree.operators.joins import broadcast_if_small
+from rooftree.operators.joins import broadcast_if_small, hot_keys, lookup
+from rooftree.operators.rows import keep_first
 from rooftree.session import writing_partitions
 from rooftree.sources.folders import Folder
+from rooftree.sources.scratch import stored
 
-INDEX_SCHEMA = "doc_id long, shard string, offset long, length long, first_token long, n_tokens long"
+INDEX_SCHEMA = "doc_id long, text_hash long, shard string, offset long, length long, first_token long, n_tokens long"
 SHARD_LIST_SCHEMA = "shard string, tokens_before long"
 
 COMPRESSION_LEVEL = 3
@@ -83,7 +85,7 @@ def train_dictionary(arrays: list[bytes]) -> bytes:
 
 
 def _write_shard(
-    documents: Iterator[tuple[pa.Array, list[bytes]]], uri: str, dictionary: bytes, id_bytes: int
+    documents: Iterator[tuple[pa.RecordBatch, list[bytes]]], uri: str, dictionary: bytes, id_bytes: int
 ) -> Iterator[list]:
     """Compress slices of serialised documents into a new file, and yield the columns of their index rows."""
     first = next(documents, None)
@@ -94,13 +96,31 @@ def _write_shard(
     file_system, root = _locate(uri)
     shard, tokens = f"{TaskContext.get().partitionId():08d}-{uuid4().hex}.zst", 0
     with file_system.open_output_stream(f"{root}/shards/{shard}", compression=None) as stream:
-        for doc_ids, arrays in chain([first], documents):
+        for rows, arrays in chain([first], documents):
             frames = [compressor.compress(array) for array in arrays]
             offsets = stream.tell() + bounds_of([len(frame) for frame in frames])
             starts = tokens + bounds_of([len(array) // id_bytes for array in arrays])
             stream.write(b"".join(frames))
             tokens = starts[-1]
-            yield [doc_ids, [shard] * len(frames), offsets[:-1], np.diff(offsets), starts[:-1], np.diff(starts)]
+            places = [[shard] * len(frames), offsets[:-1], np.diff(offsets), starts[:-1], np.diff(starts)]
+            yield [rows["doc_id"], rows["text_hash"], *places]
+
+
+def _document_key(text_hash: Column) -> Column:
+    """Tells documents apart even where ids are null or repeated."""
+    return F.concat_ws(":", F.col("doc_id").cast("long"), text_hash).alias("key")
+
+
+def _keys_in_file_order(table: DataFrame) -> DataFrame:
+    """Each row's ``key`` and its ``position`` in the table's files, which Spark numbers in the order of the rows."""
+    place = table.metadataColumn("_metadata")
+    key = _document_key(F.xxhash64(whole_text()))
+    rows = stored(table.select(key, place.file_path.alias("file"), place.row_index.alias("row")))
+    # This window has no partition, but sees one row per file. File numbers grow longer from 100,000 on.
+    before = F.sum("count").over(Window.orderBy(F.length("file"), "file")) - F.col("count")
+    files = stored(rows.groupBy("file").count().select("file", before.alias("before")))
+    position = (F.col("before") + F.col("row")).alias("position")
+    return rows.join(broadcast_if_small(files), "file").select("key", position)
 
 
 class TokenStore:
@@ -115,12 +135,23 @@ class TokenStore:
 
     def index(self, spark: SparkSession) -> DataFrame:
         """Where each document is, with ``start``, the number of ids of all documents before it."""
-        index = spark.read.schema(INDEX_SCHEMA).parquet(f"{unquote(self.uri)}/index")
         shards = spark.read.schema(SHARD_LIST_SCHEMA).parquet(f"{unquote(self.uri)}/shard_list")
         start = (F.col("tokens_before") + F.col("first_token")).alias("start")
-        located = index.join(broadcast_if_small(shards), "shard")
+        located = self._frames(spark).join(broadcast_if_small(shards), "shard")
         return located.select("doc_id", "shard", "offset", "length", "n_tokens", start)
 
+    def reading_order(self, table: DataFrame) -> DataFrame:
+        """Where the frame of each row of a Parquet table of documents is, sorted by the row's ``position`` in it.
+
+        Frames lie in the order of their ids. With this list a data loader follows another order, such as a mix of
+        sources, and nothing is encoded again. Repeated rows get the same frame, a document that the store lacks gets
+        only its position, other columns are ignored, and no rows give no rows. Texts are hashed and never shuffled.
+        """
+        keyed = self._frames(table.sparkSession).select("*", _document_key(F.col("text_hash")))
+        wanted, frames = _keys_in_file_order(table), keep_first(keyed, ["key"], ["shard", "offset"])
+        found = lookup(wanted, frames, ["key"], "left", hot_keys(wanted, ["key"]))
+        return found.select("position", "doc_id", "shard", "offset", "length", "n_tokens").orderBy("position")
+
     def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         """``doc_id``, ``start`` and ``ids`` of all documents, or of those whose index rows meet a condition.
 
@@ -141,6 +172,9 @@ class TokenStore:
 
         return self._decode(self.index(spark), summarise, "n_tokens long, ids_crc32 long")
 
+    def _frames(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(INDEX_SCHEMA).parquet(f"{unquote(self.uri)}/index")
+
     def _decode(self, index: DataFrame, to_columns: Callable[[list[np.ndarray]], list], columns: str) -> DataFrame:
         ship_package(index.sparkSession)
         schema = f"doc_id long, start long, {columns}"
@@ -205,12 +239,12 @@ def write_token_store(
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in slices(batch["text"]))
-        documents = ((rows["doc_id"], _serialise(shared.value, rows["text"], id_type, end_id)) for rows in parts)
+        documents = ((rows, _serialise(shared.value, rows["text"], id_type, end_id)) for rows in parts)
         for columns in _write_shard(documents, uri, dictionary, np.dtype(id_type).itemsize):
             yield pa.record_batch(columns, index_rows)
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = texts.repartitionByRange(writing_partitions(spark), *order).sortWithinPartitions(*order)
+    hashed, order = texts.withColumn("text_hash", F.xxhash64("text")), [F.asc_nulls_last("doc_id"), "text_hash"]
+    ordered = hashed.repartitionByRange(writing_partitions(spark), *order).sortWithinPartitions(*order)
     ordered.mapInArrow(write_shard, INDEX_SCHEMA).write.parquet((folder / "index").path)
 
     # This window has no partition, but sees one row per shard.

@@ -140,6 +140,22 @@ def test_single_documents_are_read_by_offset_and_gain_from_the_dictionary(spark,
         assert ids.tolist() == expected[entry.doc_id] and entry.length < 0.7 * len(zstandard.compress(ids.tobytes()))
 
 
+def test_a_reading_order_leads_through_a_table_row_by_row(spark, folder, rows, tmp_path, with_settings):
+    wanted = Random(2).sample([*rows[::3], *ODD_ROWS, *rows[:5]], len(rows[::3]) + len(ODD_ROWS) + 5)
+    numbered = [(*row, place) for place, row in enumerate([*wanted, (4, "a text that was never stored")])]
+    table = with_clashing_columns(documents(spark, numbered, "position long")).withColumn("_metadata", F.lit(0))
+    table.repartitionByRange(5, "position").sortWithinPartitions("position").write.parquet(str(tmp_path / "mix"))
+    with_settings({"spark.sql.files.maxPartitionBytes": "4096"})
+
+    store = TokenStore(folder.as_uri())
+    *entries, unknown = store.reading_order(spark.read.parquet(str(tmp_path / "mix"))).collect()
+    assert [entry[:2] for entry in entries] == [(place, doc_id) for doc_id, _, place in numbered[:-1]]
+    assert (unknown.position, unknown.shard) == (len(wanted), None)
+    for entry, (_, text) in zip(entries, wanted):
+        (ids,) = store.read_frames(entry.shard, entry.offset, [entry.length])
+        assert ids.tolist() == [*library_ids(TRAINING_TOKENIZER, text), 2]
+
+
 def test_an_empty_store_an_existing_folder_and_a_foreign_dictionary(spark, tmp_path):
     path, nothing = tmp_path / "store", documents(spark, [])
     assert write_token_store(nothing, encoder(TRAINING_TOKENIZER), str(path)).checksums(spark).collect() == []
