@@ -14,9 +14,12 @@ from rooftree.llm.jobs import BENCHMARK, DOCUMENTS, export_and_verify
 from rooftree.llm.language import keep_languages, learn_languages
 from rooftree.llm.mixing import mix_sources
 from rooftree.llm.simhash import drop_near_copies
+from rooftree.llm.token_store import TokenStore
 from rooftree.sources.folders import Folder
 from rooftree.sources.warehouse import Warehouse
 
+READING_ORDER = "reading_order"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop the texts that fit none of them clearly.
@@ -71,12 +74,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to the folder's documents. The result has one row per document in the token files.
 
     Each stage leaves a table of its name in ``out_dir``, by default a new folder in the cluster's shared one, and the
-    token store is the newest ``tokens/version-*`` there. A rerun into the same folder skips the finished stages.
+    token store is the newest ``tokens/version-*`` there. The store is sorted by id, so the table ``reading_order``
+    lists its frames in the order of the mix, for training to follow. A rerun into the same folder skips what is done.
     """
     out, docs = Warehouse.for_output(spark, out_dir), Warehouse(spark, sf_dir).read(DOCUMENTS)
-    options = {write_token_files: {"out_dir": (Folder(spark, out.root) / "tokens").next_version().path}}
+    stores = Folder(spark, out.root) / "tokens"
+    options = {write_token_files: {"out_dir": stores.next_version().path}}
     for name, stage in STAGES:
         if not out.has_version(name):
             out.replace(name, stage(spark, docs, sf_dir, **options.get(stage, {})))
         docs = out.read(name)
+    if not out.has_version(READING_ORDER):
+        out.replace(READING_ORDER, TokenStore(stores.newest_version().uri()).reading_order(out.read("source_mixing")))
     return docs
