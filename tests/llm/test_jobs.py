@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rooftree import cli
 from rooftree.llm import jobs, jobs_sql
+from rooftree.llm.mixing import schedule_sources
 from rooftree.sources.scratch import stored
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm import test_backoff, test_decontamination
@@ -129,6 +130,14 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small_dir):
     assert_rows(written.drop("start"), [(row.doc_id, *token_digests([row[:2]])[0][2:]) for row in mixed])
 
 
+def test_the_pipeline_lists_its_frames_in_the_order_of_the_mix(spark, small_dir, out):
+    written = corpus_pipeline.run(spark, small_dir, out.root)
+    mix = schedule_sources(out.read("benchmark_decontamination")).where("selected").orderBy("position")
+    order = out.read(corpus_pipeline.READING_ORDER)
+    assert_rows(order.select("position", "doc_id"), list(enumerate(row.doc_id for row in mix.collect())))
+    assert_rows(order.select("doc_id", "n_tokens"), written.select("doc_id", "n_tokens"))
+
+
 def test_the_pipeline_on_no_documents_resumes_after_a_stop(spark, tmp_path, out):
     write_file(tmp_path / "documents.parquet", [], f"doc_id long, text string, {MORE_COLUMNS}")
     write_file(tmp_path / "benchmark.parquet", [], "item_id long, text string")
