@@ -1,29 +1,35 @@
-"""Interleave sources to target weights by proportionate-fair (Pfair) scheduling, after Baruah et al. (1996).
+"""Interleave sources to target weights by proportionate-fair scheduling, in Spark's own functions.
 
-Each source is shuffled and cut into blocks of documents. With weight ``w``, its block ``j``, counted from 0, is
-released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with
-the earliest deadline. After any number of slots, each source is then less than one block away from its share.
-
-With whole-number shares the order repeats, so one period of it places every block by arithmetic. Both the period and
-the documents' places are computed with Spark's own functions.
+Each source is shuffled and cut into blocks of documents. ``pfair`` gives every block a release time and a deadline
+from its source's weight, and a slot by earliest deadline first. After any number of slots, each source is less than one
+block away from its share. With whole-number shares the order repeats, so one period of it places every block.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
-from math import ceil, floor, gcd, isfinite
+from fractions import Fraction
+from itertools import accumulate, pairwise
+from math import ceil, floor, isfinite, lcm
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftree.llm.pfair import deadline_of, release_of, timetable
 from rooftree.llm.sampling import uniform
-from rooftree.operators.ordered import place_in_order
-from rooftree.operators.ranges import MAX_RANGES, RANGES_PER_PARTITION
-from rooftree.operators.rows import literal, with_value
+from rooftree.operators.joins import broadcast_if_small
+from rooftree.operators.ranges import RANGES_PER_PARTITION
+from rooftree.operators.rows import literal
 from rooftree.session import shuffle_partitions
+from rooftree.sources.scratch import stored
+
+# The sources' sizes are collected and their shares travel with every task.
+MAX_SOURCES = 10_000
+
+# A period may have as many slots as the corpus has blocks, or this many in a smaller corpus.
+SMALL_CORPUS_PERIOD = 10_000
 
-# Whole-number weights up to this sum are met exactly. Others are rounded down to so many parts of the whole. It bounds
-# both the period and the number of sources.
-RESOLUTION = 10_000
+# A source is sorted in slices of at most about this many rows.
+SLICE_ROWS = 2**16
+SLICE = ["source", "slice"]
 
 RESULT_COLUMNS = ("weight", "block", "release", "deadline", "slot", "position", "selected")
 
@@ -32,113 +38,107 @@ Source = str | None
 
 def source_sizes(docs: DataFrame) -> dict[Source, int]:
     """The number of rows of each ``source``. Null is a source like any other."""
-    sizes = dict(docs.groupBy("source").count().limit(RESOLUTION + 1).collect())
-    if len(sizes) > RESOLUTION:
-        raise ValueError(f"a mix takes at most {RESOLUTION} sources; group them first")
+    sizes = dict(docs.groupBy("source").count().limit(MAX_SOURCES + 1).collect())
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"a mix takes at most {MAX_SOURCES} sources; group them first")
     return sizes
 
 
-def tempered_weights(sizes: Mapping[Source, int], exponent: float = 0.5) -> dict[Source, float]:
-    """Weights that rein in large sources and ask no source for more than it has.
+def tempered_weights(sizes: Mapping[Source, int], exponent: float = 0.5) -> dict[Source, int]:
+    """Whole-number weights that rein in large sources and ask no source for more than it has.
 
     Up to the mean size a source weighs as much as it holds. Beyond that, its weight grows with ``exponent`` only.
     """
     mean = sum(sizes.values()) / max(len(sizes), 1)
-    return {source: min(size, mean * (size / mean) ** exponent) for source, size in sizes.items()}
-
-
-def release_of(block: Column, share: Column, period: Column) -> Column:
-    """The first slot that a block may take, if its source has ``share`` of every ``period`` slots."""
-    return F.call_function("div", block * period, share)
-
-
-def deadline_of(block: Column, share: Column, period: Column) -> Column:
-    """The slot before which that block must have been taken."""
-    return F.call_function("div", (block + 1) * period + share - 1, share)
-
-
-def earliest_deadline_first(shares: Column) -> Column:
-    """For an array of whole shares, the number of the source in each slot of one period. Ties go to the first."""
-    period = F.aggregate(shares, F.lit(0), lambda total, share: total + share)
+    return {source: min(size, floor(mean * (size / mean) ** exponent)) for source, size in sizes.items()}
 
-    def fill(state: Column, slot: Column) -> Column:
-        def bid(block: Column, share: Column) -> Column:
-            is_released = (block < share) & (release_of(block, share, state.period) <= slot)
-            return F.when(is_released, deadline_of(block, share, state.period))
 
-        def give(winner: Column) -> Column:
-            taken = F.transform(state.taken, lambda blocks, source: blocks + (source == winner).cast("int"))
-            return state.withField("taken", taken).withField("order", F.array_append(state.order, winner))
+def whole_shares(weights: Sequence[float], longest_period: int) -> list[int]:
+    """The smallest whole numbers in the ratio of the weights.
 
-        bids = F.zip_with(state.taken, shares, bid)
-        return with_value(F.array_position(bids, F.array_min(bids)) - 1, give)
-
-    nothing_taken, no_order = F.array_repeat(F.lit(0), F.size(shares)), F.array().cast("array<long>")
-    start = F.struct(period.alias("period"), nothing_taken.alias("taken"), no_order.alias("order"))
-    return F.aggregate(F.slice(F.sequence(F.lit(0), period), 1, period), start, fill).order
-
-
-def _timetable(spark: SparkSession, blocks: Sequence[int], weights: Sequence[float]) -> tuple[list[list[int]], int]:
-    """One period's slots per source, and the first slot whose source has no block left for it."""
-    total = sum(weights) or 1
-    whole = total <= RESOLUTION and all(weight == int(weight) for weight in weights)
-    parts = [int(weight) if whole else floor(round(RESOLUTION * weight / total, 6)) for weight in weights]
-    shares = [max(part, 1) if weight else 0 for part, weight in zip(parts, weights)]
-    divisor = gcd(*shares) or 1
-    reduced = literal([share // divisor for share in shares], "array<int>")
-    order = spark.range(1, numPartitions=1).select(earliest_deadline_first(reduced)).first()[0]
-    slots = [[] for _ in shares]
-    for slot, source in enumerate(order):
-        slots[source].append(slot)
-    # A source whose weight had to be raised to one part runs out early. That does not end the mix.
-    limiting = [(divmod(size, len(own)), own) for size, own, part in zip(blocks, slots, parts) if part]
-    return slots, min((periods * len(order) + own[rest] for (periods, rest), own in limiting), default=0)
-
-
-def _with_rank(rows: DataFrame, sizes: Sequence[int], seed: int) -> DataFrame:
-    """Number each source's rows from 0 in an order drawn from their ids.
-
-    A source is cut into slices in proportion to its size, at most ``MAX_RANGES + RESOLUTION`` in all, so that a large
-    source is sorted by many tasks.
+    If their sum would exceed ``longest_period``, they add up to that instead, and each is off by less than one.
     """
-    wanted = min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    per_row = wanted / max(sum(sizes), 1)
-    slices, draw = [ceil(size * per_row) for size in sizes], uniform("doc_id", F.lit(seed))
-    own_slices, first_slice, first_row = (
-        F.get(literal(list(values), "array<bigint>"), "source")
-        for values in (slices, accumulate(slices, initial=0), accumulate(sizes, initial=0))
+    total = sum(map(Fraction, weights)) or 1
+    exact = [Fraction(weight) / total for weight in weights]
+    simple = [weight.limit_denominator(longest_period) for weight in exact]
+    period = lcm(*(weight.denominator for weight in simple))
+    if sum(simple) == 1 and period <= longest_period:
+        return [int(weight * period) for weight in simple]
+    marks = (floor(weight * longest_period) for weight in accumulate(exact, initial=0))
+    return [end - first for first, end in pairwise(marks)]
+
+
+def _of_source(values: Sequence[int]) -> Column:
+    return F.get(literal(list(values), "array<long>"), "source")
+
+
+def _later(place: Column, steps: Column, step: int) -> Column:
+    """The place so many steps further on. It is null beyond 64 bits, where no mix reaches."""
+    return F.try_add(F.try_multiply(steps, F.lit(step)), place)
+
+
+def _end_of_mix(slots: DataFrame, blocks: Sequence[int], shares: Sequence[int]) -> int:
+    """The first slot whose source has no block left for it."""
+    lacking = slots.where(F.col("block") == F.try_mod(_of_source(blocks), _of_source(shares)))
+    periods = F.call_function("div", _of_source(blocks), _of_source(shares))
+    return lacking.agg(F.min(_later(F.col("slot"), periods, sum(shares)))).first()[0] or 0
+
+
+def _slots_per_slice(rows: DataFrame, slots: DataFrame, shares: Sequence[int], block_rows: int) -> DataFrame:
+    """Per slice: its source's ``rows_before`` it, and the ``slots`` of its blocks until they repeat."""
+    share, first = F.greatest(_of_source(shares), F.lit(1)), F.expr(f"rows_before div {block_rows}")
+    last = F.least(F.expr(f"(rows_before + rows - 1) div {block_rows}"), first + share - 1)
+    slot = _later(F.col("slot"), F.call_function("div", F.col("number"), share), sum(shares))
+    return (
+        rows.groupBy(*SLICE)
+        .agg(F.count("*").alias("rows"))
+        .withColumn("rows_before", F.sum("rows").over(Window.partitionBy("source").orderBy("slice")) - F.col("rows"))
+        .repartition(shuffle_partitions(rows.sparkSession), *SLICE)
+        .withColumn("number", F.explode(F.sequence(first, last)))
+        .withColumn("block", F.col("number") % share)
+        .join(broadcast_if_small(slots), ["source", "block"], "left")
+        .groupBy(*SLICE, "rows_before")
+        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
     )
-    sliced = rows.withColumn("slice", (first_slice + F.floor(draw * own_slices)).cast("int"))
-    return sliced.withColumn("rank", place_in_order(sliced, "slice", draw, "doc_id") - first_row)
 
 
 def _schedule(docs: DataFrame, weights: Mapping[Source, float] | None, block_rows: int, seed: int) -> DataFrame:
-    """``RESULT_COLUMNS`` beside each input row, which is packed as ``row``."""
+    """``RESULT_COLUMNS`` beside each input row, which is packed as ``row``.
+
+    A source is cut into slices in proportion to its size, so that a large one is sorted by many tasks. The slots are
+    joined to the rows by slice, and so need no second shuffle of the rows.
+    """
     if block_rows < 1 or not all(isfinite(weight) and weight >= 0 for weight in (weights or {}).values()):
         raise ValueError("blocks need at least one row, and weights must be finite and not negative")
-    sizes = source_sizes(docs)
+    spark, sizes = docs.sparkSession, source_sizes(docs)
     sources = sorted(sizes, key=lambda source: (source is None, source))
-    blocks = {source: ceil(sizes[source] / block_rows) for source in sources}
-    weights = tempered_weights(blocks) if weights is None else weights
-    slots, end = _timetable(docs.sparkSession, list(blocks.values()), [weights.get(source, 0) for source in sources])
-    period = max(sum(map(len, slots)), 1)
+    blocks = [ceil(sizes[source] / block_rows) for source in sources]
+    weights = tempered_weights(dict(zip(sources, blocks))) if weights is None else weights
+    shares = whole_shares([weights.get(source, 0) for source in sources], max(sum(blocks), SMALL_CORPUS_PERIOD))
+    slots, period = stored(timetable(spark, shares)), max(sum(shares), 1)
 
     number = F.coalesce(F.array_position(literal(sources, "array<string>"), F.col("source")), F.lit(len(sources))) - 1
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", number.cast("int").alias("source"))
-    own_slots = F.get(literal(slots, "array<array<int>>"), "source")
-    placed = _with_rank(rows, [sizes[source] for source in sources], seed).withColumns(
-        {"block": F.expr(f"rank div {block_rows}"), "share": F.nullif(F.size(own_slots), F.lit(0))}
+    slice_rows = min(SLICE_ROWS, sum(sizes.values()) / (RANGES_PER_PARTITION * shuffle_partitions(spark)))
+    draw, slices = uniform("doc_id", F.lit(seed)), [ceil(sizes[source] / slice_rows) for source in sources]
+    numbered = docs.select(F.struct("*").alias("row"), "doc_id", number.cast("int").alias("source"))
+    rows = numbered.withColumn("slice", F.floor(draw * _of_source(slices)))
+    placed = (
+        rows.withColumn("place", F.row_number().over(Window.partitionBy(*SLICE).orderBy(draw, "doc_id")))
+        .join(broadcast_if_small(stored(_slots_per_slice(rows, slots, shares, block_rows))), SLICE)
+        .withColumn("rank", F.col("rows_before") + F.col("place") - 1)
+        .withColumns({"block": F.expr(f"rank div {block_rows}"), "share": F.nullif(_of_source(shares), F.lit(0))})
+        .withColumn("in_slice", F.expr(f"block - rows_before div {block_rows}"))
+        .withColumn("slot", _later(F.expr("get(slots, int(in_slice % share))"), F.expr("in_slice div share"), period))
     )
-    slot = F.expr("block div share") * period + F.get(own_slots, (F.col("block") % F.col("share")).cast("int"))
     return placed.select(
         "row",
         F.coalesce(F.col("share") / period, F.lit(0.0)).alias("weight"),
         "block",
         release_of(F.col("block"), F.col("share"), F.lit(period)).alias("release"),
         deadline_of(F.col("block"), F.col("share"), F.lit(period)).alias("deadline"),
-        slot.alias("slot"),
-        (slot * block_rows + F.col("rank") % block_rows).alias("position"),
-        F.coalesce(slot < end, F.lit(False)).alias("selected"),
+        "slot",
+        _later(F.col("rank") % block_rows, F.col("slot"), block_rows).alias("position"),
+        F.coalesce(F.col("slot") < _end_of_mix(slots, blocks, shares), F.lit(False)).alias("selected"),
     )
 
 
@@ -147,9 +147,11 @@ def schedule_sources(
 ) -> DataFrame:
     """Add to every row its place in the mix of ``source``, by default to the ``tempered_weights`` of their blocks.
 
-    ``weight`` is the source's share as rounded, ``block`` the row's block within its source, and ``release``,
+    ``weight`` is the source's share of the slots, ``block`` the row's block within its source, and ``release``,
     ``deadline`` and ``slot`` are that block's. ``position`` orders the rows of the mix. The mix ends when a source
     has no block for its next slot, so that the weights hold throughout; ``selected`` marks the rows before that.
+    Weights are met exactly, unless their ratio repeats only after more blocks than the corpus has. Then they are
+    rounded, by less than one block over the whole corpus.
 
     A source's last block may be short. A null source has the weight of ``None``. Rows of a source without weight get
     null slots, and weights of absent sources are ignored. Rows of a source that share an id, or have none, take

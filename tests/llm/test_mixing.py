@@ -2,13 +2,15 @@
 
 from collections import Counter
 from fractions import Fraction
-from math import ceil
+from math import ceil, e, pi
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from rooftree.llm.mixing import earliest_deadline_first, mix_sources, schedule_sources, tempered_weights
+from rooftree.llm.mixing import mix_sources, schedule_sources, tempered_weights, whole_shares
+from rooftree.llm.pfair import deadline_of, earliest_deadline_first, release_of, timetable
+from rooftree.operators import joins
 from tests.compare import assert_rows, plan_of
 from tests.llm.documents import ODD_ROWS, documents, with_clashing_columns
 from tests.tables import frame
@@ -26,6 +28,58 @@ def test_no_source_is_ever_a_whole_block_from_its_share(spark):
             assert all(abs(taken[source] * period - share * time) < period for source, share in enumerate(shares))
 
 
+def slot_by_slot(shares: list[int]) -> list[tuple]:
+    period, taken, rows = sum(shares), [0] * len(shares), []
+    for slot in range(period):
+        released = [source for source, share in enumerate(shares) if share and taken[source] * period // share <= slot]
+        chosen = min(released, key=lambda source: ceil(Fraction((taken[source] + 1) * period, shares[source])))
+        rows.append((chosen, taken[chosen], slot))
+        taken[chosen] += 1
+    return rows
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_segments_scheduled_side_by_side_equal_one_run_through_the_period(spark, seed):
+    random = Random(seed)
+    shares = [0, 1, *(int(3000 ** random.random()) for _ in range(2 + 7 * seed))]
+    random.shuffle(shares)
+    assert_rows(timetable(spark, shares, segment_slots=1), slot_by_slot(shares))
+
+
+def test_times_are_exact_where_products_exceed_64_bits(spark):
+    block, share, period = 9 * 10**9 + 1, 10**10 + 19, 3 * 10**10 + 7
+    times = (time(*map(F.lit, (block, share, period))) for time in (release_of, deadline_of))
+    assert_rows(spark.range(1).select(*times), [(block * period // share, -(-(block + 1) * period // share))])
+
+
+def test_weights_become_whole_shares():
+    assert whole_shares([0.3, 0.7, 0], 10**6) == [3, 7, 0] and whole_shares([1 / 3, 2 / 3], 10**6) == [1, 2]
+    assert whole_shares([400_002, 2, 90_000], 10**6) == [200_001, 1, 45_000]
+    weights = [pi, e, 1, 1e-12]
+    shares = whole_shares(weights, 10**6)
+    assert all(abs(share - 10**6 * weight / sum(weights)) < 1 for share, weight in zip(shares, weights))
+
+
+def test_a_long_period_uses_small_sources_in_full_and_shuffles_the_rows_once(spark, with_settings, monkeypatch):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    source = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.floor(F.cbrt("id")).cast("string"))
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    scheduled = schedule_sources(docs, block_rows=1)
+    # One shuffle is that of the rows, the other that of the slices' slots.
+    assert plan_of(scheduled).count("Exchange hashpartitioning") == 2
+
+    rows = scheduled.select("slot", "source", "selected").orderBy("slot").collect()
+    sizes, taken = Counter(row.source for row in rows), Counter()
+    weights = tempered_weights(sizes)
+    period = sum(weights.values())
+    for time, row in enumerate(row for row in rows if row.selected):
+        behind = weights[row.source] * time - taken[row.source] * period
+        assert row.slot == time and -weights[row.source] < behind < period
+        taken[row.source] += 1
+    assert all(taken[name] == size for name, size in sizes.items() if size <= len(rows) / len(sizes))
+
+
 def sourced(spark, sizes: dict):
     sources = [source for source, size in sizes.items() for _ in range(size)]
     return documents(spark, [(number, "", source) for number, source in enumerate(sources)], "source string")
