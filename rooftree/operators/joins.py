@@ -19,6 +19,9 @@ SALTS_PER_PARTITION = 4
 # The largest stored table, in bytes on disk, that is sent to every executor.
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
+# Up to this many keys are handed to a scan as a filter.
+MAX_PUSHED_KEYS = 1000
+
 
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -55,6 +58,14 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
+def scanned_for(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like ``narrowed_to``, but a few keys become a filter of the scan, which skips data by Parquet's statistics."""
+    if _is_small(table):
+        return table
+    keys = [row[key] for row in wanted.select(key).limit(MAX_PUSHED_KEYS + 1).collect()]
+    return table.where(F.col(key).isin(keys)) if len(keys) <= MAX_PUSHED_KEYS else table
+
+
 def new_rows(frame: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. A stored null key blocks nothing.
 

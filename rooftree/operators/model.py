@@ -6,8 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.joins import broadcast_if_small, hot_keys, lookup, narrowed_to
-from rooftree.operators.selection import Selection
+from rooftree.operators.joins import broadcast_if_small, hot_keys, lookup, narrowed_to, scanned_for
+from rooftree.operators.selection import ALL, Selection
 from rooftree.sources.schemas import CITIES, DETAILS, HOUSE_TYPES, PROPERTIES, STATES
 
 WIDE_COLUMNS = (
@@ -58,7 +58,11 @@ class Model:
 
     def selected(self, selection: Selection) -> DataFrame:
         """The houses of a dashboard selection, with their names. Every panel starts from these."""
-        return self.with_names(self.properties).where(selection.matches())
+        houses = self.properties
+        for name, places, chosen in (("state", self.states, selection.states), ("city", self.cities, selection.cities)):
+            if ALL not in chosen:
+                houses = scanned_for(houses, places.where(F.col(name).isin(*chosen)), f"{name}_id")
+        return self.with_names(houses).where(selection.matches())
 
     def only_for(self, houses: DataFrame) -> "Model":
         """The model for questions about these houses. If they are few, others' room counts are never shuffled."""

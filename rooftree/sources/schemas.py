@@ -25,6 +25,9 @@ NEWEST_DAYS = "newest_days"
 # Parents come before their children.
 MODEL_TABLES = (STATES, CITIES, HOUSE_TYPES, PROPERTIES, DETAILS)
 
+# The order of the rows within each file of a table. A filter on these columns then skips most row groups and pages.
+FILE_ORDER = {PROPERTIES: ("state_id", "city_id")}
+
 _RAW_COLUMNS = "ingest_seq bigint, price string, address string, details string, links string, scraped_at timestamp_ntz"
 
 SCHEMAS = {

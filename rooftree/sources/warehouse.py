@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from rooftree.concurrency import run_together
 from rooftree.operators.rows import conform
 from rooftree.sources.folders import Folder
-from rooftree.sources.schemas import SCHEMAS
+from rooftree.sources.schemas import FILE_ORDER, SCHEMAS
 from rooftree.sources.scratch import output_folder
 
 BATCH_PREFIX = "batch-"
@@ -150,6 +150,8 @@ class Warehouse:
     def _publish(self, name: str, rows: DataFrame, target: Folder, keep_empty: bool = True) -> DataFrame:
         if name in SCHEMAS:
             rows = conform(rows, SCHEMAS[name])
+        if name in FILE_ORDER:
+            rows = rows.sortWithinPartitions(*FILE_ORDER[name])
         if not target.exists():
             with target.publishing(None if keep_empty else partial(self._holds_no_rows, rows.schema)) as draft:
                 rows.write.parquet(draft)

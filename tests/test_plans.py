@@ -8,10 +8,10 @@ from pyspark.sql import DataFrameWriter
 from rooftree.operators import joins
 from rooftree.operators.selection import Selection
 from rooftree.plans import cleaning, crawl, dashboard, loading, maps, security, valuation
-from rooftree.sources.schemas import LATEST_PRICES, RAW_LISTINGS
+from rooftree.sources.schemas import LATEST_PRICES, PROPERTIES, RAW_LISTINGS
 from rooftree.sources.warehouse import Warehouse
 from rooftree.streaming import sinks
-from tests.compare import plan_of
+from tests.compare import assert_rows, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -52,6 +52,25 @@ def test_a_narrow_selection_does_not_shuffle_all_room_counts(spark, sample_dir,
     assert expected and sorted(narrowed.collect(), key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("max_keys", [1000, 0])
+def test_a_few_selected_places_reach_the_scan_of_the_houses(spark, sample_dir, monkeypatch, max_keys):
+    selection = Selection(["QA", "ZE", "XO"], ["Drennick", "Port Velmora"])
+    expected = dashboard.filter_listings(spark, sample_dir, selection).collect()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", max_keys)
+    narrowed = dashboard.filter_listings(spark, sample_dir, selection)
+    pushed = re.search(rf"FileScan.*{PROPERTIES}.*PushedFilters: (.*)", plan_of(narrowed))[1]
+    assert expected and ("In(state_id" in pushed) == ("In(city_id" in pushed) == bool(max_keys)
+    assert_rows(narrowed, expected)
+    assert dashboard.filter_listings(spark, sample_dir, Selection(states=[])).collect() == []
+
+
+def test_houses_are_stored_in_the_order_of_their_places(spark, sample_dir, out):
+    houses = Warehouse(spark, sample_dir).read(PROPERTIES).dropna().coalesce(1)
+    places = out.replace(PROPERTIES, houses).select("state_id", "city_id").collect()
+    assert places == sorted(houses.select("state_id", "city_id").collect())
+
+
 def test_only_the_named_principals_grants_are_replayed(spark, sample_dir, monkeypatch):
     expected = security.permission_report(spark, sample_dir).collect()
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
