@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.pfair import deadline_of, release_of, timetable
 from rooftree.llm.sampling import uniform
-from rooftree.operators.joins import broadcast_if_small
 from rooftree.operators.ranges import RANGES_PER_PARTITION
 from rooftree.operators.rows import literal
 from rooftree.session import shuffle_partitions
@@ -96,7 +95,7 @@ def _slots_per_slice(rows: DataFrame, slots: DataFrame, shares: Sequence[int], b
         .repartition(shuffle_partitions(rows.sparkSession), *SLICE)
         .withColumn("number", F.explode(F.sequence(first, last)))
         .withColumn("block", F.col("number") % share)
-        .join(broadcast_if_small(slots), ["source", "block"], "left")
+        .join(slots.hint("merge"), ["source", "block"], "left")
         .groupBy(*SLICE, "rows_before")
         .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
     )
@@ -105,8 +104,8 @@ def _slots_per_slice(rows: DataFrame, slots: DataFrame, shares: Sequence[int], b
 def _schedule(docs: DataFrame, weights: Mapping[Source, float] | None, block_rows: int, seed: int) -> DataFrame:
     """``RESULT_COLUMNS`` beside each input row, which is packed as ``row``.
 
-    A source is cut into slices in proportion to its size, so that a large one is sorted by many tasks. The slots are
-    joined to the rows by slice, and so need no second shuffle of the rows.
+    A source is cut into slices in proportion to its size, so that a large one is sorted by many tasks. The slots grow
+    with the corpus and are never broadcast. They are joined by slice, which needs no second shuffle of the rows.
     """
     if block_rows < 1 or not all(isfinite(weight) and weight >= 0 for weight in (weights or {}).values()):
         raise ValueError("blocks need at least one row, and weights must be finite and not negative")
@@ -124,7 +123,7 @@ def _schedule(docs: DataFrame, weights: Mapping[Source, float] | None, block_row
     rows = numbered.withColumn("slice", F.floor(draw * _of_source(slices)))
     placed = (
         rows.withColumn("place", F.row_number().over(Window.partitionBy(*SLICE).orderBy(draw, "doc_id")))
-        .join(broadcast_if_small(stored(_slots_per_slice(rows, slots, shares, block_rows))), SLICE)
+        .join(stored(_slots_per_slice(rows, slots, shares, block_rows)).hint("merge"), SLICE)
         .withColumn("rank", F.col("rows_before") + F.col("place") - 1)
         .withColumns({"block": F.expr(f"rank div {block_rows}"), "share": F.nullif(_of_source(shares), F.lit(0))})
         .withColumn("in_slice", F.expr(f"block - rows_before div {block_rows}"))

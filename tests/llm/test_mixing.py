@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.mixing import mix_sources, schedule_sources, tempered_weights, whole_shares
 from rooftree.llm.pfair import deadline_of, earliest_deadline_first, release_of, timetable
-from rooftree.operators import joins
 from tests.compare import assert_rows, plan_of
 from tests.llm.documents import ODD_ROWS, documents, with_clashing_columns
 from tests.tables import frame
@@ -60,9 +59,7 @@ def test_weights_become_whole_shares():
     assert all(abs(share - 10**6 * weight / sum(weights)) < 1 for share, weight in zip(shares, weights))
 
 
-def test_a_long_period_uses_small_sources_in_full_and_shuffles_the_rows_once(spark, with_settings, monkeypatch):
-    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+def test_a_long_period_uses_small_sources_in_full_and_shuffles_the_rows_once(spark):
     source = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.floor(F.cbrt("id")).cast("string"))
     docs = spark.range(40_000).select(F.col("id").alias("doc_id"), source.alias("source"))
     scheduled = schedule_sources(docs, block_rows=1)
