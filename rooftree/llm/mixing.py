@@ -5,6 +5,7 @@ from its source's weight, and a slot by earliest deadline first. After any numbe
 block away from its share. With whole-number shares the order repeats, so one period of it places every block.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate, pairwise
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.pfair import deadline_of, release_of, timetable
 from rooftree.llm.sampling import uniform
-from rooftree.operators.ranges import RANGES_PER_PARTITION
+from rooftree.operators.ranges import MAX_RANGES, RANGES_PER_PARTITION
 from rooftree.operators.rows import literal
 from rooftree.session import shuffle_partitions
 from rooftree.sources.scratch import stored
@@ -26,7 +27,7 @@ MAX_SOURCES = 10_000
 # A period may have as many slots as the corpus has blocks, or this many in a smaller corpus.
 SMALL_CORPUS_PERIOD = 10_000
 
-# A source is sorted in slices of at most about this many rows.
+# A source is sorted in slices of at most about this many rows, or larger ones once there are ``MAX_RANGES`` of them.
 SLICE_ROWS = 2**16
 SLICE = ["source", "slice"]
 
@@ -83,16 +84,24 @@ def _end_of_mix(slots: DataFrame, blocks: Sequence[int], shares: Sequence[int])
     return lacking.agg(F.min(_later(F.col("slot"), periods, sum(shares)))).first()[0] or 0
 
 
+def _slices(rows: DataFrame) -> DataFrame:
+    """Each slice's ``rows`` and its source's ``rows_before`` it. At most ``MAX_RANGES + MAX_SOURCES`` are collected."""
+    spark, before, slices = rows.sparkSession, Counter(), []
+    for source, number, size in sorted(rows.groupBy(*SLICE).count().collect()):
+        slices.append({"source": source, "slice": number, "rows": size, "rows_before": before[source]})
+        before[source] += size
+    listed = literal(slices, "array<struct<source: int, slice: long, rows: long, rows_before: long>>")
+    numbers = spark.range(len(slices), numPartitions=shuffle_partitions(spark))
+    return numbers.select(F.inline(F.array(F.get(listed, F.col("id").cast("int")))))
+
+
 def _slots_per_slice(rows: DataFrame, slots: DataFrame, shares: Sequence[int], block_rows: int) -> DataFrame:
     """Per slice: its source's ``rows_before`` it, and the ``slots`` of its blocks until they repeat."""
     share, first = F.greatest(_of_source(shares), F.lit(1)), F.expr(f"rows_before div {block_rows}")
     last = F.least(F.expr(f"(rows_before + rows - 1) div {block_rows}"), first + share - 1)
     slot = _later(F.col("slot"), F.call_function("div", F.col("number"), share), sum(shares))
     return (
-        rows.groupBy(*SLICE)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("rows_before", F.sum("rows").over(Window.partitionBy("source").orderBy("slice")) - F.col("rows"))
-        .repartition(shuffle_partitions(rows.sparkSession), *SLICE)
+        _slices(rows)
         .withColumn("number", F.explode(F.sequence(first, last)))
         .withColumn("block", F.col("number") % share)
         .join(slots.hint("merge"), ["source", "block"], "left")
@@ -117,8 +126,9 @@ def _schedule(docs: DataFrame, weights: Mapping[Source, float] | None, block_row
     slots, period = stored(timetable(spark, shares)), max(sum(shares), 1)
 
     number = F.coalesce(F.array_position(literal(sources, "array<string>"), F.col("source")), F.lit(len(sources))) - 1
-    slice_rows = min(SLICE_ROWS, sum(sizes.values()) / (RANGES_PER_PARTITION * shuffle_partitions(spark)))
-    draw, slices = uniform("doc_id", F.lit(seed)), [ceil(sizes[source] / slice_rows) for source in sources]
+    total = sum(sizes.values())
+    wanted = min(max(total / SLICE_ROWS, RANGES_PER_PARTITION * shuffle_partitions(spark)), MAX_RANGES)
+    draw, slices = uniform("doc_id", F.lit(seed)), [ceil(wanted * sizes[source] / total) for source in sources]
     numbered = docs.select(F.struct("*").alias("row"), "doc_id", number.cast("int").alias("source"))
     rows = numbered.withColumn("slice", F.floor(draw * _of_source(slices)))
     placed = (
