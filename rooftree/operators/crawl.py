@@ -11,6 +11,7 @@ from rooftree.functions.fields import house_id
 from rooftree.functions.markup import CardLayout, Selector, cards_function, values_function
 from rooftree.operators.joins import fits_broadcast, hot_keys, lookup
 from rooftree.operators.rows import keep_last, named, with_computed
+from rooftree.session import use_small_batches
 
 OK = 200
 FORBIDDEN = 403
@@ -91,6 +92,7 @@ def require_raw_fields(layout: CardLayout) -> None:
 
 def read_search_pages(fetches: DataFrame, layout: CardLayout) -> DataFrame:
     """The answered search fetches, with the list of their ``cards`` in place of the HTML."""
+    use_small_batches(fetches.sparkSession)
     return answered(search_fetches(fetches)).withColumn("cards", cards_function(layout)("html")).drop("html", "url")
 
 

@@ -7,6 +7,10 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+PYTHON_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A Python worker needs several times the size of its batch, which Spark by itself lets grow to 64 MB.
+SMALL_BATCH_BYTES = 2 * 1024**2
 
 DEFAULT_SETTINGS = {
     "spark.app.name": "rooftree",
@@ -40,6 +44,15 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, earlier)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of few bytes, unless the caller has set a size. No row is ever cut.
+
+    The setting stays in the session, because Spark reads it only when a DataFrame is run.
+    """
+    if spark.conf.get(PYTHON_BATCH_BYTES, None) is None:
+        spark.conf.set(PYTHON_BATCH_BYTES, SMALL_BATCH_BYTES)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     master = spark.sparkContext.master
