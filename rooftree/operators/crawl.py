@@ -189,6 +189,7 @@ def failed_links(raw: DataFrame, log: DataFrame) -> DataFrame:
 
 def read_detail_pages(log: DataFrame, fact: Selector) -> DataFrame:
     """The answered detail fetches, with the texts of their ``facts`` in place of the HTML."""
+    use_small_batches(log.sparkSession)
     return answered(detail_fetches(log)).select("fetch_id", "url", values_function(fact)("html").alias("facts"))
 
 

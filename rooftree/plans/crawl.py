@@ -14,6 +14,7 @@ from rooftree.operators.crawl import LAST_PAGE, LISTING_CARDS, LISTING_FACT
 from rooftree.operators.joins import new_rows
 from rooftree.operators.ordered import number_in_order
 from rooftree.operators.rows import first_distinct
+from rooftree.session import use_small_batches
 from rooftree.sources.schemas import FETCH_LOG, PAGES, PROPERTIES, RAW_CARDS, RAW_LISTINGS
 from rooftree.sources.scratch import staged
 from rooftree.sources.warehouse import BATCH_PREFIX, Warehouse
@@ -111,6 +112,7 @@ def extract_cards_any_site(
 
     The extraction stays registered in the session under ``sql_name``, for use in SQL as it is used here.
     """
+    use_small_batches(spark)
     spark.udf.register(sql_name, cards_function(layout))
     pages = Warehouse(spark, data_dir).read_spread(PAGES)
     cards = pages.selectExpr("page_id", f"posexplode(`{sql_name}`(html)) AS (position, card)")

@@ -28,7 +28,9 @@ def page_html(number: int) -> str:
 def long_pages_dir(make_dir) -> str:
     at = datetime(2024, 1, 1)
     searches = [(number, 1, "a", number, "url", 200, at, page_html(number)) for number in range(PAGE_COUNT)]
-    return make_dir(fetch_log=searches, model_house_types=[(1, "Any", 0.0, 1e9)])
+    details = [(PAGE_COUNT + number, 2, None, None, "url", 200, at, page_html(number)) for number in range(PAGE_COUNT)]
+    pages = [(number, "url", page_html(number) + "<li>") for number in range(PAGE_COUNT)]
+    return make_dir(fetch_log=searches + details, pages=pages, model_house_types=[(1, "Any", 0.0, 1e9)])
 
 
 @pytest.fixture
@@ -69,3 +71,19 @@ def test_a_large_batch_is_not_decoded_at_once(spark):
         finally:
             tracemalloc.stop()
         assert found == one_by_one and peak < MAX_BYTES
+
+
+def test_the_yield_is_counted_in_small_batches(spark, long_pages_dir, large_batches_fail):
+    counts = crawl.crawl_yield(spark, long_pages_dir).select("pages", "cards")
+    assert counts.collect() == [(PAGE_COUNT, PAGE_COUNT)]
+
+
+@pytest.mark.parametrize("job", [crawl.select_fact_texts, crawl.extract_cards_any_site], ids=lambda job: job.__name__)
+def test_other_pages_are_read_in_small_batches(spark, long_pages_dir, large_batches_fail, job):
+    assert len({row[0] for row in job(spark, long_pages_dir).collect()}) == PAGE_COUNT
+
+
+def test_the_callers_batch_size_is_kept(spark, long_pages_dir, large_batches_fail):
+    spark.conf.set(BATCH_SETTING, "1m")
+    crawl.crawl_yield(spark, long_pages_dir)
+    assert spark.conf.get(BATCH_SETTING) == "1m"
