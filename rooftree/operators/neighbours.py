@@ -1,75 +1,113 @@
-"""The exact nearest neighbours of every point on the globe, by equi-joins on a grid.
+"""The exact nearest neighbours of every point on the globe, in two passes however dense the points are.
 
-The search starts with a radius that suits the densest spot, and widens it only for the places that have not found
-enough neighbours yet. So a dense city is settled on a fine grid, and a wide search is made only by places with next to
-nothing around them, of which a cell can hold only a few. The grid is laid through space, which needs no care at the
-poles or the date line.
+Space is cut into cells that hold about equally many positions, so a dense city has many small ones. Every position
+first searches its own cell. Only those whose last neighbour is farther away than the cell's border then visit the cells
+within that distance. Distances are compared inside the tasks, so no pair is shuffled but the answers to those visits.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, LongType, StructType
 
+from rooftree.functions.globe import ROUNDING_METRES, Cells, nearest_pairs
 from rooftree.operators.geo import COORDINATES
 from rooftree.operators.joins import hot_keys, lookup
-from rooftree.operators.rows import named, union_all
-from rooftree.sources.scratch import stored
+from rooftree.sources.scratch import staged, stored
 
-EARTH_RADIUS_METRES = 6_371_000
-WIDENING = 4
+# Sent along with each job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The first grid is the coarsest whose cells hold at most so many points. It decides the work, not the result.
-CROWDED_CELL_POINTS = 200
+# Cells are halved until they hold at most so many positions on average. It decides the work, not the result.
+CROWDED_CELL_POINTS = 20_000
 
-_AXES = ("x", "y", "z")
+# The borders come from a sample of bounded size. Beyond some 650 million positions, cells grow instead.
+SAMPLED_PER_CELL = 32
+MAX_HALVINGS = 15
 
 
-def metres_between(one: Column, other: Column) -> Column:
-    """The great-circle distance between two structs with coordinates, rounded to whole metres."""
-    north, east = (F.sin((F.radians(other[axis]) - F.radians(one[axis])) / 2) ** 2 for axis in COORDINATES)
-    haversine = north + F.cos(F.radians(one.latitude)) * F.cos(F.radians(other.latitude)) * east
-    return F.round(2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.least(F.greatest(haversine, F.lit(0.0)), F.lit(1.0)))))
+def _first(rows: DataFrame, count: int, group: list, order: list) -> DataFrame:
+    """Each group's first rows. Spark applies such a limit before the shuffle too, so a large group stays spread."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def _in_space(place: Column) -> dict[str, Column]:
-    north, east = (F.radians(place[axis]) for axis in COORDINATES)
-    unit = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
-    return {axis: EARTH_RADIUS_METRES * part for axis, part in zip(_AXES, unit)}
+def _positions(rows: pa.Table) -> np.ndarray:
+    return np.column_stack([rows[axis].to_numpy() for axis in COORDINATES]).astype(np.float64)
 
 
-def _reach(radius: float) -> float:
-    """How far a point can be whose distance rounds to at most the radius. Cells are twice as wide."""
-    return radius + 0.501
+def _lists(values: pa.Array, owners: np.ndarray, rows: int) -> pa.Array:
+    """One list per row, of the values whose ascending ``owners`` name that row."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)), values)
 
 
-def _own_cell(radius: float) -> dict[str, Column]:
-    return {axis: F.floor(position / (2 * _reach(radius))) for axis, position in _in_space(F.col("point")).items()}
+def _cells_for(sites: DataFrame) -> Cells:
+    total = max(sites.count(), 1)
+    depth = min(((total - 1) // CROWDED_CELL_POINTS).bit_length(), MAX_HALVINGS)
+    sample = sites.select(*COORDINATES).sample(min(SAMPLED_PER_CELL * 2**depth / total, 1.0), seed=0)
+    return Cells(_positions(sample.toArrow()), depth)
 
 
-def _radii(candidates: DataFrame, radius: float) -> list[float]:
-    """The radii to search with, in rising order up to the given one."""
-    cells = candidates.groupBy(*named(_own_cell(radius))).count()
-    if radius < 1 or cells.where(F.col("count") > CROWDED_CELL_POINTS).isEmpty():
-        return [radius]
-    return [*_radii(candidates, radius / WIDENING), radius]
+def _search_cell(
+    sites: pa.Table, residents: pa.Table, key: str, count: int, max_metres: float
+) -> tuple[pa.Array, np.ndarray]:
+    """Per site, the nearest of the residents' points with their distances, and how far away a better one can be."""
+    points = residents["points"].combine_chunks().flatten()
+    points = points.take(pc.array_sort_indices(points.field(key), null_placement="at_start"))
+    positions = _positions(pa.table({axis: points.field(axis) for axis in COORDINATES}))
+    site, point, metres = nearest_pairs(_positions(sites), positions, count, max_metres)
+    found = pa.StructArray.from_arrays([pa.array(metres), points.take(point)], ["metres", "point"])
+    sizes, reach = np.bincount(site, minlength=len(sites)), np.full(len(sites), float(max_metres))
+    reach[sizes == count] = metres[sizes.cumsum()[sizes == count] - 1]
+    return _lists(found, site, len(sites)), reach + ROUNDING_METRES
 
 
-def _first(rows: DataFrame, count: int, group: list, order: list) -> DataFrame:
-    """Each group's first rows. Spark applies such a limit before the shuffle too, so a large group stays spread."""
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+def _search_own_cells(sites: DataFrame, key: str, count: int, max_metres: float) -> DataFrame:
+    """Add each site's ``cell``, the nearest points ``found`` there, and the other cells that it has ``to_visit``."""
+    cells = _cells_for(sites)
+    match = StructType().add("metres", LongType()).add("point", sites.schema["points"].dataType.elementType)
+    added = StructType().add("cell", LongType()).add("found", ArrayType(match)).add("to_visit", ArrayType(LongType()))
+    schema = StructType([*sites.schema, *added])
+    columns = to_arrow_schema(schema)
+
+    def own_cell(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
+        positions = _positions(pa.table([latitude, longitude], COORDINATES))
+        return pa.array(cells.within(positions, np.zeros(len(positions)))[1])
+
+    def search(residents: pa.Table) -> pa.Table:
+        found, reach = _search_cell(residents, residents, key, count, max_metres)
+        site, cell = cells.within(_positions(residents), reach)
+        is_other = cell != residents["cell"][0].as_py()
+        to_visit = _lists(pa.array(cell[is_other]), site[is_other], len(residents))
+        return pa.table([*residents.select(columns.names[:-2]).columns, found, to_visit], schema=columns)
+
+    placed = sites.withColumn("cell", F.arrow_udf(own_cell, "long")(*COORDINATES))
+    return placed.groupBy("cell").applyInArrow(search, schema)
+
+
+def _search_other_cells(sites: DataFrame, everyone: DataFrame, key: str, count: int, max_metres: float) -> DataFrame:
+    """The sites' coordinates, with the nearest points ``found`` in their own cells and those to visit together."""
+    own = sites.select(*COORDINATES, "found")
+    columns = to_arrow_schema(own.schema)
 
+    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        if not (len(visitors) and len(residents)):
+            return columns.empty_table()
+        found, _ = _search_cell(visitors, residents, key, count, max_metres)
+        return pa.table([*visitors.select(COORDINATES).columns, found], schema=columns)
 
-def _nearest_within(sites: DataFrame, candidates: DataFrame, key: str, count: int, radius: float) -> DataFrame:
-    """For each ``site``, up to ``count`` candidate points within the radius, nearest first, as ``found``."""
-    reach = _reach(radius)
-    for axis, position in _in_space(F.col("site")).items():
-        cells = F.sequence(*(F.floor((position + side) / (2 * reach)) for side in (-reach, reach)))
-        sites = sites.withColumn(axis, F.explode(cells))
-    pairs = lookup(candidates.withColumns(_own_cell(radius)), sites, _AXES, "inner")
-    near = pairs.select("site", metres_between(F.col("site"), F.col("point")).alias("metres"), "point")
-    nearest = _first(near.where(F.col("metres") <= radius), count, ["site"], ["metres", F.col("point")[key]])
-    in_order = F.sort_array(F.collect_list(F.struct("metres", F.col("point")[key], "point")))
-    return nearest.groupBy("site").agg(in_order.point.alias("found"))
+    visits = sites.select(F.explode("to_visit").alias("visited"), *COORDINATES).groupBy("visited")
+    answers = visits.cogroup(everyone.select("cell", "points").groupBy("cell")).applyInArrow(search, own.schema)
+    matches = own.unionByName(answers).select(*COORDINATES, F.inline("found"))
+    nearest = _first(matches, count, list(COORDINATES), ["metres", F.col("point")[key]])
+    in_order = F.sort_array(F.collect_list(F.struct("metres", F.col("point")[key].alias("key"), "point")))
+    return nearest.groupBy(*COORDINATES).agg(in_order.point.alias("found"))
 
 
 def nearest_neighbours(points: DataFrame, key: str, k: int, max_metres: float) -> DataFrame:
@@ -80,14 +118,15 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, max_metres: float) -
     """
     if k < 1 or max_metres < 0:
         raise ValueError("a search needs at least one neighbour and a distance that is not negative")
-    lowest = _first(points, k + 1, list(COORDINATES), [key])
-    candidates = stored(lowest.select(F.struct(*points.columns).alias("point")))
-    searching, settled = points.select(F.struct(*COORDINATES).alias("site")).distinct(), []
-    for radius in _radii(candidates, max_metres):
-        found = stored(_nearest_within(searching, candidates, key, k + 1, radius))
-        is_settled = (F.size("found") > k) | F.lit(radius == max_metres)
-        settled.append(found.where(is_settled).select("site.*", "found"))
-        searching = found.where(~is_settled).select("site")
-    joined = lookup(points, union_all(settled), COORDINATES, "inner", hot_keys(points, COORDINATES))
+    is_on_globe = F.abs(F.col("latitude") + F.col("longitude")) < np.inf
+    lowest = _first(points.where(is_on_globe), k + 1, list(COORDINATES), [key])
+    with staged(lowest.groupBy(*COORDINATES).agg(F.collect_list(F.struct(*points.columns)).alias("points"))) as sites:
+        searched = stored(_search_own_cells(sites, key, k + 1, max_metres))
+
+    # A site that lists all its points and has no cell to visit needs no further shuffle.
+    is_settled = (F.size("points") <= k) & (F.size("to_visit") == 0)
+    settled = searched.where(is_settled).select(F.inline("points"), F.col("found.point").alias("found"))
+    rest = stored(_search_other_cells(searched.where(~is_settled), searched, key, k + 1, max_metres))
+    joined = settled.unionByName(lookup(points, rest, COORDINATES, "inner", hot_keys(points, COORDINATES)))
     others = F.filter("found", lambda point: point[key] != F.col(key))
     return joined.select(*points.columns, F.slice(others, 1, k).alias("neighbours"))

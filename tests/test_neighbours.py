@@ -3,8 +3,11 @@
 from math import asin, cos, floor, radians, sin, sqrt
 from random import Random
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from rooftree.functions import globe
 from rooftree.operators import neighbours
 from rooftree.operators.neighbours import nearest_neighbours
 from tests.compare import assert_rows, assert_scalable_plan
@@ -34,3 +37,36 @@ def test_crowds_ties_poles_and_the_date_line(spark, monkeypatch, crowded):
     found = nearest_neighbours(frame(spark, points, "id string, latitude double, longitude double"), "id", 3, 900)
     assert_scalable_plan(found)
     assert_rows(found.selectExpr("id", "neighbours.id AS ids"), [(point[0], nearest(point)) for point in points])
+
+
+def test_denser_points_take_no_further_passes(spark, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        written.append(path)
+        write(writer, path)
+
+    def tables_written(step: float) -> int:
+        written.clear()
+        points = [(str(number), 10 + number // 20 * step, 20 + number % 20 * step) for number in range(400)]
+        nearest_neighbours(frame(spark, points, "id string, latitude double, longitude double"), "id", 5, 2000)
+        return len(written)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    assert tables_written(step=2e-4) == tables_written(step=1e-2)
+
+
+@pytest.mark.parametrize("count, max_metres", [(6, 2000), (1, 0), (4, 2.5), (1000, 150), (3, 3e7)])
+def test_halving_the_sites_loses_no_neighbour(monkeypatch, count, max_metres):
+    monkeypatch.setattr(globe, "BLOCK_PAIRS", 100)
+    random = Random(5)
+    spreads = [1e-5, 1e-3, 0.05, 15] * 60
+    points = [(number, random.gauss(10, spread), random.gauss(20, spread)) for number, spread in enumerate(spreads)]
+    expected = [
+        [site[0], number, distance]
+        for site in points
+        for distance, number in sorted((metres(site, other), other[0]) for other in points[:150])[:count]
+        if distance <= max_metres
+    ]
+    positions = np.array(points)[:, 1:]
+    assert globe.nearest_pairs(positions, positions[:150], count, max_metres).T.tolist() == expected
